@@ -1,0 +1,106 @@
+"""A boosted ensemble from MLlib as a flat list of leaves, for scoring whole catalogues.
+
+A leaf is a box in feature space with a value, and the ensemble's output is the sum of the values
+of the boxes that hold a point. Every feature describes either the user or the movie, so a pair is
+in a box if its user is and its movie is. The outputs for all pairs are then one matrix product,
+where walking the trees would visit each of them for every pair.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import SparkSession
+
+from reelrank.sources.scratch import new_folder
+
+# Leaf values are multiples of this, so that their sums are exact in single precision in any order.
+VALUE_STEP = 2.0**-20
+POINTS_AT_ONCE = 2_048
+
+
+def leaves_of(spark: SparkSession, ensemble: GBTRegressionModel, reg: float) -> list[dict]:
+    """Each leaf's value and its conditions, as (feature, threshold, whether it lies above).
+
+    MLlib has no penalty on leaves, so it is applied here: the mean of a leaf's ``n`` residuals is
+    shrunk by ``n / (n + reg)``, which is what an L2 penalty of ``reg`` makes of it. The number of
+    nodes is bounded by the number and depth of the trees.
+    """
+    folder = new_folder(spark, "trees")
+    ensemble.save(folder)
+    stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow()
+    nodes = {(node["treeID"], node["id"]): node for node in stored.to_pylist()}
+
+    leaves = []
+    for tree, weight in enumerate(ensemble.treeWeights):
+        pending = [(0, [])]
+        while pending:
+            node_id, conditions = pending.pop()
+            node = nodes[tree, node_id]
+            if node["leftChild"] < 0:
+                value = weight * node["prediction"] * node["rawCount"] / (node["rawCount"] + reg)
+                leaves.append({"value": round(value / VALUE_STEP) * VALUE_STEP, "if": conditions})
+                continue
+            test = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"][0]
+            pending.append((node["leftChild"], [*conditions, (*test, False)]))
+            pending.append((node["rightChild"], [*conditions, (*test, True)]))
+    return leaves
+
+
+class Boxes:
+    """Leaves as arrays: a point is in a box if ``lower < point <= upper`` in every feature."""
+
+    def __init__(self, leaves: list[dict], user_features: int, movie_features: int):
+        self.values = np.array([leaf["value"] for leaf in leaves], np.float32)
+        bounds = np.tile([-np.inf, np.inf], (len(leaves), user_features + movie_features, 1))
+        for box, leaf in zip(bounds, leaves):
+            for feature, threshold, lies_above in leaf["if"]:
+                box[feature, 0 if lies_above else 1] = threshold
+        # Many leaves ask the same of the user, and can share one row of the product.
+        self.user_bounds, self.user_box_of = np.unique(
+            bounds[:, :user_features], axis=0, return_inverse=True
+        )
+        self.movie_bounds = bounds[:, user_features:]
+
+    def for_pairs(self, users: np.ndarray, movies: np.ndarray) -> np.ndarray:
+        """The output for each user with the movie in the same row."""
+        return np.concatenate(
+            [
+                self.values
+                @ (
+                    _inside(self.user_bounds, users[part])[self.user_box_of]
+                    & _inside(self.movie_bounds, movies[part])
+                )
+                for part in _parts(len(users))
+            ]
+        )
+
+    def by_user_box(self, movies: np.ndarray) -> np.ndarray:
+        """What being in each user box adds to a user's output for each movie."""
+        order = np.argsort(self.user_box_of)
+        starts = self.user_box_of[order].searchsorted(np.arange(len(self.user_bounds)))
+        bounds, values = self.movie_bounds[order], self.values[order, None]
+        return np.hstack(
+            [
+                np.add.reduceat(_inside(bounds, movies[part]) * values, starts)
+                for part in _parts(len(movies))
+            ]
+        )
+
+    def user_boxes(self, users: np.ndarray) -> np.ndarray:
+        """A 0/1 matrix of the boxes that each user is in."""
+        return _inside(self.user_bounds, users).T.astype(np.float32)
+
+
+def _inside(bounds: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """A boxes-by-points mask. Each distinct interval of a feature is tested once."""
+    inside = np.ones((len(bounds), len(points)), bool)
+    for feature, values in enumerate(points.T):
+        limited = np.flatnonzero(np.isfinite(bounds[:, feature]).any(axis=1))
+        intervals, interval_of = np.unique(bounds[limited, feature], axis=0, return_inverse=True)
+        inside[limited] &= ((intervals[:, :1] < values) & (values <= intervals[:, 1:]))[interval_of]
+    return inside
+
+
+def _parts(points: int) -> list[slice]:
+    return [slice(start, start + POINTS_AT_ONCE) for start in range(0, points, POINTS_AT_ONCE)]
