@@ -30,3 +30,20 @@ def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of the matrix."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def to_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Cut an array's rows into consecutive runs of raw bytes, which Spark moves without decoding."""
+    runs = np.split(values, np.cumsum(lengths)[:-1])
+    return pa.array([run.tobytes() for run in runs], pa.binary())
+
+
+def from_blobs(blobs: ListColumn, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """A writable array of all numbers in a column from ``to_blobs``, and how many each blob had."""
+    runs = [np.frombuffer(blob.as_buffer(), dtype) for blob in blobs]
+    return np.concatenate(runs), np.array([len(run) for run in runs])
+
+
+def with_columns(table: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
+    """The table with the given columns replaced or added."""
+    return pa.table(dict(zip(table.column_names, table.columns)) | columns)

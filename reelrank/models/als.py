@@ -25,6 +25,7 @@ from reelrank.settings import DEFAULT_SEED
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import from_records
 
+BLOCK_ROWS = 5_000_000
 MAX_RATINGS_PER_CODE = 1_000_000
 MAX_CODES = 2**31 - 1
 OTHER_KEY = {"user_id": "movie_id", "movie_id": "user_id"}
@@ -83,7 +84,7 @@ class AlsTrainer:
         self.users, self.movies = run_together(
             self.spark, lambda key: _Codes(self.ratings, key), PAIR
         )
-        self.blocks = block_count(self.ratings.count())
+        self.blocks = block_count(self.ratings.count(), BLOCK_ROWS)
         coded = self.movies.encode(self.users.encode(self.ratings, "user"), "item")
         self.coded = materialize(coded.drop(*PAIR))
 

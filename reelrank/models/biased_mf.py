@@ -5,6 +5,7 @@ A vector holds its bias first and its factors after it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import MAX_RATING, MIN_RATING, clip_to_scale
 from reelrank.functions.vectors import dot
-from reelrank.models import descent
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, rank_catalogue
+from reelrank.models.descent import MOVIE, USER, Shard, ShardedRatings, sum_by_row
 from reelrank.models.pairs import KNOWN, with_vectors
 
 BATCH_ROWS = 512
 INITIAL_SPREAD = 0.1
+# About how much a prediction moves for a unit step of its two biases and its two factor vectors.
+TYPICAL_SENSITIVITY = 4.0
 
 
 @dataclass(frozen=True)
@@ -66,43 +69,47 @@ def all_ratings(mean: float, users: np.ndarray, movies: np.ndarray) -> np.ndarra
 
 
 def fit_biased_mf(
-    ratings: descent.ShardedRatings, params: BiasedMfParams = BiasedMfParams()
-) -> BiasedMfModel:
-    """Minimise the regularised squared error by stochastic gradient descent."""
-    weights = ratings.train(_Learner(params), params.n_epochs)
-    users, movies = weights.vectors(descent.USER), weights.vectors(descent.MOVIE)
-    return BiasedMfModel(users, movies, ratings.mean, params.n_factors)
+    ratings: ShardedRatings, all_params: Sequence[BiasedMfParams]
+) -> list[BiasedMfModel]:
+    """A model for each of the settings, by gradient descent on the regularised squared error."""
+    outcomes = ratings.train([_Learner(params) for params in all_params])
+    return [
+        BiasedMfModel(weights.vectors(USER), weights.vectors(MOVIE), ratings.mean, params.n_factors)
+        for params, weights in zip(all_params, outcomes)
+    ]
 
 
 class _Learner:
-    network_rows = 1
+    network_rows = 0
 
     def __init__(self, params: BiasedMfParams):
-        self.width = params.n_factors + 1
-        self.learning_rate, self.reg = params.learning_rate, params.reg
+        self.params, self.n_epochs, self.width = params, params.n_epochs, params.n_factors + 1
 
-    def initialise(self, shard: descent.Shard) -> None:
+    def initialise(self, shard: Shard) -> None:
         shard.vectors *= INITIAL_SPREAD
         shard.vectors[:, 0] = 0
 
-    def progress(self, ratings: np.ndarray) -> np.ndarray:
-        """The share of an error that so many single steps in a row would remove."""
-        return -np.expm1(-self.learning_rate * ratings)
+    def progress(
+        self, ratings: np.ndarray, sensitivity: np.ndarray | float = TYPICAL_SENSITIVITY
+    ) -> np.ndarray:
+        """How many full steps so many ratings are worth, given that each leaves less to correct."""
+        return ratings / (1 + self.params.learning_rate * ratings * sensitivity)
 
-    def run_epoch(self, shard: descent.Shard, rng: np.random.Generator) -> float:
+    def run_epoch(self, shard: Shard, rng: np.random.Generator) -> float:
         vectors, squared_error = shard.vectors, 0.0
         for user_rows, movie_rows, targets in shard.batches(BATCH_ROWS, rng):
-            users, movies = vectors[user_rows], vectors[movie_rows]
+            partners = vectors[np.concatenate([movie_rows, user_rows])]
+            movies, users = np.split(partners, 2)
             affinity = np.einsum("ij,ij->i", users[:, 1:], movies[:, 1:])
             errors = targets - users[:, 0] - movies[:, 0] - affinity
             squared_error += float(errors @ errors)
 
-            partners = np.concatenate([movies, users])
             partners[:, 0] = 1
+            sensitivity = np.vdot(partners, partners) / len(errors)
             partners *= np.tile(errors, 2)[:, None]
-            rows, pulls, counts = descent.sum_by_row(np.concatenate([user_rows, movie_rows]), partners)
+            rows, pulls, counts = sum_by_row(np.concatenate([user_rows, movie_rows]), partners)
             # A row that recurs in a batch moves as its single steps would, and cannot overshoot.
-            step = self.progress(counts).astype(np.float32)[:, None]
-            mean_pulls = pulls / counts.astype(np.float32)[:, None]
-            vectors[rows] += step * (mean_pulls - self.reg * vectors[rows])
+            counts = counts.astype(np.float32)[:, None]
+            step = self.params.learning_rate * self.progress(counts, sensitivity)
+            vectors[rows] = (vectors[rows] + step / counts * pulls) / (1 + step * self.params.reg)
         return squared_error

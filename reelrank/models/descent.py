@@ -1,37 +1,50 @@
-"""Stochastic gradient descent over shards of ratings, as one join and one aggregation per epoch.
+"""Stochastic gradient descent over shards of ratings, as two grouped steps per epoch.
 
 Ratings are cut into shards of bounded size by user, and a long history is dealt over many shards.
-All weights are rows of a table: one per user, one per movie, and a few for a model's network. In
-an epoch each shard is joined with a copy of the rows that its ratings touch, passes over its
-ratings once, and the copies are merged by key. No task and no single process ever holds the whole
-model, and each epoch is stored before the next, so a lost executor costs one shard of one epoch.
+A model's weights are rows: one per user, one per movie, and a few for its network. In an epoch,
+
+1. each shard is grouped with copies of the rows that its ratings touch and passes over them once;
+2. the copies are grouped by their rows' *home*, a hash of the id, where they are merged.
+
+The copies that move between one shard and one home travel together as a *parcel*. No task ever
+holds a whole model, and the parcels are stored every few epochs, which bounds what a lost executor
+costs. All the fits of a search go through the same steps side by side.
 
 This is parallel SGD with periodic averaging (Zinkevich et al., 2010; McDonald et al., 2010).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import to_matrix, to_vectors
+from reelrank.functions.arrays import flatten, from_blobs, to_blobs, to_vectors, with_columns
 from reelrank.functions.ratings import PAIR
-from reelrank.functions.vectors import vector_sum
-from reelrank.operators.joins import lookup
 from reelrank.session import block_count
 from reelrank.settings import DEFAULT_SEED
 from reelrank.sources.scratch import materialize, release
 
 USER, MOVIE, NETWORK = 0, 1, 2
-WEIGHT_KEY = ["side", "id"]
+SHARD_ROWS = 250_000
 # A user's history moves on to the next shard after this many ratings.
 STRETCH_ROWS = 2_048
-COPY_SCHEMA = "side int, id long, vector array<float>, visited long, squared_error double"
+EPOCHS_PER_CHECKPOINT = 5
+
+# ``ratings`` counts each row's ratings in the shard and ``all_ratings`` those in all shards. One
+# parcel of every shard carries the shard's ``history``, with an entry per epoch.
+PARCEL_SCHEMA = (
+    "fit int, shard int, side int, home int, ids binary, ratings binary, all_ratings binary, "
+    "weights binary, history array<struct<visited: bigint, squared_error: double>>"
+)
+PARCEL_KEY = ["fit", "shard", "side", "home"]
+WEIGHT_SCHEMA = "fit int, side int, id bigint, vector array<float>"
+HISTORY = pa.list_(pa.struct({"visited": pa.int64(), "squared_error": pa.float64()}))
 
 
 @dataclass
@@ -48,7 +61,7 @@ class Shard:
     vectors: np.ndarray
     network: np.ndarray
 
-    def batches(self, size: int, rng: np.random.Generator):
+    def batches(self, size: int, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, ...]]:
         """The ratings in random order, as (user rows, movie rows, targets) of at most ``size``."""
         order = rng.permutation(len(self.targets))
         for batch in np.array_split(order, -(-len(order) // size)):
@@ -58,6 +71,7 @@ class Shard:
 class Learner(Protocol):
     """The part of training that differs between models."""
 
+    n_epochs: int
     width: int
     network_rows: int
 
@@ -71,122 +85,167 @@ class Learner(Protocol):
         """How far so many ratings move a vector in one epoch, on any fixed scale."""
 
 
-@dataclass(frozen=True)
-class Epoch:
-    """How many ratings an epoch visited, and their mean squared error at the time."""
-
-    epoch_no: int
-    train_rows: int
-    train_loss: float | None
-
-
 @dataclass(frozen=True)
 class Weights:
-    """The outcome of training."""
+    """The outcome of one fit. Each of ``epochs`` tells the rows visited and their mean loss."""
 
     table: DataFrame
-    epochs: list[Epoch]
+    epochs: list[dict]
 
     def vectors(self, side: int) -> DataFrame:
-        return self.table.where(F.col("side") == side).select(F.col("id").alias(PAIR[side]), "vector")
+        """The table of user vectors or of movie vectors."""
+        rows = self.table.where(F.col("side") == side)
+        return rows.select(F.col("id").alias(PAIR[side]), "vector")
 
     def network(self) -> list[float]:
         """The network's weights, whose number is set by the architecture and not by the data."""
-        rows = self.table.where(F.col("side") == NETWORK).select("id", "vector").collect()
-        return [weight for _, vector in sorted(rows) for weight in vector]
+        rows = self.table.where(F.col("side") == NETWORK).toArrow().sort_by("id")
+        return flatten(rows["vector"])[0].tolist()
 
 
 class ShardedRatings:
-    """Train rows, with the ``seq_no`` of a temporal split, sharded once for any number of fits."""
+    """Train rows, with the ``seq_no`` of a temporal split, assigned to shards."""
 
-    def __init__(self, train: DataFrame, seed: int = DEFAULT_SEED):
+    def __init__(self, train: DataFrame, seed: int = DEFAULT_SEED, shard_rows: int = SHARD_ROWS):
         self.seed = seed
-        rows, mean, self.variance = train.agg(
-            F.count("*"), F.avg("rating"), F.var_pop("rating")
-        ).first()
-        self.mean = mean or 0.0
-        self.count = block_count(rows)
+        summary = train.agg(F.count("*"), F.zeroifnull(F.avg("rating")), F.var_pop("rating"))
+        rows, self.mean, self.variance = summary.first()
+        self.count = block_count(rows, shard_rows)
 
         stretch = F.floor((F.col("seq_no") - 1) / STRETCH_ROWS)
-        shard = (F.pmod(F.xxhash64("user_id"), F.lit(self.count)) + stretch) % self.count
-        target = (F.col("rating") - self.mean).cast("float").alias("target")
-        self.ratings = materialize(
-            self._by_shard(train.select(shard.cast("int").alias("shard"), *PAIR, target))
+        self.ratings = train.select(
+            ((self._home_of("user_id") + stretch) % self.count).cast("int").alias("shard"),
+            F.xxhash64("user_id", "seq_no").alias("place"),
+            *PAIR,
+            (F.col("rating") - self.mean).cast("float").alias("target"),
         )
-        touched = F.expr(f"stack(3, {USER}, user_id, {MOVIE}, movie_id, {NETWORK}, 0L)")
-        uses = self.ratings.select("shard", touched.alias(*WEIGHT_KEY))
-        per_shard = uses.groupBy("shard", *WEIGHT_KEY).agg(F.count("*").alias("ratings"))
-        overall = per_shard.groupBy(WEIGHT_KEY).agg(F.sum("ratings").alias("all_ratings"))
-        self.routes = materialize(lookup(per_shard, overall, WEIGHT_KEY))
-
-    def train(self, learner: Learner, epochs: int) -> Weights:
-        """Run the given number of epochs from seeded starting weights."""
-        ids = F.when(
-            F.col("side") == NETWORK, F.sequence(F.lit(0), F.lit(learner.network_rows - 1))
-        ).otherwise(F.array("id"))
-        routes = self.routes.withColumn("id", F.explode(ids))
-
-        weights, history = self._noise(routes, learner.width), []
-        for epoch_no in range(1, epochs + 1):
-            previous, totals = weights, Observation()
-            merged = self._run_epoch(learner, routes.join(previous, WEIGHT_KEY), epoch_no).observe(
-                totals,
-                F.zeroifnull(F.sum("visited")).alias("train_rows"),
-                (F.sum("squared_error") / F.sum("visited")).alias("train_loss"),
-            )
-            weights = materialize(merged.select(*WEIGHT_KEY, "vector"))
+
+    def train(self, learners: Sequence[Learner]) -> list[Weights]:
+        """Fit every learner for its number of epochs, from seeded starting weights."""
+        outcomes: dict[int, Weights] = {}
+        parcels, stored, epoch_no = self._first_parcels(learners), None, 0
+        while running := [fit for fit in range(len(learners)) if fit not in outcomes]:
+            stop = min(epoch_no + EPOCHS_PER_CHECKPOINT, *(learners[i].n_epochs for i in running))
+            parcels = parcels.where(F.col("fit").isin(running))
+            while epoch_no < stop:
+                epoch_no += 1
+                parcels = self._run_epoch(parcels, learners, running, epoch_no)
+            previous, stored = stored, materialize(parcels)
             release(previous)
-            history.append(Epoch(epoch_no, **totals.get))
-            if not np.isfinite(history[-1].train_loss or 0):
-                raise ArithmeticError(f"Training diverged in epoch {epoch_no}; lower the step size.")
-        return Weights(weights, history)
+            parcels = stored
+            if finished := [fit for fit in running if learners[fit].n_epochs <= epoch_no]:
+                outcomes |= self._outcomes(stored, finished, epoch_no)
+        release(stored)
+        return [outcomes[fit] for fit in range(len(learners))]
 
-    def _noise(self, routes: DataFrame, width: int) -> DataFrame:
-        """Uniform noise of unit variance that depends only on the seed and the row's key."""
+    def _first_parcels(self, learners: Sequence[Learner]) -> DataFrame:
+        """Find the rows that each shard touches, and have their homes draw starting weights."""
+        seed, fits = self.seed, list(range(len(learners)))
 
-        def draw(index):
-            bits = F.xxhash64(F.lit(self.seed), *WEIGHT_KEY, index)
-            return (bits * (3**0.5 / 2**63)).cast("float")
+        def draw(parcels: pa.Table) -> pa.Table:
+            return _draw_weights(parcels, learners[parcels["fit"][0].as_py()].width, seed)
 
-        vector = F.transform(F.sequence(F.lit(1), F.lit(width)), draw)
-        return routes.select(WEIGHT_KEY).distinct().withColumn("vector", vector)
+        touched = F.expr(f"stack(3, {USER}, user_id, {MOVIE}, movie_id, {NETWORK}, 0L)")
+        network_rows = F.get(F.lit([learner.network_rows for learner in learners]), "fit")
+        network_ids = F.slice(F.sequence(F.lit(0), network_rows), 1, network_rows)
+        ids = F.when(F.col("side") == NETWORK, network_ids).otherwise(F.array("id"))
+        wanted = (
+            self.ratings.select("shard", touched.alias("side", "id"))
+            .groupBy("shard", "side", "id")
+            .count()
+            .withColumn("fit", F.explode(F.lit(fits)))
+            .withColumn("id", F.explode(ids))
+            .withColumn("home", self._home_of("id"))
+            .groupBy(PARCEL_KEY)
+            .agg(F.collect_list(F.struct("id", "count")).alias("uses"))
+            .select(*PARCEL_KEY, "uses.id", "uses.count")
+        )
+        return self._grouped(wanted, fits, "home", "side").applyInArrow(draw, PARCEL_SCHEMA)
 
-    def _run_epoch(self, learner: Learner, copies: DataFrame, epoch_no: int) -> DataFrame:
+    def _run_epoch(
+        self, parcels: DataFrame, learners: Sequence[Learner], fits: list[int], epoch_no: int
+    ) -> DataFrame:
         seed = self.seed
 
-        def train_shard(key: tuple, ratings: pa.Table, weights: pa.Table) -> pa.Table:
-            rng = np.random.default_rng([seed, epoch_no, key[0].as_py()])
-            return _train_shard(learner, ratings, weights, rng, is_first=epoch_no == 1)
-
-        return (
-            self._by_shard(self.ratings)
-            .groupBy("shard")
-            .cogroup(self._by_shard(copies).groupBy("shard"))
-            .applyInArrow(train_shard, COPY_SCHEMA)
-            .groupBy(WEIGHT_KEY)
-            .agg(
-                vector_sum("vector", learner.width).cast("array<float>").alias("vector"),
-                F.sum("visited").alias("visited"),
-                F.sum("squared_error").alias("squared_error"),
-            )
+        def train(ratings: pa.Table, copies: pa.Table) -> pa.Table:
+            learner = learners[copies["fit"][0].as_py()]
+            rng = np.random.default_rng([seed, epoch_no, copies["shard"][0].as_py()])
+            return _train_shard(learner, ratings, copies.drop("task"), rng, epoch_no == 1)
+
+        def merge(parts: pa.Table) -> pa.Table:
+            return _merge_parts(parts.drop("task"))
+
+        ratings = self.ratings.withColumn("fit", F.explode(F.lit(fits)))
+        parts = (
+            self._grouped(ratings, fits, "shard")
+            .cogroup(self._grouped(parcels, fits, "shard"))
+            .applyInArrow(train, PARCEL_SCHEMA)
+        )
+        return self._grouped(parts, fits, "home", "side").applyInArrow(merge, PARCEL_SCHEMA)
+
+    def _outcomes(self, parcels: DataFrame, fits: list[int], epochs: int) -> dict[int, Weights]:
+        """Unpack the last parcels of finished fits into tables of vectors, and sum their losses."""
+        parcels = parcels.where(F.col("fit").isin(fits))
+        homes = self._grouped(parcels, fits, "home", "side")
+        table = materialize(homes.applyInArrow(_distinct_rows, WEIGHT_SCHEMA))
+        losses = (
+            parcels.select("fit", F.posexplode("history").alias("index", "epoch"))
+            .groupBy("fit", F.col("index") + 1)
+            .agg(F.sum("epoch.visited"), F.sum("epoch.squared_error") / F.sum("epoch.visited"))
         )
+        measured = {(fit, epoch_no): totals for fit, epoch_no, *totals in losses.collect()}
+
+        def epoch(fit: int, epoch_no: int) -> dict:
+            rows, loss = measured.get((fit, epoch_no), (0, None))
+            if not np.isfinite(loss or 0):
+                raise ArithmeticError(f"Training diverged in epoch {epoch_no}; take smaller steps.")
+            return {"epoch_no": epoch_no, "train_rows": rows, "train_loss": loss}
+
+        numbers = range(1, epochs + 1)
+        return {
+            fit: Weights(table.where(F.col("fit") == fit), [epoch(fit, no) for no in numbers])
+            for fit in fits
+        }
 
-    def _by_shard(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self.count, "shard")
+    def _home_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int")
+
+    def _grouped(self, rows: DataFrame, fits: list[int], place: str, *keys: str) -> GroupedData:
+        """Give every fit's shard, or home, a task of its own, however few bytes it has."""
+        first_tasks = ", ".join(f"{fit}, {at * self.count}" for at, fit in enumerate(fits))
+        numbered = rows.selectExpr("*", f"map({first_tasks})[fit] + {place} AS task")
+        return numbered.repartitionById(len(fits) * self.count, "task").groupBy("task", *keys)
+
+
+def _draw_weights(wanted: pa.Table, width: int, seed: int) -> pa.Table:
+    """Answer the shards that want rows of one home with the same noise and the rows' totals."""
+    (ids, lengths), (ratings, _) = flatten(wanted["id"]), flatten(wanted["count"])
+    distinct, row_of = np.unique(ids, return_inverse=True)
+    rng = np.random.default_rng([seed, 0, wanted["side"][0].as_py(), wanted["home"][0].as_py()])
+    return with_columns(
+        wanted.select(PARCEL_KEY),
+        ids=to_blobs(ids, lengths),
+        ratings=to_blobs(ratings.astype(np.float64), lengths),
+        all_ratings=to_blobs(np.bincount(row_of, ratings)[row_of], lengths),
+        weights=to_blobs(rng.standard_normal((len(distinct), width), np.float32)[row_of], lengths),
+        history=pa.nulls(len(lengths), HISTORY),
+    )
 
 
 def _train_shard(
-    learner: Learner, ratings: pa.Table, weights: pa.Table, rng: np.random.Generator, is_first: bool
+    learner: Learner, ratings: pa.Table, parcels: pa.Table, rng: np.random.Generator, is_first: bool
 ) -> pa.Table:
     """Train one shard and return its part of every row; the parts of all shards add up to the row.
 
     A copy counts by its share of the row's ratings. Its move is first stretched to what all of
     those ratings would have achieved, so that rarely rated movies learn no slower for being spread.
     """
-    ratings = ratings.sort_by([(name, "ascending") for name in (*PAIR, "target")])
-    weights = weights.sort_by([(name, "ascending") for name in WEIGHT_KEY])
-    ids, vectors = np.asarray(weights["id"]), to_matrix(weights["vector"], np.float32)
-    movies_at, network_at = np.asarray(weights["side"]).searchsorted([MOVIE, NETWORK])
+    ratings = ratings.take(np.argsort(np.asarray(ratings["place"])))
+    ids, weights, lengths = _unpack(parcels)
+    sides = np.repeat(parcels["side"], lengths)
+    order = np.lexsort((ids, sides))
+    ids, vectors = ids[order], weights[order]
+    movies_at, network_at = sides[order].searchsorted([MOVIE, NETWORK])
     shard = Shard(
         user_rows=ids[:movies_at].searchsorted(ratings["user_id"]),
         movie_rows=ids[movies_at:network_at].searchsorted(ratings["movie_id"]) + movies_at,
@@ -197,26 +256,45 @@ def _train_shard(
     if is_first:
         learner.initialise(shard)
     start = vectors.copy()
-    squared_error = learner.run_epoch(shard, rng)
-
-    here, everywhere = np.asarray(weights["ratings"]), np.asarray(weights["all_ratings"])
-    stretch = learner.progress(everywhere) / learner.progress(here)
-    part = (here / everywhere)[:, None] * (start + stretch[:, None] * (vectors - start))
-    on_first_row = np.arange(len(ids)) == 0
-    return pa.table(
-        {
-            "side": weights["side"],
-            "id": weights["id"],
-            "vector": to_vectors(part.astype(np.float32)),
-            "visited": on_first_row * ratings.num_rows,
-            "squared_error": np.where(on_first_row, squared_error, 0.0),
-        }
+    epoch = {"visited": ratings.num_rows, "squared_error": learner.run_epoch(shard, rng)}
+
+    here = from_blobs(parcels["ratings"], np.float64)[0][order, None]
+    everywhere = from_blobs(parcels["all_ratings"], np.float64)[0][order, None]
+    stretch = (learner.progress(everywhere) / learner.progress(here)).astype(np.float32)
+    weights[order] = (here / everywhere).astype(np.float32) * (start + stretch * (vectors - start))
+    history = [*parcels["history"].combine_chunks().flatten().to_pylist(), epoch]
+    return with_columns(
+        parcels,
+        weights=to_blobs(weights, lengths),
+        history=pa.array([history] + [None] * (len(lengths) - 1), HISTORY),
     )
 
 
+def _merge_parts(parcels: pa.Table) -> pa.Table:
+    """Replace every part by the sum of all parts of its row, adding in the order of the shards."""
+    parcels = parcels.sort_by("shard")
+    ids, parts, lengths = _unpack(parcels)
+    distinct, sums, _ = sum_by_row(ids, parts)
+    return with_columns(parcels, weights=to_blobs(sums[distinct.searchsorted(ids)], lengths))
+
+
+def _distinct_rows(parcels: pa.Table) -> pa.Table:
+    ids, weights, _ = _unpack(parcels)
+    distinct, first_copy = np.unique(ids, return_index=True)
+    labels = parcels.select(["fit", "side"]).take(np.zeros(len(distinct), int))
+    return with_columns(labels, id=distinct, vector=to_vectors(weights[first_copy]))
+
+
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and weights of all rows in the parcels, and how many rows each parcel has."""
+    ids, lengths = from_blobs(parcels["ids"], np.int64)
+    return ids, from_blobs(parcels["weights"], np.float32)[0].reshape(len(ids), -1), lengths
+
+
 def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows that a batch touches, the sum of each one's values, and their number."""
-    order = np.argsort(rows, kind="stable")
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    sums = np.add.reduceat(values[order], starts)
-    return rows[order[starts]], sums, np.diff(starts, append=len(rows))
+    """The distinct rows in ascending order, the sum of each one's values, and their number."""
+    distinct, index, counts = np.unique(rows, return_inverse=True, return_counts=True)
+    width = values.shape[1]
+    sums = np.zeros((len(distinct), width), values.dtype)
+    np.add.at(sums.ravel(), (index[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return distinct, sums, counts

@@ -1,4 +1,4 @@
-"""A boosted ensemble from MLlib as a flat list of leaves, for scoring whole catalogues.
+"""A boosted ensemble as a flat list of leaves, for scoring whole catalogues.
 
 A leaf is a box in feature space with a value, and the ensemble's output is the sum of the values
 of the boxes that hold a point. Every feature describes either the user or the movie, so a pair is
@@ -9,44 +9,10 @@ where walking the trees would visit each of them for every pair.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import SparkSession
 
-from reelrank.sources.scratch import new_folder
-
-# Leaf values are multiples of this, so that their sums are exact in single precision in any order.
-VALUE_STEP = 2.0**-20
 POINTS_AT_ONCE = 2_048
 
 
-def leaves_of(spark: SparkSession, ensemble: GBTRegressionModel, reg: float) -> list[dict]:
-    """Each leaf's value and its conditions, as (feature, threshold, whether it lies above).
-
-    MLlib has no penalty on leaves, so it is applied here: the mean of a leaf's ``n`` residuals is
-    shrunk by ``n / (n + reg)``, which is what an L2 penalty of ``reg`` makes of it. The number of
-    nodes is bounded by the number and depth of the trees.
-    """
-    folder = new_folder(spark, "trees")
-    ensemble.save(folder)
-    stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow()
-    nodes = {(node["treeID"], node["id"]): node for node in stored.to_pylist()}
-
-    leaves = []
-    for tree, weight in enumerate(ensemble.treeWeights):
-        pending = [(0, [])]
-        while pending:
-            node_id, conditions = pending.pop()
-            node = nodes[tree, node_id]
-            if node["leftChild"] < 0:
-                value = weight * node["prediction"] * node["rawCount"] / (node["rawCount"] + reg)
-                leaves.append({"value": round(value / VALUE_STEP) * VALUE_STEP, "if": conditions})
-                continue
-            test = node["split"]["featureIndex"], node["split"]["leftCategoriesOrThreshold"][0]
-            pending.append((node["leftChild"], [*conditions, (*test, False)]))
-            pending.append((node["rightChild"], [*conditions, (*test, True)]))
-    return leaves
-
-
 class Boxes:
     """Leaves as arrays: a point is in a box if ``lower < point <= upper`` in every feature."""
 

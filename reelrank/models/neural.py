@@ -6,16 +6,17 @@ vector of zeros, the point that weight decay draws every embedding towards.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from reelrank.functions.ratings import clip_to_scale
-from reelrank.models import descent
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, Scorer, rank_catalogue
+from reelrank.models.descent import MOVIE, USER, Shard, ShardedRatings, sum_by_row
 from reelrank.models.pairs import KNOWN, or_zeros, score_in_batches, with_vectors
 
 HIDDEN_UNITS = (128, 64)
@@ -72,18 +73,20 @@ class NeuralModel(Recommender):
         return rank_catalogue(users, self.movies, prepare, k, seen, self.n_factors + sum(HIDDEN_UNITS))
 
 
-def fit_neural(ratings: descent.ShardedRatings, params: NeuralParams = NeuralParams()) -> NeuralModel:
-    """Minimise the squared error with Adam, dropout and weight decay."""
-    learner = _Learner(params)
-    weights = ratings.train(learner, params.n_epochs)
-    return NeuralModel(
-        users=weights.vectors(descent.USER),
-        movies=weights.vectors(descent.MOVIE),
-        mean=ratings.mean,
-        n_factors=params.n_factors,
-        network=weights.network() or [0.0] * _network_size(params.n_factors),
-        epochs=[asdict(epoch) for epoch in weights.epochs],
-    )
+def fit_neural(ratings: ShardedRatings, all_params: Sequence[NeuralParams]) -> list[NeuralModel]:
+    """A model for each of the settings, by Adam on the squared error, with dropout and decay."""
+    outcomes = ratings.train([_Learner(params) for params in all_params])
+    return [
+        NeuralModel(
+            users=weights.vectors(USER),
+            movies=weights.vectors(MOVIE),
+            mean=ratings.mean,
+            n_factors=params.n_factors,
+            network=weights.network() or [0.0] * _network_size(params.n_factors),
+            epochs=weights.epochs,
+        )
+        for params, weights in zip(all_params, outcomes)
+    ]
 
 
 def _shapes(n_factors: int) -> list[tuple[int, int]]:
@@ -152,11 +155,10 @@ class _Adam:
 
 class _Learner:
     def __init__(self, params: NeuralParams):
-        self.params = params
-        self.width = params.n_factors + 1
+        self.params, self.n_epochs, self.width = params, params.n_epochs, params.n_factors + 1
         self.network_rows = -(-_network_size(params.n_factors) // self.width)
 
-    def initialise(self, shard: descent.Shard) -> None:
+    def initialise(self, shard: Shard) -> None:
         shard.vectors *= INITIAL_SPREAD
         shard.vectors[:, 0] = 0
         for matrix, offsets in _layers(shard.network, self.params.n_factors):
@@ -165,9 +167,9 @@ class _Learner:
 
     def progress(self, ratings: np.ndarray) -> np.ndarray:
         """Adam's steps do not grow with the ratings behind them, so copies are plainly averaged."""
-        return np.ones(len(ratings))
+        return np.ones_like(ratings)
 
-    def run_epoch(self, shard: descent.Shard, rng: np.random.Generator) -> float:
+    def run_epoch(self, shard: Shard, rng: np.random.Generator) -> float:
         gradient = np.zeros_like(shard.network)
         layers = _layers(shard.network, self.params.n_factors)
         layer_gradients = _layers(gradient, self.params.n_factors)
@@ -197,6 +199,6 @@ class _Learner:
 
             halves = [np.hstack([output_slope, half]) for half in np.hsplit(slope, 2)]
             touched = np.concatenate([user_rows, movie_rows])
-            rows, sums, _ = descent.sum_by_row(touched, np.concatenate(halves))
+            rows, sums, _ = sum_by_row(touched, np.concatenate(halves))
             vector_adam.step(sums, rows)
         return squared_error

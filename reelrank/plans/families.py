@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -14,14 +13,15 @@ from pyspark.sql import functions as F
 from reelrank.models.als import IMPLICIT_DEFAULTS, AlsParams, AlsTrainer
 from reelrank.models.base import Recommender
 from reelrank.models.biased_mf import BiasedMfParams, fit_biased_mf
-from reelrank.models.hybrid import HybridParams, HybridTrainer
+from reelrank.models.boosting import BoostingParams
+from reelrank.models.hybrid import fit_hybrid
 from reelrank.models.neural import NeuralParams, fit_neural
 from reelrank.operators import selection
 from reelrank.plans.holdout import Holdout
+from reelrank.session import run_together
 
-Params = AlsParams | BiasedMfParams | HybridParams | NeuralParams
+Params = AlsParams | BiasedMfParams | BoostingParams | NeuralParams
 Draw = Callable[[Random], float]
-Fit = Callable[[Params], Recommender]
 
 
 def one_of(*values: int) -> Draw:
@@ -57,18 +57,22 @@ class Content:
 
 @dataclass(frozen=True)
 class Family:
-    """``prepare`` does the work that all fits share and returns the function that does one fit."""
+    """``fit_all`` fits a model for each of several settings, sharing the work that they can."""
 
     name: str
     defaults: Params
     space: Mapping[str, Draw]
-    prepare: Callable[[Holdout, Content | None], Fit]
+    fit_all: Callable[[Holdout, Content | None, Sequence[Params]], Sequence[Recommender]]
     logged_as: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def predicts_ratings(self) -> bool:
         return self.name != selection.RANKING_ONLY_FAMILY
 
+    def fit(self, holdout: Holdout, content: Content | None = None) -> Recommender:
+        """One model with the default settings."""
+        return self.fit_all(holdout, content, [self.defaults])[0]
+
     def draw(self, trials: int, seed: int) -> list[Params]:
         """Random settings. A longer search with the same seed starts with the same trials."""
         random = Random(f"{self.name}-{seed}")
@@ -82,21 +86,22 @@ class Family:
         return {self.logged_as.get(name, name): value for name, value in asdict(params).items()}
 
 
-def _prepare_biased_mf(holdout: Holdout, _: Content | None) -> Fit:
-    return partial(fit_biased_mf, holdout.shards())
+def _fit_biased_mf(holdout: Holdout, _: Content | None, all_params: Sequence) -> list:
+    return fit_biased_mf(holdout.shards, all_params)
 
 
-def _prepare_implicit_als(holdout: Holdout, _: Content | None) -> Fit:
-    return AlsTrainer.on_interactions(holdout.train, holdout.seed).fit
+def _fit_implicit_als(holdout: Holdout, _: Content | None, all_params: Sequence) -> list:
+    trainer = AlsTrainer.on_interactions(holdout.train, holdout.seed)
+    return run_together(holdout.spark, trainer.fit, all_params)
 
 
-def _prepare_hybrid(holdout: Holdout, content: Content) -> Fit:
-    base = fit_biased_mf(holdout.shards(), content.base)
-    return HybridTrainer(base, holdout.train, content.users, content.movies, holdout.seed).fit
+def _fit_hybrid(holdout: Holdout, content: Content, all_params: Sequence) -> list:
+    [base] = fit_biased_mf(holdout.shards, [content.base])
+    return fit_hybrid(base, holdout.train, content.users, content.movies, all_params)
 
 
-def _prepare_neural(holdout: Holdout, _: Content | None) -> Fit:
-    return partial(fit_neural, holdout.shards())
+def _fit_neural(holdout: Holdout, _: Content | None, all_params: Sequence) -> list:
+    return fit_neural(holdout.shards, all_params)
 
 
 BIASED_MF = Family(
@@ -108,7 +113,7 @@ BIASED_MF = Family(
         "learning_rate": log_uniform(0.001, 0.1),
         "reg": uniform(0.01, 0.1),
     },
-    _prepare_biased_mf,
+    _fit_biased_mf,
     logged_as={"learning_rate": "lr_all", "reg": "reg_all"},
 )
 IMPLICIT_ALS = Family(
@@ -119,18 +124,18 @@ IMPLICIT_ALS = Family(
         "n_iterations": one_of(10, 15, 20),
         "reg": log_uniform(0.001, 0.1),
     },
-    _prepare_implicit_als,
+    _fit_implicit_als,
 )
 HYBRID = Family(
     "hybrid",
-    HybridParams(),
+    BoostingParams(),
     {
         "n_trees": one_of(100, 150, 200),
         "max_depth": one_of(3, 5, 7),
         "learning_rate": log_uniform(0.01, 0.2),
         "reg": log_uniform(0.1, 20),
     },
-    _prepare_hybrid,
+    _fit_hybrid,
 )
 NEURAL = Family(
     "ncf",
@@ -141,6 +146,6 @@ NEURAL = Family(
         "learning_rate": log_uniform(0.0001, 0.01),
         "weight_decay": log_uniform(0.000001, 0.001),
     },
-    _prepare_neural,
+    _fit_neural,
 )
 FAMILIES = {family.name: family for family in (BIASED_MF, IMPLICIT_ALS, HYBRID, NEURAL)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from threading import Lock
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -26,14 +26,11 @@ class Holdout:
         self.train = splits.rows_of(self.split, splits.TRAIN).drop("split_name")
         self.validation = splits.rows_of(self.split, splits.VALIDATION).drop("split_name")
         self.liked = splits.liked_pairs(self.validation)
-        self._shards: ShardedRatings | None = None
-        self._sharding = Lock()
 
+    @cached_property
     def shards(self) -> ShardedRatings:
-        """The train rows laid out for gradient descent, on first use."""
-        with self._sharding:
-            self._shards = self._shards or ShardedRatings(self.train, self.seed)
-        return self._shards
+        """The train rows laid out for gradient descent."""
+        return ShardedRatings(self.train, self.seed)
 
     def rating_errors(self, model: Recommender) -> dict:
         """A model's errors over all validation rows."""

@@ -138,7 +138,7 @@ def neural_cf_loss_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     Tracker(spark, new_workspace(spark, "loss-curve")).log([run])
     return from_records(
         spark,
-        (epoch | {"constant_loss": holdout.shards().variance} for epoch in model.epochs),
+        (epoch | {"constant_loss": holdout.shards.variance} for epoch in model.epochs),
         "epoch_no int, train_rows bigint, constant_loss double, train_loss double",
     )
 
@@ -146,7 +146,7 @@ def neural_cf_loss_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _fitted(family: Family, spark: SparkSession, sf_dir: str) -> tuple[Holdout, Recommender]:
     inputs = Inputs(spark, sf_dir)
     holdout, content = inputs.holdout(), inputs.content() if family is HYBRID else None
-    return holdout, family.prepare(holdout, content)(family.defaults)
+    return holdout, family.fit(holdout, content)
 
 
 def _validation_predictions(family: Family, spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _unseen(scores: str) -> str:
 
 
 POPULARITY_RANKING = _with_metadata(_chart(RATIO_TRAIN))
-CURRENT_POPULARITY = _chart(CURRENT_RATINGS)
+CURRENT_POPULARITY = f"SELECT * EXCLUDE pop_rank, pop_rank FROM ({_chart(CURRENT_RATINGS)})"
 
 _CHART_FOR_EVERYONE = f"""
 SELECT * FROM (SELECT user_id, count(*) AS seen FROM ({TEMPORAL_TRAIN}) GROUP BY ALL)

@@ -13,6 +13,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+STARTUP_DEFAULTS = {
+    "spark.app.name": "reelrank",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 SQL_DEFAULTS = {
     # Split a join partition that holds a hot key, even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,15 +35,14 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-MAX_BLOCK_ROWS = 1_000_000
 MIN_BLOCK_ROWS = 10_000
 PREFERRED_BLOCKS = 8
 
 
 def build_session(conf: Mapping[str, object] | None = None) -> SparkSession:
     """Start or join a session with the given Spark settings on top of the defaults."""
-    builder = SparkSession.builder.appName("reelrank").config("spark.sql.session.timeZone", "UTC")
-    return apply_defaults(builder.config(map=dict(conf or {})).getOrCreate())
+    builder = SparkSession.builder.config(map=STARTUP_DEFAULTS | dict(conf or {}))
+    return apply_defaults(builder.getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -61,13 +66,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def block_count(rows: int) -> int:
+def block_count(rows: int, max_block_rows: int) -> int:
     """Into how many blocks a model's training rows are cut.
 
     The count follows from the data alone, so that a fit repeats on a cluster of any size.
     """
     worthwhile = min(PREFERRED_BLOCKS, math.ceil(rows / MIN_BLOCK_ROWS))
-    return max(1, worthwhile, math.ceil(rows / MAX_BLOCK_ROWS))
+    return max(1, worthwhile, math.ceil(rows / max_block_rows))
 
 
 def run_together(

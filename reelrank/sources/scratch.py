@@ -63,11 +63,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return stored
 
 
-def release(stored: DataFrame) -> None:
+def release(stored: DataFrame | None) -> None:
     """Free a frame from ``materialize`` that nothing needs any more. Others are left alone."""
-    folder = _folder_of.pop(stored, None)
-    if folder is not None:
-        files, location = filesystem.locate(stored.sparkSession, folder)
+    if stored in _folder_of:
+        files, location = filesystem.locate(stored.sparkSession, _folder_of.pop(stored))
         files.cancelDeleteOnExit(location)
         files.delete(location, True)
 
