@@ -15,10 +15,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.models.base import Recommender
 from reelrank.plans import compare, preprocess, promote, retrain, serve, train, tune, validate
 from reelrank.plans.deliveries import RatingStore
 from reelrank.plans.families import FAMILIES, HYBRID, Content
-from reelrank.plans.holdout import Holdout
+from reelrank.plans.holdout import Holdout, assess_on_test
 from reelrank.plans.tracking import Tracker, new_label, now
 from reelrank.session import build_session
 from reelrank.settings import Paths, Settings, load_settings
@@ -75,6 +76,12 @@ def run_promote(spark: SparkSession, settings: Settings, args: Namespace) -> obj
     return promote.promote_best(Tracker(spark, settings), args.label)
 
 
+def run_assess(spark: SparkSession, settings: Settings, _: Namespace) -> object:
+    """Measure the champion on the test ratings that tuning never looks at."""
+    champion = _champion(spark, settings)
+    return assess_on_test(champion, preprocess.read_raw(spark, settings.paths, "ratings"))
+
+
 def run_retrain(spark: SparkSession, settings: Settings, args: Namespace) -> object:
     """Run or resume the chain from raw files to a champion; the label defaults to the ISO week."""
     states = retrain.retrain(spark, settings, args.label or f"{now():%G-W%V}")
@@ -85,11 +92,11 @@ def run_retrain(spark: SparkSession, settings: Settings, args: Namespace) -> obj
 def run_merge(spark: SparkSession, settings: Settings, args: Namespace) -> object:
     """Merge a delivery of rating files into the rating store and refresh its statistics."""
     store = RatingStore(spark, settings.paths.store)
-    store.merge(delimited.read_rows(spark, args.input, schemas.RATINGS), args.label)
+    winners = store.merge(delimited.read_rows(spark, args.input, schemas.RATINGS), args.label)
     store.refresh_statistics()
     if args.publish:
         overwrite(store.ratings(), settings.paths.processed_table("ratings"))
-    return {"delivery": args.label, "winning_events": store.events.written_under(args.label).count()}
+    return {"delivery": args.label, "winning_events": winners.count()}
 
 
 def run_publish(spark: SparkSession, settings: Settings, args: Namespace) -> object:
@@ -136,10 +143,7 @@ def _release_year_mix(log: DataFrame, settings: Settings, sink: Sink) -> LiveTab
 
 
 def _daily_errors(events: DataFrame, settings: Settings, sink: Sink) -> LiveTable:
-    champion = serve.open_deployed(events.sparkSession, settings).champion
-    if champion is None:
-        raise JobFailed("There is no champion to evaluate.")
-    return evaluation.keep_daily_errors(events, champion, sink)
+    return evaluation.keep_daily_errors(events, _champion(events.sparkSession, settings), sink)
 
 
 REQUEST_STREAMS = {name: _panel(name) for name in dashboards.PANELS} | {
@@ -154,6 +158,13 @@ RATING_STREAMS = {
 }
 
 
+def _champion(spark: SparkSession, settings: Settings) -> Recommender:
+    champion = serve.open_deployed(spark, settings).champion
+    if champion is None:
+        raise JobFailed("There is no champion to evaluate.")
+    return champion
+
+
 def _holdout(spark: SparkSession, settings: Settings) -> Holdout:
     return Holdout(preprocess.read_raw(spark, settings.paths, "ratings"), settings.seed)
 
@@ -176,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for run in (run_preprocess, run_train):
         command(run).add_argument("--sample-fraction", type=float, help="share of ratings to keep")
-    for run in (run_validate, run_compare, run_ready):
+    for run in (run_validate, run_compare, run_assess, run_ready):
         command(run)
     command(run_smoke).add_argument("--output", help="folder for the trial's tables")
 

@@ -1,4 +1,4 @@
-"""Moving between Arrow list columns and NumPy inside a task."""
+"""Moving between Arrow columns and NumPy inside a task."""
 
 from __future__ import annotations
 
@@ -6,16 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-ListColumn = pa.Array | pa.ChunkedArray
+ArrowColumn = pa.Array | pa.ChunkedArray
 
 
-def flatten(lists: ListColumn) -> tuple[np.ndarray, np.ndarray]:
+def flatten(lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """All values of a list column, and the length of each list. A null list counts as empty."""
     lengths = pc.list_value_length(lists).fill_null(0)
     return np.asarray(pc.list_flatten(lists)), np.asarray(lengths).astype(np.int64)
 
 
-def to_matrix(vectors: ListColumn, dtype: type = np.float64) -> np.ndarray:
+def to_matrix(vectors: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
     """A writable matrix with one row for each of the equally long vectors."""
     values, lengths = flatten(vectors)
     return values.astype(dtype).reshape(len(lengths), lengths.max(initial=0))
@@ -23,8 +23,7 @@ def to_matrix(vectors: ListColumn, dtype: type = np.float64) -> np.ndarray:
 
 def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Cut a flat array into consecutive lists of the given lengths."""
-    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.array(values))
+    return pa.ListArray.from_arrays(_offsets(lengths), pa.array(values))
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -33,17 +32,31 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
 
 
 def to_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    """Cut an array's rows into consecutive runs of raw bytes, which Spark moves without decoding."""
-    runs = np.split(values, np.cumsum(lengths)[:-1])
-    return pa.array([run.tobytes() for run in runs], pa.binary())
+    """Cut an array's rows into consecutive runs of bytes, which Spark moves without decoding."""
+    offsets = _offsets(lengths * values[:1].nbytes).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
-def from_blobs(blobs: ListColumn, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+def from_blobs(blobs: ArrowColumn, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """A writable array of all numbers in a column from ``to_blobs``, and how many each blob had."""
-    runs = [np.frombuffer(blob.as_buffer(), dtype) for blob in blobs]
-    return np.concatenate(runs), np.array([len(run) for run in runs])
+    values = np.frombuffer(bytearray().join(blobs.to_pylist()), dtype)
+    return values, np.asarray(pc.binary_length(blobs)).astype(np.int64) // values.itemsize
 
 
 def with_columns(table: pa.Table, **columns: pa.Array | np.ndarray) -> pa.Table:
     """The table with the given columns replaced or added."""
     return pa.table(dict(zip(table.column_names, table.columns)) | columns)
+
+
+def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``rows`` in ascending order, the sum of each one's values, and their number."""
+    distinct, index, counts = np.unique(rows, return_inverse=True, return_counts=True)
+    width = values.shape[1]
+    sums = np.zeros((len(distinct), width), values.dtype)
+    np.add.at(sums.ravel(), (index[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return distinct, sums, counts
+
+
+def _offsets(lengths: np.ndarray) -> pa.Int32Array:
+    return pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())

@@ -20,6 +20,11 @@ def cumulative_counts(value: str, bounds: Sequence[float]) -> Column:
     return F.array(*at_most, F.count_if(is_number(value)))
 
 
+def bound_labels(bounds: Sequence[float]) -> list[str]:
+    """What each entry of a histogram is called on a dashboard."""
+    return [*map(str, bounds), "+Inf"]
+
+
 def total_count(histogram: str) -> Column:
     """How many values a histogram holds."""
     return F.element_at(histogram, -1)

@@ -31,3 +31,8 @@ def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
 def comparable(score: str) -> Column:
     """A sort key under which scores that differ only by summation order are equal."""
     return F.floor(F.col(score) * 10.0**SCORE_DECIMALS + 0.5)
+
+
+def hash_bucket(key: str, buckets: int) -> Column:
+    """A number from 0 up to ``buckets`` that depends on nothing but the key's value."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

@@ -1,8 +1,4 @@
-"""Fixed-length vectors held in array columns.
-
-The expressions are spelled out element by element, because Spark compiles those, whereas it
-interprets ``zip_with`` and ``aggregate``.
-"""
+"""Fixed-length vectors held in array columns."""
 
 from __future__ import annotations
 
@@ -11,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import is_finite
 
+# Spark compiles a sum that is spelled out, which beats a loop until it is too long for the JIT.
+MAX_SPELLED_OUT = 20
+
 
 def is_usable(vector: str, length: int) -> Column:
     """Whether the column holds exactly ``length`` finite numbers."""
@@ -19,18 +18,9 @@ def is_usable(vector: str, length: int) -> Column:
 
 def dot(left: str, right: str, length: int, start: int = 0) -> Column:
     """The dot product of ``length`` elements in double precision; null if either vector is null."""
-    products = [f"double({left}[{i}]) * {right}[{i}]" for i in range(start, start + length)]
-    return F.expr(_balanced_sum(products or ["0D"]))
-
-
-def vector_sum(vector: str, length: int) -> Column:
-    """An aggregate that adds vectors element by element, combining before the shuffle."""
-    return F.expr(f"array({', '.join(f'sum({vector}[{i}])' for i in range(length))})")
-
-
-def _balanced_sum(terms: list[str]) -> str:
-    """Add the terms as a shallow tree, so that long vectors do not overflow the analyser."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
+    if length <= MAX_SPELLED_OUT:
+        products = [f"double({left}[{i}]) * {right}[{i}]" for i in range(start, start + length)]
+        return F.expr(" + ".join(products) or "0D")
+    sides = (F.slice(vector, start + 1, length) for vector in (left, right))
+    products = F.zip_with(*sides, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

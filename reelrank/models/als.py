@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +45,9 @@ IMPLICIT_DEFAULTS = AlsParams(n_factors=60, n_iterations=15, reg=0.01)
 class _Codes:
     """The consecutive codes of each user or of each movie."""
 
-    def __init__(self, ratings: DataFrame, key: str):
+    def __init__(self, ratings: DataFrame, key: str, ratings_per_code: int):
         self.key = key
-        parts = F.ceil(F.count("*") / MAX_RATINGS_PER_CODE).cast("int").alias("parts")
+        parts = F.ceil(F.count("*") / ratings_per_code).cast("int").alias("parts")
         ids = ratings.groupBy(key).agg(parts)
         part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         self.table = with_position(ids.withColumn("part", part), [key, "part"], "code")
@@ -78,11 +77,17 @@ class AlsTrainer:
     one is a weak negative.
     """
 
-    def __init__(self, ratings: DataFrame, implicit: bool = False, seed: int = DEFAULT_SEED):
+    def __init__(
+        self,
+        ratings: DataFrame,
+        implicit: bool = False,
+        seed: int = DEFAULT_SEED,
+        ratings_per_code: int = MAX_RATINGS_PER_CODE,
+    ):
         self.spark, self.implicit, self.seed = ratings.sparkSession, implicit, seed
         self.ratings = materialize(ratings.select(*PAIR, "rating"))
         self.users, self.movies = run_together(
-            self.spark, lambda key: _Codes(self.ratings, key), PAIR
+            self.spark, lambda key: _Codes(self.ratings, key, ratings_per_code), PAIR
         )
         self.blocks = block_count(self.ratings.count(), BLOCK_ROWS)
         coded = self.movies.encode(self.users.encode(self.ratings, "user"), "item")
@@ -124,14 +129,16 @@ class AlsTrainer:
         """Give each id that had several codes the least-squares vector of all its ratings."""
         if not codes.has_hot_ids:
             return vectors
-        key, n_factors = codes.key, params.n_factors
-        hot_ratings = lookup(self.ratings, codes.hot_ids(), key, "left_semi")
-        rated = lookup(hot_ratings, others, OTHER_KEY[key])
+        hot_ratings = lookup(self.ratings, codes.hot_ids(), codes.key, "left_semi")
+        rated, negatives = lookup(hot_ratings, others, OTHER_KEY[codes.key]), 0.0
         if self.implicit:
-            everyone = np.array(others.agg(ridge.outer_product_sum(n_factors)).first()[0])
-            equations = ridge.normal_equations(rated, [key], n_factors, "rating", "(1 + rating)")
-        else:
-            everyone, equations = 0.0, ridge.normal_equations(rated, [key], n_factors)
-        vector = ridge.solution(n_factors, params.reg, everyone).cast("array<float>")
-        ordinary = vectors.join(codes.hot_ids(), key, "left_anti")
-        return materialize(ordinary.union(equations.select(key, vector)))
+            # Every pair pulls towards 0 with weight 1; these rows add what an interaction changes.
+            rated = rated.withColumn("root", F.sqrt("rating")).select(
+                codes.key,
+                F.transform("vector", lambda x: x * F.col("root")).alias("vector"),
+                ((1 + F.col("rating")) / F.col("root")).alias("rating"),
+            )
+            negatives = ridge.gram_matrix(others)
+        solved = ridge.fit_vectors(rated, codes.key, params.reg, negatives)
+        hot = solved.select(codes.key, F.col("vector").cast("array<float>"))
+        return materialize(vectors.join(codes.hot_ids(), codes.key, "left_anti").union(hot))

@@ -12,11 +12,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.arrays import sum_by_row
 from reelrank.functions.ratings import MAX_RATING, MIN_RATING, clip_to_scale
 from reelrank.functions.vectors import dot
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, rank_catalogue
-from reelrank.models.descent import MOVIE, USER, Shard, ShardedRatings, sum_by_row
+from reelrank.models.descent import MOVIE, USER, Shard, ShardedRatings
 from reelrank.models.pairs import KNOWN, with_vectors
 
 BATCH_ROWS = 512
@@ -72,22 +73,23 @@ def fit_biased_mf(
     ratings: ShardedRatings, all_params: Sequence[BiasedMfParams]
 ) -> list[BiasedMfModel]:
     """A model for each of the settings, by gradient descent on the regularised squared error."""
-    outcomes = ratings.train([_Learner(params) for params in all_params])
+    outcomes = ratings.train([BiasedMfLearner(params) for params in all_params])
     return [
         BiasedMfModel(weights.vectors(USER), weights.vectors(MOVIE), ratings.mean, params.n_factors)
         for params, weights in zip(all_params, outcomes)
     ]
 
 
-class _Learner:
+class BiasedMfLearner:
+    """One shard's pass of plain gradient descent, a batch of ratings at a time."""
+
     network_rows = 0
 
     def __init__(self, params: BiasedMfParams):
         self.params, self.n_epochs, self.width = params, params.n_epochs, params.n_factors + 1
 
-    def initialise(self, shard: Shard) -> None:
-        shard.vectors *= INITIAL_SPREAD
-        shard.vectors[:, 0] = 0
+    def initial_spreads(self, side: int, ids: np.ndarray) -> np.ndarray:
+        return np.array([0.0] + [INITIAL_SPREAD] * self.params.n_factors)
 
     def progress(
         self, ratings: np.ndarray, sensitivity: np.ndarray | float = TYPICAL_SENSITIVITY

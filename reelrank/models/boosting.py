@@ -18,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import from_blobs, to_matrix
-from reelrank.session import block_count
+from reelrank.models.trees import MAX_BINS, Cuts, Tree, summed_outputs, to_bins
 from reelrank.sources.scratch import cached, materialize, release
 
-MAX_BINS = 32
 SIGNIFICANT_BITS = 7
-BLOCK_ROWS = 1_000_000
 SCANS_PER_CHECKPOINT = 16
 # No task, and no final gathering, adds up the histograms of more tasks than about this many.
 FAN_IN = 32
@@ -32,6 +30,8 @@ VALUE_STEP = 2.0**-20
 # A block holds a byte per feature and row, and a single-precision residual per fit and row.
 BLOCK_SCHEMA = "bins binary, residuals binary"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -44,62 +44,29 @@ class BoostingParams:
 
 
 @dataclass
-class Tree:
-    """Each level's feature and last left bin by node, and the values of the nodes below them.
-
-    The children of node ``n`` are ``2n`` and ``2n + 1``. A node that is not worth splitting has
-    ``MAX_BINS`` as its last left bin, and so sends all of its rows to the left.
-    """
+class _Fit:
+    """The trees of one fit that the stored residuals do not reflect yet, oldest first."""
 
-    levels: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    values: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    params: BoostingParams
+    trees: list[Tree] = field(default_factory=list)
 
-    def nodes_of(self, bins: np.ndarray) -> np.ndarray:
-        """Where each column of a features-by-rows matrix of bins ends up."""
-        rows = np.arange(bins.shape[1])
-        nodes = np.zeros_like(rows)
-        for features, last_left in self.levels:
-            goes_right = bins.take((features * len(rows))[nodes] + rows) > last_left[nodes]
-            nodes += nodes + goes_right
-        return nodes
+    def is_growing(self, tree: Tree) -> bool:
+        return len(tree.levels) < self.params.max_depth
 
-    def add_level(self, histograms: np.ndarray, splits: np.ndarray, params: BoostingParams) -> None:
-        """Split every node where that lowers the penalised squared error most.
+    def add_level(self, tree: Tree, histograms: np.ndarray, splits: np.ndarray) -> None:
+        """Split every node of a tree where that lowers the penalised squared error most.
 
         ``histograms`` has, for each node, the count and the residual sum to the left of every one
         of ``splits``. The last of those has all rows on its left.
         """
         sides = np.stack([histograms, histograms[..., -1:] - histograms], axis=1)
         counts, sums = sides[:, :, 0], sides[:, :, 1]
-        means = sums / np.maximum(counts + params.reg, 1)
+        means = sums / np.maximum(counts + self.params.reg, 1)
         explained = (sums * means).sum(axis=1)
         best = np.where(explained.max(axis=1) > explained[:, -1], explained.argmax(axis=1), -1)
-        self.levels.append(tuple(splits[best].T))
-        self.values = _in_steps(params.learning_rate * means[np.arange(len(best)), :, best].ravel())
-
-    def leaves(self, cuts: list[np.ndarray]) -> list[dict]:
-        """Each leaf's value and its conditions, as (feature, threshold, whether it lies above)."""
-        paths: dict[int, list] = {0: []}
-        for features, last_left in self.levels:
-            parents, paths = paths, {}
-            for node, path in parents.items():
-                if last_left[node] == MAX_BINS:
-                    paths[2 * node] = path
-                    continue
-                test = int(features[node]), float(cuts[features[node]][last_left[node]])
-                paths |= {2 * node + above: [*path, (*test, above)] for above in (False, True)}
-        return [{"value": float(self.values[node]), "if": path} for node, path in paths.items()]
-
-
-@dataclass
-class _Fit:
-    """The trees of one fit that the stored residuals do not reflect yet, oldest first."""
-
-    params: BoostingParams
-    trees: list[Tree] = field(default_factory=list)
-
-    def is_growing(self, tree: Tree) -> bool:
-        return len(tree.levels) < self.params.max_depth
+        children = means[np.arange(len(best)), :, best].ravel()
+        tree.levels.append(splits[best].T)
+        tree.values = _in_steps(self.params.learning_rate * children)
 
     def take_complete_trees(self) -> list[Tree]:
         complete = [tree for tree in self.trees if not self.is_growing(tree)]
@@ -107,22 +74,45 @@ class _Fit:
         return complete
 
 
+def find_cuts(points: DataFrame, n_features: int) -> list[list[float]]:
+    """Thresholds at about even quantiles of ``features``, with each row counting ``weight`` times.
+
+    Values are rounded up to a few significant bits, which bounds how many different ones there are.
+    """
+    value = F.col("value")
+    step = F.pow(2, F.floor(F.log2(F.abs(value) + 1)) - SIGNIFICANT_BITS)
+    weights = (
+        points.where(F.col("weight") > 0)
+        .select(F.posexplode("features").alias("feature", "value"), "weight")
+        .groupBy("feature", (F.ceil(value / step) * step).alias("value"))
+        .agg(F.sum("weight").alias("weight"))
+        .toPandas()
+    )
+    cuts = [[] for _ in range(n_features)]
+    for feature, rows in weights.sort_values("value").groupby("feature"):
+        values, at_most = rows["value"].to_numpy(), rows["weight"].cumsum().to_numpy()
+        if len(values) > MAX_BINS:
+            values = np.unique(values[at_most.searchsorted(np.linspace(0, at_most[-1], MAX_BINS))])
+        cuts[feature] = values[:-1].tolist()
+    return cuts
+
+
 def fit_boosted_trees(
-    examples: DataFrame, all_params: Sequence[BoostingParams], block_rows: int = BLOCK_ROWS
-) -> list[list[dict]]:
-    """For each of the settings, the leaves of trees that predict ``label`` from ``features``.
+    examples: DataFrame, cuts: Cuts, all_params: Sequence[BoostingParams], tasks: int
+) -> list[list[Tree]]:
+    """For each of the settings, trees that predict ``label`` from the array ``features``.
 
-    Nothing is drawn at random, and the outcome does not depend on how the rows are laid out.
+    There must be at least one example. Nothing is drawn at random, and the outcome depends neither
+    on the order of the rows nor on the number of ``tasks`` that share a scan.
     """
-    cuts, rows = _find_cuts(examples)
-    if rows == 0:
-        return [Tree().leaves(cuts) for _ in all_params]
     candidates = [(feature, at) for feature, values in enumerate(cuts) for at in range(len(values))]
-    splits, tasks = np.array([*candidates, (0, MAX_BINS)]), block_count(rows, block_rows)
-    fits, leaves = [_Fit(params) for params in all_params], [[] for _ in all_params]
+    splits = np.array([*candidates, (0, MAX_BINS)])
+    fits, ensembles = [_Fit(params) for params in all_params], [[] for _ in all_params]
     scans = max(params.n_trees + params.max_depth - 1 for params in all_params)
 
-    blocks, stored = _to_blocks(examples.repartition(tasks), cuts, len(fits)), None
+    # Blocks are stored before they are dealt out, because a retried task might cut them otherwise.
+    stored = materialize(_to_blocks(examples, cuts, len(fits)))
+    blocks = stored.repartition(tasks)
     for first in range(0, scans, SCANS_PER_CHECKPOINT):
         previous, stored = stored, materialize(blocks)
         release(previous)
@@ -130,42 +120,18 @@ def fit_boosted_trees(
             for scan in range(first, min(first + SCANS_PER_CHECKPOINT, scans)):
                 _grow(stored, fits, scan, splits, tasks)
         complete = [fit.take_complete_trees() for fit in fits]
-        for found, trees in zip(leaves, complete):
-            found += [leaf for tree in trees for leaf in tree.leaves(cuts)]
+        for ensemble, trees in zip(ensembles, complete):
+            ensemble.extend(trees)
         blocks = _after_trees(stored, complete)
     release(stored)
-    return leaves
-
-
-def _find_cuts(examples: DataFrame) -> tuple[list[np.ndarray], int]:
-    """Each feature's thresholds, at about even quantiles, and the number of rows.
-
-    Values are rounded up to a few significant bits, which bounds how many different ones there are.
-    """
-    value = F.col("value")
-    step = F.pow(2, F.floor(F.log2(F.abs(value) + 1)) - SIGNIFICANT_BITS)
-    counted = (
-        examples.select(F.posexplode("features").alias("feature", "value"))
-        .groupBy("feature", (F.ceil(value / step) * step).alias("value"))
-        .count()
-        .toPandas()
-    )
-    cuts, rows = [], 0
-    for _, feature in counted.sort_values("value").groupby("feature"):
-        values, at_most = feature["value"].to_numpy(), feature["count"].cumsum().to_numpy()
-        rows = int(at_most[-1])
-        if len(values) > MAX_BINS:
-            values = np.unique(values[at_most.searchsorted(np.linspace(0, rows, MAX_BINS))])
-        cuts.append(values[:-1])
-    return cuts, rows
+    return ensembles
 
 
-def _to_blocks(examples: DataFrame, cuts: list[np.ndarray], fits: int) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_blocks(examples: DataFrame, cuts: Cuts, fits: int) -> DataFrame:
+    def pack(batches: Batches) -> Batches:
         for batch in batches:
-            features = to_matrix(batch["features"]).T
-            bins = np.array(list(map(np.searchsorted, cuts, features)), np.uint8)
-            yield _block(bins, np.tile(_in_steps(np.asarray(batch["label"])), fits))
+            labels = _in_steps(np.asarray(batch["label"]))
+            yield _block(to_bins(cuts, to_matrix(batch["features"])), np.tile(labels, fits))
 
     return examples.mapInArrow(pack, BLOCK_SCHEMA)
 
@@ -173,11 +139,9 @@ def _to_blocks(examples: DataFrame, cuts: list[np.ndarray], fits: int) -> DataFr
 def _after_trees(blocks: DataFrame, trees_by_fit: list[list[Tree]]) -> DataFrame:
     """The blocks with the given trees' outputs taken off their residuals."""
 
-    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def subtract(batches: Batches) -> Batches:
         for bins, residuals in _unpacked(batches, len(trees_by_fit)):
-            for own_residuals, trees in zip(residuals, trees_by_fit):
-                own_residuals -= sum(tree.values[tree.nodes_of(bins)] for tree in trees)
-            yield _block(bins, residuals)
+            yield _block(bins, residuals - [summed_outputs(trees, bins) for trees in trees_by_fit])
 
     return blocks.mapInArrow(subtract, BLOCK_SCHEMA)
 
@@ -188,11 +152,15 @@ def _grow(blocks: DataFrame, fits: list[_Fit], scan: int, splits: np.ndarray, ta
         if scan < fit.params.n_trees:
             fit.trees.append(Tree())
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _total(_histograms(fits, splits, *block) for block in _unpacked(batches, len(fits)))
+    def measure(batches: Batches) -> Batches:
+        binned = sum(_histograms(fits, *block) for block in _unpacked(batches, len(fits)))
+        if np.ndim(binned):
+            left = binned.cumsum(axis=-1)[..., splits[:, 0], np.minimum(splits[:, 1], MAX_BINS - 1)]
+            yield pa.record_batch({"sums": [left.tobytes()]})
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _total(map(_sum_of, batches))
+    def combine(batches: Batches) -> Batches:
+        if totals := list(batches):
+            yield pa.record_batch({"sums": [_sum_of(pa.Table.from_batches(totals)).tobytes()]})
 
     partial = blocks.mapInArrow(measure, "sums binary")
     while tasks > FAN_IN:
@@ -202,27 +170,33 @@ def _grow(blocks: DataFrame, fits: list[_Fit], scan: int, splits: np.ndarray, ta
     for fit in fits:
         for tree in filter(fit.is_growing, fit.trees):
             own, histograms = np.split(histograms, [len(tree.values)])
-            tree.add_level(own, splits, fit.params)
+            fit.add_level(tree, own, splits)
 
 
-def _histograms(
-    fits: list[_Fit], splits: np.ndarray, bins: np.ndarray, residuals: np.ndarray
-) -> np.ndarray:
-    """One block's counts and residual sums to the left of every split, for all growing nodes."""
+def _histograms(fits: list[_Fit], bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """One block's counts and residual sums by feature and bin, for the nodes of all growing trees.
+
+    Most flags are 0, so the first bin of a feature is not counted but inferred from the total.
+    """
+    rows, features = np.nonzero(bins.T)
+    cells, cells_per_node = features * MAX_BINS + bins[features, rows], len(bins) * MAX_BINS
     found = []
-    for fit, own_residuals in zip(fits, residuals):
+    for fit, unexplained in zip(fits, residuals):
         for tree in fit.trees:
-            nodes = tree.nodes_of(bins)
+            nodes, count = tree.nodes_of(bins), len(tree.values)
             if fit.is_growing(tree):
-                size, first_cells = len(tree.values) * MAX_BINS, nodes * MAX_BINS
-                by_feature = [
-                    (np.bincount(cells, minlength=size), np.bincount(cells, own_residuals, size))
-                    for cells in (first_cells + feature_bins for feature_bins in bins)
-                ]
-                found.append(np.reshape(by_feature, (len(bins), 2, -1, MAX_BINS)))
-            own_residuals -= tree.values[nodes]
-    at_most = np.concatenate(found, axis=2).cumsum(axis=3)
-    return at_most[splits[:, 0], :, :, np.minimum(splits[:, 1], MAX_BINS - 1)].T
+                node_cells = (nodes * cells_per_node).take(rows) + cells
+                binned = _count_and_sum(node_cells, unexplained.take(rows), count * cells_per_node)
+                binned = binned.reshape(2, count, len(bins), MAX_BINS)
+                totals = _count_and_sum(nodes, unexplained, count)
+                binned[..., 0] = totals[..., None] - binned.sum(axis=-1)
+                found.append(binned.swapaxes(0, 1))
+            unexplained -= tree.values.take(nodes)
+    return np.concatenate(found)
+
+
+def _count_and_sum(cells: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([np.bincount(cells, minlength=size), np.bincount(cells, values, size)])
 
 
 def _in_steps(values: np.ndarray) -> np.ndarray:
@@ -234,20 +208,14 @@ def _block(bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(blobs)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], fits: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _unpacked(batches: Batches, fits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each block's features-by-rows bins and fits-by-rows residuals."""
     for batch in batches:
-        for block in batch.to_pylist():
-            residuals = np.frombuffer(block["residuals"], np.float32).reshape(fits, -1)
-            bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, residuals.shape[1])
-            yield bins, residuals.astype(np.float64)
-
-
-def _total(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """A task's one row of summed histograms, or none if it had no input."""
-    if np.ndim(total := sum(arrays)):
-        yield pa.record_batch({"sums": [total.tobytes()]})
+        for bins, residuals in zip(batch["bins"], batch["residuals"]):
+            by_fit = np.frombuffer(residuals.as_buffer(), np.float32).reshape(fits, -1)
+            by_feature = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, by_fit.shape[1])
+            yield by_feature, by_fit.astype(np.float64)
 
 
-def _sum_of(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
+def _sum_of(totals: pa.Table) -> np.ndarray:
     return from_blobs(totals["sums"], np.float64)[0].reshape(totals.num_rows, -1).sum(axis=0)

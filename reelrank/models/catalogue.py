@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import flatten, to_matrix
+from reelrank.functions.numbers import hash_bucket
 from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_k_per_group
 from reelrank.session import shuffle_partitions
@@ -126,10 +127,10 @@ def _rank_in_slices(
         return pa.Table.from_batches(batches, _list_schema())
 
     if seen is not None:
-        seen = seen.withColumn("slice", _one_of("movie_id", slices))
-    user_tiles = users.withColumn("block", _one_of("user_id", blocks))
+        seen = seen.withColumn("slice", hash_bucket("movie_id", slices))
+    user_tiles = users.withColumn("block", hash_bucket("user_id", blocks))
     user_tiles = _with_seen(user_tiles.withColumn("slice", _each_of(slices)), seen, ["user_id", "slice"])
-    movie_tiles = movies.withColumn("slice", _one_of("movie_id", slices))
+    movie_tiles = movies.withColumn("slice", hash_bucket("movie_id", slices))
     movie_tiles = movie_tiles.repartition(partitions, "movie_id").withColumn("block", _each_of(blocks))
     best_of_slices = (
         user_tiles.repartition(partitions, *tile)
@@ -140,10 +141,6 @@ def _rank_in_slices(
     return top_k_per_group(best_of_slices, ["user_id"], [F.desc("score"), "movie_id"], k)
 
 
-def _one_of(key: str, count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
-
-
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 

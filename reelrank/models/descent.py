@@ -21,10 +21,18 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import flatten, from_blobs, to_blobs, to_vectors, with_columns
+from reelrank.functions.arrays import (
+    flatten,
+    from_blobs,
+    sum_by_row,
+    to_blobs,
+    to_vectors,
+    with_columns,
+)
+from reelrank.functions.numbers import hash_bucket
 from reelrank.functions.ratings import PAIR
 from reelrank.session import block_count
 from reelrank.settings import DEFAULT_SEED
@@ -36,6 +44,7 @@ SHARD_ROWS = 250_000
 STRETCH_ROWS = 2_048
 EPOCHS_PER_CHECKPOINT = 5
 
+PACKED_SCHEMA = "shard int, user_rows binary, movie_rows binary, targets binary"
 # ``ratings`` counts each row's ratings in the shard and ``all_ratings`` those in all shards. One
 # parcel of every shard carries the shard's ``history``, with an entry per epoch.
 PARCEL_SCHEMA = (
@@ -75,8 +84,8 @@ class Learner(Protocol):
     width: int
     network_rows: int
 
-    def initialise(self, shard: Shard) -> None:
-        """Scale noise of unit variance, which is the same in every copy, to starting weights."""
+    def initial_spreads(self, side: int, ids: np.ndarray) -> np.ndarray:
+        """The standard deviation of each starting weight in the given rows of one side."""
 
     def run_epoch(self, shard: Shard, rng: np.random.Generator) -> float:
         """Pass over the shard's ratings once and return their summed squared error."""
@@ -104,7 +113,7 @@ class Weights:
 
 
 class ShardedRatings:
-    """Train rows, with the ``seq_no`` of a temporal split, assigned to shards."""
+    """Train rows, with the ``seq_no`` of a temporal split, sharded once for any number of fits."""
 
     def __init__(self, train: DataFrame, seed: int = DEFAULT_SEED, shard_rows: int = SHARD_ROWS):
         self.seed = seed
@@ -113,12 +122,15 @@ class ShardedRatings:
         self.count = block_count(rows, shard_rows)
 
         stretch = F.floor((F.col("seq_no") - 1) / STRETCH_ROWS)
+        shard = (hash_bucket("user_id", self.count) + stretch) % self.count
         self.ratings = train.select(
-            ((self._home_of("user_id") + stretch) % self.count).cast("int").alias("shard"),
-            F.xxhash64("user_id", "seq_no").alias("place"),
+            shard.cast("int").alias("shard"),
             *PAIR,
+            "seq_no",
             (F.col("rating") - self.mean).cast("float").alias("target"),
         )
+        shards = self.ratings.repartitionById(self.count, "shard").groupBy("shard")
+        self.packed = materialize(shards.applyInArrow(_pack_shard, PACKED_SCHEMA))
 
     def train(self, learners: Sequence[Learner]) -> list[Weights]:
         """Fit every learner for its number of epochs, from seeded starting weights."""
@@ -143,7 +155,7 @@ class ShardedRatings:
         seed, fits = self.seed, list(range(len(learners)))
 
         def draw(parcels: pa.Table) -> pa.Table:
-            return _draw_weights(parcels, learners[parcels["fit"][0].as_py()].width, seed)
+            return _draw_weights(parcels, learners[parcels["fit"][0].as_py()], seed)
 
         touched = F.expr(f"stack(3, {USER}, user_id, {MOVIE}, movie_id, {NETWORK}, 0L)")
         network_rows = F.get(F.lit([learner.network_rows for learner in learners]), "fit")
@@ -155,7 +167,7 @@ class ShardedRatings:
             .count()
             .withColumn("fit", F.explode(F.lit(fits)))
             .withColumn("id", F.explode(ids))
-            .withColumn("home", self._home_of("id"))
+            .withColumn("home", hash_bucket("id", self.count))
             .groupBy(PARCEL_KEY)
             .agg(F.collect_list(F.struct("id", "count")).alias("uses"))
             .select(*PARCEL_KEY, "uses.id", "uses.count")
@@ -170,12 +182,12 @@ class ShardedRatings:
         def train(ratings: pa.Table, copies: pa.Table) -> pa.Table:
             learner = learners[copies["fit"][0].as_py()]
             rng = np.random.default_rng([seed, epoch_no, copies["shard"][0].as_py()])
-            return _train_shard(learner, ratings, copies.drop("task"), rng, epoch_no == 1)
+            return _train_shard(learner, ratings, copies.drop("task"), rng)
 
         def merge(parts: pa.Table) -> pa.Table:
             return _merge_parts(parts.drop("task"))
 
-        ratings = self.ratings.withColumn("fit", F.explode(F.lit(fits)))
+        ratings = self.packed.withColumn("fit", F.explode(F.lit(fits)))
         parts = (
             self._grouped(ratings, fits, "shard")
             .cogroup(self._grouped(parcels, fits, "shard"))
@@ -207,9 +219,6 @@ class ShardedRatings:
             for fit in fits
         }
 
-    def _home_of(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int")
-
     def _grouped(self, rows: DataFrame, fits: list[int], place: str, *keys: str) -> GroupedData:
         """Give every fit's shard, or home, a task of its own, however few bytes it has."""
         first_tasks = ", ".join(f"{fit}, {at * self.count}" for at, fit in enumerate(fits))
@@ -217,46 +226,57 @@ class ShardedRatings:
         return numbered.repartitionById(len(fits) * self.count, "task").groupBy("task", *keys)
 
 
-def _draw_weights(wanted: pa.Table, width: int, seed: int) -> pa.Table:
+def _pack_shard(ratings: pa.Table) -> pa.Table:
+    """A shard as one row, with each id replaced by its place among the shard's sorted ids."""
+    ratings = ratings.sort_by([("user_id", "ascending"), ("seq_no", "ascending")])
+    users, movies = (np.unique(ratings[key], return_inverse=True)[1] for key in PAIR)
+    return with_columns(
+        ratings.select(["shard"]).slice(0, 1),
+        user_rows=[users.astype(np.int32).tobytes()],
+        movie_rows=[movies.astype(np.int32).tobytes()],
+        targets=[np.asarray(ratings["target"]).tobytes()],
+    )
+
+
+def _draw_weights(wanted: pa.Table, learner: Learner, seed: int) -> pa.Table:
     """Answer the shards that want rows of one home with the same noise and the rows' totals."""
     (ids, lengths), (ratings, _) = flatten(wanted["id"]), flatten(wanted["count"])
     distinct, row_of = np.unique(ids, return_inverse=True)
-    rng = np.random.default_rng([seed, 0, wanted["side"][0].as_py(), wanted["home"][0].as_py()])
+    side, home = wanted["side"][0].as_py(), wanted["home"][0].as_py()
+    rng = np.random.default_rng([seed, 0, side, home])
+    weights = rng.normal(0, learner.initial_spreads(side, distinct), (len(distinct), learner.width))
     return with_columns(
         wanted.select(PARCEL_KEY),
         ids=to_blobs(ids, lengths),
         ratings=to_blobs(ratings.astype(np.float64), lengths),
         all_ratings=to_blobs(np.bincount(row_of, ratings)[row_of], lengths),
-        weights=to_blobs(rng.standard_normal((len(distinct), width), np.float32)[row_of], lengths),
+        weights=to_blobs(weights.astype(np.float32)[row_of], lengths),
         history=pa.nulls(len(lengths), HISTORY),
     )
 
 
 def _train_shard(
-    learner: Learner, ratings: pa.Table, parcels: pa.Table, rng: np.random.Generator, is_first: bool
+    learner: Learner, ratings: pa.Table, parcels: pa.Table, rng: np.random.Generator
 ) -> pa.Table:
     """Train one shard and return its part of every row; the parts of all shards add up to the row.
 
     A copy counts by its share of the row's ratings. Its move is first stretched to what all of
     those ratings would have achieved, so that rarely rated movies learn no slower for being spread.
     """
-    ratings = ratings.take(np.argsort(np.asarray(ratings["place"])))
     ids, weights, lengths = _unpack(parcels)
     sides = np.repeat(parcels["side"], lengths)
     order = np.lexsort((ids, sides))
-    ids, vectors = ids[order], weights[order]
+    vectors = weights[order]
     movies_at, network_at = sides[order].searchsorted([MOVIE, NETWORK])
     shard = Shard(
-        user_rows=ids[:movies_at].searchsorted(ratings["user_id"]),
-        movie_rows=ids[movies_at:network_at].searchsorted(ratings["movie_id"]) + movies_at,
-        targets=np.asarray(ratings["target"]),
+        user_rows=from_blobs(ratings["user_rows"], np.int32)[0],
+        movie_rows=from_blobs(ratings["movie_rows"], np.int32)[0] + movies_at,
+        targets=from_blobs(ratings["targets"], np.float32)[0],
         vectors=vectors[:network_at],
         network=vectors[network_at:].reshape(-1),
     )
-    if is_first:
-        learner.initialise(shard)
     start = vectors.copy()
-    epoch = {"visited": ratings.num_rows, "squared_error": learner.run_epoch(shard, rng)}
+    epoch = {"visited": len(shard.targets), "squared_error": learner.run_epoch(shard, rng)}
 
     here = from_blobs(parcels["ratings"], np.float64)[0][order, None]
     everywhere = from_blobs(parcels["all_ratings"], np.float64)[0][order, None]
@@ -289,12 +309,3 @@ def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids and weights of all rows in the parcels, and how many rows each parcel has."""
     ids, lengths = from_blobs(parcels["ids"], np.int64)
     return ids, from_blobs(parcels["weights"], np.float32)[0].reshape(len(ids), -1), lengths
-
-
-def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows in ascending order, the sum of each one's values, and their number."""
-    distinct, index, counts = np.unique(rows, return_inverse=True, return_counts=True)
-    width = values.shape[1]
-    sums = np.zeros((len(distinct), width), values.dtype)
-    np.add.at(sums.ravel(), (index[:, None] * width + np.arange(width)).ravel(), values.ravel())
-    return distinct, sums, counts

@@ -13,10 +13,11 @@ from itertools import pairwise
 import numpy as np
 from pyspark.sql import DataFrame
 
+from reelrank.functions.arrays import sum_by_row
 from reelrank.functions.ratings import clip_to_scale
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, Scorer, rank_catalogue
-from reelrank.models.descent import MOVIE, USER, Shard, ShardedRatings, sum_by_row
+from reelrank.models.descent import MOVIE, NETWORK, USER, Shard, ShardedRatings
 from reelrank.models.pairs import KNOWN, or_zeros, score_in_batches, with_vectors
 
 HIDDEN_UNITS = (128, 64)
@@ -75,7 +76,7 @@ class NeuralModel(Recommender):
 
 def fit_neural(ratings: ShardedRatings, all_params: Sequence[NeuralParams]) -> list[NeuralModel]:
     """A model for each of the settings, by Adam on the squared error, with dropout and decay."""
-    outcomes = ratings.train([_Learner(params) for params in all_params])
+    outcomes = ratings.train([NeuralLearner(params) for params in all_params])
     return [
         NeuralModel(
             users=weights.vectors(USER),
@@ -153,17 +154,20 @@ class _Adam:
         self.weights[rows] -= self.params.learning_rate * unbias * mean / (np.sqrt(square) + EPSILON)
 
 
-class _Learner:
+class NeuralLearner:
+    """One shard's pass of backpropagation with Adam, a batch of ratings at a time."""
+
     def __init__(self, params: NeuralParams):
         self.params, self.n_epochs, self.width = params, params.n_epochs, params.n_factors + 1
         self.network_rows = -(-_network_size(params.n_factors) // self.width)
 
-    def initialise(self, shard: Shard) -> None:
-        shard.vectors *= INITIAL_SPREAD
-        shard.vectors[:, 0] = 0
-        for matrix, offsets in _layers(shard.network, self.params.n_factors):
-            matrix /= len(matrix) ** 0.5
-            offsets[:] = 0
+    def initial_spreads(self, side: int, ids: np.ndarray) -> np.ndarray:
+        if side != NETWORK:
+            return np.array([0.0] + [INITIAL_SPREAD] * self.params.n_factors)
+        spreads = np.zeros((self.network_rows, self.width))
+        for matrix, _ in _layers(spreads.ravel(), self.params.n_factors):
+            matrix[:] = len(matrix) ** -0.5
+        return spreads[ids]
 
     def progress(self, ratings: np.ndarray) -> np.ndarray:
         """Adam's steps do not grow with the ratings behind them, so copies are plainly averaged."""

@@ -1,140 +1,143 @@
 """Least-squares vectors for one side of a factor model while the other side stays fixed.
 
-A user's or movie's normal equations are sums over its ratings. Spark adds them up like any other
-aggregate, before the shuffle, so a blockbuster costs one small matrix per task. Only the solving
-of the finished equations happens in NumPy.
+An *observation* is the other side's vector, followed by the rating and a 1. All that least squares
+needs to know about a user or movie is the sum of the outer products of its observations, its
+*moments*. Those can be added up piece by piece, so no task needs all ratings of a blockbuster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import to_matrix, to_vectors
-from reelrank.functions.vectors import dot
 from reelrank.models.factors import FactorModel
-from reelrank.operators.joins import lookup, union_all
-from reelrank.operators.splits import TEST, TRAIN, rows_of
-from reelrank.session import shuffle_partitions
-from reelrank.sources.scratch import cached, materialize
-from reelrank.sources.tables import from_records
+from reelrank.operators.joins import lookup
 
 NEGLIGIBLE = 1e-9
+# An id's observations are condensed when a batch has this many more of them than they are long.
+SURPLUS_ROWS = 256
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def sum_moments(groups: np.ndarray, observations: np.ndarray, group_count: int) -> np.ndarray:
+    """The moments of every group from 0 up, given the group of each observation."""
+    columns = np.ascontiguousarray(observations.T)
+    moments = np.empty((len(columns), len(columns), group_count))
+    for i, j in zip(*np.triu_indices(len(columns))):
+        moments[i, j] = moments[j, i] = np.bincount(groups, columns[i] * columns[j], group_count)
+    return moments.T
+
 
+def rating_counts(moments: np.ndarray) -> np.ndarray:
+    return np.rint(moments[..., -1, -1]).astype(np.int64)
 
-def outer_product_sum(n_factors: int, weight: str = "1D") -> Column:
-    """Aggregate: the upper triangle of the weighted sum of ``vector`` times its own transpose."""
-    cells = zip(*np.triu_indices(n_factors))
-    sums = (f"sum({weight} * vector[{i}] * vector[{j}])" for i, j in cells)
-    return F.expr(f"array({', '.join(sums)})")
 
+def solve(moments: np.ndarray, reg: float, shared_gram: np.ndarray | float = 0.0) -> np.ndarray:
+    """Each group's best vector under a penalty of ``reg`` per rating; zeros if it has no rating."""
+    counts = np.maximum(rating_counts(moments), 1)
+    penalties = reg * counts[:, None, None] * np.eye(moments.shape[1] - 2)
+    matrices = moments[:, :-2, :-2] + shared_gram + penalties
+    return np.linalg.solve(matrices, moments[:, :-2, -2:-1])[..., 0]
 
-def normal_equations(
-    rows: DataFrame, keys: list[str], n_factors: int, weight: str = "1D", target: str = "rating"
+
+def squared_errors(moments: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The summed squared error of each group's vector on the ratings behind its moments."""
+    against_rating = np.column_stack([vectors, -np.ones(len(vectors))])
+    errors = np.einsum("gi,gij,gj->g", against_rating, moments[:, :-1, :-1], against_rating)
+    return np.maximum(errors, 0)
+
+
+def fit_vectors(
+    rows: DataFrame, key: str, reg: float, shared_gram: np.ndarray | float = 0.0
 ) -> DataFrame:
-    """Per group, what least squares needs to know about rows with a ``vector`` and a ``rating``."""
-    moments = ", ".join(f"sum({target} * vector[{i}])" for i in range(n_factors))
-    return rows.groupBy(keys).agg(
-        F.count("*").alias("rows"),
-        outer_product_sum(n_factors, weight).alias("gram"),
-        F.expr(f"array({moments})").alias("moments"),
-        F.sum(F.col("rating") ** 2).alias("squares"),
-    )
+    """Each id's ``vector``, ``ratings_used`` and ``fit_rmse``, from rows of vector and rating."""
 
+    def finish(ids: np.ndarray, moments: np.ndarray) -> dict:
+        vectors, counts = solve(moments, reg, shared_gram), rating_counts(moments)
+        rmse = np.sqrt(squared_errors(moments, vectors) / counts)
+        return {key: ids, "ratings_used": counts, "vector": to_vectors(vectors), "fit_rmse": rmse}
 
-def solution(n_factors: int, reg: float, shared_gram: np.ndarray | float = 0.0) -> Column:
-    """The vector that solves a row of ``normal_equations`` under a penalty of ``reg`` per rating."""
-    upper = np.triu_indices(n_factors)
+    schema = f"{key} bigint, ratings_used bigint, vector array<double>, fit_rmse double"
+    return _from_moments(rows, key, finish, schema)
 
-    @F.arrow_udf("array<double>")
-    def solve(gram: pa.Array, moments: pa.Array, rows: pa.Array) -> pa.Array:
-        matrices = np.empty((len(rows), n_factors, n_factors))
-        triangle = to_matrix(gram) + shared_gram
-        matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = triangle
-        matrices += reg * np.asarray(rows)[:, None, None] * np.eye(n_factors)
-        return to_vectors(np.linalg.solve(matrices, to_matrix(moments)[..., None])[..., 0])
 
-    return solve("gram", "moments", "rows").alias("vector")
+def gram_matrix(vectors: DataFrame) -> np.ndarray:
+    """The sum of the outer products of all vectors in a table that is not empty."""
 
+    def finish(_: np.ndarray, moments: np.ndarray) -> dict:
+        return {"gram": [moments[0, :-2, :-2].tolist()]}
 
-def _squared_error(n_factors: int) -> Column:
-    """The summed squared error of ``vector`` on the ratings behind a row of equations."""
-    quadratic = " + ".join(
-        f"{1 if i == j else 2} * gram[{cell}] * vector[{i}] * vector[{j}]"
-        for cell, (i, j) in enumerate(zip(*np.triu_indices(n_factors)))
-    )
-    error = F.col("squares") - 2 * dot("vector", "moments", n_factors) + F.expr(quadratic)
-    return F.greatest(error, F.lit(0.0))
+    rows = vectors.select(F.lit(0).alias("everyone"), "vector", F.lit(0.0).alias("rating"))
+    return np.array(_from_moments(rows, "everyone", finish, "gram array<array<double>>").first()[0])
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame, reg: float = 0.08) -> DataFrame:
     """A vector for each rater whom the model does not know, fitted to its fixed movie vectors."""
     newcomers = lookup(ratings, model.users.select("user_id"), "user_id", "left_anti")
-    rated = lookup(newcomers, model.movies, "movie_id", "inner")
-    solved = normal_equations(rated, ["user_id"], model.n_factors).select(
-        "*", solution(model.n_factors, reg)
-    )
+    fitted = fit_vectors(lookup(newcomers, model.movies, "movie_id", "inner"), "user_id", reg)
     tidy = F.transform("vector", lambda x: F.when(F.abs(x) < NEGLIGIBLE, 0.0).otherwise(x))
-    return solved.select(
-        "user_id",
-        F.col("rows").alias("ratings_used"),
-        tidy.alias("factors"),
-        F.sqrt(_squared_error(model.n_factors) / F.col("rows")).alias("fit_rmse"),
-    )
+    return fitted.select("user_id", "ratings_used", tidy.alias("factors"), "fit_rmse")
+
 
+def _from_moments(
+    rows: DataFrame, key: str, finish: Callable[[np.ndarray, np.ndarray], dict], schema: str
+) -> DataFrame:
+    """Bring each id's observations together and turn ids and their moments into output columns."""
+
+    def finish_groups(batches: Batches) -> Batches:
+        for ids, observations in _whole_groups(batches):
+            if len(ids):
+                distinct, groups = np.unique(ids, return_inverse=True)
+                moments = sum_moments(groups, observations, len(distinct))
+                yield pa.record_batch(finish(distinct, moments))
 
-def warm_start(
-    split: DataFrame, movies: DataFrame, n_factors: int, iterations: int = 10, reg: float = 0.08
-) -> tuple[FactorModel, DataFrame]:
-    """Alternate least squares from given movie vectors, which MLlib cannot start from.
-
-    Returns the model and its errors after each iteration. The ratings are laid out by user once; a
-    user has at most one for each movie of the model. An iteration then solves the users where they
-    lie and shuffles only the movies' partial equations, from which the errors follow as well.
-    """
-    spark = split.sparkSession
-    usable = lookup(split, movies.select("movie_id"), "movie_id", "left_semi")
-    history = []
-    with cached(usable.repartition(shuffle_partitions(spark), "user_id")) as ratings:
-        for iteration in range(1, iterations + 1):
-            rated = lookup(rows_of(ratings, TRAIN), movies, "movie_id", "inner")
-            users = normal_equations(rated, ["user_id"], n_factors).select(
-                "user_id", solution(n_factors, reg)
-            )
-            if iteration == iterations:
-                users = materialize(users)
-            raters = ratings.join(users.hint("shuffle_hash"), "user_id")
-            equations = materialize(normal_equations(raters, ["movie_id", "split_name"], n_factors))
-            movies = rows_of(equations, TRAIN).select("movie_id", solution(n_factors, reg))
-            history.append(equations.withColumn("iteration", F.lit(iteration)))
-
-    numbers = [{"iteration": iteration} for iteration in range(1, iterations + 1)]
-    errors = _errors_by_iteration(union_all(history), n_factors, reg)
-    trace = from_records(spark, numbers, "iteration int").join(errors, "iteration", "left")
-    return FactorModel(users, movies, n_factors), trace
-
-
-def _errors_by_iteration(equations: DataFrame, n_factors: int, reg: float) -> DataFrame:
-    keys = ["iteration", "movie_id"]
-    fitted = equations.join(rows_of(equations, TRAIN).select(*keys, solution(n_factors, reg)), keys)
-    # The diagonal of a movie's equations adds up to the squared lengths of its raters' vectors.
-    diagonal = np.flatnonzero(np.equal(*np.triu_indices(n_factors)))
-    user_lengths = F.expr(" + ".join(f"gram[{cell}]" for cell in diagonal))
-    penalty = reg * (user_lengths + F.col("rows") * dot("vector", "vector", n_factors))
-
-    def mean(total: Column, side: str) -> Column:
-        on_side = F.col("split_name") == side
-        return F.sum(F.when(on_side, total)) / F.sum(F.when(on_side, F.col("rows")))
-
-    error = F.col("error")
+    observation = F.concat(F.col("vector").cast("array<double>"), F.array("rating", F.lit(1.0)))
     return (
-        fitted.withColumn("error", _squared_error(n_factors))
-        .groupBy("iteration")
-        .agg(
-            F.sqrt(mean(error, TRAIN)).alias("train_rmse"),
-            mean(error + penalty, TRAIN).alias("mean_objective"),
-            F.sqrt(mean(error, TEST)).alias("test_rmse"),
-        )
+        rows.select(F.col(key).cast("bigint").alias("id"), observation.alias("observation"))
+        .mapInArrow(_condense_frequent_ids, "id bigint, observation array<double>")
+        .repartition("id")
+        .sortWithinPartitions("id")
+        .mapInArrow(finish_groups, schema)
     )
+
+
+def _condensed(observations: np.ndarray) -> np.ndarray:
+    """A square of observations, at most, with the same moments as the given ones."""
+    return np.linalg.qr(observations, mode="r")
+
+
+def _condense_frequent_ids(batches: Batches) -> Batches:
+    """Before the shuffle, let a few observations stand in for the many of a frequent id."""
+    held: dict[int, np.ndarray] = {}
+    for batch in batches:
+        ids, observations = _joined(held, batch)
+        distinct, counts = np.unique(ids, return_counts=True)
+        frequent = distinct[counts > observations.shape[1] + SURPLUS_ROWS]
+        held = {one: _condensed(observations[ids == one]) for one in frequent}
+        rare = ~np.isin(ids, frequent)
+        yield pa.record_batch({"id": ids[rare], "observation": to_vectors(observations[rare])})
+    for one, rows in held.items():
+        yield pa.record_batch({"id": np.full(len(rows), one), "observation": to_vectors(rows)})
+
+
+def _whole_groups(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Recut batches that are sorted by id so that no id is divided between two of them."""
+    held: dict[int, np.ndarray] = {}
+    for batch in batches:
+        ids, observations = _joined(held, batch)
+        last_at = ids.searchsorted(ids[-1])
+        held = {ids[-1]: _condensed(observations[last_at:])}
+        yield ids[:last_at], observations[:last_at]
+    for one, rows in held.items():
+        yield np.full(len(rows), one), rows
+
+
+def _joined(held: dict[int, np.ndarray], batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    ids = [np.full(len(rows), one) for one, rows in held.items()] + [np.asarray(batch["id"])]
+    return np.concatenate(ids), np.concatenate([*held.values(), to_matrix(batch["observation"])])

@@ -12,7 +12,7 @@ from reelrank.operators.cleaning import event_order
 # be undone exactly, so a replaced rating leaves no trace however many deliveries follow.
 UNITS_PER_STAR = 10**12
 WHOLE_NUMBER = "decimal(38,0)"
-MOMENTS = ("rating_count", "unit_sum", "unit_square_sum")
+MOMENT_SCHEMA = f"rating_count bigint, unit_sum {WHOLE_NUMBER}, unit_square_sum {WHOLE_NUMBER}"
 
 
 def winning_events(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -54,15 +54,20 @@ def moment_changes(winners: DataFrame, key: str) -> DataFrame:
     )
 
 
+def sum_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up every column other than the keys."""
+    totals = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in totals))
+
+
 def add_totals(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The new totals of the keys that change. Every other column of ``changes`` is added up."""
-    totals = [name for name in changes.columns if name not in keys]
+    """The new totals of the keys that change."""
     before = stored.join(changes, keys, "left_semi").select(changes.columns)
-    return before.union(changes).groupBy(keys).agg(*(F.sum(name).alias(name) for name in totals))
+    return sum_by(before.union(changes), keys)
 
 
 def with_mean_and_spread(moments: DataFrame) -> DataFrame:
-    """Derive the mean and sample deviation from ``MOMENTS``.
+    """Derive the mean and sample deviation from the columns of ``MOMENT_SCHEMA``.
 
     Squares are centred on the whole part of the mean while they are still exact, so equal ratings
     come out with a deviation of exactly 0.

@@ -23,6 +23,6 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     return facts.join(table.withColumns(derived).drop(*keys), matches, how).drop(*derived)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name and, on request, null where missing."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

@@ -1,4 +1,4 @@
-"""Traffic, latency and drift figures from the request log.
+"""Traffic, latency and score figures from the request log.
 
 The windowed figures are a single aggregation over deduplicated requests, so the same function
 serves a batch and a stream. All of them combine before the shuffle, so a burst in one window is
@@ -11,16 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.histograms import (
+    bound_labels,
     bucket_quantile,
     cumulative_counts,
-    population_stability,
     total_count,
 )
 from reelrank.functions.numbers import is_finite, is_number
 from reelrank.functions.times import DAY_SECONDS, HOUR_SECONDS, period_start
-from reelrank.functions.vectors import vector_sum
 from reelrank.operators.joins import lookup
-from reelrank.operators.requests import fell_back, is_prediction, item_count, once, predictions
+from reelrank.operators.requests import (
+    fell_back,
+    hour_start,
+    is_prediction,
+    item_count,
+    once,
+    predictions,
+)
 
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 60
@@ -147,23 +153,25 @@ def fallback_ratio(log: DataFrame) -> DataFrame:
     )
 
 
-def _score_counts(log: DataFrame, period: Column) -> DataFrame:
+def served_scores(log: DataFrame) -> DataFrame:
+    """One row for every served movie whose ``score`` is a number, with its time and fallback."""
+    answers = predictions(log, F.col("served.score").alias("all_scores"))
+    entries = answers.select("requested_at", "fallback", F.explode("all_scores").alias("score"))
+    return entries.where(is_number("score"))
+
+
+def score_counts(log: DataFrame, period: Column) -> DataFrame:
     """The histogram ``scores`` of what was served, per period and fallback."""
-    return (
-        predictions(log, F.col("served.score").alias("served_scores"))
-        .select("requested_at", "fallback", F.explode("served_scores").alias("score"))
-        .where(is_number("score"))
-        .groupBy(period, "fallback")
-        .agg(cumulative_counts("score", SCORE_BOUNDS).alias("scores"))
-    )
+    periods = served_scores(log).groupBy(period, "fallback")
+    return periods.agg(cumulative_counts("score", SCORE_BOUNDS).alias("scores"))
 
 
 def score_histogram(log: DataFrame) -> DataFrame:
     """Cumulative counts of served scores, one row per five minutes, fallback and bound."""
-    labels = F.lit([*map(str, SCORE_BOUNDS), "+Inf"])
+    labels = F.lit(bound_labels(SCORE_BOUNDS))
     buckets = F.inline(F.arrays_zip(labels, "scores")).alias("upper_bound", "item_count")
     return (
-        _score_counts(log, _tumbling())
+        score_counts(log, _tumbling())
         .select(_window_start(), "fallback", buckets)
         .withColumn("items_per_s", _per_second("item_count"))
     )
@@ -171,7 +179,7 @@ def score_histogram(log: DataFrame) -> DataFrame:
 
 def score_quantiles(log: DataFrame) -> DataFrame:
     """The median and 95th percentile of served scores per five minutes, from fixed buckets."""
-    return _score_counts(log, _tumbling()).select(
+    return score_counts(log, _tumbling()).select(
         _window_start(),
         "fallback",
         total_count("scores").alias("item_count"),
@@ -180,46 +188,10 @@ def score_quantiles(log: DataFrame) -> DataFrame:
     )
 
 
-def _hour_start() -> Column:
-    return period_start("requested_at", HOUR_SECONDS).alias("hour_start")
-
-
-def hourly_scores(log: DataFrame) -> DataFrame:
-    """The histogram of served scores for each hour and fallback."""
-    return _score_counts(log, _hour_start())
-
-
-def score_baseline(hourly: DataFrame) -> DataFrame:
-    """The histograms of the earliest day in ``hourly_scores``, to compare later hours with."""
-    days = hourly.withColumn("day_start", period_start("hour_start", DAY_SECONDS))
-    first_day = days.where(F.col("day_start") == days.agg(F.min("day_start")).scalar())
-    return first_day.groupBy("day_start", "fallback").agg(
-        vector_sum("scores", len(SCORE_BOUNDS) + 1).alias("baseline")
-    )
-
-
-def score_drift(hourly: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The population stability index of every hour after the baseline day."""
-    baseline_day = baseline.agg(F.min("day_start")).scalar()
-    later = hourly.where(period_start("hour_start", DAY_SECONDS) > baseline_day)
-    empty = F.array_repeat(F.lit(0), len(SCORE_BOUNDS) + 1)
-    return (
-        lookup(later, baseline, "fallback")
-        .withColumn("baseline", F.coalesce("baseline", empty))
-        .select(
-            "hour_start",
-            "fallback",
-            total_count("scores").alias("item_count"),
-            total_count("baseline").alias("baseline_count"),
-            population_stability("scores", "baseline").alias("psi"),
-        )
-    )
-
-
 def served_movies(log: DataFrame) -> DataFrame:
     """One row for every movie of every answer, with its hour and fallback."""
     answers = predictions(log, F.col("served.movie_id").alias("movie_ids"))
-    return answers.select(_hour_start(), "fallback", F.explode("movie_ids").alias("movie_id"))
+    return answers.select(hour_start(), "fallback", F.explode("movie_ids").alias("movie_id"))
 
 
 def movie_exposure(served: DataFrame) -> DataFrame:
@@ -281,7 +253,7 @@ def audience_reach(log: DataFrame) -> DataFrame:
         "fallback_users": F.when(opens_answer & F.col("fallback"), F.col("user_id")),
         "served_movies": F.col("movie_id"),
     }
-    hours = entries.groupBy(_hour_start()).agg(
+    hours = entries.groupBy(hour_start()).agg(
         F.count_if(opens_answer).alias("predictions"),
         *(F.hll_sketch_agg(ids, SKETCH_LG_K).alias(name) for name, ids in counted.items()),
     )

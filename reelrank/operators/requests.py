@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.times import HOUR_SECONDS, period_start
 from reelrank.settings import Serving
 
 RECOMMENDATION_ENDPOINT = "/recommendations/{user_id}"
@@ -41,6 +42,11 @@ def item_count() -> Column:
     return F.zeroifnull(F.array_size("served"))
 
 
+def hour_start() -> Column:
+    """The UTC hour in which a request was made."""
+    return period_start("requested_at", HOUR_SECONDS).alias("hour_start")
+
+
 def predictions(log: DataFrame, *columns: Column | str) -> DataFrame:
     """Each answered recommendation request once, with ``fallback`` and the given columns."""
     return once(log.where(is_prediction()), fell_back().alias("fallback"), *columns)

@@ -17,7 +17,7 @@ POPULARITY = "popularity"
 NOWHERE = "none"
 
 DISPLAY = ("title", "genres", "release_year")
-RANK_SCORE_DECIMALS = 4
+RANK_SCORE_STEPS = 10_000
 
 
 def display_columns() -> list[Column]:
@@ -53,37 +53,46 @@ def demand(requests: DataFrame) -> DataFrame:
     return requests.groupBy("user_id").agg(F.max("effective_k").alias("wanted"))
 
 
-def respond(
+def choose_lists(
     requests: DataFrame,
     champion_lists: DataFrame,
     stored_lists: DataFrame,
     popularity: DataFrame,
     max_k: int,
 ) -> DataFrame:
-    """Add ``list_source``, ``fallback`` and the array ``recommendations`` to accepted requests.
+    """Add ``list_source``, ``fallback`` and the array ``entries`` to accepted requests.
 
     A request is answered by the first source that has a movie for its user; sources never mix.
     Each list is built once per user and is at most ``max_k`` long, so an account that makes a large
     share of the requests costs one lookup for each of them.
     """
     personal = _personal_lists(demand(requests), champion_lists, stored_lists, max_k)
-    chosen = lookup(requests, personal, "user_id").select(
+    entries = F.coalesce("entries", _chart(popularity, max_k))
+    return lookup(requests, personal, "user_id").select(
         *requests.columns,
         F.coalesce("list_source", F.lit(POPULARITY)).alias("list_source"),
-        F.slice(F.coalesce("entries", _chart(popularity, max_k)), 1, "effective_k").alias("entries"),
-    )
-    return chosen.select(
-        *requests.columns,
-        "list_source",
-        (F.col("list_source") == POPULARITY).alias("fallback"),
-        F.transform("entries", _as_recommendation).alias("recommendations"),
+        F.isnull("list_source").alias("fallback"),
+        F.slice(entries, 1, "effective_k").alias("entries"),
     )
 
 
-def one_row_per_movie(responses: DataFrame) -> DataFrame:
-    """Flatten responses to one row per request and rank."""
-    return responses.select("*", F.inline("recommendations")).select(
-        "request_id", "item_rank", "user_id", "movie_id", "score", "list_source", "fallback", *DISPLAY
+def one_row_per_request(chosen: DataFrame) -> DataFrame:
+    """Turn the outcome of ``choose_lists`` into responses with an array of ``recommendations``."""
+
+    def recommendation(entry: Column) -> Column:
+        score = _shown_score(entry["item_rank"], entry["score"], F.size("entries"))
+        names = ("movie_id", "title", "genres", "score", "item_rank", "release_year")
+        return F.struct([(score if name == "score" else entry[name]).alias(name) for name in names])
+
+    responses = chosen.withColumn("recommendations", F.transform("entries", recommendation))
+    return responses.drop("entries")
+
+
+def one_row_per_movie(chosen: DataFrame) -> DataFrame:
+    """Turn the outcome of ``choose_lists`` into one row per request and rank."""
+    score = _shown_score(F.col("item_rank"), F.col("score"), F.col("length")).alias("score")
+    return chosen.select("*", F.size("entries").alias("length"), F.inline("entries")).select(
+        "request_id", "item_rank", "user_id", "movie_id", score, "list_source", "fallback", *DISPLAY
     )
 
 
@@ -131,14 +140,11 @@ def _chart(popularity: DataFrame, max_k: int) -> Column:
     return head.agg(F.sort_array(F.collect_list(_entry()))).scalar()
 
 
-def _as_recommendation(entry: Column) -> Column:
-    """An entry as clients see it.
+def _shown_score(rank: Column, score: Column, length: Column) -> Column:
+    """An entry's score as clients see it.
 
     Families score on different scales, so a champion's scores are replaced by even steps from 1
-    down. Clients then see no jump when another family is promoted.
+    down, rounded half to even. Clients then see no jump when another family is promoted.
     """
-    length = F.size("entries")
-    by_rank = F.bround((length - entry["item_rank"] + 1) / length, RANK_SCORE_DECIMALS)
-    score = F.when(F.col("list_source") == CHAMPION, by_rank).otherwise(entry["score"])
-    fields = ("movie_id", "title", "genres", "score", "item_rank", "release_year")
-    return F.struct(*((score if name == "score" else entry[name]).alias(name) for name in fields))
+    by_rank = F.rint((length - rank + 1) * RANK_SCORE_STEPS / length) / RANK_SCORE_STEPS
+    return F.when(F.col("list_source") == CHAMPION, by_rank).otherwise(score)

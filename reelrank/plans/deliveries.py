@@ -15,8 +15,7 @@ from reelrank.sources.scratch import materialize, releasing_intermediates
 
 EVENT_SCHEMA = f"{schemas.RATINGS}, replaced_rating double, delivery string"
 STATISTICS_SCHEMA = (
-    f"entity_id bigint, rating_count bigint, unit_sum {changes.WHOLE_NUMBER}, "
-    f"unit_square_sum {changes.WHOLE_NUMBER}, mean_rating double, rating_stddev double"
+    f"entity_id bigint, {changes.MOMENT_SCHEMA}, mean_rating double, rating_stddev double"
 )
 
 
@@ -47,20 +46,19 @@ class RatingStore:
             "entity", "entity_id", "rating_count", "mean_rating", "rating_stddev"
         )
 
-    def merge(self, events: DataFrame, label: str) -> None:
-        """Apply a delivery's inserts, updates and withdrawals to the ratings."""
+    def merge(self, events: DataFrame, label: str) -> DataFrame:
+        """Apply a delivery's inserts, updates and withdrawals, and return the events that won."""
         merged = self.events.labels()
-        if label in merged:
-            return
         delivered = cleaning.latest_events(events).withColumn("delivery", F.lit(label))
         if not merged:
             first = delivered.withColumn("replaced_rating", F.lit(None).cast("double"))
             self.events.replace(first, label)
-            return
-        with releasing_intermediates():
-            winners = changes.winning_events(self.events.read(), materialize(delivered))
-            self.events.upsert(winners, label)
-        self.events.compact_if_due()
+        elif label not in merged:
+            with releasing_intermediates():
+                delivered = materialize(delivered, self.spark)
+                self.events.upsert(changes.winning_events(self.events.read(), delivered), label)
+            self.events.compact_if_due()
+        return self.events.written_under(label)
 
     def refresh_statistics(self) -> None:
         """Bring both statistics tables up to date with every delivery merged so far."""

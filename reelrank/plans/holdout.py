@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -26,11 +26,15 @@ class Holdout:
         self.train = splits.rows_of(self.split, splits.TRAIN).drop("split_name")
         self.validation = splits.rows_of(self.split, splits.VALIDATION).drop("split_name")
         self.liked = splits.liked_pairs(self.validation)
+        self._shards: ShardedRatings | None = None
+        self._sharding = Lock()
 
-    @cached_property
+    @property
     def shards(self) -> ShardedRatings:
-        """The train rows laid out for gradient descent."""
-        return ShardedRatings(self.train, self.seed)
+        """The train rows laid out for gradient descent, by whichever family needs them first."""
+        with self._sharding:
+            self._shards = self._shards or ShardedRatings(self.train, self.seed)
+        return self._shards
 
     def rating_errors(self, model: Recommender) -> dict:
         """A model's errors over all validation rows."""
@@ -44,3 +48,13 @@ class Holdout:
     def list_quality(self, lists: DataFrame) -> dict:
         """Precision, recall and F1 of lists against what users went on to like."""
         return evaluation.ranking_metrics(lists, self.liked).first().asDict()
+
+
+def assess_on_test(model: Recommender, events: DataFrame) -> dict:
+    """A deployed model's errors and list quality on the test rows, which no search has seen."""
+    split = materialize(splits.temporal_split(events).drop("seq_no", "rated_at"))
+    train, test = (splits.rows_of(split, side) for side in (splits.TRAIN, splits.TEST))
+    liked = splits.liked_pairs(test)
+    lists = model.recommend(DEFAULT_K, users=liked, seen=train)
+    errors = evaluation.rating_errors(model.predict(test)).first()
+    return errors.asDict() | evaluation.ranking_metrics(lists, liked).first().asDict()

@@ -33,7 +33,10 @@ def read_raw(spark: SparkSession, paths: Paths, name: str) -> DataFrame:
 
 def read_processed(spark: SparkSession, paths: Paths, name: str) -> DataFrame:
     """One of the tables that preprocessing wrote."""
-    return spark.read.parquet(paths.processed_table(name))
+    path = paths.processed_table(name)
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"There is no table at {path}; preprocess a delivery first.")
+    return spark.read.parquet(path)
 
 
 def preprocess_files(spark: SparkSession, settings: Settings) -> list[dict]:

@@ -73,20 +73,23 @@ class Service:
 
     def respond(self, accepted: DataFrame) -> DataFrame:
         """One response for each request with a ``user_id`` and an ``effective_k``."""
-        described = lookup(self._champion_lists(accepted), self.metadata(), "movie_id")
-        champion_lists, max_k = serving.with_blanks(described), self.settings.serving.max_k
-        return serving.respond(accepted, champion_lists, self.lists, self.popularity, max_k)
+        return serving.one_row_per_request(self._choose_lists(accepted))
 
     def answer(self, log: DataFrame) -> DataFrame:
         """One row per served movie for every acceptable recommendation request in a log."""
         accepted = requests.validate(log, self.settings.serving).where("accepted")
         asked = materialize(accepted.select("request_id", "user_id", "effective_k"))
-        return serving.one_row_per_movie(self.respond(asked))
+        return serving.one_row_per_movie(self._choose_lists(asked))
 
     def answer_into(self, log: DataFrame, path: str) -> DataFrame:
         """Write the answers to a table and return it."""
         return overwrite(self.answer(log), path)
 
+    def _choose_lists(self, accepted: DataFrame) -> DataFrame:
+        described = lookup(self._champion_lists(accepted), self.metadata(), "movie_id")
+        champion_lists, max_k = serving.with_blanks(described), self.settings.serving.max_k
+        return serving.choose_lists(accepted, champion_lists, self.lists, self.popularity, max_k)
+
     def _champion_lists(self, accepted: DataFrame) -> DataFrame:
         """Score only those who ask, and do it now, so that a failing model can be passed over."""
         if self.champion is not None:
@@ -117,7 +120,8 @@ def set_rejects_aside(log: DataFrame, settings: Settings, path: str) -> DataFram
 def publish_lists(lists: DataFrame, movies: DataFrame, paths: Paths) -> DataFrame:
     """Export several models' lists: the live one to serving, each other to a folder of its own.
 
-    Returns the rows as they were stored. Folders of models that are not in ``lists`` are kept.
+    Returns the rows as they were stored. A model that is not in ``lists``, be it the live one,
+    keeps what it had.
     """
     rows = with_metadata(lists, movies).select(
         "model_name",
@@ -134,6 +138,8 @@ def publish_lists(lists: DataFrame, movies: DataFrame, paths: Paths) -> DataFram
     writer = experiments.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("experiment").parquet(paths.experiments)
 
-    served = overwrite(rows.where("is_serving"), paths.recommendations)
+    served = rows.where("is_serving")
+    if not lists.where(name == serving.LIVE_MODEL).isEmpty():
+        served = overwrite(served, paths.recommendations)
     stored = read_or_empty(lists.sparkSession, paths.experiments, experiments.schema)
     return served.unionByName(stored.drop("experiment"))

@@ -12,7 +12,12 @@ from reelrank.queries.inputs_sql import (
     USER_VECTORS,
     period_of,
 )
-from reelrank.queries.recommenders_sql import BASELINE_RATINGS, POPULAR_UNSEEN_LISTS
+from reelrank.queries.recommenders_sql import (
+    BASELINE_RATINGS,
+    NEIGHBOUR_LISTS,
+    POPULAR_UNSEEN_LISTS,
+    SAVED_MODEL_UNSEEN_LISTS,
+)
 
 _SCORED_SPLIT = f"""
 SELECT *, list_dot_product(u, m) AS saved_model FROM ({TEMPORAL_SPLIT})
@@ -54,6 +59,14 @@ FROM (SELECT DISTINCT model_name FROM stored_lists)
 LEFT JOIN (listed JOIN liked USING (user_id)) USING (model_name) GROUP BY model_name
 """
 
+NEIGHBOUR_PRECISION = f"""
+WITH liked AS (SELECT * FROM ({RATIO_SPLIT}) WHERE split_name = 'test' AND rating >= 4)
+SELECT count(DISTINCT user_id) AS evaluated_users, count(rating) AS hits,
+    hits / greatest(10 * evaluated_users, 1) AS precision_at_10
+FROM ({NEIGHBOUR_LISTS}) LEFT JOIN liked USING (user_id, movie_id)
+WHERE user_id IN (SELECT user_id FROM liked)
+"""
+
 _FIRST_TEN = """
 SELECT * FROM stored_lists
 QUALIFY 10 >= row_number() OVER (PARTITION BY model_name, user_id ORDER BY item_rank)
@@ -91,6 +104,23 @@ FROM (
 ) GROUP BY split_name
 """
 
+SAVED_MODEL_TEST_METRICS = f"""
+SELECT * FROM (
+    SELECT count(saved_model) AS scored_rows, count(*) - scored_rows AS skipped_rows,
+        sqrt(avg((saved_model - rating) ** 2)) AS rmse, avg(abs(saved_model - rating)) AS mae
+    FROM ({_SCORED_SPLIT}) WHERE split_name = 'test'
+) POSITIONAL JOIN (
+    SELECT count(*) AS evaluated_users, count(movies) AS users_with_list, {_MEANS}
+    FROM (
+        SELECT *, {_PER_USER} FROM ({RELEVANT_MOVIES})
+        LEFT JOIN (
+            SELECT user_id, list(movie_id) AS movies FROM ({SAVED_MODEL_UNSEEN_LISTS}) GROUP BY ALL
+        ) USING (user_id)
+        WHERE split_name = 'test'
+    )
+)
+"""
+
 COVERAGE = f"""
 WITH movies AS (SELECT movie_id FROM ({CLEAN_MOVIES})), users AS (SELECT user_id FROM ({CLEAN_USERS}))
 SELECT model_name,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators import monitoring
+from reelrank.operators import counters, drift, monitoring
 from reelrank.queries.inputs import Inputs, new_sink
 from reelrank.sources.scratch import materialize, new_folder
 from reelrank.sources.tables import overwrite
@@ -67,10 +67,26 @@ def score_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def score_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each hour's served scores have moved from the first day, which is stored as baseline."""
-    hourly = materialize(monitoring.hourly_scores(Inputs(spark, sf_dir).requests()))
-    baseline = overwrite(monitoring.score_baseline(hourly), new_folder(spark, "score-baseline"))
-    return monitoring.score_drift(hourly, baseline)
+    """How far each hour's served scores have moved from the first day, the stored baseline."""
+    return _drift_since_first_day(drift.hourly_scores(Inputs(spark, sf_dir).requests()))
+
+
+def release_year_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each hour's mix of served eras has moved from the first day, the stored baseline."""
+    inputs = Inputs(spark, sf_dir)
+    return _drift_since_first_day(drift.hourly_eras(inputs.requests(), inputs.movies()))
+
+
+def _drift_since_first_day(hourly: DataFrame) -> DataFrame:
+    hourly = materialize(hourly)
+    baseline = overwrite(drift.first_day(hourly), new_folder(hourly.sparkSession, "baseline"))
+    return drift.drift_since(hourly, baseline)
+
+
+def service_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The service's counters and histograms over the whole log, unaffected by restarts."""
+    inputs = Inputs(spark, sf_dir)
+    return counters.service_counters(inputs.requests(), inputs.movies())
 
 
 def approx_latency_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,12 @@
 """DuckDB statements of what the monitoring queries return."""
 
-from reelrank.queries.inputs_sql import CLEAN_MOVIES, IS_PREDICTION, PREDICTIONS, REQUESTS, period_of
+from reelrank.queries.inputs_sql import (
+    CLEAN_MOVIES,
+    IS_PREDICTION,
+    PREDICTIONS,
+    REQUESTS,
+    period_of,
+)
 
 _LATENCY_BOUNDS = "[0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1, 2.5, 5, 7.5, 10]"
 _SCORE_BOUNDS = "[0, 1, 2, 3, 4, 5, 10, 20, 50, 100]"
@@ -109,22 +115,74 @@ SELECT {period_of(3600)} AS hour_start, fallback,
 FROM ({_ENTRIES}) LEFT JOIN ({CLEAN_MOVIES}) USING (movie_id) GROUP BY ALL
 """
 
-SCORE_DRIFT = f"""
-WITH entries AS (
-    SELECT {period_of(3600)} AS hour_start, fallback,
-        len([b FOR b IN {_SCORE_BOUNDS} IF b < score]) AS bucket,
-        hour_start::DATE = min(hour_start::DATE) OVER () AS in_baseline
-    FROM ({_ENTRIES}) WHERE NOT isnan(score)
-), hours AS (
-    SELECT hour_start, fallback, list(bucket) AS seen FROM entries WHERE NOT in_baseline GROUP BY ALL
-), baseline AS (
-    SELECT fallback, list(bucket) AS usual FROM entries WHERE in_baseline GROUP BY ALL
-), shares AS (
-    SELECT hour_start, fallback, len(seen) AS item_count, coalesce(len(usual), 0) AS baseline_count,
-        (len([b FOR b IN seen IF b = bucket]) + 1) / (item_count + 11) AS p,
-        (coalesce(len([b FOR b IN usual IF b = bucket]), 0) + 1) / (baseline_count + 11) AS q
-    FROM (SELECT *, unnest(range(11)) AS bucket FROM hours LEFT JOIN baseline USING (fallback))
+
+def _drift(bucketed: str, buckets: int) -> str:
+    """The stability index by hour, of entries with a ``bucket`` that counts from 0."""
+    return f"""
+    WITH entries AS (
+        SELECT {period_of(3600)} AS hour_start, fallback, bucket,
+            hour_start::DATE = min(hour_start::DATE) OVER () AS in_baseline
+        FROM ({bucketed})
+    ), hours AS (
+        SELECT hour_start, fallback, list(bucket) AS seen
+        FROM entries WHERE NOT in_baseline GROUP BY ALL
+    ), baseline AS (
+        SELECT fallback, list(bucket) AS usual FROM entries WHERE in_baseline GROUP BY ALL
+    ), shares AS (
+        SELECT hour_start, fallback, len(seen) AS item_count,
+            coalesce(len(usual), 0) AS baseline_count,
+            (len([b FOR b IN seen IF b = bucket]) + 1) / (item_count + {buckets}) AS p,
+            (coalesce(len([b FOR b IN usual IF b = bucket]), 0) + 1)
+                / (baseline_count + {buckets}) AS q
+        FROM (
+            SELECT *, unnest(range({buckets})) AS bucket
+            FROM hours LEFT JOIN baseline USING (fallback)
+        )
+    )
+    SELECT hour_start, fallback, item_count, baseline_count, sum((p - q) * ln(p / q)) AS psi
+    FROM shares GROUP BY ALL
+    """
+
+
+_SCORE_BUCKETS = f"""
+SELECT *, len([b FOR b IN {_SCORE_BOUNDS} IF b < score]) AS bucket
+FROM ({_ENTRIES}) WHERE NOT isnan(score)
+"""
+SCORE_DRIFT = _drift(_SCORE_BUCKETS, 11)
+
+_ERA_BUCKETS = f"""
+SELECT *, if(release_year IS NULL, 0, least(greatest(release_year // 10 - 196, 1), 6)) AS bucket
+FROM ({_ENTRIES}) LEFT JOIN ({CLEAN_MOVIES}) USING (movie_id)
+"""
+RELEASE_YEAR_DRIFT = _drift(_ERA_BUCKETS, 7)
+
+
+def _histogram_samples(rows: str, label: str, value: str, bounds: str) -> str:
+    texts = [*bounds.strip("[]").split(", "), "+Inf"]
+    return f"""
+    SELECT unnest(['{value}_count', '{value}_sum']) AS metric, {label},
+        unnest([count(*), sum({value})]) AS value
+    FROM ({rows}) WHERE NOT isnan({value}) GROUP BY {label}
+    UNION ALL BY NAME
+    SELECT '{value}_bucket' AS metric, {label}, upper_bound,
+        count(*) FILTER ({value} <= upper_bound::DOUBLE) AS value
+    FROM (SELECT *, unnest({texts}) AS upper_bound FROM ({rows}) WHERE NOT isnan({value}))
+    GROUP BY ALL
+    """
+
+
+SERVICE_COUNTERS = f"""
+SELECT metric, endpoint, outcome, fallback, year_bucket, upper_bound, value::DOUBLE AS value FROM (
+    SELECT 'requests_total' AS metric, endpoint, outcome, count(*) AS value
+    FROM ({REQUESTS}) WHERE outcome IS NOT NULL GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT unnest(['predictions_total', 'items_returned_total']) AS metric, fallback,
+        unnest([count(*), coalesce(sum(len(served)), 0)]) AS value
+    FROM ({PREDICTIONS}) GROUP BY fallback
+    UNION ALL BY NAME
+    SELECT 'release_year_total' AS metric, fallback, year_bucket, sum(item_count) AS value
+    FROM ({RELEASE_YEAR_MIX}) GROUP BY ALL
+    UNION ALL BY NAME {_histogram_samples(REQUESTS, "endpoint", "latency_s", _LATENCY_BOUNDS)}
+    UNION ALL BY NAME {_histogram_samples(_ENTRIES, "fallback", "score", _SCORE_BOUNDS)}
 )
-SELECT hour_start, fallback, item_count, baseline_count, sum((p - q) * ln(p / q)) AS psi
-FROM shares GROUP BY ALL
 """

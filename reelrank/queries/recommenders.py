@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
-from reelrank.models import neighbours, ridge
+from reelrank.models import neighbours, ridge, warm_start
 from reelrank.models.als import AlsTrainer
 from reelrank.models.base import Recommender
 from reelrank.models.baseline import fit_bias_baseline
@@ -36,8 +36,7 @@ def popularity_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The popularity chart, as maintained while ratings arrive, change and are withdrawn."""
     events = Inputs(spark, sf_dir).stream("raw_ratings")
-    chart = keep_popularity(events, new_sink(spark, "live-popularity")).when_caught_up()
-    return chart.drop("star_sum")
+    return keep_popularity(events, new_sink(spark, "live-popularity")).when_caught_up()
 
 
 def popularity_unseen_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -183,6 +182,6 @@ def warm_start_als(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refit and save the factor model from the saved movie vectors, and trace its convergence."""
     inputs = Inputs(spark, sf_dir)
     start = usable_vectors(inputs.table("movie_factors"), "movie_id")
-    model, trace = ridge.warm_start(inputs.ratio_split(), start, EXPORTED_FACTORS)
+    model, trace = warm_start.refit(inputs.ratio_split(), start, EXPORTED_FACTORS)
     model.save(new_workspace(spark, "warm-start").paths.factor_model)
     return trace.withColumnRenamed("iteration", "round_no")

@@ -6,6 +6,9 @@ remembered in the state store. ``with_horizon`` trades that promise for bounded
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +19,22 @@ from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.tables import read_or_empty
 from reelrank.streaming.runner import LiveTable, Sink, batch_label
 
-# Each panel's figures, and the columns that identify one of its rows within a window.
+
+class Panel(NamedTuple):
+    """A panel's figures, and the columns that identify one of its rows within a window."""
+
+    figures: Callable[[DataFrame], DataFrame]
+    labels: tuple[str, ...] = ()
+
+
 PANELS = {
-    "overview": (monitoring.service_overview, []),
-    "request_rate": (monitoring.request_rate, ["endpoint", "outcome"]),
-    "latency_p95": (monitoring.latency_p95, ["endpoint"]),
-    "throughput": (monitoring.prediction_throughput, ["fallback"]),
-    "fallback_ratio": (monitoring.fallback_ratio, []),
-    "score_histogram": (monitoring.score_histogram, ["fallback", "upper_bound"]),
-    "score_quantiles": (monitoring.score_quantiles, ["fallback"]),
+    "overview": Panel(monitoring.service_overview),
+    "request_rate": Panel(monitoring.request_rate, ("endpoint", "outcome")),
+    "latency_p95": Panel(monitoring.latency_p95, ("endpoint",)),
+    "throughput": Panel(monitoring.prediction_throughput, ("fallback",)),
+    "fallback_ratio": Panel(monitoring.fallback_ratio),
+    "score_histogram": Panel(monitoring.score_histogram, ("fallback", "upper_bound")),
+    "score_quantiles": Panel(monitoring.score_quantiles, ("fallback",)),
 }
 YEAR_MIX_KEY = ["hour_start", "fallback", "year_bucket"]
 YEAR_MIX_SCHEMA = "hour_start timestamp, fallback boolean, year_bucket string, item_count bigint"

@@ -39,4 +39,5 @@ def keep_daily_errors(ratings: DataFrame, model: Recommender, sink: Sink) -> Liv
         table.compact_if_due()
 
     dated = ratings.where(F.col("rated_at").between(1, LAST_CALENDAR_SECOND))
-    return LiveTable(sink.for_each_batch(dated, add), table.read)
+    query = sink.for_each_batch(dated, add)
+    return LiveTable(query, lambda: table.read().drop("squared_error", "absolute_error"))

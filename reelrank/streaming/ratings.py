@@ -1,29 +1,22 @@
-"""Current ratings and the popularity chart, kept up from events that come late, twice or invalid."""
+"""Current ratings and the popularity chart, from events that come late, twice or invalid."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelrank.functions.ratings import MAX_RATING, MIN_RATING, PAIR, is_valid_event
+from reelrank.functions.ratings import PAIR, is_valid_event
 from reelrank.models.popularity import rank_movies
+from reelrank.operators import changes
 from reelrank.operators.cleaning import latest_events
+from reelrank.plans.deliveries import RatingStore
 from reelrank.sources.keyed import KeyedTable
+from reelrank.sources.scratch import releasing_intermediates
 from reelrank.streaming.runner import LiveTable, Sink, batch_label
 
-# A movie's audience is kept in ranges of 2**16 user ids. That bounds a state entry, spreads a
-# blockbuster over many tasks, and still lets NumPy handle many pairs in one call.
-AUDIENCE_BITS = 16
-# Fields in the order that sorts a user's current event last.
-EVENT = np.dtype([("user_id", "<i8"), ("rated_at", "<i8"), ("rating", "<f8")])
-
-SHIFT_SCHEMA = "movie_id bigint, rating_count bigint, star_sum double"
-CHART_SCHEMA = f"{SHIFT_SCHEMA}, mean_rating double, score double, pop_rank int"
+CHART_SCHEMA = (
+    f"movie_id bigint, {changes.MOMENT_SCHEMA}, mean_rating double, score double, pop_rank int"
+)
 
 
 def keep_latest_ratings(events: DataFrame, sink: Sink) -> LiveTable:
@@ -36,69 +29,21 @@ def keep_latest_ratings(events: DataFrame, sink: Sink) -> LiveTable:
 
 
 def keep_popularity(events: DataFrame, sink: Sink) -> LiveTable:
-    """Maintain the chart. A batch costs its own events and the catalogue, not the whole history."""
-    chart = KeyedTable(events.sparkSession, sink.path, CHART_SCHEMA, ["movie_id"])
-
-    def rerank(shifts: DataFrame, batch_id: int) -> None:
-        totals = _sum_by_movie(chart.read().select(shifts.columns).union(shifts))
-        rated = totals.where(F.col("rating_count") > 0).withColumn(
-            "mean_rating", F.col("star_sum") / F.col("rating_count")
-        )
-        chart.replace(rank_movies(rated), batch_label(batch_id))
-
-    return LiveTable(sink.for_each_batch(_shifts(events), rerank, _sum_by_movie), chart.read)
-
-
-def _sum_by_movie(shifts: DataFrame) -> DataFrame:
-    return shifts.groupBy("movie_id").agg(
-        F.sum("rating_count").alias("rating_count"), F.sum("star_sum").alias("star_sum")
-    )
-
+    """Maintain the chart by adding new ratings to its totals and taking back the replaced ones.
 
-def _shifts(events: DataFrame) -> DataFrame:
-    """How each batch moves the movies' totals. Taking back a replaced rating needs custom state."""
-    # Stand-ins that NumPy sorts as Spark sorts nulls and NaN, and that are just as invalid.
-    rating = F.nanvl(F.coalesce("rating", F.lit(-np.inf)), F.lit(np.inf))
-    comparable = events.dropna(subset=PAIR).select(
-        *PAIR, F.greatest("rated_at", F.lit(0)).alias("rated_at"), rating.alias("rating")
-    )
-    return (
-        comparable.mapInPandas(_thin_out, comparable.schema)
-        .withColumn("audience", F.shiftright("user_id", AUDIENCE_BITS))
-        .groupBy("movie_id", "audience")
-        .applyInPandasWithState(
-            _update_audience, SHIFT_SCHEMA, "events binary", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-
-
-def _thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop outranked events before the shuffle, so that a flood for one pair stays where it is."""
-    for frame in frames:
-        yield frame.sort_values(["rated_at", "rating"]).drop_duplicates(PAIR, keep="last")
-
-
-def _update_audience(
-    key: tuple[int, int], frames: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    before = after = np.frombuffer(state.get[0] if state.exists else b"", EVENT)
-    for frame in frames:
-        arrived = np.rec.fromarrays([frame[name].to_numpy() for name in EVENT.names], dtype=EVENT)
-        merged = np.concatenate([after, arrived])
-        merged = merged[np.lexsort([merged[name] for name in reversed(EVENT.names)])]
-        after = merged[np.append(merged["user_id"][1:] != merged["user_id"][:-1], True)]
-    state.update((after.tobytes(),))
-
-    old, new = _valid_ratings(before), _valid_ratings(after)
-    yield pd.DataFrame(
-        {
-            "movie_id": np.array([key[0]]),
-            "rating_count": np.array([len(new) - len(old)]),
-            "star_sum": np.array([new.sum() - old.sum()]),
-        }
-    )
+    A streaming aggregation tells a pair's new rating but not its old one, so the pairs are kept in
+    a rating store beside the chart. A batch scans that store, but shuffles only its own pairs.
+    """
+    store = RatingStore(events.sparkSession, f"{sink.path}/_store")
+    chart = KeyedTable(events.sparkSession, sink.path, CHART_SCHEMA, ["movie_id"])
 
+    def rerank(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
+        moved = changes.moment_changes(store.merge(batch, label), "movie_id")
+        totals = changes.sum_by(chart.read().select(moved.columns).union(moved), ["movie_id"])
+        rated = changes.with_mean_and_spread(totals.where(F.col("rating_count") > 0))
+        with releasing_intermediates():
+            chart.replace(rank_movies(rated), label)
 
-def _valid_ratings(events: np.ndarray) -> np.ndarray:
-    stars = events["rating"]
-    return stars[(stars >= MIN_RATING) & (stars <= MAX_RATING) & (events["rated_at"] > 0)]
+    query = sink.start(events.writeStream.foreachBatch(rerank))
+    return LiveTable(query, lambda: chart.read().drop("unit_sum", "unit_square_sum"))

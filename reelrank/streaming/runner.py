@@ -13,7 +13,8 @@ from reelrank.sources import filesystem
 from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.scratch import materialize, releasing_intermediates
 
-FILES_PER_BATCH = 10_000
+# Bounds a batch, and with it the burden of a backlog or of a flood of copies on one task.
+BYTES_PER_BATCH = 32 * 2**30
 
 
 @dataclass(frozen=True)
@@ -84,11 +85,11 @@ def batch_label(batch_id: int) -> str:
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Stream a folder that Parquet files arrive in, or a single such file."""
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = apply_defaults(spark).readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)

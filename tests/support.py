@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -40,6 +43,29 @@ def run_sql(folder: str, statement: str, **extra_tables: pa.Table) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text, with the choices made at run time if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
@@ -60,6 +86,21 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert_rows(actual, rows_of(expected))
 
 
+def assert_ranked_lists(lists: DataFrame, unseen: DataFrame | None = None) -> list[tuple]:
+    """Check the laws of ranked lists, and that they avoid the given pairs; return their rows."""
+    rows = sorted(rows_of(lists.select("user_id", "item_rank", "movie_id", "score")))
+    for _, entries in groupby(rows, key=lambda row: row[0]):
+        _, ranks, movies, scores = zip(*entries)
+        assert ranks == tuple(range(1, len(set(movies)) + 1))
+        assert all(map(math.isfinite, scores))
+        order = [(-score, movie) for score, movie in zip(scores, movies)]
+        assert order == sorted(order)
+    if unseen is not None:
+        listed = {(user, movie) for user, _, movie, _ in rows}
+        assert listed.isdisjoint(rows_of(unseen.select("user_id", "movie_id")))
+    return rows
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
