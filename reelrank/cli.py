@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.models.base import Recommender
 from reelrank.plans import compare, preprocess, promote, retrain, serve, train, tune, validate
 from reelrank.plans.deliveries import RatingStore
-from reelrank.plans.families import FAMILIES, HYBRID, Content
+from reelrank.plans.families import FAMILIES, HYBRID
 from reelrank.plans.holdout import Holdout, assess_on_test
 from reelrank.plans.tracking import Tracker, new_label, now
 from reelrank.session import build_session
@@ -61,14 +61,14 @@ def run_smoke(spark: SparkSession, settings: Settings, args: Namespace) -> objec
 def run_tune(spark: SparkSession, settings: Settings, args: Namespace) -> object:
     """Search one family's settings and register the best model."""
     label = args.label or new_label()
-    content = tune.stored_content(spark, settings, label) if args.family == HYBRID.name else None
+    content = tune.tuned_content(spark, settings, label) if args.family == HYBRID.name else None
     return tune.tune(FAMILIES[args.family], _holdout(spark, settings), settings, content, label)
 
 
 def run_compare(spark: SparkSession, settings: Settings, _: Namespace) -> object:
     """Fit every family with its default settings and compare them."""
-    tables = (preprocess.read_processed(spark, settings.paths, name) for name in ("users", "movies"))
-    return compare.compare_families(_holdout(spark, settings), Content(*tables), settings)
+    content = tune.processed_content(spark, settings)
+    return compare.compare_families(_holdout(spark, settings), content, settings)
 
 
 def run_promote(spark: SparkSession, settings: Settings, args: Namespace) -> object:
@@ -199,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     merging = command(run_merge)
     merging.add_argument("input", help="a rating file, or a folder of them")
     merging.add_argument("--label", required=True, help="names the delivery, which applies once")
-    merging.add_argument("--publish", action="store_true", help="also replace the processed ratings")
+    merging.add_argument("--publish", action="store_true", help="replace the processed ratings too")
     command(run_publish).add_argument("input", help="a Parquet table of lists by model_name")
 
     serving = command(run_serve)

@@ -21,14 +21,10 @@ def to_matrix(vectors: ArrowColumn, dtype: type = np.float64) -> np.ndarray:
     return values.astype(dtype).reshape(len(lengths), lengths.max(initial=0))
 
 
-def to_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Cut a flat array into consecutive lists of the given lengths."""
-    return pa.ListArray.from_arrays(_offsets(lengths), pa.array(values))
-
-
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of the matrix."""
-    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+    offsets = _offsets(np.full(len(matrix), matrix.shape[1]))
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
 
 
 def to_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:

@@ -36,3 +36,8 @@ def comparable(score: str) -> Column:
 def hash_bucket(key: str, buckets: int) -> Column:
     """A number from 0 up to ``buckets`` that depends on nothing but the key's value."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def each_of(buckets: int) -> Column:
+    """A generator that copies a row into every bucket."""
+    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))

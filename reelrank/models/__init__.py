@@ -1 +1 @@
-"""Recommenders. What a model knows about users and movies always lives in tables, never in memory."""
+"""Recommenders. What a model knows about users and movies lives in tables, not in memory."""

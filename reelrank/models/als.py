@@ -52,7 +52,7 @@ class _Codes:
         part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         self.table = with_position(ids.withColumn("part", part), [key, "part"], "code")
         self.first = self.table.where(F.col("part") == 0).drop("part")
-        self.count, extra_codes = self.table.agg(F.count("*"), F.count_if(F.col("part") > 0)).first()
+        self.count, extra_codes = self.table.agg(F.count("*"), F.expr("count_if(part > 0)")).first()
         self.has_hot_ids = extra_codes > 0
         if self.count > MAX_CODES:
             raise ValueError(f"MLlib cannot tell {self.count} values of {key} apart.")
@@ -102,7 +102,8 @@ class AlsTrainer:
     def fit(self, params: AlsParams = AlsParams()) -> FactorModel:
         """Fit a model. Without ratings it knows nobody, which is not an error."""
         if self.users.count == 0:
-            empty = (from_records(self.spark, [], f"{key} long, vector array<float>") for key in PAIR)
+            schemas = (f"{key} bigint, vector array<float>" for key in PAIR)
+            empty = (from_records(self.spark, [], schema) for schema in schemas)
             return FactorModel(*empty, params.n_factors)
         fitted = ALS(
             rank=params.n_factors,

@@ -5,9 +5,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelrank.models.pairs import KNOWN, with_vectors
 from reelrank.settings import DEFAULT_K
 from reelrank.sources import filesystem
 
@@ -59,6 +60,11 @@ class Recommender(ABC):
         description["kind"] = type(self).__name__
         filesystem.write_json(self.users.sparkSession, f"{path}/{DESCRIPTION_FILE}", description)
 
+    def _predicted(self, pairs: DataFrame, prediction: Column) -> DataFrame:
+        """What ``predict`` returns, given an expression of ``user_vector`` and ``movie_vector``."""
+        joined = with_vectors(pairs, self.users, self.movies)
+        return joined.select(*pairs.columns, *KNOWN, prediction.alias("prediction"))
+
 
 def read_fields(spark: SparkSession, path: str) -> tuple[str, dict]:
     """The kind of a saved model and the values of its fields."""
@@ -66,5 +72,6 @@ def read_fields(spark: SparkSession, path: str) -> tuple[str, dict]:
     if values is None:
         raise FileNotFoundError(f"There is no complete model at {path}.")
     for name in ("users", "movies"):
-        values[name] = spark.read.schema(StructType.fromJson(values[name])).parquet(f"{path}/{name}")
+        schema = StructType.fromJson(values[name])
+        values[name] = spark.read.schema(schema).parquet(f"{path}/{name}")
     return values.pop("kind"), values

@@ -18,7 +18,6 @@ from reelrank.functions.vectors import dot
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, rank_catalogue
 from reelrank.models.descent import MOVIE, USER, Shard, ShardedRatings
-from reelrank.models.pairs import KNOWN, with_vectors
 
 BATCH_ROWS = 512
 INITIAL_SPREAD = 0.1
@@ -36,14 +35,13 @@ class BiasedMfParams:
 
 @dataclass(frozen=True, eq=False)
 class BiasedMfModel(Recommender):
-    """Predictions are clipped to the scale. An unknown user or movie adds no bias and no factors."""
+    """Predictions are clipped to the scale. An unknown id adds no bias and no factors."""
 
     mean: float
     n_factors: int
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        prediction = pair_rating(self.mean, self.n_factors).alias("prediction")
-        return with_vectors(pairs, self.users, self.movies).select(*pairs.columns, *KNOWN, prediction)
+        return self._predicted(pairs, pair_rating(self.mean, self.n_factors))
 
     def _rank(self, users: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
         mean = self.mean

@@ -14,11 +14,11 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import flatten, to_matrix
-from reelrank.functions.numbers import hash_bucket
+from reelrank.functions.numbers import each_of, hash_bucket
 from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_k_per_group
 from reelrank.session import shuffle_partitions
@@ -38,7 +38,7 @@ class Search(Protocol):
     """A slice of the catalogue, prepared for finding users' best movies in it."""
 
     def candidates(self, users: np.ndarray, seen: Cells, k: int) -> tuple[Cells, np.ndarray]:
-        """Unseen (user row, movie row) cells that include each user's best ``k``, and their scores."""
+        """Unseen (user row, movie row) cells that include each user's best ``k``, with scores."""
 
 
 class FullSearch:
@@ -129,9 +129,11 @@ def _rank_in_slices(
     if seen is not None:
         seen = seen.withColumn("slice", hash_bucket("movie_id", slices))
     user_tiles = users.withColumn("block", hash_bucket("user_id", blocks))
-    user_tiles = _with_seen(user_tiles.withColumn("slice", _each_of(slices)), seen, ["user_id", "slice"])
-    movie_tiles = movies.withColumn("slice", hash_bucket("movie_id", slices))
-    movie_tiles = movie_tiles.repartition(partitions, "movie_id").withColumn("block", _each_of(blocks))
+    user_tiles = user_tiles.withColumn("slice", each_of(slices))
+    user_tiles = _with_seen(user_tiles, seen, ["user_id", "slice"])
+    movie_tiles = movies.repartition(partitions, "movie_id").withColumns(
+        {"slice": hash_bucket("movie_id", slices), "block": each_of(blocks)}
+    )
     best_of_slices = (
         user_tiles.repartition(partitions, *tile)
         .groupBy(tile)
@@ -141,10 +143,6 @@ def _rank_in_slices(
     return top_k_per_group(best_of_slices, ["user_id"], [F.desc("score"), "movie_id"], k)
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
 def _with_seen(users: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataFrame:
     """Attach the movies to leave out. They all lie in one slice, which bounds their number."""
     if seen is None:

@@ -12,7 +12,6 @@ from reelrank.functions.vectors import dot, is_usable
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, rank_catalogue
 from reelrank.models.clustered_search import ClusteredSearch
-from reelrank.models.pairs import KNOWN, with_vectors
 from reelrank.settings import DEFAULT_K
 
 EXPORTED_FACTORS = 8
@@ -44,8 +43,7 @@ class FactorModel(Recommender):
         )
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        prediction = dot("user_vector", "movie_vector", self.n_factors).alias("prediction")
-        return with_vectors(pairs, self.users, self.movies).select(*pairs.columns, *KNOWN, prediction)
+        return self._predicted(pairs, dot("user_vector", "movie_vector", self.n_factors))
 
     def _rank(self, users: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
         def prepare(movies):
@@ -56,7 +54,7 @@ class FactorModel(Recommender):
     def recommend_approximately(
         self, k: int = DEFAULT_K, seen: DataFrame | None = None, recall: float = 0.98
     ) -> DataFrame:
-        """Full-length lists with true scores, holding about the share ``recall`` of the best movies."""
+        """Full-length lists with true scores that hold about ``recall`` of the best movies."""
         sample = self.users.orderBy(F.xxhash64("user_id")).limit(CALIBRATION_USERS)
         sample_users = to_matrix(sample.toArrow()["vector"])
 

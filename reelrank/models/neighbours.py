@@ -1,8 +1,8 @@
 """The item-to-item model: movies are similar if they share fans.
 
 Shared fans are the product of the fan matrix with itself, and are computed as one, tile by tile.
-A task adds a share of the users into a dense tile of bounded size and passes on its rows as
-arrays. No row is ever formed for two movies of one user, and a blockbuster's fans are spread over
+A task adds a share of the users into a dense tile of bounded size and passes on its rows
+packed. No row is ever formed for two movies of one user, and a blockbuster's fans are spread over
 all tasks like everyone else's.
 """
 
@@ -16,17 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import flatten, to_lists
-from reelrank.functions.numbers import SCORE_DECIMALS, comparable
+from reelrank.functions.arrays import flatten, from_blobs, to_blobs
+from reelrank.functions.numbers import SCORE_DECIMALS, comparable, each_of, hash_bucket
 from reelrank.functions.ratings import PAIR, is_liked
 from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_k_per_group, with_position
 from reelrank.session import shuffle_partitions
 from reelrank.settings import DEFAULT_K
+from reelrank.sources.scratch import materialize
 
+# Movies are numbered by ``block`` and by ``slot`` within it. A tile pairs two blocks.
 TILE_MOVIES = 4_096
-# How many partial tile rows are added up together.
+# A task adds up the partial rows of a stripe of slots, which is cut to make about this many.
 STRIPE_ROWS = 1_024
+STRIPE_KEY = ["block", "stripe", "other_block"]
+
+TILE_ROW_SCHEMA = "block int, slot int, other_block int, other_slots binary, shared binary"
+CONTENDER_SCHEMA = "block int, slot int, neighbour_id bigint, other_fans bigint, shared_fans bigint"
 
 
 def similar_movies(
@@ -42,10 +48,13 @@ def similar_movies(
         ((F.col("position") - 1) % tile_movies).cast("int").alias("slot"),
     )
     movie_count, most_fans = movies.agg(F.count("*"), F.zeroifnull(F.max("fans"))).first()
-
-    tile_rows = _partial_tile_rows(likes, movies, min(movie_count, tile_movies), movie_count)
+    blocks = math.ceil(movie_count / tile_movies)
+    # This admits the movies whose similarity may round to that of the last neighbour.
     slack = math.sqrt(most_fans) * 2 * 10.0**-SCORE_DECIMALS
-    contenders = _contenders(tile_rows, movies, neighbours, slack)
+
+    baskets = _facing_baskets(lookup(likes, movies, "movie_id"), blocks)
+    tile_rows = _partial_tile_rows(baskets, min(movie_count, tile_movies))
+    contenders = _contenders(tile_rows, movies, blocks, neighbours, slack)
     similarity = F.col("shared_fans") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))
     scored = lookup(contenders, movies, ["block", "slot"]).withColumn("similarity", similarity)
     order = [comparable("similarity").desc(), "neighbour_id"]
@@ -54,49 +63,52 @@ def similar_movies(
     )
 
 
-def _partial_tile_rows(likes: DataFrame, movies: DataFrame, side: int, movie_count: int) -> DataFrame:
-    """For each movie, block of other movies and share of the users: the non-zero shared counts."""
-    baskets = (
-        lookup(likes, movies, "movie_id")
-        .groupBy("user_id", "block")
-        .agg(F.collect_list("slot").alias("slots"))
-    )
-    if movie_count > side:
+def _facing_baskets(likes: DataFrame, blocks: int) -> DataFrame:
+    """For each user and tile to which they add anything, the slots they like along either side."""
+    baskets = likes.groupBy("user_id", "block").agg(F.collect_list("slot").alias("slots"))
+    if blocks > 1:
         facing = baskets.join(baskets.toDF("user_id", "other_block", "other_slots"), "user_id")
     else:
         facing = baskets.withColumns({"other_block": F.col("block"), "other_slots": F.col("slots")})
+    return facing.where((F.col("block") != F.col("other_block")) | (F.size("slots") > 1))
+
 
-    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, other_block, _ = (part.as_py() for part in key)
-        tile = np.zeros((side, side), np.int32)
-        for batch in batches:
-            for slots, other_slots in zip(_lists(batch["slots"]), _lists(batch["other_slots"])):
-                tile[slots[:, None], other_slots] += 1
-        if block == other_block:
-            np.fill_diagonal(tile, 0)
-        rows, columns = np.nonzero(tile)
-        slots, lengths = np.unique(rows, return_counts=True)
-        yield pa.record_batch(
-            {
-                "block": np.full(len(slots), block, np.int32),
-                "slot": slots.astype(np.int32),
-                "other_block": np.full(len(slots), other_block, np.int32),
-                "other_slots": to_lists(columns.astype(np.int32), lengths),
-                "shared": to_lists(tile[rows, columns], lengths),
-            }
-        )
-
-    shares = shuffle_partitions(likes.sparkSession)
-    has_two_movies = (F.col("block") != F.col("other_block")) | (F.size("slots") > 1)
-    share = F.pmod(F.xxhash64("user_id"), F.lit(shares)).cast("int")
+def _partial_tile_rows(baskets: DataFrame, side: int) -> DataFrame:
+    """For each movie, block of other movies and share of the users: the non-zero shared counts."""
+
+    def count(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield _count_tile(key[0].as_py(), key[1].as_py(), batches, side)
+
+    shares = shuffle_partitions(baskets.sparkSession)
     return (
-        facing.where(has_two_movies)
-        .withColumn("share", share)
+        baskets.withColumn("share", hash_bucket("user_id", shares))
         .repartitionById(shares, "share")
         .groupBy("block", "other_block", "share")
-        .applyInArrow(
-            count, "block int, slot int, other_block int, other_slots array<int>, shared array<int>"
-        )
+        .applyInArrow(count, TILE_ROW_SCHEMA)
+    )
+
+
+def _count_tile(
+    block: int, other_block: int, baskets: Iterator[pa.RecordBatch], side: int
+) -> pa.RecordBatch:
+    tile = np.zeros((side, side), np.int32)
+    for batch in baskets:
+        for slots, other_slots in zip(_lists(batch["slots"]), _lists(batch["other_slots"])):
+            tile[slots[:, None], other_slots] += 1
+    if block == other_block:
+        np.fill_diagonal(tile, 0)
+    rows, columns = np.nonzero(tile)
+    slots, lengths = np.unique(rows, return_counts=True)
+    return pa.record_batch(
+        {
+            "block": np.full(len(slots), block, np.int32),
+            "slot": slots.astype(np.int32),
+            "other_block": np.full(len(slots), other_block, np.int32),
+            "other_slots": to_blobs(columns.astype(np.int32), lengths),
+            "shared": to_blobs(tile[rows, columns], lengths),
+        }
     )
 
 
@@ -105,65 +117,67 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
     return np.split(values, np.cumsum(lengths)[:-1])
 
 
-def _contenders(tile_rows: DataFrame, movies: DataFrame, neighbours: int, slack: float) -> DataFrame:
-    """Add up the partial rows, and keep whatever could be among a movie's nearest in each block.
+def _contenders(
+    tile_rows: DataFrame, movies: DataFrame, blocks: int, neighbours: int, slack: float
+) -> DataFrame:
+    """Add up the partial rows, and keep whatever could be among a movie's nearest in each block."""
+
+    def add_up(rows: pa.Table, others: pa.Table) -> pa.Table:
+        return _nearest_in_stripe(rows, others, neighbours, slack)
 
-    ``slack`` admits the movies whose similarity may round to that of the last neighbour.
-    """
     partitions = shuffle_partitions(movies.sparkSession)
     stripe = F.floor(F.col("slot") / max(1, STRIPE_ROWS // partitions)).alias("stripe")
-    keys = ["block", "stripe", "other_block"]
-    members = F.sort_array(F.collect_list(F.struct("slot", "movie_id", "fans")))
-    blocks = movies.groupBy(F.col("block").alias("other_block")).agg(
-        members["movie_id"].alias("movie_ids"), members["fans"].alias("fans")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "movie_id", "fans")))
+    members = movies.groupBy(F.col("block").alias("other_block")).agg(
+        in_order["movie_id"].alias("movie_ids"), in_order["fans"].alias("fans")
     )
-    last_block = movies.agg(F.max("block")).scalar()
-    stripes = movies.select("block", stripe).distinct().withColumn("last_block", last_block)
-    stripes = stripes.withColumn("other_block", F.explode(F.sequence(F.lit(0), "last_block")))
-
-    def add_up(rows: pa.Table, others: pa.Table) -> pa.Table:
-        (movie_ids, _), (fans, _) = flatten(others["movie_ids"]), flatten(others["fans"])
-        slots, row_of = np.unique(np.asarray(rows["slot"], np.int32), return_inverse=True)
-        columns, lengths = flatten(rows["other_slots"])
-        shared = np.zeros((len(slots), len(fans)), np.int64)
-        np.add.at(shared, (np.repeat(row_of, lengths), columns), flatten(rows["shared"])[0])
-
-        closeness = shared / np.sqrt(fans)
-        last = -min(neighbours, len(fans))
-        cut = np.partition(closeness, last, axis=1)[:, last, None] - slack
-        at_row, at_column = np.nonzero((closeness >= cut) & (shared > 0))
-        return pa.table(
-            {
-                "block": np.repeat(np.asarray(others["block"]), len(at_row)),
-                "slot": slots[at_row],
-                "neighbour_id": movie_ids[at_column],
-                "other_fans": fans[at_column],
-                "shared_fans": shared[at_row, at_column],
-            }
-        )
-
-    return (
-        tile_rows.select("*", stripe)
-        .repartition(partitions, *keys)
-        .groupBy(keys)
-        .cogroup(lookup(stripes, blocks, "other_block").repartition(partitions, *keys).groupBy(keys))
-        .applyInArrow(
-            add_up, "block int, slot int, neighbour_id long, other_fans long, shared_fans long"
-        )
+    stripes = movies.select("block", stripe).distinct().withColumn("other_block", each_of(blocks))
+    rows, others = (
+        side.repartition(partitions, *STRIPE_KEY).groupBy(STRIPE_KEY)
+        for side in (tile_rows.select("*", stripe), lookup(stripes, members, "other_block"))
+    )
+    return rows.cogroup(others).applyInArrow(add_up, CONTENDER_SCHEMA)
+
+
+def _nearest_in_stripe(rows: pa.Table, others: pa.Table, neighbours: int, slack: float) -> pa.Table:
+    (movie_ids, _), (fans, _) = flatten(others["movie_ids"]), flatten(others["fans"])
+    slots, row_of = np.unique(np.asarray(rows["slot"], np.int32), return_inverse=True)
+    columns, lengths = from_blobs(rows["other_slots"], np.int32)
+    counts, _ = from_blobs(rows["shared"], np.int32)
+    cells = np.repeat(row_of * len(fans), lengths) + columns
+    shared = np.bincount(cells, counts, len(slots) * len(fans)).reshape(len(slots), len(fans))
+
+    closeness = shared / np.sqrt(fans)
+    last = -min(neighbours, len(fans))
+    cut = np.partition(closeness, last, axis=1)[:, last, None] - slack
+    at_row, at_column = np.nonzero((closeness >= cut) & (shared > 0))
+    return pa.table(
+        {
+            "block": np.repeat(np.asarray(others["block"]), len(at_row)),
+            "slot": slots[at_row],
+            "neighbour_id": movie_ids[at_column],
+            "other_fans": fans[at_column],
+            "shared_fans": shared[at_row, at_column].astype(np.int64),
+        }
     )
 
 
 def recommend_from_neighbours(
     ratings: DataFrame, similar: DataFrame, k: int = DEFAULT_K
 ) -> DataFrame:
-    """Rank the unrated neighbours of each user's liked movies by their summed similarity."""
+    """Rank the unrated neighbours of each user's liked movies by their summed similarity.
+
+    ``ratings`` has at most one row per user and movie. They are brought together by user before
+    they fan out into votes, so that the votes are added up and ranked where they arise.
+    """
     vote = F.struct(F.col("neighbour_id").alias("movie_id"), "similarity")
-    votes = similar.groupBy("movie_id").agg(F.collect_list(vote).alias("votes"))
+    votes = materialize(similar.groupBy("movie_id").agg(F.collect_list(vote).alias("votes")))
     # Each rated movie vetoes itself, which spares a second shuffle for an anti join.
     veto = F.array(F.struct("movie_id", F.lit(-math.inf).alias("similarity")))
     cast = F.when(is_liked() & F.isnotnull("votes"), F.concat(veto, "votes")).otherwise(veto)
+    by_user = ratings.repartition(shuffle_partitions(ratings.sparkSession), "user_id")
     candidates = (
-        lookup(ratings, votes, "movie_id")
+        lookup(by_user, votes, "movie_id")
         .select("user_id", F.inline(cast))
         .groupBy(PAIR)
         .agg(F.sum("similarity").alias("score"))

@@ -18,7 +18,7 @@ from reelrank.functions.ratings import clip_to_scale
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, Scorer, rank_catalogue
 from reelrank.models.descent import MOVIE, NETWORK, USER, Shard, ShardedRatings
-from reelrank.models.pairs import KNOWN, or_zeros, score_in_batches, with_vectors
+from reelrank.models.pairs import or_zeros, score_in_batches
 
 HIDDEN_UNITS = (128, 64)
 INITIAL_SPREAD = 0.02
@@ -42,7 +42,7 @@ class NeuralParams:
 
 @dataclass(frozen=True, eq=False)
 class NeuralModel(Recommender):
-    """Predictions are clipped to the scale; list scores are not, so that the top is not all ties."""
+    """Predictions are clipped to the scale; list scores are not, which avoids ties at the top."""
 
     mean: float
     n_factors: int
@@ -59,8 +59,7 @@ class NeuralModel(Recommender):
         offset = score_in_batches(
             score, or_zeros("user_vector", width), or_zeros("movie_vector", width)
         )
-        prediction = clip_to_scale(self.mean + offset).alias("prediction")
-        return with_vectors(pairs, self.users, self.movies).select(*pairs.columns, *KNOWN, prediction)
+        return self._predicted(pairs, clip_to_scale(self.mean + offset))
 
     def epoch_losses(self) -> list[float | None]:
         return [epoch["train_loss"] for epoch in self.epochs]
@@ -71,7 +70,8 @@ class NeuralModel(Recommender):
         def prepare(movies):
             return FullSearch(_catalogue_scorer(mean, layers, movies))
 
-        return rank_catalogue(users, self.movies, prepare, k, seen, self.n_factors + sum(HIDDEN_UNITS))
+        numbers_per_movie = self.n_factors + sum(HIDDEN_UNITS)
+        return rank_catalogue(users, self.movies, prepare, k, seen, numbers_per_movie)
 
 
 def fit_neural(ratings: ShardedRatings, all_params: Sequence[NeuralParams]) -> list[NeuralModel]:
@@ -151,7 +151,8 @@ class _Adam:
         square = SQUARE_DECAY * self.squares[rows] + (1 - SQUARE_DECAY) * gradient**2
         self.squares[rows] = square
         unbias = (1 - SQUARE_DECAY**self.steps) ** 0.5 / (1 - MEAN_DECAY**self.steps)
-        self.weights[rows] -= self.params.learning_rate * unbias * mean / (np.sqrt(square) + EPSILON)
+        direction = unbias * mean / (np.sqrt(square) + EPSILON)
+        self.weights[rows] -= self.params.learning_rate * direction
 
 
 class NeuralLearner:
@@ -177,7 +178,8 @@ class NeuralLearner:
         gradient = np.zeros_like(shard.network)
         layers = _layers(shard.network, self.params.n_factors)
         layer_gradients = _layers(gradient, self.params.n_factors)
-        network_adam, vector_adam = _Adam(shard.network, self.params), _Adam(shard.vectors, self.params)
+        network_adam = _Adam(shard.network, self.params)
+        vector_adam = _Adam(shard.vectors, self.params)
         boost = np.float32(1 / (1 - self.params.dropout))
 
         def drop(units: np.ndarray) -> np.ndarray:

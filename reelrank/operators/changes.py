@@ -19,7 +19,8 @@ def winning_events(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered events that outrank their pair's stored one, with the rating they replace.
 
     Both inputs have one row per pair. ``replaced_rating`` is null if the pair had no valid rating.
-    The stored table is narrowed to the delivered pairs first, so a small delivery never shuffles it.
+    The stored table is narrowed to the delivered pairs first, so a small delivery spares it a
+    shuffle.
     """
     rivals = stored.join(delivered, PAIR, "left_semi").select(
         *PAIR,

@@ -44,7 +44,7 @@ def first_entries(lists: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame
 def precision_at_k(
     lists: DataFrame, liked: DataFrame, k: int = DEFAULT_K, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Hits among ranks up to ``k``, divided by ``k``, over users with both a list and a liked movie.
+    """Hits among ranks up to ``k``, divided by ``k``, over users with a list and a liked movie.
 
     This is the lenient measure: a user without a list is left out rather than counted as a miss.
     """
@@ -57,7 +57,7 @@ def precision_at_k(
 def ranking_metrics(
     lists: DataFrame, liked: DataFrame, k: int = DEFAULT_K, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Mean precision, recall and F1 of lists already cut to ``k``, over all users who liked a movie.
+    """Mean precision, recall and F1 of lists already cut to ``k``, over all who liked a movie.
 
     This is the strict measure that models are selected by: a user without a list scores 0, and
     precision is divided by the length of the list.

@@ -44,7 +44,7 @@ CONFIDENCE_ORIGIN = 2.0
 
 
 def _statistics(prefix: str = "") -> list[Column]:
-    """Count, mean and sample deviation. Equal ratings have no spread at all, not a rounding error."""
+    """Count, mean and sample deviation. Equal ratings have a spread of exactly 0."""
     all_equal = (F.count("*") > 1) & (F.min("rating") == F.max("rating"))
     spread = F.when(all_equal, 0.0).otherwise(F.stddev_samp("rating"))
     values = (F.count("*"), F.avg("rating"), spread)
@@ -163,7 +163,7 @@ def _as_array(names: tuple[str, ...]) -> Column:
 
 
 def implicit_confidence(train: DataFrame) -> DataFrame:
-    """Positive interactions, weighted by their stars. Low ratings are left out, not held against."""
+    """Positive interactions, weighted by their stars. Low ratings are simply left out."""
     return (
         train.where(F.col("rating") >= WEAKEST_INTERACTION)
         .groupBy(PAIR)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join each fact to the one row that ``table`` has for its key, keeping the facts' columns first.
+    """Join each fact to the one row that ``table`` has for its key; the facts' columns come first.
 
     Nothing is broadcast by force: Spark does so when the table's size allows, and otherwise splits
     the partitions of hot keys over several tasks. It can split them only if both sides come

@@ -126,7 +126,7 @@ def latency_p95(log: DataFrame) -> DataFrame:
 
 
 def prediction_throughput(log: DataFrame) -> DataFrame:
-    """Answers and returned movies per second, personal and fallback, over a sliding five minutes."""
+    """Answers and returned movies per second and fallback, over a sliding five minutes."""
     return (
         predictions(log, item_count().alias("items"))
         .groupBy(_sliding(), "fallback")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup
 from reelrank.sources.scratch import materialize
+from reelrank.sources.tables import from_records
 
 Order = Sequence[Column | str]
 
 HOT_GROUP_ROWS = 100_000
+# Any further group has less than a thousandth of the rows, and is left to the window.
+MAX_HOT_GROUPS = 1_000
 
 
 def top_k_per_group(
@@ -55,7 +58,8 @@ def with_position(rows: DataFrame, order: Order, position: str) -> DataFrame:
         shifts[index] = next_position - first_slot
         next_position += size
     by_range = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    return ranges.select(*rows.columns, F.expr(f"_slot + array({by_range})[_range]").alias(position))
+    shift = F.expr(f"array({by_range})[_range]")
+    return ranges.select(*rows.columns, (F.col("_slot") + shift).alias(position))
 
 
 def with_group_position(
@@ -66,22 +70,28 @@ def with_group_position(
     size: str,
     hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """Number the rows of each group from 1 and add the group's size.
+    """Number the rows of each group from 1 and add the group's size. The key must not be null.
 
-    Ordinary groups go through a window. Those with more than ``hot_rows`` rows are sorted across
-    many tasks instead, with the same outcome.
+    Ordinary groups go through a window. The largest of those with more than ``hot_rows`` rows are
+    sorted across many tasks instead, with the same outcome.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias(size))
-    hot_groups = sizes.where(F.col(size) > hot_rows)
-    if hot_groups.isEmpty():
+    hot_groups = sizes.where(F.col(size) > hot_rows).orderBy(F.desc(size)).take(MAX_HOT_GROUPS)
+    if not hot_groups:
         return _numbered_by_window(rows, key, order, position, size)
 
-    hot_groups = materialize(hot_groups)
-    ordinary = lookup(rows, hot_groups, key, "left_anti")
-    hot = with_position(lookup(rows, hot_groups, key, "inner"), [key, *order], position)
-    starts = hot.groupBy(key).agg(F.min(position).alias("_start"))
-    hot = lookup(hot, starts, key).withColumn(position, F.col(position) - F.col("_start") + 1)
-    return _numbered_by_window(ordinary, key, order, position, size).unionByName(hot.drop("_start"))
+    rows_before = accumulate((group[size] for group in hot_groups), initial=0)
+    extents = from_records(
+        rows.sparkSession,
+        (group.asDict() | {"_before": before} for group, before in zip(hot_groups, rows_before)),
+        sizes.withColumn("_before", F.col(size)).schema,
+    )
+    is_hot = F.col(key).isin([group[key] for group in hot_groups])
+    hot = rows.where(is_hot).join(F.broadcast(extents), key)
+    numbered = with_position(hot, ["_before", *order], position)
+    return _numbered_by_window(rows.where(~is_hot), key, order, position, size).unionByName(
+        numbered.withColumn(position, F.col(position) - F.col("_before")).drop("_before")
+    )
 
 
 def _numbered_by_window(

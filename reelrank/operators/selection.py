@@ -39,7 +39,7 @@ def _merit() -> Column:
 
 
 def best_run_per_family(runs: DataFrame) -> DataFrame:
-    """The best model that each family has ever produced, so a worse retraining displaces nothing."""
+    """The best model that each family has ever produced; a worse retraining displaces nothing."""
     return (
         _scored_runs(runs)
         .groupBy("experiment_id", "model_family")
@@ -90,7 +90,7 @@ def promotion_changes(winners: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def tuned_base_params(runs: DataFrame) -> DataFrame:
-    """Per experiment, the settings of its best factor model, or the defaults if any is unreadable."""
+    """Each experiment's best factor model's settings, or the defaults if any is unreadable."""
     best = (
         _scored_runs(runs.where(F.col("model_family") == BASE_FAMILY))
         .groupBy("experiment_id")

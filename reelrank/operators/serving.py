@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numbers import number_or_zero
+from reelrank.functions.numbers import hash_bucket, number_or_zero
 from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_k_per_group
+from reelrank.session import shuffle_partitions
 
 LIVE_MODEL = "live"
 
@@ -48,11 +49,6 @@ def with_blanks(rows: DataFrame) -> DataFrame:
     return rows.fillna({"found_in": NOWHERE, "title": "", "genres": ""})
 
 
-def demand(requests: DataFrame) -> DataFrame:
-    """Who is asking, and the longest list that each of them wants."""
-    return requests.groupBy("user_id").agg(F.max("effective_k").alias("wanted"))
-
-
 def choose_lists(
     requests: DataFrame,
     champion_lists: DataFrame,
@@ -63,12 +59,19 @@ def choose_lists(
     """Add ``list_source``, ``fallback`` and the array ``entries`` to accepted requests.
 
     A request is answered by the first source that has a movie for its user; sources never mix.
-    Each list is built once per user and is at most ``max_k`` long, so an account that makes a large
-    share of the requests costs one lookup for each of them.
+    Each list is built once per user and is at most ``max_k`` long. A request is small and its
+    answer is not, which Spark cannot see when it looks for skew, so the requests are salted: a busy
+    account's are spread over all tasks, each of which gets a copy of the list.
     """
-    personal = _personal_lists(demand(requests), champion_lists, stored_lists, max_k)
+    salt = hash_bucket("request_id", shuffle_partitions(requests.sparkSession))
+    salted = requests.withColumn("salt", salt)
+    askers = salted.groupBy("user_id").agg(
+        F.max("effective_k").alias("wanted"), F.collect_set("salt").alias("salts")
+    )
+    personal = _personal_lists(askers.drop("salts"), champion_lists, stored_lists, max_k)
+    copies = personal.join(askers, "user_id").withColumn("salt", F.explode("salts"))
     entries = F.coalesce("entries", _chart(popularity, max_k))
-    return lookup(requests, personal, "user_id").select(
+    return lookup(salted, copies, ["user_id", "salt"]).select(
         *requests.columns,
         F.coalesce("list_source", F.lit(POPULARITY)).alias("list_source"),
         F.isnull("list_source").alias("fallback"),

@@ -41,7 +41,9 @@ class RatingStore:
 
     def statistics(self) -> DataFrame:
         """Count, mean and spread for every user and movie that has a rating."""
-        tables = (table.read().withColumn("entity", F.lit(name)) for name, table in self.features.items())
+        tables = [
+            table.read().withColumn("entity", F.lit(name)) for name, table in self.features.items()
+        ]
         return union_all(tables).select(
             "entity", "entity_id", "rating_count", "mean_rating", "rating_stddev"
         )
@@ -73,7 +75,8 @@ class RatingStore:
                     table.replace(changes.with_mean_and_spread(moved), label)
                     continue
                 totals = changes.add_totals(table.read(), moved, ["entity_id"])
-                table.upsert(changes.with_mean_and_spread(totals), label, F.col("rating_count") == 0)
+                unrated = F.col("rating_count") == 0
+                table.upsert(changes.with_mean_and_spread(totals), label, delete_where=unrated)
             table.compact_if_due()
 
         run_together(self.spark, refresh, self.features)
@@ -82,6 +85,7 @@ class RatingStore:
         """Every pair rated before or after the last delivery, and what the delivery did to it."""
         last = F.col("delivery").isin(self.events.labels()[-1:])
         kind = F.when(last, changes.change_kind()).when(is_valid_event(), "unchanged")
-        values = (F.when(is_valid_event(), F.col(name)).alias(name) for name in ("rating", "rated_at"))
+        is_rated = is_valid_event()
+        values = (F.when(is_rated, F.col(name)).alias(name) for name in ("rating", "rated_at"))
         effects = self.events.read().select(*PAIR, *values, kind.alias("change_kind"))
         return effects.where(F.isnotnull("change_kind"))

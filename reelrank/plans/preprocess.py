@@ -71,7 +71,7 @@ def preprocess_tables(
     """Clean typed ratings, movies and users, derive the other tables, and summarise each output.
 
     Every step reads what the one before has written, so the raw ratings are cleaned only once.
-    The report leaves sampling out of account: a sampled run passes or fails the gate like a full one.
+    The report ignores sampling, so that a sampled run passes or fails the gate like a full one.
     """
     spark, paths = raw["ratings"].sparkSession, settings.paths
     stored: dict[str, DataFrame] = {}
@@ -84,7 +84,8 @@ def preprocess_tables(
 
     cleaned = {name: clean(raw[name]) for name, clean in CLEANERS.items()}
     fraction = settings.training.sample_fraction
-    write(**cleaned | {"ratings": splits.sample_ratings(cleaned["ratings"], fraction, settings.seed)})
+    sample = splits.sample_ratings(cleaned["ratings"], fraction, settings.seed)
+    write(ratings=sample, movies=cleaned["movies"], users=cleaned["users"])
     write(
         user_features=features.user_statistics(stored["ratings"]),
         movie_features=features.movie_statistics(stored["ratings"]),
@@ -107,6 +108,6 @@ def write_quality_report(
     spark: SparkSession, paths: Paths, raw_rows: Mapping[str, int], cleaned_rows: Mapping[str, int]
 ) -> dict[str, dict]:
     """Store and return how many rows cleaning dropped from each raw table."""
-    report = {name: quality.drop_counts(rows, cleaned_rows[name]) for name, rows in raw_rows.items()}
+    report = {name: quality.drop_counts(raw_rows[name], cleaned_rows[name]) for name in raw_rows}
     filesystem.write_json(spark, paths.quality_report, report)
     return report

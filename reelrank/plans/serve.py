@@ -29,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Service:
-    """A champion model, if there is one, backed by stored lists and then by the popularity chart."""
+    """A champion model, if there is one, backed by stored lists and the popularity chart."""
 
     settings: Settings
     champion: Recommender | None
@@ -43,7 +43,7 @@ class Service:
         settings: Settings,
         load_champion: Callable[[], Recommender | None] = lambda: None,
     ) -> Service:
-        """Never fails for want of an artifact: a missing table is empty, a broken champion absent."""
+        """Open what there is: a missing table counts as empty, and a broken champion as absent."""
         try:
             champion = load_champion()
             if champion and (champion.users.isEmpty() or champion.movies.isEmpty()):

@@ -29,7 +29,9 @@ WITH baseline AS MATERIALIZED ({BASELINE_RATINGS}), predicted AS (
     SELECT rating, saved_model, train_mean,
         least(5, greatest(1, coalesce(of_user.baseline_rating, train_mean)
             + coalesce(of_movie.baseline_rating, train_mean) - train_mean)) AS bias_baseline
-    FROM (SELECT *, (SELECT avg(rating) FROM ({TEMPORAL_TRAIN})) AS train_mean FROM ({_SCORED_SPLIT}))
+    FROM (
+        SELECT *, (SELECT avg(rating) FROM ({TEMPORAL_TRAIN})) AS train_mean FROM ({_SCORED_SPLIT})
+    )
     LEFT JOIN baseline of_user ON of_user.entity = 'user' AND of_user.entity_id = user_id
     LEFT JOIN baseline of_movie ON of_movie.entity = 'movie' AND of_movie.entity_id = movie_id
     WHERE split_name = 'validation'
@@ -88,8 +90,9 @@ FROM (
     SELECT *, {_PER_USER}
     FROM (SELECT DISTINCT model_name, 'validation' AS split_name FROM stored_lists)
     LEFT JOIN ({RELEVANT_MOVIES}) USING (split_name)
-    LEFT JOIN (SELECT model_name, user_id, list(movie_id) AS movies FROM ({_FIRST_TEN}) GROUP BY ALL)
-        USING (model_name, user_id)
+    LEFT JOIN (
+        SELECT model_name, user_id, list(movie_id) AS movies FROM ({_FIRST_TEN}) GROUP BY ALL
+    ) USING (model_name, user_id)
 ) GROUP BY model_name
 """
 
@@ -122,7 +125,8 @@ SELECT * FROM (
 """
 
 COVERAGE = f"""
-WITH movies AS (SELECT movie_id FROM ({CLEAN_MOVIES})), users AS (SELECT user_id FROM ({CLEAN_USERS}))
+WITH movies AS (SELECT movie_id FROM ({CLEAN_MOVIES})),
+    users AS (SELECT user_id FROM ({CLEAN_USERS}))
 SELECT model_name,
     (SELECT count(*) FROM movies) AS catalogue_movies,
     count(DISTINCT movie_id) FILTER (movie_id IN (FROM movies)) AS recommended_movies,

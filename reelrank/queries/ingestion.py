@@ -43,7 +43,8 @@ def quarantine_malformed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
         delimited.tally(delimited.parse_lines(inputs.table(LINE_TABLES[name]), schema), name)
         for name, schema in delimited.FILE_SCHEMAS.items()
     )
-    return overwrite(delimited.malformed(tally), new_workspace(spark, "quarantine").paths.quarantine)
+    paths = new_workspace(spark, "quarantine").paths
+    return overwrite(delimited.malformed(tally), paths.quarantine)
 
 
 def clean_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:

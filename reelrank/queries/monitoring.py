@@ -95,5 +95,5 @@ def approx_latency_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_audience_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct users served, users given the fallback and movies shown, by hour and day."""
+    """Estimated distinct users served, users given the fallback and movies shown, per period."""
     return monitoring.audience_reach(Inputs(spark, sf_dir).requests())

@@ -23,7 +23,8 @@ def _quantile(values: str, bounds: str, quantile: float) -> str:
     below = f"len([v FOR v IN {values} IF i > 1 AND v <= ({edges})[i]])"
     return f"""
     CASE WHEN len({values}) > 0 THEN coalesce([
-        ({edges})[i] + (({edges})[i + 1] - ({edges})[i]) * ({wanted} - {below}) / ({up_to} - {below})
+        ({edges})[i]
+            + (({edges})[i + 1] - ({edges})[i]) * ({wanted} - {below}) / ({up_to} - {below})
         FOR i IN generate_series(1, len({bounds})) IF {up_to} >= {wanted}
     ][1], {bounds}[-1]) END
     """

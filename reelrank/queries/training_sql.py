@@ -54,7 +54,8 @@ WITH winners AS (
         PARTITION BY experiment_id ORDER BY f1_at_10 DESC, newest_start DESC, model_family)
 )
 SELECT experiment_id, model_name, version_no::BIGINT AS version_no, run_id,
-    is_champion AND NOT (model_name = 'prod' AND experiment_id IN (SELECT experiment_id FROM winners))
+    is_champion
+        AND NOT (model_name = 'prod' AND experiment_id IN (SELECT experiment_id FROM winners))
         AS is_champion,
     false AS is_new
 FROM model_versions

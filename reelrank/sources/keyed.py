@@ -122,7 +122,7 @@ class KeyedTable:
         return snapshot, [commit for commit in commits if commit.number > since]
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        stored = StructType(self._struct().fields[:]).add("_commit", "long").add("_deleted", "boolean")
+        stored = StructType(list(self._struct())).add("_commit", "long").add("_deleted", "boolean")
         if not commits:
             return from_records(self.spark, [], stored)
         return self.spark.read.schema(stored).parquet(*map(self._folder, commits))

@@ -52,7 +52,7 @@ def keep_panel(name: str, log: DataFrame, sink: Sink) -> LiveTable:
 
 
 def keep_release_year_mix(log: DataFrame, movies: DataFrame, sink: Sink) -> LiveTable:
-    """Count served movies by hour and era. Each batch is counted by movie before the catalogue join."""
+    """Count served movies by hour and era. A batch is counted by movie before it is joined."""
     table = KeyedTable(log.sparkSession, sink.path, YEAR_MIX_SCHEMA, YEAR_MIX_KEY)
 
     def add(exposure: DataFrame, batch_id: int) -> None:
@@ -68,7 +68,10 @@ def land_request_log(log: DataFrame, sink: Sink) -> LiveTable:
     """Append each request once to a table with a folder for every UTC date."""
     details = [name for name in log.columns if name not in ("request_id", "requested_at")]
     landed = requests.once(log, *details).withColumns(
-        {"item_count": requests.item_count(), "request_date": utc_date(F.unix_seconds("requested_at"))}
+        {
+            "item_count": requests.item_count(),
+            "request_date": utc_date(F.unix_seconds("requested_at")),
+        }
     )
     writer = landed.writeStream.format("parquet").partitionBy("request_date")
     return LiveTable(

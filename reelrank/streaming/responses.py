@@ -48,7 +48,8 @@ def answer_stream_with_reloads(log: DataFrame, settings: Settings, sink: Sink) -
     def service_of(run_id: int | None, loaded_in_batch: int) -> Service:
         if run_id is None:
             return Service.open(spark, settings)
-        return Service.open(spark, settings, lambda: load_model(spark, settings.paths.run_model(run_id)))
+        path = settings.paths.run_model(run_id)
+        return Service.open(spark, settings, lambda: load_model(spark, path))
 
     def respond_as(champion: dict, asked: DataFrame) -> DataFrame:
         service = service_of(champion["run_id"], champion["loaded_in_batch"])

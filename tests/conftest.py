@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[8,2]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",

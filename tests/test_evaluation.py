@@ -36,14 +36,15 @@ def test_lenient_precision_leaves_out_users_without_a_list(lists, liked):
 def test_strict_metrics_count_users_without_a_list_as_misses(lists, liked):
     precision, recall, f1 = 1 / 4, 1 / 2, 1 / 3
 
-    assert_rows(evaluation.ranking_metrics(lists, liked), [(3, 2, precision / 3, recall / 3, f1 / 3)])
+    means = (precision / 3, recall / 3, f1 / 3)
+    assert_rows(evaluation.ranking_metrics(lists, liked), [(3, 2, *means)])
 
 
 def test_a_like_is_a_hit_from_just_after_the_answer_until_an_hour_later(spark):
     delays = {-1: 0, 0: 0, 1: 1, 3_600: 1, 3_601: 0}
     times = [datetime(2025, 1, 1, hour, 30, tzinfo=UTC) for hour in range(len(delays))]
     answer = {"endpoint": RECOMMENDATION_ENDPOINT, "outcome": "ok", "served": [{"movie_id": 1}]}
-    log = [answer | {"request_id": n, "user_id": n, "requested_at": at} for n, at in enumerate(times)]
+    log = [answer | {"request_id": n, "user_id": n, "requested_at": t} for n, t in enumerate(times)]
     likes = [(n, 1, 4.0, int(times[n].timestamp()) + delay) for n, delay in enumerate(delays)]
 
     hours = evaluation.served_hit_rate(

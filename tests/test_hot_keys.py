@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from reelrank.operators import monitoring
+from reelrank.operators import monitoring, serving
 from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_k_per_group, with_group_position, with_position
+from reelrank.sources import schemas
+from reelrank.sources.tables import from_records
 from tests.support import assert_rows, configured, physical_plan
 
 ROWS = 60_000
@@ -49,6 +51,26 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
         )
 
 
+def test_a_hot_group_stays_spread_where_it_is_too_small_to_count_as_skew(spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = with_group_position(skewed(spark), "key", ["id"], "place", "size", 1_000)
+
+        assert largest_task(numbered.where("size > 1000")) < ROWS / 6
+
+
+def test_a_busy_account_is_answered_by_many_tasks(spark):
+    requests = skewed(spark).toDF("request_id", "user_id").withColumn("effective_k", F.lit(10))
+    entry = {"user_id": -1, "item_rank": 1, "movie_id": 1}
+    stored = from_records(spark, [entry], schemas.RECOMMENDATIONS)
+    chart = from_records(spark, [], schemas.POPULARITY)
+
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": False}):
+        chosen = serving.choose_lists(requests, stored.limit(0), stored, chart, max_k=50)
+
+        assert largest_task(chosen) < ROWS / 6
+        assert chosen.where("NOT fallback").count() == ROWS / 3
+
+
 def test_positions_have_no_gaps_amid_a_flood_of_equal_rows(spark):
     with configured(spark, AS_IF_LARGE):
         keys = skewed(spark).select("key")

@@ -7,7 +7,9 @@ from reelrank.queries import monitoring
 from reelrank.queries.inputs_sql import PREDICTIONS, REQUESTS, period_of
 from tests.support import rows_of, run_sql
 
-PERIODS = f"unnest(['hour', 'day']) AS grain, unnest([{period_of(3600)}, {period_of(86400)}]) AS start"
+PERIODS = (
+    f"unnest(['hour', 'day']) AS grain, unnest([{period_of(3600)}, {period_of(86400)}]) AS start"
+)
 
 
 @pytest.fixture(params=["medium", "odd", "empty"])

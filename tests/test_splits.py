@@ -16,7 +16,14 @@ def assert_five_percent(sampled: int, total: int) -> None:
 
 
 def test_held_out_parts_round_half_to_even_and_leave_a_train_row(spark):
-    sizes = {1: (1, 0, 0), 2: (1, 1, 0), 3: (1, 1, 1), 10: (6, 2, 2), 30: (22, 4, 4), 50: (34, 8, 8)}
+    sizes = {
+        1: (1, 0, 0),
+        2: (1, 1, 0),
+        3: (1, 1, 1),
+        10: (6, 2, 2),
+        30: (22, 4, 4),
+        50: (34, 8, 8),
+    }
     events = frame(spark, schemas.RATINGS, [(n, at, 3.0, at) for n in sizes for at in range(n)])
     sides = (splits.TRAIN, splits.VALIDATION, splits.TEST)
 

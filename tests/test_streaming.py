@@ -8,12 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelrank.models.factors import FactorModel
-from reelrank.operators import monitoring, selection, splits
+from reelrank.operators import selection, splits
 from reelrank.operators.requests import RECOMMENDATION_ENDPOINT, RELOAD_ENDPOINT
 from reelrank.plans import serve, train
 from reelrank.plans.promote import promote_best
 from reelrank.plans.tracking import Run, Tracker
-from reelrank.queries import evaluation_sql, inputs_sql, monitoring_sql, recommenders_sql, serving_sql
+from reelrank.queries import (
+    evaluation_sql,
+    inputs_sql,
+    monitoring_sql,
+    recommenders_sql,
+    serving_sql,
+)
 from reelrank.sources import schemas
 from reelrank.sources.tables import from_records
 from reelrank.streaming import dashboards, evaluation, ratings, responses
@@ -114,7 +120,9 @@ def test_every_request_is_answered_once(spark, odd, settings, rough_ride):
     train.publish_popularity(odd.ratio_train(), odd.movies(), settings.paths)
     serve.publish_lists(odd.table("stored_lists"), odd.movies(), settings.paths)
     service = serve.Service.open(spark, settings, odd.saved_model)
-    table = rough_ride(odd.requests(), lambda log, sink: responses.answer_stream(log, service, sink))
+    table = rough_ride(
+        odd.requests(), lambda log, sink: responses.answer_stream(log, service, sink)
+    )
 
     assert_same_table(table.drop("list_source"), run_sql(odd.folder, serving_sql.NESTED_RESPONSES))
 
@@ -125,11 +133,11 @@ def test_a_horizon_ignores_rows_that_come_later_than_it(send, tmp_path):
         recent, sink = dashboards.with_horizon(log, "1 hour"), Sink(str(tmp_path / "table"))
         table = dashboards.keep_panel("overview", recent, sink).when_caught_up()
 
-    counted = table.selectExpr(f"unix_seconds(window_start) / {monitoring.SLIDE_SECONDS}", "requests")
+    counted = table.selectExpr("unix_seconds(window_start) / 60 AS minute", "requests")
     assert_rows(counted, [(590.0, 1), (600.0, 2)])
 
 
-def test_a_promotion_takes_effect_at_the_next_reload_and_not_before(spark, settings, send, tmp_path):
+def test_a_promotion_takes_effect_only_at_the_next_reload(spark, settings, send, tmp_path):
     tracker, ask = Tracker(spark, settings), RECOMMENDATION_ENDPOINT
 
     def promote_model_that_lists(movie: int) -> None:

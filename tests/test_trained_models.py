@@ -70,7 +70,8 @@ def test_implicit_lists_find_what_users_go_on_to_like(holdout, models):
 
 @pytest.mark.parametrize("family", FAMILIES)
 def test_lists_agree_with_predicting_every_pair(holdout, models, family):
-    model, users = models[family], holdout.liked.select("user_id").distinct().sort("user_id").limit(5)
+    model = models[family]
+    users = holdout.liked.select("user_id").distinct().sort("user_id").limit(5)
     pairs = users.crossJoin(holdout.train.select("movie_id").distinct())
     best = top_k_per_group(model.predict(pairs), ["user_id"], [F.desc("prediction")], 10)
     both = model.recommend(users=users).join(best, ["user_id", "item_rank"]).toPandas()

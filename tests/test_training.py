@@ -42,7 +42,7 @@ def test_the_gate_fails_on_what_is_missing(spark, settings):
     assert validate.failures(checks) == ["has_rows", "has_report"]
 
 
-def test_metrics_describe_what_was_published_even_if_logging_fails(spark, odd, settings, monkeypatch):
+def test_metrics_match_what_was_published_even_if_logging_fails(spark, odd, settings, monkeypatch):
     monkeypatch.setattr(Tracker, "log", broken)
     preprocess.preprocess_tables(odd.raw(), settings)
     metrics = train.train_and_publish(spark, settings)
@@ -95,7 +95,7 @@ def test_a_stopped_retraining_resumes_and_promotes_only_when_all_are_done(spark,
     medium.deliver(settings.paths)
 
     def failing(*names: str) -> list:
-        return [replace(one, fit_all=broken) if one.name in names else one for one in QUICK.values()]
+        return [replace(QUICK[n], fit_all=broken) if n in names else QUICK[n] for n in QUICK]
 
     with pytest.raises(OSError, match="on purpose"):
         retrain(spark, settings, "week-1", failing("ncf"))

@@ -52,7 +52,8 @@ def test_a_search_shortlists_selects_logs_saves_and_registers(spark, small, sett
     [version] = tracker.registry.read().collect()
     assert (version.model_name, version.version_no) == (family.name, 1)
     saved = load_model(spark, settings.paths.run_model(version.run_id))
-    assert holdout.list_quality(holdout.lists(saved))["f1_at_10"] == pytest.approx(winner["f1_at_10"])
+    quality = holdout.list_quality(holdout.lists(saved))
+    assert quality["f1_at_10"] == pytest.approx(winner["f1_at_10"])
 
 
 def test_a_restarted_search_adds_nothing_and_its_winner_becomes_the_base(spark, odd, settings):
