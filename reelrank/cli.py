@@ -22,7 +22,7 @@ from reelrank.plans.families import FAMILIES, HYBRID
 from reelrank.plans.holdout import Holdout, assess_on_test
 from reelrank.plans.tracking import Tracker, new_label, now
 from reelrank.session import build_session
-from reelrank.settings import Paths, Settings, load_settings
+from reelrank.settings import BadSettings, Paths, Settings, load_settings
 from reelrank.sources import delimited, schemas
 from reelrank.sources.scratch import new_folder
 from reelrank.sources.tables import overwrite
@@ -224,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.sample_fraction is not None:
             settings = settings.sampling(args.sample_fraction)
         outcome = args.run(build_session(settings.spark), settings, args)
-    except (JobFailed, promote.NothingToPromote, FileNotFoundError) as error:
+    except (BadSettings, FileNotFoundError, JobFailed, promote.NothingToPromote) as error:
         print(f"reelrank: {error}", file=sys.stderr)
         return 1
     print(json.dumps(outcome, indent=2))

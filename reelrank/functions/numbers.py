@@ -33,7 +33,7 @@ def comparable(score: str) -> Column:
     return F.floor(F.col(score) * 10.0**SCORE_DECIMALS + 0.5)
 
 
-def hash_bucket(key: str, buckets: int) -> Column:
+def hash_bucket(key: str, buckets: Column | int) -> Column:
     """A number from 0 up to ``buckets`` that depends on nothing but the key's value."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 

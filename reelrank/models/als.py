@@ -73,8 +73,8 @@ class _Codes:
 class AlsTrainer:
     """Ratings, one for each pair, coded once for any number of fits.
 
-    With ``implicit``, a rating is the strength of a positive interaction, and every pair without
-    one is a weak negative.
+    The ratings are read several times, so they should be a stored table. With ``implicit``, a
+    rating is the strength of a positive interaction, and every pair without one is a weak negative.
     """
 
     def __init__(
@@ -85,7 +85,7 @@ class AlsTrainer:
         ratings_per_code: int = MAX_RATINGS_PER_CODE,
     ):
         self.spark, self.implicit, self.seed = ratings.sparkSession, implicit, seed
-        self.ratings = materialize(ratings.select(*PAIR, "rating"))
+        self.ratings = ratings.select(*PAIR, "rating")
         self.users, self.movies = run_together(
             self.spark, lambda key: _Codes(self.ratings, key, ratings_per_code), PAIR
         )
@@ -97,7 +97,7 @@ class AlsTrainer:
     def on_interactions(cls, train: DataFrame, seed: int = DEFAULT_SEED) -> AlsTrainer:
         """An implicit-feedback trainer on the positive interactions among rating events."""
         weighted = implicit_confidence(train).withColumnRenamed("confidence", "rating")
-        return cls(weighted, implicit=True, seed=seed)
+        return cls(materialize(weighted), implicit=True, seed=seed)
 
     def fit(self, params: AlsParams = AlsParams()) -> FactorModel:
         """Fit a model. Without ratings it knows nobody, which is not an error."""

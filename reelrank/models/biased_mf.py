@@ -47,7 +47,7 @@ class BiasedMfModel(Recommender):
         mean = self.mean
 
         def prepare(movies):
-            return FullSearch(lambda block: all_ratings(mean, block, movies))
+            return FullSearch(movies, lambda block: all_ratings(mean, block, movies))
 
         return rank_catalogue(users, self.movies, prepare, k, seen, self.n_factors + 1)
 
@@ -98,8 +98,8 @@ class BiasedMfLearner:
     def run_epoch(self, shard: Shard, rng: np.random.Generator) -> float:
         vectors, squared_error = shard.vectors, 0.0
         for user_rows, movie_rows, targets in shard.batches(BATCH_ROWS, rng):
-            partners = vectors[np.concatenate([movie_rows, user_rows])]
-            movies, users = np.split(partners, 2)
+            partners = vectors.take(np.concatenate([movie_rows, user_rows]), axis=0)
+            movies, users = partners.reshape(2, len(targets), self.width)
             affinity = np.einsum("ij,ij->i", users[:, 1:], movies[:, 1:])
             errors = targets - users[:, 0] - movies[:, 0] - affinity
             squared_error += float(errors @ errors)
@@ -111,5 +111,6 @@ class BiasedMfLearner:
             # A row that recurs in a batch moves as its single steps would, and cannot overshoot.
             counts = counts.astype(np.float32)[:, None]
             step = self.params.learning_rate * self.progress(counts, sensitivity)
-            vectors[rows] = (vectors[rows] + step / counts * pulls) / (1 + step * self.params.reg)
+            pulled = vectors.take(rows, axis=0) + step / counts * pulls
+            vectors[rows] = pulled / (1 + step * self.params.reg)
         return squared_error

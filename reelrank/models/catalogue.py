@@ -29,6 +29,7 @@ from reelrank.sources.tables import from_records
 SLICE_NUMBERS = 8_000_000
 BLOCK_USERS = 20_000
 SCORES_AT_ONCE = 1_000_000
+GROUPS_PER_RANK = 4
 
 Cells = tuple[np.ndarray, np.ndarray]
 Scorer = Callable[[np.ndarray], np.ndarray]
@@ -37,6 +38,8 @@ Scorer = Callable[[np.ndarray], np.ndarray]
 class Search(Protocol):
     """A slice of the catalogue, prepared for finding users' best movies in it."""
 
+    numbers_per_user: int
+
     def candidates(self, users: np.ndarray, seen: Cells, k: int) -> tuple[Cells, np.ndarray]:
         """Unseen (user row, movie row) cells that include each user's best ``k``, with scores."""
 
@@ -44,26 +47,26 @@ class Search(Protocol):
 class FullSearch:
     """Scores every movie with ``scorer``, which maps user vectors to a users-by-movies matrix."""
 
-    def __init__(self, scorer: Scorer):
-        self.scorer = scorer
+    def __init__(self, movies: np.ndarray, scorer: Scorer):
+        self.scorer, self.numbers_per_user = scorer, len(movies)
 
     def candidates(self, users: np.ndarray, seen: Cells, k: int) -> tuple[Cells, np.ndarray]:
         scores = self.scorer(users)
         scores[seen] = -np.inf
-        cells = np.nonzero(scores >= _floor_of_best(scores, k)[:, None])
+        starts = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (GROUPS_PER_RANK * k)))
+        floors = floor_of_best(np.maximum.reduceat(scores, starts, axis=1), k)
+        cells = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
         return cells, scores[cells]
 
 
-def _floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
-    """For each row, a finite score that its best ``k`` reach and few others do.
+def floor_of_best(maxima: np.ndarray, k: int) -> np.ndarray:
+    """For each user, a finite score that their best ``k`` reach and few others do.
 
-    The k-th greatest among the maxima of groups of columns is such a score, and is much cheaper to
-    find than the k-th greatest of the whole row.
+    ``maxima`` has each user's greatest score within each of some groups of movies. The k-th
+    greatest of those is such a score, and is much cheaper to find than the k-th greatest of all.
     """
-    group_size = max(1, scores.shape[1] // (4 * k))
-    maxima = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], group_size), axis=1)
     kth = np.sort(maxima, axis=1)[:, -min(k, maxima.shape[1])]
-    return np.maximum(kth, np.finfo(scores.dtype).min)
+    return np.maximum(kth, np.finfo(maxima.dtype).min)
 
 
 def rank_catalogue(
@@ -165,7 +168,7 @@ def _ranked_lists(
     users: pa.RecordBatch | pa.Table, movie_ids: np.ndarray, search: Search, k: int
 ) -> Iterator[pa.RecordBatch]:
     """Search for a few users at a time, and put each one's candidates in their final order."""
-    step = max(1, SCORES_AT_ONCE // len(movie_ids))
+    step = max(1, SCORES_AT_ONCE // search.numbers_per_user)
     for start in range(0, users.num_rows, step):
         chunk = users.slice(start, step)
         seen_ids, seen_counts = flatten(chunk["seen"])

@@ -1,14 +1,16 @@
 """Approximate search for the greatest dot products, through clusters of similar movies.
 
 A user is compared with the centres of the clusters and then only with the movies of the most
-promising ones. How deep to look is measured on a sample of real users rather than guessed.
+promising ones. How deep to look is measured on some real users rather than guessed.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
-from reelrank.models.catalogue import Cells
+from reelrank.functions.arrays import sum_by_row
+from reelrank.models.catalogue import GROUPS_PER_RANK, Cells, floor_of_best
 
 CLUSTERING_STEPS = 8
 # A cluster promises its centre's score plus this many standard deviations of its members' scores.
@@ -20,34 +22,43 @@ class ClusteredSearch:
     """Looks deep enough to find the share ``recall`` of the sample users' best ``k`` movies."""
 
     def __init__(self, movies: np.ndarray, sample_users: np.ndarray, k: int, recall: float):
-        self.movies = movies
-        self.cluster_of = _cluster(movies)
-        self.sizes = np.bincount(self.cluster_of)
-        by_cluster = np.argsort(self.cluster_of, kind="stable")
-        self.members = np.split(by_cluster, np.cumsum(self.sizes)[:-1])
-        self.centres = np.stack([movies[rows].mean(axis=0) for rows in self.members])
-        self.spreads = np.sqrt([movies[rows].var(axis=0).mean() for rows in self.members])
+        cluster_of = _cluster(movies)
+        _, sums, self.sizes = sum_by_row(cluster_of, movies)
+        self.centres = sums / self.sizes[:, None]
+        deviations = ((movies - self.centres[cluster_of]) ** 2).mean(axis=1)
+        self.spreads = np.sqrt(np.bincount(cluster_of, deviations) / self.sizes)
+        self.movies, self.by_cluster = movies, np.argsort(cluster_of, kind="stable")
 
         needed = [
-            depths[self.cluster_of[np.argsort(-(movies @ user))[:k]]]
+            depths[cluster_of[np.argsort(-(movies @ user))[:k]]]
             for user, depths in zip(sample_users, self._depths(sample_users))
         ]
-        self.depth = max(k, np.quantile(needed, recall, method="higher") + 1)
+        self.depth = max(k, int(np.quantile(needed, recall, method="higher")) + 1)
+        self.numbers_per_user = len(self.centres) + self.depth * movies.shape[1]
 
     def candidates(self, users: np.ndarray, seen: Cells, k: int) -> tuple[Cells, np.ndarray]:
-        # Every k seen movies earn a user another helping, so that full lists always remain.
-        allowance = self.depth * (1 + np.bincount(seen[0], minlength=len(users)) / k)
-        probed = self._depths(users) < allowance[:, None]
-        is_seen = np.zeros((len(users), len(self.movies)), bool)
-        is_seen[seen] = True
+        rows, columns = self.probe(users, seen, k)
+        scores = np.einsum("ij,ij->i", users.take(rows, axis=0), self.movies.take(columns, axis=0))
+        groups = GROUPS_PER_RANK * k
+        maxima = np.full((len(users), groups), -np.inf)
+        np.maximum.at(maxima.ravel(), rows * groups + columns % groups, scores)
+        best = np.flatnonzero(scores >= floor_of_best(maxima, k)[rows])
+        return (rows[best], columns[best]), scores[best]
 
-        found = []
-        for members, visitors in zip(self.members, map(np.flatnonzero, probed.T)):
-            scores = users[visitors] @ self.movies[members].T
-            at_user, at_movie = np.nonzero(~is_seen[np.ix_(visitors, members)])
-            found.append((visitors[at_user], members[at_movie], scores[at_user, at_movie]))
-        rows, columns, scores = map(np.concatenate, zip(*found))
-        return (rows, columns), scores
+    def probe(self, users: np.ndarray, seen: Cells, k: int) -> Cells:
+        """The unseen cells that are worth scoring: at least ``k`` per user, if so many exist."""
+        # A long history uses up the best movies, so it earns a deeper search and its own length.
+        seen_counts = np.bincount(seen[0], minlength=len(users))
+        allowance = self.depth * np.sqrt(1 + seen_counts / k) + seen_counts
+        visitors, clusters = np.nonzero(self._depths(users) < allowance[:, None])
+
+        sizes = self.sizes[clusters]
+        shifts = self.sizes.cumsum()[clusters] - sizes.cumsum()
+        rows = visitors.repeat(sizes)
+        columns = self.by_cluster[np.arange(len(rows)) + shifts.repeat(sizes)]
+        width = len(self.movies)
+        unseen = ~pd.Index(rows * width + columns).isin(seen[0] * width + seen[1])
+        return rows[unseen], columns[unseen]
 
     def _depths(self, users: np.ndarray) -> np.ndarray:
         """For each user and cluster, how many movies lie in clusters that promise more."""
@@ -65,6 +76,6 @@ def _cluster(movies: np.ndarray) -> np.ndarray:
         half_squares = (centres**2).sum(axis=1) / 2
         parts = np.array_split(movies, len(movies) // MOVIES_AT_ONCE + 1)
         nearest = np.concatenate([(part @ centres.T - half_squares).argmax(1) for part in parts])
-        _, labels, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
-        centres = np.stack([np.bincount(labels, column) / sizes for column in movies.T], axis=1)
-    return labels
+        used, sums, sizes = sum_by_row(nearest, movies)
+        centres = sums / sizes[:, None]
+    return used.searchsorted(nearest)

@@ -117,9 +117,15 @@ class ShardedRatings:
 
     def __init__(self, train: DataFrame, seed: int = DEFAULT_SEED, shard_rows: int = SHARD_ROWS):
         self.seed = seed
-        summary = train.agg(F.count("*"), F.zeroifnull(F.avg("rating")), F.var_pop("rating"))
-        rows, self.mean, self.variance = summary.first()
+        rows, movies, self.mean, self.variance = train.agg(
+            F.count("*"),
+            F.count_distinct("movie_id"),
+            F.zeroifnull(F.avg("rating")),
+            F.var_pop("rating"),
+        ).first()
         self.count = block_count(rows, shard_rows)
+        # A user's home is their shard. Other rows get as few homes as will hold all their copies.
+        self.shared_homes = block_count(min(rows, self.count * movies), shard_rows)
 
         stretch = F.floor((F.col("seq_no") - 1) / STRETCH_ROWS)
         shard = (hash_bucket("user_id", self.count) + stretch) % self.count
@@ -161,13 +167,14 @@ class ShardedRatings:
         network_rows = F.get(F.lit([learner.network_rows for learner in learners]), "fit")
         network_ids = F.slice(F.sequence(F.lit(0), network_rows), 1, network_rows)
         ids = F.when(F.col("side") == NETWORK, network_ids).otherwise(F.array("id"))
+        homes = F.when(F.col("side") == USER, self.count).otherwise(self.shared_homes)
         wanted = (
             self.ratings.select("shard", touched.alias("side", "id"))
             .groupBy("shard", "side", "id")
             .count()
             .withColumn("fit", F.explode(F.lit(fits)))
             .withColumn("id", F.explode(ids))
-            .withColumn("home", hash_bucket("id", self.count))
+            .withColumn("home", hash_bucket("id", homes))
             .groupBy(PARCEL_KEY)
             .agg(F.collect_list(F.struct("id", "count")).alias("uses"))
             .select(*PARCEL_KEY, "uses.id", "uses.count")

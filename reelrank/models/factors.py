@@ -47,7 +47,7 @@ class FactorModel(Recommender):
 
     def _rank(self, users: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
         def prepare(movies):
-            return FullSearch(lambda block: block @ movies.T)
+            return FullSearch(movies, lambda block: block @ movies.T)
 
         return rank_catalogue(users, self.movies, prepare, k, seen, self.n_factors)
 

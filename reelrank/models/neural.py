@@ -68,7 +68,7 @@ class NeuralModel(Recommender):
         mean, layers = self.mean, _layers(np.array(self.network, np.float32), self.n_factors)
 
         def prepare(movies):
-            return FullSearch(_catalogue_scorer(mean, layers, movies))
+            return FullSearch(movies, _catalogue_scorer(mean, layers, movies))
 
         numbers_per_movie = self.n_factors + sum(HIDDEN_UNITS)
         return rank_catalogue(users, self.movies, prepare, k, seen, numbers_per_movie)
@@ -109,14 +109,37 @@ def _layers(network: np.ndarray, n_factors: int) -> list[Layer]:
 
 
 def _forward(
-    layers: list[Layer], users: np.ndarray, movies: np.ndarray, drop=lambda units: units
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Each pair's predicted distance from the mean, and the input that every layer saw."""
-    inputs = [np.hstack([users[:, 1:], movies[:, 1:]])]
-    for matrix, offsets in layers[:-1]:
-        inputs.append(drop(np.maximum(inputs[-1] @ matrix + offsets, 0)))
+    layers: list[Layer], users: np.ndarray, movies: np.ndarray, kept: Sequence = (1, 1)
+) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Each pair's predicted distance from the mean, every layer's input, and the hidden gates.
+
+    A gate is what a hidden unit is multiplied by: 0 if it is negative, else its entry of ``kept``.
+    """
+    inputs, gates = [np.hstack([users[:, 1:], movies[:, 1:]])], []
+    for (matrix, offsets), dropout_factors in zip(layers[:-1], kept):
+        units = inputs[-1] @ matrix
+        units += offsets
+        gates.append(np.multiply(units > 0, dropout_factors, dtype=units.dtype))
+        inputs.append(np.multiply(units, gates[-1], out=units))
     matrix, offsets = layers[-1]
-    return inputs[-1] @ matrix[:, 0] + offsets + users[:, 0] + movies[:, 0], inputs
+    return inputs[-1] @ matrix[:, 0] + offsets + users[:, 0] + movies[:, 0], inputs, gates
+
+
+def _backward(
+    layers: list[Layer], inputs: list[np.ndarray], gates: list[np.ndarray], slope: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Given the loss's slope at each output, its gradient for the network and for the vectors.
+
+    The vectors' gradient has a row for each pair's user and then one for each pair's movie.
+    """
+    network, by_input = [], slope[:, None]
+    for depth in reversed(range(len(layers))):
+        network = [(inputs[depth].T @ by_input).ravel(), by_input.sum(axis=0), *network]
+        by_input = by_input.dot(layers[depth][0].T)
+        if depth > 0:
+            by_input *= gates[depth - 1]
+    vectors = np.block([[slope[:, None], half] for half in np.hsplit(by_input, 2)])
+    return np.concatenate(network), vectors
 
 
 def _catalogue_scorer(mean: float, layers: list[Layer], movies: np.ndarray) -> Scorer:
@@ -144,15 +167,15 @@ class _Adam:
         self.weights, self.params, self.steps = weights, params, 0
         self.means, self.squares = np.zeros_like(weights), np.zeros_like(weights)
 
-    def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+    def step(self, gradient: np.ndarray, rows: np.ndarray | slice) -> None:
         self.steps += 1
-        gradient = gradient + self.params.weight_decay * self.weights[rows]
-        mean = self.means[rows] = MEAN_DECAY * self.means[rows] + (1 - MEAN_DECAY) * gradient
-        square = SQUARE_DECAY * self.squares[rows] + (1 - SQUARE_DECAY) * gradient**2
-        self.squares[rows] = square
+        weights, means, squares = self.weights[rows], self.means[rows], self.squares[rows]
+        gradient += self.params.weight_decay * weights
+        means += (1 - MEAN_DECAY) * (gradient - means)
+        squares += (1 - SQUARE_DECAY) * (gradient**2 - squares)
         unbias = (1 - SQUARE_DECAY**self.steps) ** 0.5 / (1 - MEAN_DECAY**self.steps)
-        direction = unbias * mean / (np.sqrt(square) + EPSILON)
-        self.weights[rows] -= self.params.learning_rate * direction
+        weights -= self.params.learning_rate * unbias * means / (np.sqrt(squares) + EPSILON)
+        self.weights[rows], self.means[rows], self.squares[rows] = weights, means, squares
 
 
 class NeuralLearner:
@@ -175,36 +198,25 @@ class NeuralLearner:
         return np.ones_like(ratings)
 
     def run_epoch(self, shard: Shard, rng: np.random.Generator) -> float:
-        gradient = np.zeros_like(shard.network)
-        layers = _layers(shard.network, self.params.n_factors)
-        layer_gradients = _layers(gradient, self.params.n_factors)
+        layers, squared_error = _layers(shard.network, self.params.n_factors), 0.0
         network_adam = _Adam(shard.network, self.params)
         vector_adam = _Adam(shard.vectors, self.params)
-        boost = np.float32(1 / (1 - self.params.dropout))
-
-        def drop(units: np.ndarray) -> np.ndarray:
-            return units * (rng.random(units.shape, np.float32) >= self.params.dropout) * boost
-
-        squared_error = 0.0
         batch_rows = int(np.clip(len(shard.targets) // BATCHES_PER_SHARD, *BATCH_ROWS))
         for user_rows, movie_rows, targets in shard.batches(batch_rows, rng):
             users, movies = shard.vectors[user_rows], shard.vectors[movie_rows]
-            predicted, inputs = _forward(layers, users, movies, drop)
+            kept = [self._dropout_factors((len(targets), units), rng) for units in HIDDEN_UNITS]
+            predicted, inputs, gates = _forward(layers, users, movies, kept)
             errors = predicted - targets
             squared_error += float(errors @ errors)
 
-            slope = output_slope = errors[:, None] * (2 / len(errors))
-            for depth in reversed(range(len(layers))):
-                matrix_gradient, offset_gradient = layer_gradients[depth]
-                np.matmul(inputs[depth].T, slope, out=matrix_gradient)
-                slope.sum(axis=0, out=offset_gradient)
-                slope = slope @ layers[depth][0].T
-                if depth > 0:
-                    slope *= (inputs[depth] > 0) * boost
-            network_adam.step(gradient)
-
-            halves = [np.hstack([output_slope, half]) for half in np.hsplit(slope, 2)]
-            touched = np.concatenate([user_rows, movie_rows])
-            rows, sums, _ = sum_by_row(touched, np.concatenate(halves))
+            of_network, of_vectors = _backward(layers, inputs, gates, errors * (2 / len(errors)))
+            network_adam.step(of_network, slice(len(of_network)))
+            rows, sums, _ = sum_by_row(np.concatenate([user_rows, movie_rows]), of_vectors)
             vector_adam.step(sums, rows)
         return squared_error
+
+    def _dropout_factors(self, shape: tuple[int, int], rng: np.random.Generator) -> np.ndarray:
+        """0 for a dropped unit, and for the others what keeps the expected sum as it was."""
+        draws = rng.integers(2**16, size=shape, dtype=np.uint16)
+        survives = draws >= int(2**16 * self.params.dropout)
+        return survives * np.float32(1 / (1 - self.params.dropout))

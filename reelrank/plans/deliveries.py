@@ -50,12 +50,11 @@ class RatingStore:
 
     def merge(self, events: DataFrame, label: str) -> DataFrame:
         """Apply a delivery's inserts, updates and withdrawals, and return the events that won."""
-        merged = self.events.labels()
         delivered = cleaning.latest_events(events).withColumn("delivery", F.lit(label))
-        if not merged:
+        if self.events.is_new():
             first = delivered.withColumn("replaced_rating", F.lit(None).cast("double"))
             self.events.replace(first, label)
-        elif label not in merged:
+        elif not self.events.has(label):
             with releasing_intermediates():
                 delivered = materialize(delivered, self.spark)
                 self.events.upsert(changes.winning_events(self.events.read(), delivered), label)

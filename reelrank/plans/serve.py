@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,10 @@ class Service:
             "health_status": "ok" if is_ready else "model_artifacts_missing",
         }
 
+    @cached_property
     def metadata(self) -> DataFrame:
         """What the serving tables know about movies, since a model knows only their ids."""
-        return serving.known_metadata(self.popularity, self.lists)
+        return materialize(serving.known_metadata(self.popularity, self.lists), outlive_scope=True)
 
     def respond(self, accepted: DataFrame) -> DataFrame:
         """One response for each request with a ``user_id`` and an ``effective_k``."""
@@ -86,18 +88,19 @@ class Service:
         return overwrite(self.answer(log), path)
 
     def _choose_lists(self, accepted: DataFrame) -> DataFrame:
-        described = lookup(self._champion_lists(accepted), self.metadata(), "movie_id")
-        champion_lists, max_k = serving.with_blanks(described), self.settings.serving.max_k
+        champion_lists, max_k = self._champion_lists(accepted), self.settings.serving.max_k
         return serving.choose_lists(accepted, champion_lists, self.lists, self.popularity, max_k)
 
     def _champion_lists(self, accepted: DataFrame) -> DataFrame:
         """Score only those who ask, and do it now, so that a failing model can be passed over."""
         if self.champion is not None:
             try:
-                return materialize(self.champion.recommend(self.settings.serving.max_k, accepted))
+                lists = materialize(self.champion.recommend(self.settings.serving.max_k, accepted))
             except Exception:
                 logger.exception("The champion failed to score; serving from the next source.")
-        return from_records(accepted.sparkSession, [], schemas.RANKED_LISTS)
+            else:
+                return serving.with_blanks(lookup(lists, self.metadata, "movie_id"))
+        return from_records(accepted.sparkSession, [], schemas.RECOMMENDATIONS)
 
 
 def open_deployed(spark: SparkSession, settings: Settings) -> Service:

@@ -90,7 +90,8 @@ def als_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def als_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Explicit matrix factorisation's ten best movies for every train user, with metadata."""
     inputs = Inputs(spark, sf_dir)
-    return with_metadata(AlsTrainer(inputs.ratio_train()).fit().recommend(), inputs.movies())
+    model = AlsTrainer(materialize(inputs.ratio_train())).fit()
+    return with_metadata(model.recommend(), inputs.movies())
 
 
 def implicit_als_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:

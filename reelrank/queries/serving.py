@@ -47,7 +47,7 @@ def stream_serve_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def movie_metadata_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Display metadata for every movie that can be served, and which serving table knew it."""
     inputs = Inputs(spark, sf_dir)
-    metadata = Service.open(spark, _published(inputs)).metadata()
+    metadata = Service.open(spark, _published(inputs)).metadata
     in_model = inputs.table("movie_factors").select("movie_id")
     return serving.with_blanks(in_model.join(metadata, "movie_id", "full"))
 

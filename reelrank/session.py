@@ -86,3 +86,8 @@ def run_together(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Like ``run_together``, for a few steps that have nothing in common."""
+    return run_together(spark, lambda step: step(), steps)

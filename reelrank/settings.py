@@ -11,6 +11,10 @@ DEFAULT_K = 10
 MAX_K = 50
 
 
+class BadSettings(ValueError):
+    """A settings file cannot be used as it is."""
+
+
 @dataclass(frozen=True)
 class Paths:
     """Where the jobs read and write. Any Hadoop file system URI will do."""
@@ -127,7 +131,7 @@ def load_settings(path: str | Path) -> Settings:
             **values,
         )
     except TypeError as error:
-        raise ValueError(f"Unknown setting in {path}: {error}") from error
+        raise BadSettings(f"Unknown setting in {path}: {error}") from error
 
 
 def _parse(path: Path) -> dict:
@@ -137,5 +141,5 @@ def _parse(path: Path) -> dict:
     try:
         import yaml
     except ImportError as error:
-        raise ValueError(f"Reading {path} needs PyYAML; install it or use TOML.") from error
+        raise BadSettings(f"Reading {path} needs PyYAML; install it or use TOML.") from error
     return yaml.safe_load(text) or {}

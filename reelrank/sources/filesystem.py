@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,12 +29,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the subfolders that a Spark job has written to the end, in sorted order."""
-    literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", parent)
-    files, pattern = locate(spark, f"{literal}/*/_SUCCESS")
-    markers = files.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds, fetched as one text because every call to Java is slow."""
+    files, location = locate(spark, folder)
+    if not files.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:

@@ -9,7 +9,7 @@ Several jobs may write different keys at the same time, but only a sole writer m
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,26 +18,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.sources import filesystem
-from reelrank.sources.tables import from_records
+from reelrank.sources.tables import as_struct, from_records
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 COMPACTION = "compaction"
-LABEL_PATTERN = re.compile(r"[A-Za-z0-9_.-]+")
+LABEL_PATTERN = r"[A-Za-z0-9_.-]+"
+FOLDER_PATTERN = re.compile(rf"([0-9]+)\.({SNAPSHOT}|{CHANGES}|{COMPACTION})\.({LABEL_PATTERN})")
 # Change folders are folded into a snapshot between these counts, once they outweigh the last one.
 MIN_CHANGES_TO_COMPACT = 8
 MAX_CHANGES = 256
 
 
-class Commit(NamedTuple):
+class Write(NamedTuple):
+    """What the name of a folder says about the write that made it."""
+
     number: int
     kind: str
     label: str
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.label}"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -49,29 +48,36 @@ class KeyedTable:
     keys: Sequence[str]
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes since the last snapshot are shuffled by key."""
-        snapshot, changes = self._live_commits()
-        settled = self._scan(snapshot).drop("_commit", "_deleted")
+        """The current rows. Only the changes since the last snapshot are aggregated by key."""
+        snapshot, changes = self._live_writes()
+        settled = self._scan(snapshot).drop("_write", "_deleted")
         if not changes:
             return settled
         values = [name for name in settled.columns if name not in self.keys]
         latest = self._scan(changes)
         if len(changes) > 1:
-            newest = F.max_by(F.struct(*values, "_deleted"), "_commit").alias("newest")
+            newest = F.max_by(F.struct(*values, "_deleted"), "_write").alias("newest")
             latest = latest.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
         changed = latest.where(~F.col("_deleted")).select(settled.columns)
         if not snapshot:
             return changed
         return changed.unionByName(settled.join(latest, list(self.keys), "left_anti"))
 
-    def written_under(self, label: str) -> DataFrame:
-        """The rows of one write, for tables that follow this one's changes."""
-        commits = [commit for commit in self._commits() if commit.label == label]
-        return self._scan(commits).drop("_commit", "_deleted")
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return any(self._finished_writes(label))
+
+    def is_new(self) -> bool:
+        """Whether no write has finished yet."""
+        return not any(self._finished_writes())
 
     def labels(self) -> list[str]:
         """The labels of all finished writes other than compactions, oldest first."""
-        return [commit.label for commit in self._commits() if commit.kind != COMPACTION]
+        return [write.label for write in self._finished_writes() if write.kind != COMPACTION][::-1]
+
+    def written_under(self, label: str) -> DataFrame:
+        """The rows of one write, for tables that follow this one's changes."""
+        return self._scan(list(self._finished_writes(label))).drop("_write", "_deleted")
 
     def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> bool:
         """Insert or replace the given rows, or delete the keys of those that meet a condition.
@@ -86,52 +92,53 @@ class KeyedTable:
 
     def compact_if_due(self) -> None:
         """Write a snapshot once that is cheaper than having every reader merge the changes."""
-        snapshot, changes = self._live_commits()
+        snapshot, changes = self._live_writes()
         if len(changes) < MIN_CHANGES_TO_COMPACT:
             return
         if len(changes) >= MAX_CHANGES or self._bytes(changes) >= self._bytes(snapshot):
-            self._write(self.read(), COMPACTION, f"up-to-{changes[-1].number}")
+            self._write(self.read(), COMPACTION, f"up-to-{changes[0].number}")
 
-    def _write(
-        self, rows: DataFrame, kind: str, label: str, deleted: Column | None = None
-    ) -> bool:
-        if not LABEL_PATTERN.fullmatch(label):
+    def _write(self, rows: DataFrame, kind: str, label: str, deleted: Column | None = None) -> bool:
+        if not re.fullmatch(LABEL_PATTERN, label):
             raise ValueError(f"The label {label!r} may hold only letters, digits and '_.-'.")
-        earlier = self._commits()
-        if any(commit.label == label for commit in earlier):
+        if self.has(label):
             return False
-        commit = Commit(earlier[-1].number + 1 if earlier else 1, kind, label)
+        number = next((write.number for write in self._finished_writes()), 0) + 1
         stamped = rows.select(
-            *self._struct().names,
-            F.lit(commit.number).cast("bigint").alias("_commit"),
+            *as_struct(self.schema).names,
+            F.lit(number).cast("bigint").alias("_write"),
             (F.lit(False) if deleted is None else deleted).alias("_deleted"),
         )
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(commit))
+        writer.mode("overwrite").parquet(self._folder(Write(number, kind, label)))
         return True
 
-    def _commits(self) -> list[Commit]:
-        names = (name.split(".", 2) for name in filesystem.finished_folders(self.spark, self.path))
-        return [Commit(int(number), kind, label) for number, kind, label in names]
-
-    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The last snapshot, if there is one, and the changes that follow it."""
-        commits = self._commits()
-        snapshot = [commit for commit in commits if commit.kind != CHANGES][-1:]
-        since = snapshot[0].number if snapshot else 0
-        return snapshot, [commit for commit in commits if commit.number > since]
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        stored = StructType(list(self._struct())).add("_commit", "long").add("_deleted", "boolean")
-        if not commits:
+    def _finished_writes(self, label: str | None = None) -> Iterator[Write]:
+        """Newest first. A folder is looked into only when its turn comes, so age costs little."""
+        names = map(FOLDER_PATTERN.fullmatch, filesystem.names_in(self.spark, self.path))
+        writes = (Write(int(name[1]), name[2], name[3]) for name in names if name)
+        for write in sorted(writes, reverse=True):
+            marker = f"{self._folder(write)}/_SUCCESS"
+            if label in (None, write.label) and filesystem.exists(self.spark, marker):
+                yield write
+
+    def _live_writes(self) -> tuple[list[Write], list[Write]]:
+        """The last snapshot, if there is one, and the changes since, newest first."""
+        changes = []
+        for write in self._finished_writes():
+            if write.kind != CHANGES:
+                return [write], changes
+            changes.append(write)
+        return [], changes
+
+    def _scan(self, writes: list[Write]) -> DataFrame:
+        stored = StructType([*as_struct(self.schema), *as_struct("_write long, _deleted boolean")])
+        if not writes:
             return from_records(self.spark, [], stored)
-        return self.spark.read.schema(stored).parquet(*map(self._folder, commits))
-
-    def _bytes(self, commits: list[Commit]) -> int:
-        return sum(filesystem.size_in_bytes(self.spark, self._folder(commit)) for commit in commits)
+        return self.spark.read.schema(stored).parquet(*map(self._folder, writes))
 
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.folder}"
+    def _bytes(self, writes: list[Write]) -> int:
+        return sum(filesystem.size_in_bytes(self.spark, self._folder(write)) for write in writes)
 
-    def _struct(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+    def _folder(self, write: Write) -> str:
+        return f"{self.path}/{write.number:010d}.{write.kind}.{write.label}"

@@ -45,10 +45,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelrank-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, outlive_scope: bool = False
+) -> DataFrame:
     """Compute a frame once and return it as a table that lasts until the application ends.
 
     The table is read back in ``spark`` if one is given, and otherwise in the frame's own session.
+    Within ``releasing_intermediates`` it ends with the block, unless it is to ``outlive_scope``.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "intermediate")
@@ -58,7 +61,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folder_of[stored] = folder
-    if (made := _made_in_scope.get()) is not None:
+    if (made := _made_in_scope.get()) is not None and not outlive_scope:
         made.append(stored)
     return stored
 

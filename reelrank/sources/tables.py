@@ -14,6 +14,11 @@ from reelrank.sources import filesystem
 from reelrank.sources.schemas import SOURCE_TABLES
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema in the form that has fields, whichever way it was given."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def source_path(folder: str, name: str) -> str:
     """Where one of the service's source tables lies within its data folder."""
     return f"{folder}/{name}.parquet"
@@ -42,6 +47,6 @@ def from_records(
     spark: SparkSession, records: Iterable[Mapping], schema: StructType | str
 ) -> DataFrame:
     """A frame of a few records, such as a job's summary. Absent fields are null."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)

@@ -59,5 +59,5 @@ def test_approximate_search_scores_a_small_part_of_the_catalogue(medium):
     users, movies = (to_matrix(table.toArrow()["vector"]) for table in (model.users, model.movies))
     nothing_seen = np.array([], int), np.array([], int)
 
-    _, scores = ClusteredSearch(movies, users[:200], 10, 0.98).candidates(users, nothing_seen, 10)
-    assert len(scores) < 0.2 * len(users) * len(movies)
+    scored, _ = ClusteredSearch(movies, users[:200], 10, 0.98).probe(users, nothing_seen, 10)
+    assert len(scored) < 0.2 * len(users) * len(movies)

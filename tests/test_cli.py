@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from reelrank import cli
-from reelrank.settings import Paths, Settings, load_settings
+from reelrank.settings import BadSettings, Paths, Settings, load_settings
 from reelrank.sources.tables import source_path
 from tests.quick_families import QUICK
 
@@ -45,7 +45,7 @@ def test_a_misspelt_setting_is_an_error(tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text("training.n_factor = 5")
 
-    with pytest.raises(ValueError, match="n_factor"):
+    with pytest.raises(BadSettings, match="n_factor"):
         load_settings(path)
 
 
