@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -25,16 +26,18 @@ class Holdout:
         self.split = materialize(splits.rows_of(split, splits.TRAIN, splits.VALIDATION))
         self.train = splits.rows_of(self.split, splits.TRAIN).drop("split_name")
         self.validation = splits.rows_of(self.split, splits.VALIDATION).drop("split_name")
-        self.liked = splits.liked_pairs(self.validation)
-        self._shards: ShardedRatings | None = None
-        self._sharding = Lock()
+        self._prepared: dict[str, object] = {}
+        self._preparing = Lock()
 
     @property
     def shards(self) -> ShardedRatings:
-        """The train rows laid out for gradient descent, by whichever family needs them first."""
-        with self._sharding:
-            self._shards = self._shards or ShardedRatings(self.train, self.seed)
-        return self._shards
+        """The train rows laid out for gradient descent."""
+        return self._once("shards", lambda: ShardedRatings(self.train, self.seed))
+
+    @property
+    def liked(self) -> DataFrame:
+        """The pairs that were liked in validation, which lists are measured against."""
+        return self._once("liked", lambda: materialize(splits.liked_pairs(self.validation)))
 
     def rating_errors(self, model: Recommender) -> dict:
         """A model's errors over all validation rows."""
@@ -49,6 +52,13 @@ class Holdout:
         """Precision, recall and F1 of lists against what users went on to like."""
         return evaluation.ranking_metrics(lists, self.liked).first().asDict()
 
+    def _once(self, name: str, prepare: Callable[[], object]):
+        """Prepare something for whichever of the concurrent searches first needs it."""
+        with self._preparing:
+            if name not in self._prepared:
+                self._prepared[name] = prepare()
+        return self._prepared[name]
+
 
 def assess_on_test(model: Recommender, events: DataFrame) -> dict:
     """A deployed model's errors and list quality on the test rows, which no search has seen."""

@@ -10,6 +10,7 @@ from reelrank.operators import cleaning, features, splits
 from reelrank.operators.joins import union_all
 from reelrank.operators.splits import TEST, TRAIN, VALIDATION, rows_of
 from reelrank.queries.inputs import Inputs, new_workspace
+from reelrank.session import run_together
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import overwrite
 
@@ -110,9 +111,10 @@ def dense_id_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cold_start_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many held-out ratings cannot be scored because training lacks their user or movie."""
     inputs = Inputs(spark, sf_dir)
-    ratio, temporal = (
-        materialize(split.select(*PAIR, "split_name"))
-        for split in (inputs.ratio_split(), inputs.temporal_split())
+    ratio, temporal = run_together(
+        spark,
+        lambda split: materialize(split().select(*PAIR, "split_name")),
+        (inputs.ratio_split, inputs.temporal_split),
     )
     holdouts = {
         "ratio_test": (ratio, TEST),

@@ -10,6 +10,7 @@ from reelrank.operators.joins import union_all
 from reelrank.plans import preprocess, validate
 from reelrank.plans.deliveries import RatingStore
 from reelrank.queries.inputs import LINE_TABLES, Inputs, new_sink, new_workspace
+from reelrank.session import side_by_side
 from reelrank.sources import delimited
 from reelrank.sources.tables import from_records, overwrite, source_path
 from reelrank.streaming.ratings import keep_latest_ratings
@@ -122,26 +123,31 @@ def validate_processed_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_rating_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the delivered ratings into the stored ones, and say what happened to every pair."""
-    store = _store_with_history(spark, sf_dir)
-    store.merge(read_rating_files(spark, sf_dir), "delivery")
+    store, delivered = _history_and_delivery(spark, sf_dir)
+    store.merge(delivered, "delivery")
     return store.effect_of_last_delivery()
 
 
 def refresh_rating_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Update stored user and movie statistics from the delivery's changes alone."""
-    store = _store_with_history(spark, sf_dir)
+    store, delivered = _history_and_delivery(spark, sf_dir)
     store.refresh_statistics()
     keys = ["entity", "entity_id"]
     before = store.statistics().select(*keys, F.col("rating_count").alias("previous_count"))
-    store.merge(read_rating_files(spark, sf_dir), "delivery")
+    store.merge(delivered, "delivery")
     store.refresh_statistics()
     return store.statistics().join(before, keys, "left").fillna(0, ["previous_count"])
 
 
-def _store_with_history(spark: SparkSession, sf_dir: str) -> RatingStore:
+def _history_and_delivery(spark: SparkSession, sf_dir: str) -> tuple[RatingStore, DataFrame]:
+    """A store that holds the raw ratings, and the delivered ones that it has yet to see."""
     store = RatingStore(spark, new_workspace(spark, "store").paths.store)
-    store.merge(Inputs(spark, sf_dir).events(), "history")
-    return store
+    _, delivered = side_by_side(
+        spark,
+        lambda: store.merge(Inputs(spark, sf_dir).events(), "history"),
+        lambda: read_rating_files(spark, sf_dir),
+    )
+    return store, delivered
 
 
 def stream_latest_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from reelrank.operators import serving
 from reelrank.plans import serve, train
 from reelrank.plans.serve import Service
 from reelrank.queries.inputs import Inputs, new_sink, new_workspace
-from reelrank.session import run_together
+from reelrank.session import run_together, side_by_side
 from reelrank.settings import Settings
 from reelrank.sources.scratch import new_folder
 from reelrank.sources.tables import from_records
@@ -88,15 +88,14 @@ def serving_readiness(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _published(inputs: Inputs) -> Settings:
     """A new workspace with the popularity chart and the live model's lists in place."""
     settings = new_workspace(inputs.spark, "serving")
-    steps = (_publish_popularity, _publish_live_lists)
-    run_together(inputs.spark, lambda publish: publish(inputs, settings), steps)
+    side_by_side(
+        inputs.spark,
+        lambda: train.publish_popularity(inputs.ratio_train(), inputs.movies(), settings.paths),
+        lambda: _publish_live_lists(inputs, settings),
+    )
     return settings
 
 
-def _publish_popularity(inputs: Inputs, settings: Settings) -> None:
-    train.publish_popularity(inputs.ratio_train(), inputs.movies(), settings.paths)
-
-
 def _publish_live_lists(inputs: Inputs, settings: Settings) -> None:
     live = inputs.table("stored_lists").where(F.col("model_name") == serving.LIVE_MODEL)
     train.publish_recommendations(live.drop("model_name"), inputs.movies(), settings.paths)
