@@ -24,6 +24,7 @@ from reelrank.plans.tracking import Tracker, new_label, now
 from reelrank.session import build_session
 from reelrank.settings import BadSettings, Paths, Settings, load_settings
 from reelrank.sources import delimited, schemas
+from reelrank.sources.keyed import valid_label
 from reelrank.sources.scratch import new_folder
 from reelrank.sources.tables import overwrite
 from reelrank.streaming import dashboards, evaluation, ratings, responses
@@ -194,11 +195,11 @@ def build_parser() -> argparse.ArgumentParser:
     tuning = command(run_tune)
     tuning.add_argument("family", choices=FAMILIES)
     for options in (tuning, command(run_promote), command(run_retrain)):
-        options.add_argument("--label", help="names the job; repeat it to resume after a stop")
+        options.add_argument("--label", type=valid_label, help="names the job; repeat it to resume")
 
     merging = command(run_merge)
     merging.add_argument("input", help="a rating file, or a folder of them")
-    merging.add_argument("--label", required=True, help="names the delivery, which applies once")
+    merging.add_argument("--label", type=valid_label, required=True, help="names the delivery")
     merging.add_argument("--publish", action="store_true", help="replace the processed ratings too")
     command(run_publish).add_argument("input", help="a Parquet table of lists by model_name")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from reelrank.operators.joins import lookup
 from reelrank.plans.tracking import Tracker
 from reelrank.settings import Paths, Settings
 from reelrank.sources import schemas
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 from reelrank.sources.tables import from_records, overwrite, read_or_empty
 
 # A model name that can be a folder's name on any file system. Others go by their digest.
@@ -56,6 +56,16 @@ class Service:
         popularity = read_or_empty(spark, settings.paths.popularity, schemas.POPULARITY)
         return cls(settings, champion, lists, popularity)
 
+    def with_own_tables(self) -> Service:
+        """The service on copies of its tables, so that it can run while new ones are published."""
+        lists, chart = (materialize(t, outlive_scope=True) for t in (self.lists, self.popularity))
+        return replace(self, lists=lists, popularity=chart)
+
+    def close(self) -> None:
+        """Free whatever this service has stored for itself."""
+        for table in (self.lists, self.popularity, vars(self).get("metadata")):
+            release(table)
+
     def readiness(self) -> dict:
         """Whether requests can be served. Stored lists alone would leave most users unanswered."""
         popularity_rows = self.popularity.count()

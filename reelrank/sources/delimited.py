@@ -30,13 +30,21 @@ BYTE_ORDER_MARK = "\xef\xbb\xbf"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The decoded ``line`` values of a file or a folder of files, which may end in LF or CRLF."""
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"The raw file {path} is missing.")
+    _require(spark, path)
     text = F.decode(F.col("value").cast("binary"), ENCODING)
     line = F.when(F.col("value").endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return spark.read.text(path, lineSep="\n").select(line.alias("line"))
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes whenever one of the files does. Their content is not read."""
+    for path in paths:
+        _require(spark, path)
+    files = spark.read.format("binaryFile").load(paths)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Lay a table of ``line`` values out as a folder of delivery files.
 
@@ -94,6 +102,11 @@ def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return well_formed(parse_lines(read_lines(spark, path), schema))
 
 
+def _require(spark: SparkSession, path: str) -> None:
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"The raw file {path} is missing.")
+
+
 def _is_bad_number(text: Column, field: StructField) -> Column:
     pattern = INTEGER_PATTERN if isinstance(field.dataType, IntegralType) else DECIMAL_PATTERN
     return text.isNotNull() & (~text.rlike(pattern) | text.try_cast(field.dataType).isNull())

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from reelrank.sources import filesystem
 from reelrank.sources.tables import as_struct, from_records
 
+DESCRIPTION_FILE = "_table.json"
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 COMPACTION = "compaction"
@@ -30,6 +31,13 @@ MIN_CHANGES_TO_COMPACT = 8
 MAX_CHANGES = 256
 
 
+def valid_label(label: str) -> str:
+    """The label, if it can be part of a folder's name."""
+    if not re.fullmatch(LABEL_PATTERN, label):
+        raise ValueError(f"The label {label!r} may hold only letters, digits and '_.-'.")
+    return label
+
+
 class Write(NamedTuple):
     """What the name of a folder says about the write that made it."""
 
@@ -47,6 +55,14 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """A table that has been written before, for readers who know only where it is."""
+        stored = filesystem.read_json(spark, f"{path}/{DESCRIPTION_FILE}")
+        if stored is None:
+            raise FileNotFoundError(f"There is no keyed table at {path}.")
+        return cls(spark, path, StructType.fromJson(stored["schema"]), stored["keys"])
+
     def read(self) -> DataFrame:
         """The current rows. Only the changes since the last snapshot are aggregated by key."""
         snapshot, changes = self._live_writes()
@@ -99,11 +115,12 @@ class KeyedTable:
             self._write(self.read(), COMPACTION, f"up-to-{changes[0].number}")
 
     def _write(self, rows: DataFrame, kind: str, label: str, deleted: Column | None = None) -> bool:
-        if not re.fullmatch(LABEL_PATTERN, label):
-            raise ValueError(f"The label {label!r} may hold only letters, digits and '_.-'.")
-        if self.has(label):
+        if self.has(valid_label(label)):
             return False
         number = next((write.number for write in self._finished_writes()), 0) + 1
+        if number == 1:
+            description = {"schema": as_struct(self.schema).jsonValue(), "keys": list(self.keys)}
+            filesystem.write_json(self.spark, f"{self.path}/{DESCRIPTION_FILE}", description)
         stamped = rows.select(
             *as_struct(self.schema).names,
             F.lit(number).cast("bigint").alias("_write"),

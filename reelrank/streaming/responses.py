@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.models.base import Recommender
 from reelrank.models.loading import load_model
 from reelrank.operators import requests
-from reelrank.operators.joins import union_all
 from reelrank.operators.requests import RECOMMENDATION_ENDPOINT, RELOAD_ENDPOINT
 from reelrank.plans.serve import Service
 from reelrank.plans.tracking import Tracker
@@ -25,6 +25,7 @@ RESPONSE_SCHEMA = (
     "item_rank: int, release_year: int>>"
 )
 VERSIONED_RESPONSE_SCHEMA = f"{RESPONSE_SCHEMA}, requested_at timestamp, champion_version bigint"
+BEFORE_FIRST_BATCH = -1
 
 
 def answer_stream(log: DataFrame, service: Service, sink: Sink) -> LiveTable:
@@ -36,36 +37,25 @@ def answer_stream(log: DataFrame, service: Service, sink: Sink) -> LiveTable:
 def answer_stream_with_reloads(log: DataFrame, settings: Settings, sink: Sink) -> LiveTable:
     """Answer from the registry's champion, and look it up again whenever a reload is requested.
 
-    A promotion alone changes nothing. From a reload request on, by request time within its batch,
-    answers come from the model that the alias then points to, and the serving tables are read
-    afresh. Each response names its ``champion_version``, which is null if none could be loaded.
+    Promoting or publishing alone changes nothing. From a reload request on, by request time within
+    its batch, answers come from the model that the alias then points to and from the serving tables
+    as they then are. Each response names its ``champion_version``, or null if none could be loaded.
     """
-    spark = log.sparkSession
-    champions = _ChampionRecord(Tracker(spark, settings), f"{sink.path}/_champions")
-    champions.after_batch(-1, reloaded=True)
-
-    @lru_cache(maxsize=2)
-    def service_of(run_id: int | None, loaded_in_batch: int) -> Service:
-        if run_id is None:
-            return Service.open(spark, settings)
-        path = settings.paths.run_model(run_id)
-        return Service.open(spark, settings, lambda: load_model(spark, path))
-
-    def respond_as(champion: dict, asked: DataFrame) -> DataFrame:
-        service = service_of(champion["run_id"], champion["loaded_in_batch"])
-        version = F.lit(champion["version_no"] if service.champion else None).cast("bigint")
-        return service.respond(asked).withColumn("champion_version", version)
+    deployments = _Deployments(log.sparkSession, settings, f"{sink.path}/_champions")
+    deployments.after_batch(BEFORE_FIRST_BATCH, reloaded=True)
 
     def respond(batch: DataFrame, batch_id: int) -> DataFrame:
         time, is_reload = F.unix_micros("requested_at"), F.col("endpoint") == RELOAD_ENDPOINT
         reload_time = batch.where(is_reload).agg(F.min(time)).first()[0]
-        before = champions.after_batch(batch_id - 1)
-        after = champions.after_batch(batch_id, reloaded=reload_time is not None)
+        before = deployments.after_batch(batch_id - 1)
+        after = deployments.after_batch(batch_id, reloaded=reload_time is not None)
+        deployments.close_all_but(before)
+
         asked = _accepted(requests.with_verdict(batch.where(~is_reload), settings.serving))
         if reload_time is None:
-            return respond_as(before, asked)
-        parts = ((before, time < reload_time), (after, time >= reload_time))
-        return union_all(respond_as(champion, asked.where(span)) for champion, span in parts)
+            return deployments.respond(before, asked)
+        earlier = deployments.respond(before, asked.where(time < reload_time))
+        return earlier.unionByName(deployments.respond(after, asked.where(time >= reload_time)))
 
     relevant = log.where(F.col("endpoint").isin(RECOMMENDATION_ENDPOINT, RELOAD_ENDPOINT))
     arrivals = requests.once(relevant, "endpoint", "user_id", "k")
@@ -90,21 +80,48 @@ def _append(
     return LiveTable(sink.for_each_batch(stream, write), read)
 
 
-class _ChampionRecord:
-    """Which version was in service after each batch, so that a replay or restart decides alike."""
+class _Deployment(NamedTuple):
+    """What a look at the registry found, and when."""
+
+    loaded_in_batch: int
+    version_no: int | None = None
+    run_id: int | None = None
+
+
+class _Deployments:
+    """What is in service after each batch. It is stored, so a replay or restart decides alike."""
 
-    def __init__(self, tracker: Tracker, folder: str):
-        self.tracker, self.folder = tracker, folder
+    def __init__(self, spark: SparkSession, settings: Settings, folder: str):
+        self.spark, self.settings, self.folder = spark, settings, folder
+        self.services: dict[_Deployment, Service] = {}
 
-    def after_batch(self, batch_id: int, reloaded: bool = False) -> dict:
-        spark, path = self.tracker.spark, f"{self.folder}/{batch_id}.json"
-        champion = filesystem.read_json(spark, path)
+    def after_batch(self, batch_id: int, reloaded: bool = False) -> _Deployment:
+        path = f"{self.folder}/{batch_id}.json"
+        if stored := filesystem.read_json(self.spark, path):
+            return _Deployment(**stored)
+        deployment = self._look_up(batch_id) if reloaded else self.after_batch(batch_id - 1)
+        filesystem.write_json(self.spark, path, deployment._asdict())
+        return deployment
+
+    def respond(self, deployment: _Deployment, asked: DataFrame) -> DataFrame:
+        if deployment not in self.services:
+            opened = Service.open(self.spark, self.settings, lambda: self._load(deployment))
+            self.services[deployment] = opened.with_own_tables()
+        service = self.services[deployment]
+        version = F.lit(deployment.version_no if service.champion else None).cast("bigint")
+        return service.respond(asked).withColumn("champion_version", version)
+
+    def close_all_but(self, current: _Deployment) -> None:
+        for deployment in self.services.keys() - {current}:
+            self.services.pop(deployment).close()
+
+    def _look_up(self, batch_id: int) -> _Deployment:
+        champion = Tracker(self.spark, self.settings).champion()
         if champion is None:
-            champion = self._look_up(batch_id) if reloaded else self.after_batch(batch_id - 1)
-            filesystem.write_json(spark, path, champion)
-        return champion
-
-    def _look_up(self, batch_id: int) -> dict:
-        version = self.tracker.champion()
-        found = {name: version and version[name] for name in ("version_no", "run_id")}
-        return found | {"loaded_in_batch": batch_id}
+            return _Deployment(batch_id)
+        return _Deployment(batch_id, champion.version_no, champion.run_id)
+
+    def _load(self, deployment: _Deployment) -> Recommender | None:
+        if deployment.run_id is None:
+            return None
+        return load_model(self.spark, self.settings.paths.run_model(deployment.run_id))

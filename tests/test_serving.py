@@ -91,3 +91,13 @@ def test_publishing_only_experiments_leaves_the_serving_table_alone(spark, odd,
     serve.publish_lists(experiments, odd.movies(), published.paths)
 
     assert Service.open(spark, published).readiness()["list_rows"] == 2
+
+
+def test_a_service_with_its_own_tables_outlasts_a_publication(spark, odd, published, asked):
+    service = Service.open(spark, published).with_own_tables()
+    no_lists = frame(spark, schemas.RANKED_LISTS, [])
+    train.publish_recommendations(no_lists, odd.movies(), published.paths)
+
+    assert sources(service, asked) == ["stored", "stored", "popularity"]
+    service.close()
+    assert sources(Service.open(spark, published), asked) == ["popularity"] * 3

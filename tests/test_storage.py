@@ -26,6 +26,15 @@ def test_later_writes_replace_and_delete_rows(spark, table):
     assert_rows(table.read(), [(2, "back"), (3, "c"), (4, None)])
 
 
+def test_a_reader_needs_only_the_path(spark, table):
+    with pytest.raises(FileNotFoundError):
+        keyed.KeyedTable.open(spark, table.path)
+    for value in ("old", "new"):
+        table.upsert(frame(spark, SCHEMA, [(1, value)]), value)
+
+    assert_rows(keyed.KeyedTable.open(spark, table.path).read(), [(1, "new")])
+
+
 def test_a_label_is_written_once(spark, table):
     assert table.upsert(frame(spark, SCHEMA, [(1, "a")]), "week-1")
     assert not table.upsert(frame(spark, SCHEMA, [(1, "again")]), "week-1")

@@ -90,6 +90,15 @@ def test_nothing_is_trained_after_a_failed_gate(spark, odd, settings):
     assert not Path(settings.paths.models).exists()
 
 
+def test_other_files_are_preprocessed_afresh_under_the_same_label(spark, odd, empty, settings):
+    lines_read = []
+    for delivery in (empty, odd):
+        delivery.deliver(settings.paths)
+        lines_read.append(retrain(spark, settings, "week-1")[0]["rows_in"])
+
+    assert lines_read == [0, preprocess.read_raw(spark, settings.paths, "ratings").count()]
+
+
 def test_a_stopped_retraining_resumes_and_promotes_only_when_all_are_done(spark, medium, settings):
     settings = replace(settings, tuning=Tuning(trials=1))
     medium.deliver(settings.paths)
