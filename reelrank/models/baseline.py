@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.numbers import hash_bucket
 from reelrank.functions.ratings import PAIR, clip_to_scale
 from reelrank.operators.joins import lookup
+from reelrank.operators.ordering import HOT_GROUP_ROWS, hot_groups
 from reelrank.session import shuffle_partitions
 from reelrank.sources.scratch import cached, materialize, release
 
-MOVIE_DAMPING = 10
-USER_DAMPING = 15
+DAMPING = {"movie": 10, "user": 15}
 
 
 @dataclass(frozen=True)
@@ -26,46 +27,61 @@ class BiasBaseline:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the clipped ``prediction``. An unknown user or movie has no bias."""
-        biased = lookup(pairs, _bias_of(self.users, "user"), "user_id")
-        biased = lookup(biased, _bias_of(self.movies, "movie"), "movie_id")
+        biased = _with_bias(_with_bias(pairs, self.users, "user"), self.movies, "movie")
         rating = self.mean + F.zeroifnull("user_bias") + F.zeroifnull("movie_bias")
         return biased.select(*pairs.columns, clip_to_scale(rating).alias("prediction"))
 
 
-def fit_bias_baseline(train: DataFrame, iterations: int = 10) -> BiasBaseline:
+def fit_bias_baseline(
+    train: DataFrame, iterations: int = 10, hot_rows: int = HOT_GROUP_ROWS
+) -> BiasBaseline:
     """Set the movie biases and then the user biases in turn, starting from 0.
 
-    Repeats of a pair are added up first, which leaves a user at most one row per movie, and the
-    pairs are laid out by user once. From then on user biases are found in place, and an iteration
-    shuffles only partial sums per movie.
+    Repeats of a pair are added up, and the pairs are laid out by user once. From then on user
+    biases are found in place, and an iteration shuffles only partial sums: per movie, and per user
+    with more than ``hot_rows`` pairs, whose pairs are spread over all tasks.
     """
-    summed = train.groupBy(PAIR).agg(F.count("*").alias("rows"), F.sum("rating").alias("stars"))
-    by_user = summed.repartition(shuffle_partitions(train.sparkSession), "user_id")
-    with cached(by_user.sortWithinPartitions("user_id")) as pairs:
-        mean = pairs.agg(F.sum("stars") / F.sum("rows")).first()[0] or 0.0
+    partitions = shuffle_partitions(train.sparkSession)
+    summed = materialize(
+        train.groupBy(PAIR).agg(F.count("*").alias("rows"), F.sum("rating").alias("stars"))
+    )
+    mean = summed.agg(F.sum("stars") / F.sum("rows")).first()[0] or 0.0
+    hot_users = list(hot_groups(summed, "user_id", hot_rows))
+    is_hot = F.col("user_id").isin(hot_users)
+    salt = hash_bucket("movie_id", F.when(is_hot, partitions).otherwise(1))
+    centred = summed.withColumns({"excess": F.col("stars") - F.col("rows") * mean, "salt": salt})
+
+    place = ["user_id", "salt"]
+    with cached(centred.repartition(partitions, *place).sortWithinPartitions(place)) as pairs:
+        movies = materialize(_biases(pairs, "movie", F.lit(0.0)))
+        for _ in range(iterations - 1):
+            rows = _with_user_bias(_with_bias(pairs, movies, "movie"), hot_users)
+            previous, movies = movies, materialize(_biases(rows, "movie", F.col("user_bias")))
+            release(previous)
+        users = _biases(_with_bias(pairs, movies, "movie"), "user", F.col("movie_bias"))
+        return BiasBaseline(mean, materialize(users), movies)
 
-        def unexplained(bias):
-            return F.sum(F.col("stars") - F.col("rows") * (mean + bias))
 
-        def biases(rows, key, other_bias, damping):
-            bias = unexplained(other_bias) / (damping + F.sum("rows"))
-            return rows.groupBy(key).agg(F.sum("rows").alias("rating_count"), bias.alias("bias"))
+def _unexplained(other_bias: Column) -> Column:
+    return F.sum(F.col("excess") - F.col("rows") * other_bias)
 
-        own = Window.partitionBy("user_id")
-        movie_bias = F.col("movie_bias")
-        user_bias = unexplained(movie_bias).over(own) / (USER_DAMPING + F.sum("rows").over(own))
 
-        movies = materialize(biases(pairs, "movie_id", 0.0, MOVIE_DAMPING))
-        for _ in range(iterations - 1):
-            previous = movies
-            rows = lookup(pairs, _bias_of(previous, "movie"), "movie_id")
-            rows = rows.withColumn("user_bias", user_bias)
-            movies = materialize(biases(rows, "movie_id", F.col("user_bias"), MOVIE_DAMPING))
-            release(previous)
-        rows = lookup(pairs, _bias_of(movies, "movie"), "movie_id")
-        users = materialize(biases(rows, "user_id", movie_bias, USER_DAMPING))
-    return BiasBaseline(mean, users, movies)
+def _biases(pairs: DataFrame, side: str, other_bias: Column) -> DataFrame:
+    bias = _unexplained(other_bias) / (DAMPING[side] + F.sum("rows"))
+    return pairs.groupBy(f"{side}_id").agg(F.sum("rows").alias("rating_count"), bias.alias("bias"))
+
+
+def _with_user_bias(pairs: DataFrame, hot_users: list[int]) -> DataFrame:
+    own, movie_bias = Window.partitionBy("user_id", "salt"), F.col("movie_bias")
+    in_place = _unexplained(movie_bias).over(own) / (DAMPING["user"] + F.sum("rows").over(own))
+    if not hot_users:
+        return pairs.withColumn("user_bias", in_place)
+    # This has a row for each of a bounded number of users.
+    hot = _biases(pairs.where(F.col("user_id").isin(hot_users)), "user", movie_bias)
+    both = _with_bias(pairs.withColumn("in_place", in_place), F.broadcast(hot), "user")
+    return both.withColumn("user_bias", F.coalesce("user_bias", "in_place"))
 
 
-def _bias_of(table: DataFrame, side: str) -> DataFrame:
-    return table.select(f"{side}_id", F.col("bias").alias(f"{side}_bias"))
+def _with_bias(rows: DataFrame, biases: DataFrame, side: str) -> DataFrame:
+    key = f"{side}_id"
+    return lookup(rows, biases.select(key, F.col("bias").alias(f"{side}_bias")), key)

@@ -13,9 +13,11 @@ from reelrank.functions.arrays import sum_by_row
 from reelrank.models.catalogue import GROUPS_PER_RANK, Cells, floor_of_best
 
 CLUSTERING_STEPS = 8
+# The centres are placed by about this many movies each, before all movies are assigned to them.
+MOVIES_PER_CENTRE = 24
 # A cluster promises its centre's score plus this many standard deviations of its members' scores.
 OPTIMISM = 2.0
-MOVIES_AT_ONCE = 4_096
+MOVIES_AT_ONCE = 512
 
 
 class ClusteredSearch:
@@ -30,7 +32,7 @@ class ClusteredSearch:
         self.movies, self.by_cluster = movies, np.argsort(cluster_of, kind="stable")
 
         needed = [
-            depths[cluster_of[np.argsort(-(movies @ user))[:k]]]
+            depths[cluster_of[np.argpartition(-(movies @ user), min(k, len(movies)) - 1)[:k]]]
             for user, depths in zip(sample_users, self._depths(sample_users))
         ]
         self.depth = max(k, int(np.quantile(needed, recall, method="higher")) + 1)
@@ -71,11 +73,15 @@ class ClusteredSearch:
 
 def _cluster(movies: np.ndarray) -> np.ndarray:
     """Gapless k-means labels, with about twice the square root of the movies as clusters."""
-    centres = movies[:: max(1, int(np.sqrt(len(movies)) / 2))]
+    spacing = max(1, int(np.sqrt(len(movies)) / 2))
+    centres, placing = movies[::spacing], movies[:: max(1, spacing // MOVIES_PER_CENTRE)]
     for _ in range(CLUSTERING_STEPS):
-        half_squares = (centres**2).sum(axis=1) / 2
-        parts = np.array_split(movies, len(movies) // MOVIES_AT_ONCE + 1)
-        nearest = np.concatenate([(part @ centres.T - half_squares).argmax(1) for part in parts])
-        used, sums, sizes = sum_by_row(nearest, movies)
+        _, sums, sizes = sum_by_row(_nearest(placing, centres), placing)
         centres = sums / sizes[:, None]
-    return used.searchsorted(nearest)
+    return np.unique(_nearest(movies, centres), return_inverse=True)[1]
+
+
+def _nearest(movies: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    half_squares = (centres**2).sum(axis=1) / 2
+    parts = np.array_split(movies, len(movies) // MOVIES_AT_ONCE + 1)
+    return np.concatenate([(part @ centres.T - half_squares).argmax(axis=1) for part in parts])

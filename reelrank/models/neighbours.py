@@ -20,7 +20,7 @@ from reelrank.functions.arrays import flatten, from_blobs, to_blobs
 from reelrank.functions.numbers import SCORE_DECIMALS, comparable, each_of, hash_bucket
 from reelrank.functions.ratings import PAIR, is_liked
 from reelrank.operators.joins import lookup
-from reelrank.operators.ordering import top_k_per_group, with_position
+from reelrank.operators.ordering import HOT_GROUP_ROWS, hot_groups, top_k_per_group, with_position
 from reelrank.session import shuffle_partitions
 from reelrank.settings import DEFAULT_K
 from reelrank.sources.scratch import materialize
@@ -99,7 +99,7 @@ def _count_tile(
             tile[slots[:, None], other_slots] += 1
     if block == other_block:
         np.fill_diagonal(tile, 0)
-    rows, columns = np.nonzero(tile)
+    rows, columns = np.divmod(np.flatnonzero(tile > 0), side)
     slots, lengths = np.unique(rows, return_counts=True)
     return pa.record_batch(
         {
@@ -163,21 +163,28 @@ def _nearest_in_stripe(rows: pa.Table, others: pa.Table, neighbours: int, slack:
 
 
 def recommend_from_neighbours(
-    ratings: DataFrame, similar: DataFrame, k: int = DEFAULT_K
+    ratings: DataFrame, similar: DataFrame, k: int = DEFAULT_K, hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
     """Rank the unrated neighbours of each user's liked movies by their summed similarity.
 
-    ``ratings`` has at most one row per user and movie. They are brought together by user before
-    they fan out into votes, so that the votes are added up and ranked where they arise.
+    Ratings are brought together by user before they fan out into votes, so that the votes are added
+    up and ranked where they arise. Those of a user with more than ``hot_rows`` stay spread instead.
     """
     vote = F.struct(F.col("neighbour_id").alias("movie_id"), "similarity")
     votes = materialize(similar.groupBy("movie_id").agg(F.collect_list(vote).alias("votes")))
+    hot_users = list(hot_groups(ratings, "user_id", hot_rows))
+    is_hot = F.col("user_id").isin(hot_users)
+    ordinary = ratings.where(~is_hot).repartition(shuffle_partitions(votes.sparkSession), "user_id")
+    lists = _elected(ordinary, votes, k)
+    return lists.union(_elected(ratings.where(is_hot), votes, k)) if hot_users else lists
+
+
+def _elected(ratings: DataFrame, votes: DataFrame, k: int) -> DataFrame:
     # Each rated movie vetoes itself, which spares a second shuffle for an anti join.
     veto = F.array(F.struct("movie_id", F.lit(-math.inf).alias("similarity")))
     cast = F.when(is_liked() & F.isnotnull("votes"), F.concat(veto, "votes")).otherwise(veto)
-    by_user = ratings.repartition(shuffle_partitions(ratings.sparkSession), "user_id")
     candidates = (
-        lookup(by_user, votes, "movie_id")
+        lookup(ratings, votes, "movie_id")
         .select("user_id", F.inline(cast))
         .groupBy(PAIR)
         .agg(F.sum("similarity").alias("score"))

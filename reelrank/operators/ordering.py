@@ -14,7 +14,7 @@ from reelrank.sources.tables import from_records
 Order = Sequence[Column | str]
 
 HOT_GROUP_ROWS = 100_000
-# Any further group has less than a thousandth of the rows, and is left to the window.
+# Any further group has less than a thousandth of the rows, and is treated like an ordinary one.
 MAX_HOT_GROUPS = 1_000
 
 
@@ -62,6 +62,12 @@ def with_position(rows: DataFrame, order: Order, position: str) -> DataFrame:
     return ranges.select(*rows.columns, (F.col("_slot") + shift).alias(position))
 
 
+def hot_groups(rows: DataFrame, key: str, hot_rows: int = HOT_GROUP_ROWS) -> dict:
+    """The keys and sizes of the largest groups that have more than ``hot_rows`` rows."""
+    sizes = rows.groupBy(key).count().where(F.col("count") > hot_rows)
+    return dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_GROUPS))
+
+
 def with_group_position(
     rows: DataFrame,
     key: str,
@@ -75,18 +81,17 @@ def with_group_position(
     Ordinary groups go through a window. The largest of those with more than ``hot_rows`` rows are
     sorted across many tasks instead, with the same outcome.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias(size))
-    hot_groups = sizes.where(F.col(size) > hot_rows).orderBy(F.desc(size)).take(MAX_HOT_GROUPS)
-    if not hot_groups:
+    sizes = hot_groups(rows, key, hot_rows)
+    if not sizes:
         return _numbered_by_window(rows, key, order, position, size)
 
-    rows_before = accumulate((group[size] for group in hot_groups), initial=0)
+    rows_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
     extents = from_records(
         rows.sparkSession,
-        (group.asDict() | {"_before": before} for group, before in zip(hot_groups, rows_before)),
-        sizes.withColumn("_before", F.col(size)).schema,
+        ({key: group, size: sizes[group], "_before": rows_before[group]} for group in sizes),
+        rows.select(key).schema.toDDL() + f", {size} bigint, _before bigint",
     )
-    is_hot = F.col(key).isin([group[key] for group in hot_groups])
+    is_hot = F.col(key).isin(list(sizes))
     hot = rows.where(is_hot).join(F.broadcast(extents), key)
     numbered = with_position(hot, ["_before", *order], position)
     return _numbered_by_window(rows.where(~is_hot), key, order, position, size).unionByName(

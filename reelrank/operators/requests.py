@@ -5,6 +5,10 @@ Everything here works on batches and on streams.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +26,16 @@ def once(log: DataFrame, *columns: Column | str) -> DataFrame:
     remembers just the id and the time, which lets a watermark expire them if one is set.
     """
     narrow = log.select("request_id", "requested_at", *columns)
-    if log.isStreaming:
-        return narrow.dropDuplicates(["request_id", "requested_at"])
-    return narrow.distinct()
+    if not log.isStreaming:
+        return narrow.distinct()
+    thinned = narrow.mapInArrow(_without_nearby_copies, narrow.schema)
+    return thinned.dropDuplicates(["request_id", "requested_at"])
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops repeats only after the shuffle, where a flood of them would meet one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
 
 
 def is_prediction() -> Column:

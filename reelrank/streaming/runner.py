@@ -13,7 +13,7 @@ from reelrank.sources import filesystem
 from reelrank.sources.keyed import KeyedTable
 from reelrank.sources.scratch import materialize, releasing_intermediates
 
-# Bounds a batch, and with it the burden of a backlog or of a flood of copies on one task.
+# A backlog is worked off in batches of this size, so that a stop loses little.
 BYTES_PER_BATCH = 32 * 2**30
 
 

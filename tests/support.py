@@ -73,17 +73,19 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], where: str = "") -> None:
     """The same rows, as often, with numbers equal to nine digits."""
     found, wanted = rows_of(actual), sorted(map(_plain, expected), key=_sort_key)
     differences = [(a, b) for a, b in zip(found, wanted) if a != b and not _close(a, b)]
-    assert not differences, f"{len(differences)} rows differ, the first: {differences[0]}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    assert not differences, f"{len(differences)} rows differ, first {differences[0]} {where}"
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)} {where}"
 
 
-def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, where: str = ""
+) -> None:
     assert actual.schema.names == expected.schema.names
-    assert_rows(actual, rows_of(expected))
+    assert_rows(actual, rows_of(expected), where)
 
 
 def assert_ranked_lists(lists: DataFrame, unseen: DataFrame | None = None) -> list[tuple]:

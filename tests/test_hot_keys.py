@@ -2,12 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from reelrank.models.baseline import fit_bias_baseline
+from reelrank.models.neighbours import recommend_from_neighbours, similar_movies
 from reelrank.operators import monitoring, serving
 from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_k_per_group, with_group_position, with_position
+from reelrank.queries.recommenders_sql import NEIGHBOUR_LISTS
 from reelrank.sources import schemas
 from reelrank.sources.tables import from_records
-from tests.support import assert_rows, configured, physical_plan
+from tests.support import assert_rows, assert_same_table, configured, physical_plan, run_sql
 
 ROWS = 60_000
 # Shrinks Spark's size limits, so that small tables are planned like large ones.
@@ -71,6 +74,23 @@ def test_a_busy_account_is_answered_by_many_tasks(spark):
         assert chosen.where("NOT fallback").count() == ROWS / 3
 
 
+def test_biases_are_the_same_when_long_histories_are_spread(odd):
+    plain = fit_bias_baseline(odd.temporal_train(), iterations=3)
+    spread = fit_bias_baseline(odd.temporal_train(), iterations=3, hot_rows=8)
+
+    assert_same_table(spread.users, plain.users)
+    assert_same_table(spread.movies, plain.movies)
+
+
+def test_neighbour_lists_are_the_same_when_long_histories_are_spread(odd):
+    train = odd.ratio_train()
+
+    assert_same_table(
+        recommend_from_neighbours(train, similar_movies(train), hot_rows=8),
+        run_sql(odd.folder, NEIGHBOUR_LISTS),
+    )
+
+
 def test_positions_have_no_gaps_amid_a_flood_of_equal_rows(spark):
     with configured(spark, AS_IF_LARGE):
         keys = skewed(spark).select("key")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import splits
 from reelrank.queries import inputs_sql, recommenders, training, training_sql
 from reelrank.queries.inputs import Inputs, new_workspace
+from reelrank.session import run_together
 from reelrank.settings import Tuning
 from tests.odd_tables import odd_rows, write_tables
 from tests.quick_families import QUICK
@@ -61,14 +62,15 @@ def few_steps(monkeypatch):
     ],
 )
 def test_every_validation_row_is_predicted_from_train_rows_alone(spark, odd, tmp_path, query):
-    predicted, expected = query(spark, odd.folder), run_sql(odd.folder, VALIDATION_ROWS)
-    on_scale = predicted.where("prediction BETWEEN 1 AND 5")
-    assert_same_table(on_scale.select(expected.column_names), expected)
-
     stars = F.when(F.col("split_name") == splits.TRAIN, F.col("rating")).otherwise(5.0)
     altered = odd.temporal_split().select("user_id", "movie_id", stars, "rated_at")
-    folder = write_tables(tmp_path, odd_rows() | {"raw_ratings": rows_of(altered)})
-    assert_same_table(query(spark, folder).drop("rating"), predicted.drop("rating"))
+    folders = [odd.folder, write_tables(tmp_path, odd_rows() | {"raw_ratings": rows_of(altered)})]
+    predicted, despite_changes = run_together(spark, lambda folder: query(spark, folder), folders)
+
+    expected = run_sql(odd.folder, VALIDATION_ROWS)
+    on_scale = predicted.where("prediction BETWEEN 1 AND 5")
+    assert_same_table(on_scale.select(expected.column_names), expected)
+    assert_same_table(despite_changes.drop("rating"), predicted.drop("rating"))
 
 
 @pytest.mark.parametrize(

@@ -127,6 +127,14 @@ def test_every_request_is_answered_once(spark, odd, settings, rough_ride):
     assert_same_table(table.drop("list_source"), run_sql(odd.folder, serving_sql.NESTED_RESPONSES))
 
 
+def test_a_flood_of_one_request_is_thinned_out_before_it_reaches_the_state(send, tmp_path):
+    live = dashboards.land_request_log(send(*[(1, "/ready")] * 25_000), Sink(str(tmp_path / "out")))
+
+    assert live.when_caught_up().count() == 1
+    [state] = live.query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_horizon_ignores_rows_that_come_later_than_it(send, tmp_path):
     for minutes in ([600], [601, 590, 10]):
         log = send(*((minute, "/ready") for minute in minutes))
