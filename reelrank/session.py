@@ -18,6 +18,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and fits repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 SQL_DEFAULTS = {
     # Split a join partition that holds a hot key, even if that costs the next step a shuffle.
