@@ -27,6 +27,8 @@ TYPICAL_SENSITIVITY = 4.0
 
 @dataclass(frozen=True)
 class BiasedMfParams:
+    """``learning_rate`` is the step, and ``reg`` the penalty, for a single rating."""
+
     n_factors: int = 50
     n_epochs: int = 20
     learning_rate: float = 0.005

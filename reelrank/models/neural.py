@@ -33,6 +33,8 @@ Layer = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class NeuralParams:
+    """``n_factors`` is the length of an embedding; ``dropout`` applies to both hidden layers."""
+
     n_factors: int = 64
     dropout: float = 0.2
     learning_rate: float = 0.001

@@ -22,6 +22,8 @@ LINE_TABLES = {"ratings": "rating_lines", "movies": "movie_lines", "users": "use
 
 @dataclass(frozen=True)
 class Inputs:
+    """``events`` are the raw ratings; ``ratings``, ``movies`` and ``users`` are cleaned."""
+
     spark: SparkSession
     folder: str
 

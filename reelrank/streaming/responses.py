@@ -81,7 +81,7 @@ def _append(
 
 
 class _Deployment(NamedTuple):
-    """What a look at the registry found, and when."""
+    """What a look at the registry found. Each reload is a new one, even of the same version."""
 
     loaded_in_batch: int
     version_no: int | None = None
