@@ -21,9 +21,6 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",
-            # Lets the many short streams share compiled code and Python workers.
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and off the hour, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
