@@ -54,5 +54,23 @@ def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return distinct, sums, counts
 
 
+def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    is_first = np.ones(len(ordered), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    starts = np.flatnonzero(is_first)
+    return starts, np.diff(starts, append=len(ordered))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indexes of all the given ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For the values of consecutive lists of these lengths, the number of the list each is in."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
 def _offsets(lengths: np.ndarray) -> pa.Int32Array:
     return pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())

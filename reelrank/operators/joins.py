@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1_000_000
+
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join each fact to the one row that ``table`` has for its key; the facts' columns come first.
@@ -23,6 +25,15 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | list[str], how: str = "
     return facts.join(table.withColumns(derived).drop(*keys), matches, how).drop(*derived)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a table of a few numbers per row, and mark it for broadcast if it is short enough.
+
+    Spark's own choice at run time comes only after the other side has been shuffled, which is
+    what matters when that side holds whole texts. A longer table is joined through a shuffle.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of the frames, with columns matched by name and, on request, null where missing."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)

@@ -62,6 +62,32 @@ def with_position(rows: DataFrame, order: Order, position: str) -> DataFrame:
     return ranges.select(*rows.columns, (F.col("_slot") + shift).alias(position))
 
 
+def with_running_total(
+    rows: DataFrame, key: str, bucket: Column, order: Order, amount: Column, before: str, total: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of each group, and over the whole group.
+
+    A group is ordered by ``bucket`` and then by ``order``; neither key nor bucket may be null. Each
+    bucket is summed up on its own and shifted by the totals of the earlier ones, so a hot group is
+    spread over as many tasks as it has buckets.
+    """
+    bucketed = rows.withColumns({"_bucket": bucket, "_amount": amount})
+    buckets = Window.partitionBy(key).orderBy("_bucket")
+    whole = buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = bucketed.groupBy(key, "_bucket").agg(F.sum("_amount").alias("_sum"))
+    shifts = sums.select(
+        key,
+        "_bucket",
+        (F.sum("_sum").over(buckets) - F.col("_sum")).alias("_shift"),
+        F.sum("_sum").over(whole).alias(total),
+    )
+    within = Window.partitionBy(key, "_bucket").orderBy(*order)
+    so_far = F.sum("_amount").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    return bucketed.join(shifts, [key, "_bucket"]).select(
+        *rows.columns, (F.col("_shift") + so_far - F.col("_amount")).alias(before), total
+    )
+
+
 def hot_groups(rows: DataFrame, key: str, hot_rows: int = HOT_GROUP_ROWS) -> dict:
     """The keys and sizes of the largest groups that have more than ``hot_rows`` rows."""
     sizes = rows.groupBy(key).count().where(F.col("count") > hot_rows)

@@ -51,6 +51,8 @@ def build_session(conf: Mapping[str, object] | None = None) -> SparkSession:
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings that the session's owner left open; explicit choices always win."""
     defaults = dict(SQL_DEFAULTS)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        del defaults["spark.sql.adaptive.autoBroadcastJoinThreshold"]
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
@@ -60,8 +62,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in one process, without executors of their own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
