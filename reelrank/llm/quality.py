@@ -49,7 +49,7 @@ MIN_VARIANCE = 1e-4
 class QualitySettings:
     """How far a class covariance moves to the pooled one, and then to the overall variances."""
 
-    pooling: float = 0.1
+    pooling: float = 0.3
     shrinkage: float = 0.1
 
 

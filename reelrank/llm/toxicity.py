@@ -43,16 +43,17 @@ CALIBRATION_PENALTY = 0.1
 class ToxicitySettings:
     """The models' order and discount, and when an expression tells the classes apart.
 
-    It does if its share of the documents is ``min_contrast`` times higher in one class, with a
-    G-statistic of ``min_evidence``. ``prior_words`` are added to every length, so that one odd word
-    does not decide a very short text. A model of more than ``part_expressions`` expressions is
-    broadcast in parts, one pass over the texts each, with the same result.
+    Each use is a vote, but a document has at most ``max_votes`` per expression. One class must have
+    ``min_contrast`` times the votes per document, with a G-statistic of ``min_evidence``.
+    ``prior_words`` are added to every length, so that one odd word does not decide a short text. A
+    model of more than ``part_expressions`` expressions is broadcast in parts, with the same result.
     """
 
     order: int = 12
     discount: float = 0.75
-    min_evidence: float = 12.0
-    min_contrast: float = 15.0
+    max_votes: int = 6
+    min_evidence: float = 30.0
+    min_contrast: float = 8.0
     prior_words: int = 30
     part_expressions: int = 1_000_000
 
@@ -80,7 +81,7 @@ def fit_toxicity(
     sizes = dict.fromkeys((0, 1), 0) | dict(known.groupBy("label").count().collect())
     examples = texts.join(broadcast_if_small(known), "doc_id")
 
-    counts = materialize(_count_expressions(examples, settings.order))
+    counts = materialize(_count_expressions(examples, settings))
     model = ToxicityModel(settings, _broadcast_parts(counts, sizes, settings))
     release(counts)
 
@@ -113,12 +114,12 @@ def _compressed_ratio(settings: ToxicitySettings) -> Column:
     return F.asinh((F.col("toxic_log_p") - F.col("ordinary_log_p")) / length / RATIO_UNIT)
 
 
-def _count_expressions(examples: DataFrame, order: int) -> DataFrame:
-    """How often each class uses each expression, and in how many documents."""
+def _count_expressions(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """How often each class uses each expression, and how many votes that makes."""
 
     def count(chunk: pa.RecordBatch) -> dict:
         words = plain_words(chunk["text"])
-        history, trigram, per_word = spell(words.distinct, order)
+        history, trigram, per_word = spell(words.distinct, settings.order)
         _, first, kind = np.unique(expression_keys(history, trigram), True, True)
         lengths = per_word[words.codes]
         used = kind[ranges((np.cumsum(per_word) - per_word)[words.codes], lengths)]
@@ -129,31 +130,26 @@ def _count_expressions(examples: DataFrame, order: int) -> DataFrame:
         columns = {"history": history[first], "trigram": trigram[first]}
         for value, name in enumerate(CLASSES):
             own = label == value
-            columns[f"{name}_uses"] = np.bincount(used[own], uses[own], len(first)).astype(np.int64)
-            columns[f"{name}_docs"] = np.bincount(used[own], minlength=len(first))
+            for unit, amount in (("uses", uses), ("votes", np.minimum(uses, settings.max_votes))):
+                totals = np.bincount(used[own], amount[own], len(first))
+                columns[f"{name}_{unit}"] = totals.astype(np.int64)
         return columns
 
-    amounts = [f"{name}_{unit}" for name in CLASSES for unit in ("uses", "docs")]
+    amounts = [f"{name}_{unit}" for name in CLASSES for unit in ("uses", "votes")]
     schema = ", ".join(["history bigint, trigram int", *(f"{name} bigint" for name in amounts)])
     expressions = map_chunks(examples, count, schema).groupBy("history", "trigram")
     return expressions.agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 def _is_telling(sizes: dict[int, int], settings: ToxicitySettings) -> Column:
-    """Whether an expression's shares of the two classes' documents differ widely and surely."""
+    """Whether an expression's votes per document differ widely and surely between the classes."""
     if not all(sizes.values()):
         return F.lit(False)
-    found = [F.col(f"{name}_docs") for name in CLASSES]
-
-    def log_likelihood(hits: Column, size: int) -> Column:
-        terms = [part * F.log(part / size) for part in (hits, size - hits)]
-        return sum(F.coalesce(term, F.lit(0.0)) for term in terms)
-
-    apart = log_likelihood(found[0], sizes[0]) + log_likelihood(found[1], sizes[1])
-    together = log_likelihood(found[0] + found[1], sizes[0] + sizes[1])
-    shares = found[0] / sizes[0], found[1] / sizes[1]
-    is_wide = F.greatest(*shares) >= settings.min_contrast * F.least(*shares)
-    return is_wide & (2 * (apart - together) >= settings.min_evidence)
+    votes = [F.col(f"{name}_votes") for name in CLASSES]
+    rates, overall = (votes[0] / sizes[0], votes[1] / sizes[1]), sum(votes) / sum(sizes.values())
+    terms = (F.zeroifnull(own * F.log(rate / overall)) for own, rate in zip(votes, rates))
+    is_wide = F.greatest(*rates) >= settings.min_contrast * F.least(*rates)
+    return is_wide & (2 * sum(terms) >= settings.min_evidence)
 
 
 def _broadcast_parts(
@@ -172,7 +168,8 @@ def _broadcast_parts(
     n_parts = max(1, math.ceil(telling.count() / settings.part_expressions))
 
     def part(number: int) -> Broadcast:
-        rows = telling.where(F.pmod(F.shiftright("history", 32), F.lit(n_parts)) == number).toArrow()
+        is_mine = F.pmod(F.shiftright("history", 32), F.lit(n_parts)) == number
+        rows = telling.where(is_mine).toArrow()
         keys = rows["history"].to_numpy(), rows["trigram"].to_numpy()
         amounts = (
             np.column_stack([rows[f"{name}_{unit}"].to_numpy() for name in CLASSES])
