@@ -2,17 +2,19 @@
 
 A configuration is a way to fill one sequence. The program (Gilmore and Gomory, 1961) asks how often
 to use each, so that every length is covered and the total is smallest. It is solved by
-multiplicative weights. Every length has a weight, and a knapsack table prices the configurations by
-them. A phase covers the demand with the heaviest configurations, while weights decay as lengths are
-covered. After it, the weight of a length that ended up in light configurations is raised. The
-weights also give a lower bound, which tells when to stop. The work depends on the capacity alone.
+multiplicative weights (Garg and Könemann, 1998): every length has a weight, a knapsack table finds
+the heaviest configuration, a little of it is used, and its lengths' weights decay. A phase ends
+when all is covered. The next has a gentler decay, and starts from the weights of its first quarter.
+Weights also give a lower bound, which tells when to stop. The work depends on the capacity alone.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from bisect import bisect_left, insort
 from collections import Counter
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +22,13 @@ import numpy as np
 # The lengths in one sequence with the number of pieces of each, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-MAX_PHASES = 25
-RELATIVE_GAP = 1e-4
-LEARNING_RATE = 0.5
-# Both are shares of one token's weight: enough to settle ties, too little to pay for waste.
-COVERAGE_DECAY = 0.2
-PIECE_CHARGE = 0.3
-STEPS_PER_TABLE = 48
+# For each phase, by what power of e a weight decays while its length is covered, and in how many
+# portions. The first is a quick one, which suffices if short pieces are plentiful.
+PHASES = ((1e-4, 1), *((0.7**number, 12) for number in range(16)))
+RELATIVE_GAP = 5e-4
+# A share of one token's weight: enough to prefer few pieces, too little to pay for waste.
+PIECE_CHARGE = 0.6
+STEPS_PER_TABLE = 32
 
 
 class Solution(NamedTuple):
@@ -58,18 +60,13 @@ def solve(demand: np.ndarray) -> Solution:
     capacity = len(demand) - 1
     weights = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
     best, bound = None, 0.0
-    for phase in range(MAX_PHASES):
-        amounts = _cover(demand, weights)
+    for decay, portions in PHASES:
+        weights = weights / _knapsack(weights)[capacity]
+        bound = max(bound, float(weights @ demand))
+        amounts, weights = _cover(demand, weights, decay, portions)
         best = min(best or amounts, amounts, key=Counter.total)
-        bound = max(bound, float(weights @ demand / _knapsack(weights)[capacity]))
         if best.total() <= math.ceil(bound) * (1 + RELATIVE_GAP):
             break
-        shortfall = np.zeros(capacity + 1)
-        for configuration, amount in amounts.items():
-            lack = 1 - sum(count * weights[length] for length, count in configuration)
-            for length, count in configuration:
-                shortfall[length] += lack * amount * count / demand[length]
-        weights *= np.exp(LEARNING_RATE / math.sqrt(phase + 1) * shortfall)
     return Solution(best, bound)
 
 
@@ -82,36 +79,54 @@ def _knapsack(weights: np.ndarray) -> np.ndarray:
     return heaviest
 
 
-def _cover(demand: np.ndarray, weights: np.ndarray) -> Counter[Configuration]:
-    """One phase. Each step uses a configuration until one of its lengths is covered."""
-    capacity, left = len(demand) - 1, demand.astype(float)
-    weights = np.where(left > 0, weights - PIECE_CHARGE / capacity, -np.inf)
-    amounts: Counter[Configuration] = Counter()
-    while left.any():
-        if len(amounts) % STEPS_PER_TABLE == 0:
+def _cover(
+    demand: np.ndarray, start: np.ndarray, decay: float, portions: int
+) -> tuple[Counter[Configuration], np.ndarray]:
+    """One phase's amounts, and its weights after a quarter. The length most behind goes next."""
+    capacity, lengths = len(demand) - 1, np.arange(len(demand))
+    left, open_share = demand.astype(float), (demand > 0).astype(float)
+    weights = np.where(left > 0, start - PIECE_CHARGE / capacity, -np.inf)
+    amounts, settled, volume = Counter(), start, demand @ lengths
+    for step in itertools.count():
+        if not left.any():
+            return amounts, settled
+        if step % STEPS_PER_TABLE == 0:
             table = _knapsack(weights)
-        configuration = _heaviest_configuration(weights, table, left)
-        amount = min(left[length] / count for length, count in configuration)
+        if left @ lengths >= 0.75 * volume:
+            settled = start * np.exp(decay * (open_share - 1))
+        behind = capacity - int(open_share[::-1].argmax())
+        configuration = _heaviest_with(behind, weights, table, left)
+        amount = min(
+            min(left[length] / count, math.ceil(demand[length] / portions / count))
+            for length, count in configuration
+        )
         amounts[configuration] += float(amount)
         for length, count in configuration:
             left[length] -= amount * count
-            weights[length] *= math.exp(-COVERAGE_DECAY / capacity * amount * count / demand[length])
+            weights[length] *= math.exp(-decay * amount * count / demand[length])
             if left[length] <= 1e-12 * demand[length]:
                 left[length], weights[length] = 0, -np.inf
-    return amounts
+            open_share[length] = left[length] / demand[length]
 
 
-def _heaviest_configuration(weights: np.ndarray, table: np.ndarray, left: np.ndarray) -> Configuration:
-    """Start from the heaviest length, and follow the knapsack table through the pieces left."""
+def _heaviest_with(
+    length: int, weights: np.ndarray, table: np.ndarray, left: np.ndarray
+) -> Configuration:
+    """Fill the room beside one piece by following the knapsack table through the pieces left.
+
+    The table may count on pieces that are used up, so closing with a single piece is tried too.
+    """
     offered, room, content = weights.copy(), len(weights) - 1, Counter()
-    options = weights
-    while options[length := int(options.argmax())] > -np.inf:
+    weight, endings = 0.0, []
+    while offered[length] > -np.inf:
         content[length] += 1
-        room -= length
+        room, weight = room - length, weight + offered[length]
         if content[length] >= left[length]:
             offered[length] = -np.inf
-        options = offered[: room + 1] + table[room::-1]
-    return _configuration(content)
+        last = int(offered[: room + 1].argmax())
+        endings.append((weight + offered[last], content + Counter([last])))
+        length = int((offered[: room + 1] + table[room::-1]).argmax())
+    return _configuration(max([(weight, content), *endings], key=itemgetter(0))[1])
 
 
 def _configuration(content: Counter[int]) -> Configuration:
