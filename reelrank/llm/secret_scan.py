@@ -135,24 +135,25 @@ def scan_secrets(
     )
 
 
-def dictionary_coverage(text: Column, dictionary: tuple[str, ...]) -> Column:
-    """The share of the characters that lie within some word of the dictionary."""
-    sizes = range(LONGEST_WORD, SHORTEST_WORD - 1, -1)
-    windows = F.regexp_extract_all(F.lower(text), F.lit(f"(?s)(?=([a-z]{{0,{LONGEST_WORD}}}))."))
+def dictionary_coverage(column: str, dictionary: tuple[str, ...]) -> Column:
+    """The share of a column's characters that lie within some word of the dictionary.
 
-    def longest_word(window: Column) -> Column:
-        openings = F.array(*(F.left(window, F.lit(size)) for size in sizes))
-        return F.length(F.get(F.filter(openings, lambda word: word.isin(*dictionary)), 0))
-
-    def advance(state: Column, window: Column) -> Column:
-        ahead = F.greatest(state["ahead"] - 1, longest_word(window))
-        return F.struct(ahead.alias("ahead"), covered(state).alias("behind"))
-
-    def covered(state: Column) -> Column:
-        return state["behind"] + (state["ahead"] > 0).cast("int")
-
-    nothing = F.struct(F.lit(0).alias("ahead"), F.lit(0).alias("behind"))
-    return F.aggregate(windows, nothing, advance, covered) / F.greatest(F.length(text), F.lit(1))
+    One sweep keeps how far ``ahead`` the words met so far reach, and what they covered ``behind``.
+    """
+    words = ", ".join(f"'{word}'" for word in dictionary if word.isalpha())
+    longest_word = f"""array_max(filter(
+        sequence({SHORTEST_WORD}, {LONGEST_WORD}),
+        n -> n <= length(letters) AND left(letters, n) IN ({words})))"""
+    covered = "so_far.behind + int(so_far.ahead > 0)"
+    return F.expr(f"""
+        aggregate(
+            regexp_extract_all(lower({column}), '(?s)(?=([a-z]{{0,{LONGEST_WORD}}})).'),
+            named_struct('ahead', 0, 'behind', 0),
+            (so_far, letters) -> named_struct(
+                'ahead', greatest(so_far.ahead - 1, {longest_word}), 'behind', {covered}),
+            so_far -> {covered}
+        ) / greatest(length({column}), 1)
+    """)
 
 
 def _without_nulls(findings: DataFrame, *others: str) -> DataFrame:
@@ -182,7 +183,7 @@ def _features(dictionary: tuple[str, ...]) -> Column:
         per_character("[a-z](?=[A-Z])"),
         per_character(r"(.)(?=\1)"),
         *map(per_character, ("[0-9]", "[A-Z]", "[0-9a-f]", "[^a-zA-Z0-9]", "[aeiouAEIOU]")),
-        dictionary_coverage(candidate, dictionary),
+        dictionary_coverage("candidate", dictionary),
         *(F.lower("path").rlike(kind) for kind in PATH_KINDS),
         before.rlike(rf"({CREDENTIAL_WORDS})\w*\W{{0,5}}\z"),
         before.rlike(rf"({HARMLESS_WORDS})\w*\W{{0,5}}\z"),
