@@ -69,7 +69,7 @@ class InvertedLists:
     def _merge(
         self, lists: np.ndarray, need: int, wanted: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Windows of documents, with their weight on the lists. Those skipped have less than needed.
+        """Windows of documents, with their weight on the lists. Those skipped lack ``need``.
 
         The heap orders the lists by their next document. Nothing before the head at which the
         popped weight reaches ``need`` can qualify, so all lists jump there. From that point a
@@ -113,7 +113,9 @@ class InvertedLists:
         return self.weights[lists] @ present
 
 
-def link_similar(shingles: np.ndarray, sizes: np.ndarray, percent: int, n_targets: int) -> np.ndarray:
+def link_similar(
+    shingles: np.ndarray, sizes: np.ndarray, percent: int, n_targets: int
+) -> np.ndarray:
     """For each set, the first one that it is connected to by Jaccard similarities of ``percent``.
 
     The sets after the first ``n_targets`` search those, or all earlier sets if there are none. What

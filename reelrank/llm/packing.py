@@ -56,7 +56,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = from_records(rows.sparkSession, _slots(plan_sequences(histogram, capacity)), SLOTS)
 
     draw = F.xxhash64(F.to_json("row"))
-    buckets = [math.isqrt(histogram.get(length, 0)) // 16 + 1 for length in range(capacity + 1)]
+    buckets = [math.isqrt(histogram.get(length, 0)) // 4 + 1 for length in range(capacity + 1)]
     bucket = F.pmod(draw, constant(buckets, "int")[F.col("length")])
     numbered = with_running_total(rows, "length", bucket, [draw], F.lit(1), "number", "peers")
 

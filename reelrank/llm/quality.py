@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import owners, runs, to_matrix, to_vectors
 from reelrank.llm.rows import labels_of, texts_of

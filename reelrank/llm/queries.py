@@ -122,8 +122,8 @@ def _labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def _digested(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ SHORTEST_WORD, LONGEST_WORD = 3, 8
 
 # Words that announce a credential, words that announce something harmless, and stock fillers.
 CREDENTIAL_WORDS = "pass|pwd|secret|token|key|auth|bearer|credential"
-HARMLESS_WORDS = r"sha\d|md5|hash|digest|checksum|commit|revision|uuid|etag|(\b|_)id\b|example|dummy"
+HARMLESS_WORDS = r"sha\d|md5|hash|digest|checksum|commit|revision|uuid|etag|(\b|_)id\b|example"
 FILLER_WORDS = "api change dummy example here insert key password sample secret test token your"
 # Parts of paths that tell what a file is for.
 PATH_KINDS = (

@@ -2,8 +2,8 @@
 
 ``blocks`` holds independent rANS blocks of whole documents, and ``shards`` the number of ids before
 each file. A run of blocks shares one static frequency table, counted over all its ids. Both are
-framed as Parquet, so that Spark commits them on any file system and splits them among readers. Every
-block names its table, which Parquet's dictionary stores once. ``shards`` is written last.
+framed as Parquet, so that Spark commits them on any file system and splits them among readers.
+Every block holds its table, which Parquet's dictionary stores once. ``shards`` is written last.
 """
 
 from __future__ import annotations
@@ -138,7 +138,8 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(len(batch)):
             [block] = batch.slice(row, 1).to_pylist()
             table, lengths = table_of(block["frequencies"]), np.array(block["lengths"])
-            spans = [decode(block["stream"], Checkpoint(**at), table) for at in block["checkpoints"]]
+            checkpoints = (Checkpoint(**stored) for stored in block["checkpoints"])
+            spans = [decode(block["stream"], checkpoint, table) for checkpoint in checkpoints]
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_ids"],

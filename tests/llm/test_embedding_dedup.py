@@ -46,8 +46,8 @@ def test_pairs_just_above_the_limit_are_found_and_none_below_it(spark, filter_ve
     vectors = np.vstack([bases, *partners]).astype(np.float32)
     settings = EmbeddingSettings(filter_vectors=filter_vectors)
 
-    found = sorted(rows_of(embedding_duplicates(frame(spark, SCHEMA, enumerate(vectors)), settings)))
-    links, true_links = (np.array([row[1] for row in rows]) for rows in (found, by_all_pairs(vectors)))
+    found = embedding_duplicates(frame(spark, SCHEMA, enumerate(vectors)), settings)
+    links, true_links = np.array([sorted(rows_of(found)), by_all_pairs(vectors)])[..., 1]
     assert (links <= true_links).all()
     assert links.sum() >= 0.95 * true_links.sum()
 
@@ -73,7 +73,8 @@ def test_the_query_equals_all_pairs(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [-inf, 1.0]] * 2
-    usable = {20: [1.0, 2.0], 21: [1e300, 2e300], 22: [1e-300, 2e-300], 23: [1.0, 2.0, 0.0], 24: [5.0]}
+    usable = {20: [1.0, 2.0], 21: [1e300, 2e300], 22: [1e-300, 2e-300]}
+    usable |= {23: [1.0, 2.0, 0.0], 24: [5.0]}
     rows = [*enumerate(unusable), *usable.items(), (20, usable[20]), (None, usable[20])]
     embeddings = with_clashing_columns(frame(spark, "vec_id int, embedding array<double>", rows))
 

@@ -27,8 +27,9 @@ def by_dictionary(texts: dict) -> list[tuple]:
 
 def test_the_query_equals_its_statement(spark):
     folder = sample_folder("sf0.01")
+    expected = run_sql(folder, queries_sql.EXACT_COPIES)
 
-    assert_same_table(queries.exact_copies(spark, folder), run_sql(folder, queries_sql.EXACT_COPIES))
+    assert_same_table(queries.exact_copies(spark, folder), expected)
 
 
 @pytest.mark.parametrize("ranges", [1, 2, 13])
@@ -45,7 +46,7 @@ def test_groups_are_whole_wherever_the_splitters_fall(spark, ranges):
 
 def test_a_flood_of_one_text_is_sorted_by_many_tasks(spark):
     text = F.when(F.col("id") % 3 == 0, "flood").otherwise(F.col("id").cast("string"))
-    result = exact_duplicates(spark.range(9_000).select(F.col("id").alias("doc_id"), text.alias("text")), 12)
+    result = exact_duplicates(spark.range(9_000).select("id", text).toDF("doc_id", "text"), 12)
 
     runs = spark.read.parquet(*result.inputFiles())
     assert runs.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1_500

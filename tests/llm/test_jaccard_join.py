@@ -75,9 +75,8 @@ def test_a_search_finds_exactly_the_sets_with_the_required_overlap(seed):
         required = np.random.default_rng(query).integers(len(own) // 2 + 1, len(own) + 1, len(sets))
         found = index.search(query, required, np.arange(len(sets)) != query)
 
-        assert [doc for batch in found for doc in batch] == [
-            doc for doc, other in enumerate(sets) if doc != query and len(own & other) >= required[doc]
-        ]
+        enough = np.flatnonzero([len(own & other) for other in sets] >= required)
+        assert [doc for batch in found for doc in batch] == enough[enough != query].tolist()
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -103,7 +102,8 @@ def test_buckets_in_blocks_lose_no_link_and_no_tile_holds_the_flood(spark, crowd
     search, largest = jaccard_join._search, []
 
     def measured(tiles, *rest):
-        largest.append(tiles.groupBy("bucket", "queries", "targets").count().toPandas()["count"].max())
+        sizes = tiles.groupBy("bucket", "queries", "targets").count()
+        largest.append(sizes.toPandas()["count"].max())
         return search(tiles, *rest)
 
     monkeypatch.setattr(jaccard_join, "_search", measured)

@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 from reelrank.llm import mixing, queries
 from reelrank.llm.mixing import MixSettings, mix_sources, mixed_documents
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, words_of
-from tests.support import assert_rows, assert_same_table, frame, physical_plan, rows_of, sample_folder
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    frame,
+    physical_plan,
+    rows_of,
+    sample_folder,
+)
 
 SIZES = "doc_id bigint, source string, size bigint"
 WEIGHTS = "source string, weight double"
 
 
 def reshared(sizes: dict, weights: dict) -> dict:
-    """Targets for one and a half times all sizes, capping sources at twice theirs until none is over."""
+    """Share 150% of all sizes, capping sources at twice theirs until none is over."""
     capped = {}
     while True:
         rest = 1.5 * sum(sizes.values()) - sum(capped.values())
         open_weight = sum(weights[name] for name in weights.keys() - capped)
         shares = {name: rest * weights[name] / open_weight for name in weights.keys() - capped}
-        if not (over := {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}):
+        over = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
+        if not over:
             return shares | capped
         capped |= over
 
@@ -77,8 +85,8 @@ def test_no_word_repeats_before_all_are_used_and_only_the_seed_matters(spark, mo
 
 
 def test_sources_without_weight_or_words_give_nothing_and_the_rest_no_more_than_they_have(spark):
-    sizes = frame(spark, SIZES, [(1, "a", 640), (2, "wordless", 0), (3, "zero", 900), (4, "new", 9)])
-    weights = frame(spark, WEIGHTS, [("a", 1.0), ("wordless", 9.0), ("zero", 0.0), ("gone", 1.0)])
+    sizes = frame(spark, SIZES, [(1, "a", 640), (2, "blank", 0), (3, "zero", 900), (4, "new", 9)])
+    weights = frame(spark, WEIGHTS, [("a", 1.0), ("blank", 9.0), ("zero", 0.0), ("gone", 1.0)])
 
     assert_rows(
         mix_sources(sizes, weights).documents.select("doc_id", "target", "taken"),

@@ -28,8 +28,8 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
 
 def assert_gapless(packed, capacity: int) -> int:
     """Check that every sequence is filled from 0 on and not beyond its end; return their number."""
-    ends = Counter()
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    ends, places = Counter(), rows_of(packed.select("sequence_id", "offset", "length"))
+    for sequence, offset, length in sorted(places):
         assert offset == ends[sequence]
         ends[sequence] += length
     assert max(ends.values()) <= capacity
@@ -92,7 +92,8 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark):
     assert_gapless(packed, 512)
     places = rows_of(packed.select("doc_id", "start", "length", "sequence_id", "offset"))
     for doc_id, start, length, sequence, offset in places:
-        assert sequences[sequence][4 * offset :][: 4 * length] == whole[doc_id][4 * start :][: 4 * length]
+        piece = whole[doc_id][4 * start : 4 * (start + length)]
+        assert sequences[sequence].startswith(piece, 4 * offset)
     assert sum(map(len, sequences.values())) == sum(map(len, whole.values())) + len(whole[1])
 
 

@@ -13,9 +13,11 @@ from reelrank.llm.secret_scan import (
     fit_secret_model,
     scan_secrets,
 )
+from reelrank.operators.joins import union_all
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, documents, odd_documents, prose
 from tests.support import assert_rows, frame, physical_plan
 
+ALPHABET = string.ascii_letters + string.digits
 MADE_UP = "x7Qp2LmZ9vTb4KsW1dYh"
 
 
@@ -23,7 +25,7 @@ def findings(spark, seed: int):
     """Documents with one candidate each, and whether it is a secret. Each kind needs a feature."""
     random, rows = Random(seed), []
     for doc_id in range(600):
-        noise = "".join(random.choices(string.ascii_letters + string.digits, k=random.randint(18, 40)))
+        noise = "".join(random.choices(ALPHABET, k=random.randint(18, 40)))
         snippet, path, is_secret = random.choice(
             [
                 (f"api_key = '{noise}'", "app/.env", True),
@@ -58,7 +60,8 @@ def test_held_out_findings_are_told_apart_without_python(spark, model):
 
 def test_candidates_are_located_in_the_whole_text(spark):
     key = f"-----BEGIN RSA PRIVATE KEY-----\n{MADE_UP}\n{MADE_UP}==\n-----END RSA PRIVATE KEY-----"
-    text = f"{MADE_UP} \U0001f3ac\x00 pwd: 'p@ss.w0rd!' short=abc http://a.b/c\n{key} {LONG_TEXT} a{MADE_UP}"
+    text = f"{MADE_UP} \U0001f3ac\x00 pwd: 'p@ss.w0rd!' short=abc http://a.b/c\n"
+    text += f"{key} {LONG_TEXT} a{MADE_UP}"
     wanted = [MADE_UP, "p@ss.w0rd!", key, f"a{MADE_UP}"]
 
     found = find_candidates(documents(spark, [text])).select("start", "candidate")
@@ -75,7 +78,7 @@ def test_coverage_counts_each_character_of_a_known_word_once(spark):
 
 def test_odd_rows(spark, model):
     leaks = [(7, f"password={MADE_UP}", None), (8, "A" * 100_000, None)] * 2
-    docs = odd_documents(spark).unionByName(frame(spark, DOCUMENTS, leaks), allowMissingColumns=True)
+    docs = union_all([odd_documents(spark), frame(spark, DOCUMENTS, leaks)], fill_missing=True)
     leak, filler = scan_secrets(docs, model).sort("doc_id").collect()
 
     assert leak[:4] == (7, 9, 20, sha256(MADE_UP.encode()).hexdigest())

@@ -19,7 +19,9 @@ from reelrank.llm.tokens import ID, Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose
 from tests.support import assert_rows, configured, rows_of, sample_folder
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u2028\u3000\u180e.,!'|<9aSé字€", "'s", "'ll", "<|endoftext|>"]
+BLANKS = " \n\t\r\x0b\x1c\x00\x85\xa0\u2003\u2028\u3000\u180e"
+FRAGMENTS = [*BLANKS, *".,!'|<9aSé字€", "'s", "'ll", "<|endoftext|>"]
+TEXTS = strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -37,11 +39,11 @@ def in_files(tokenizer: Tokenizer, texts: list[tuple]) -> list[tuple]:
     doc_ids, ordered = zip(*sorted((doc_id, text or "") for doc_id, text in texts))
     ids = [one.ids + [0] for one in tokenizer.encode_batch(ordered, add_special_tokens=False)]
     starts = accumulate(map(len, ids), initial=0)
-    return [(*where, len(own), np.array(own, ID).tobytes()) for *where, own in zip(doc_ids, starts, ids)]
+    return list(zip(doc_ids, starts, map(len, ids), (np.array(own, ID).tobytes() for own in ids)))
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(strategies.lists(TEXTS, min_size=1))
 def test_remembered_parts_give_the_ids_of_whole_texts(tokenizer, encoder, texts):
     ids, lengths = encoder.encode(pa.array(["skipped", *texts]).slice(1))
 

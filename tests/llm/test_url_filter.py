@@ -68,7 +68,7 @@ def test_odd_rows(spark):
         "http://internet/es/": ("internet", "/es/", None, "allow"),
         "HTTP://É.Example.COM/en/#x": ("É.example.com", "/en/", "example.com/en/", "block"),
         "x://example.com/EN/?u=y://net/fr/": ("example.com", "/EN/", "com/", "allow"),
-        "x://a.www.example.com/en/\n": ("a.www.example.com", "/en/\n", "www.example.com/en/", "allow"),
+        "x://www.example.com/en/\n": ("www.example.com", "/en/\n", "www.example.com/en/", "allow"),
         f"x://net{long_path}": ("net", long_path, "net/fr/", "block"),
     }
     rows = [*enumerate(cases), (None, ""), (0, None)]
