@@ -1,33 +1,20 @@
-"""Explicit and implicit matrix factorisation with MLlib's alternating least squares.
-
-MLlib takes 32-bit ids and keeps all ratings of an id in one task. So every id is given a small
-code, and an id with very many ratings is given several, among which its ratings are dealt out. The
-one vector of such an id is solved afterwards from all of its ratings.
-"""
+"""Explicit and implicit matrix factorisation by alternating least squares."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
-from reelrank.models import ridge
+from reelrank.models.alternating import RatingBlocks
 from reelrank.models.factors import FactorModel
+from reelrank.models.least_squares import Objective
 from reelrank.operators.features import implicit_confidence
-from reelrank.operators.joins import lookup
-from reelrank.operators.ordering import with_position
-from reelrank.session import block_count, run_together
 from reelrank.settings import DEFAULT_SEED
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import from_records
-
-BLOCK_ROWS = 5_000_000
-MAX_RATINGS_PER_CODE = 1_000_000
-MAX_CODES = 2**31 - 1
-OTHER_KEY = {"user_id": "movie_id", "movie_id": "user_id"}
 
 
 @dataclass(frozen=True)
@@ -42,56 +29,22 @@ class AlsParams:
 IMPLICIT_DEFAULTS = AlsParams(n_factors=60, n_iterations=15, reg=0.01)
 
 
-class _Codes:
-    """The consecutive codes of each user or of each movie."""
-
-    def __init__(self, ratings: DataFrame, key: str, ratings_per_code: int):
-        self.key = key
-        parts = F.ceil(F.count("*") / ratings_per_code).cast("int").alias("parts")
-        ids = ratings.groupBy(key).agg(parts)
-        part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        self.table = with_position(ids.withColumn("part", part), [key, "part"], "code")
-        self.first = self.table.where(F.col("part") == 0).drop("part")
-        self.count, extra_codes = self.table.agg(F.count("*"), F.expr("count_if(part > 0)")).first()
-        self.has_hot_ids = extra_codes > 0
-        if self.count > MAX_CODES:
-            raise ValueError(f"MLlib cannot tell {self.count} values of {key} apart.")
-
-    def encode(self, ratings: DataFrame, column: str) -> DataFrame:
-        part = F.pmod(F.xxhash64(OTHER_KEY[self.key]), "parts")
-        coded = lookup(ratings, self.first, self.key)
-        return coded.select(*ratings.columns, (F.col("code") + part).cast("int").alias(column))
-
-    def decode(self, factors: DataFrame) -> DataFrame:
-        vectors = factors.select(F.col("id").alias("code"), F.col("features").alias("vector"))
-        return self.first.join(vectors, "code").select(self.key, "vector")
-
-    def hot_ids(self) -> DataFrame:
-        return self.first.where(F.col("parts") > 1).select(self.key)
-
-
 class AlsTrainer:
-    """Ratings, one for each pair, coded once for any number of fits.
+    """Ratings, one for each pair, packed once for any number of fits.
 
-    The ratings are read several times, so they should be a stored table. With ``implicit``, a
-    rating is the strength of a positive interaction, and every pair without one is a weak negative.
+    The ratings are read several times, so they should be a stored table. With ``implicit``, every
+    pair counts as a 0, and a rating turns it into a 1 with that much more weight (Hu, Koren and
+    Volinsky, 2008). ``layout`` is passed on to ``RatingBlocks`` and does not change a fit.
     """
 
     def __init__(
-        self,
-        ratings: DataFrame,
-        implicit: bool = False,
-        seed: int = DEFAULT_SEED,
-        ratings_per_code: int = MAX_RATINGS_PER_CODE,
+        self, ratings: DataFrame, implicit: bool = False, seed: int = DEFAULT_SEED, **layout: int
     ):
-        self.spark, self.implicit, self.seed = ratings.sparkSession, implicit, seed
-        self.ratings = ratings.select(*PAIR, "rating")
-        self.users, self.movies = run_together(
-            self.spark, lambda key: _Codes(self.ratings, key, ratings_per_code), PAIR
-        )
-        self.blocks = block_count(self.ratings.count(), BLOCK_ROWS)
-        coded = self.movies.encode(self.users.encode(self.ratings, "user"), "item")
-        self.coded = materialize(coded.drop(*PAIR))
+        self.implicit, self.seed = implicit, seed
+        rating, one = F.col("rating"), F.lit(1.0)
+        weight, pull = (rating, 1 + rating) if implicit else (one, rating)
+        terms = weight.alias("weight"), pull.alias("pull"), one.alias("ratings")
+        self.blocks = RatingBlocks(ratings.select(*PAIR, *terms), **layout)
 
     @classmethod
     def on_interactions(cls, train: DataFrame, seed: int = DEFAULT_SEED) -> AlsTrainer:
@@ -101,45 +54,10 @@ class AlsTrainer:
 
     def fit(self, params: AlsParams = AlsParams()) -> FactorModel:
         """Fit a model. Without ratings it knows nobody, which is not an error."""
-        if self.users.count == 0:
-            schemas = (f"{key} bigint, vector array<float>" for key in PAIR)
-            empty = (from_records(self.spark, [], schema) for schema in schemas)
-            return FactorModel(*empty, params.n_factors)
-        fitted = ALS(
-            rank=params.n_factors,
-            maxIter=params.n_iterations,
-            regParam=params.reg,
-            implicitPrefs=self.implicit,
-            numUserBlocks=min(self.blocks, self.users.count),
-            numItemBlocks=min(self.blocks, self.movies.count),
-            finalStorageLevel="DISK_ONLY",
-            seed=self.seed,
-        ).fit(self.coded)
-        users, movies = run_together(
-            self.spark,
-            materialize,
-            [self.users.decode(fitted.userFactors), self.movies.decode(fitted.itemFactors)],
-        )
-        movies = self._solve_hot_ids(self.movies, movies, users, params)
-        users = self._solve_hot_ids(self.users, users, movies, params)
-        return FactorModel(users, movies, params.n_factors)
-
-    def _solve_hot_ids(
-        self, codes: _Codes, vectors: DataFrame, others: DataFrame, params: AlsParams
-    ) -> DataFrame:
-        """Give each id that had several codes the least-squares vector of all its ratings."""
-        if not codes.has_hot_ids:
-            return vectors
-        hot_ratings = lookup(self.ratings, codes.hot_ids(), codes.key, "left_semi")
-        rated, negatives = lookup(hot_ratings, others, OTHER_KEY[codes.key]), 0.0
-        if self.implicit:
-            # Every pair pulls towards 0 with weight 1; these rows add what an interaction changes.
-            rated = rated.withColumn("root", F.sqrt("rating")).select(
-                codes.key,
-                F.transform("vector", lambda x: x * F.col("root")).alias("vector"),
-                ((1 + F.col("rating")) / F.col("root")).alias("rating"),
-            )
-            negatives = ridge.gram_matrix(others)
-        solved = ridge.fit_vectors(rated, codes.key, params.reg, negatives)
-        hot = solved.select(codes.key, F.col("vector").cast("array<float>"))
-        return materialize(vectors.join(codes.hot_ids(), codes.key, "left_anti").union(hot))
+        return self.fit_all([params])[0]
+
+    def fit_all(self, all_params: Sequence[AlsParams]) -> list[FactorModel]:
+        """A model for each of the settings."""
+        goals = [Objective(*astuple(own), self.seed, implicit=self.implicit) for own in all_params]
+        fitted = zip(self.blocks.fit(goals), all_params)
+        return [FactorModel(*tables, params.n_factors) for tables, params in fitted]

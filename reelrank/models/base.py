@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, fields
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelrank.models.pairs import KNOWN, with_vectors
 from reelrank.settings import DEFAULT_K
-from reelrank.sources import filesystem
+from reelrank.sources import filesystem, versions
 
 DESCRIPTION_FILE = "model.json"
 
@@ -50,15 +51,20 @@ class Recommender(ABC):
         """The training loss by epoch, for families that keep it."""
         return []
 
+    def has_diverged(self) -> bool:
+        return not all(math.isfinite(loss or 0) for loss in self.epoch_losses())
+
     def save(self, path: str) -> None:
-        """Write the two tables as Parquet and then, to mark the model whole, its description."""
+        """Write the two tables to a new folder and then, to mark it whole, their description."""
+        spark = self.users.sparkSession
+        folder = versions.new_version(spark, path)
         description = {field.name: getattr(self, field.name) for field in fields(self)}
         for name in ("users", "movies"):
             table = description[name]
-            table.write.mode("overwrite").parquet(f"{path}/{name}")
+            table.write.parquet(f"{folder}/{name}")
             description[name] = table.schema.jsonValue()
         description["kind"] = type(self).__name__
-        filesystem.write_json(self.users.sparkSession, f"{path}/{DESCRIPTION_FILE}", description)
+        filesystem.write_json(spark, f"{folder}/{DESCRIPTION_FILE}", description)
 
     def _predicted(self, pairs: DataFrame, prediction: Column) -> DataFrame:
         """What ``predict`` returns, given an expression of ``user_vector`` and ``movie_vector``."""
@@ -67,11 +73,11 @@ class Recommender(ABC):
 
 
 def read_fields(spark: SparkSession, path: str) -> tuple[str, dict]:
-    """The kind of a saved model and the values of its fields."""
-    values = filesystem.read_json(spark, f"{path}/{DESCRIPTION_FILE}")
-    if values is None:
-        raise FileNotFoundError(f"There is no complete model at {path}.")
-    for name in ("users", "movies"):
-        schema = StructType.fromJson(values[name])
-        values[name] = spark.read.schema(schema).parquet(f"{path}/{name}")
-    return values.pop("kind"), values
+    """The kind of the newest model that was saved whole, and the values of its fields."""
+    for folder in versions.newest_first(spark, path):
+        if values := filesystem.read_json(spark, f"{folder}/{DESCRIPTION_FILE}"):
+            for name in ("users", "movies"):
+                schema = StructType.fromJson(values[name])
+                values[name] = spark.read.schema(schema).parquet(f"{folder}/{name}")
+            return values.pop("kind"), values
+    raise FileNotFoundError(f"There is no complete model at {path}.")

@@ -15,6 +15,7 @@ from reelrank.session import shuffle_partitions
 from reelrank.sources.scratch import cached, materialize, release
 
 DAMPING = {"movie": 10, "user": 15}
+UNSALTED = -1
 
 
 @dataclass(frozen=True)
@@ -46,16 +47,18 @@ def fit_bias_baseline(
         train.groupBy(PAIR).agg(F.count("*").alias("rows"), F.sum("rating").alias("stars"))
     )
     mean = summed.agg(F.sum("stars") / F.sum("rows")).first()[0] or 0.0
-    hot_users = list(hot_groups(summed, "user_id", hot_rows))
-    is_hot = F.col("user_id").isin(hot_users)
-    salt = hash_bucket("movie_id", F.when(is_hot, partitions).otherwise(1))
-    centred = summed.withColumns({"excess": F.col("stars") - F.col("rows") * mean, "salt": salt})
+    hot_users = hot_groups(summed, "user_id", hot_rows)
+    salted = summed.withColumn("salt", F.lit(UNSALTED))
+    if hot_users is not None:
+        salt = F.nvl2("count", hash_bucket("movie_id", partitions), F.lit(UNSALTED))
+        salted = lookup(summed, hot_users, "user_id").withColumn("salt", salt).drop("count")
+    centred = salted.withColumn("excess", F.col("stars") - F.col("rows") * mean)
 
     place = ["user_id", "salt"]
     with cached(centred.repartition(partitions, *place).sortWithinPartitions(place)) as pairs:
         movies = materialize(_biases(pairs, "movie", F.lit(0.0)))
         for _ in range(iterations - 1):
-            rows = _with_user_bias(_with_bias(pairs, movies, "movie"), hot_users)
+            rows = _with_user_bias(_with_bias(pairs, movies, "movie"), hot_users is not None)
             previous, movies = movies, materialize(_biases(rows, "movie", F.col("user_bias")))
             release(previous)
         users = _biases(_with_bias(pairs, movies, "movie"), "user", F.col("movie_bias"))
@@ -71,14 +74,13 @@ def _biases(pairs: DataFrame, side: str, other_bias: Column) -> DataFrame:
     return pairs.groupBy(f"{side}_id").agg(F.sum("rows").alias("rating_count"), bias.alias("bias"))
 
 
-def _with_user_bias(pairs: DataFrame, hot_users: list[int]) -> DataFrame:
+def _with_user_bias(pairs: DataFrame, has_hot_users: bool) -> DataFrame:
     own, movie_bias = Window.partitionBy("user_id", "salt"), F.col("movie_bias")
     in_place = _unexplained(movie_bias).over(own) / (DAMPING["user"] + F.sum("rows").over(own))
-    if not hot_users:
+    if not has_hot_users:
         return pairs.withColumn("user_bias", in_place)
-    # This has a row for each of a bounded number of users.
-    hot = _biases(pairs.where(F.col("user_id").isin(hot_users)), "user", movie_bias)
-    both = _with_bias(pairs.withColumn("in_place", in_place), F.broadcast(hot), "user")
+    hot = _biases(pairs.where(F.col("salt") != UNSALTED), "user", movie_bias)
+    both = _with_bias(pairs.withColumn("in_place", in_place), hot, "user")
     return both.withColumn("user_bias", F.coalesce("user_bias", "in_place"))
 
 

@@ -6,32 +6,28 @@ A vector holds its bias first and its factors after it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import sum_by_row
-from reelrank.functions.ratings import MAX_RATING, MIN_RATING, clip_to_scale
+from reelrank.functions.ratings import MAX_RATING, MIN_RATING, PAIR, clip_to_scale
 from reelrank.functions.vectors import dot
+from reelrank.models.alternating import RatingBlocks
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, rank_catalogue
-from reelrank.models.descent import MOVIE, USER, Shard, ShardedRatings
-
-BATCH_ROWS = 512
-INITIAL_SPREAD = 0.1
-# About how much a prediction moves for a unit step of its two biases and its two factor vectors.
-TYPICAL_SENSITIVITY = 4.0
+from reelrank.models.least_squares import Objective
+from reelrank.settings import DEFAULT_SEED
+from reelrank.sources.scratch import materialize, release
 
 
 @dataclass(frozen=True)
 class BiasedMfParams:
-    """``learning_rate`` is the step, and ``reg`` the penalty, for a single rating."""
+    """An epoch solves all movies and then all users; ``reg`` is the penalty per rating."""
 
     n_factors: int = 50
     n_epochs: int = 20
-    learning_rate: float = 0.005
     reg: float = 0.02
 
 
@@ -70,49 +66,14 @@ def all_ratings(mean: float, users: np.ndarray, movies: np.ndarray) -> np.ndarra
 
 
 def fit_biased_mf(
-    ratings: ShardedRatings, all_params: Sequence[BiasedMfParams]
+    train: DataFrame, all_params: Sequence[BiasedMfParams], seed: int = DEFAULT_SEED, **layout: int
 ) -> list[BiasedMfModel]:
-    """A model for each of the settings, by gradient descent on the regularised squared error."""
-    outcomes = ratings.train([BiasedMfLearner(params) for params in all_params])
-    return [
-        BiasedMfModel(weights.vectors(USER), weights.vectors(MOVIE), ratings.mean, params.n_factors)
-        for params, weights in zip(all_params, outcomes)
-    ]
-
-
-class BiasedMfLearner:
-    """One shard's pass of plain gradient descent, a batch of ratings at a time."""
-
-    network_rows = 0
-
-    def __init__(self, params: BiasedMfParams):
-        self.params, self.n_epochs, self.width = params, params.n_epochs, params.n_factors + 1
-
-    def initial_spreads(self, side: int, ids: np.ndarray) -> np.ndarray:
-        return np.array([0.0] + [INITIAL_SPREAD] * self.params.n_factors)
-
-    def progress(
-        self, ratings: np.ndarray, sensitivity: np.ndarray | float = TYPICAL_SENSITIVITY
-    ) -> np.ndarray:
-        """How many full steps so many ratings are worth, given that each leaves less to correct."""
-        return ratings / (1 + self.params.learning_rate * ratings * sensitivity)
-
-    def run_epoch(self, shard: Shard, rng: np.random.Generator) -> float:
-        vectors, squared_error = shard.vectors, 0.0
-        for user_rows, movie_rows, targets in shard.batches(BATCH_ROWS, rng):
-            partners = vectors.take(np.concatenate([movie_rows, user_rows]), axis=0)
-            movies, users = partners.reshape(2, len(targets), self.width)
-            affinity = np.einsum("ij,ij->i", users[:, 1:], movies[:, 1:])
-            errors = targets - users[:, 0] - movies[:, 0] - affinity
-            squared_error += float(errors @ errors)
-
-            partners[:, 0] = 1
-            sensitivity = np.vdot(partners, partners) / len(errors)
-            partners *= np.tile(errors, 2)[:, None]
-            rows, pulls, counts = sum_by_row(np.concatenate([user_rows, movie_rows]), partners)
-            # A row that recurs in a batch moves as its single steps would, and cannot overshoot.
-            counts = counts.astype(np.float32)[:, None]
-            step = self.params.learning_rate * self.progress(counts, sensitivity)
-            pulled = vectors.take(rows, axis=0) + step / counts * pulls
-            vectors[rows] = pulled / (1 + step * self.params.reg)
-        return squared_error
+    """A model for each of the settings, by alternating least squares. Repeats count again."""
+    totals = F.count("*").cast("double").alias("ratings"), F.sum("rating").alias("stars")
+    pairs = materialize(train.groupBy(PAIR).agg(*totals))
+    mean = pairs.agg(F.sum("stars") / F.sum("ratings")).first()[0] or 0.0
+    terms = {"weight": F.col("ratings"), "pull": F.col("stars") - mean * F.col("ratings")}
+    blocks = RatingBlocks(pairs.withColumns(terms), **layout)
+    fitted = blocks.fit([Objective(*astuple(params), seed, biased=True) for params in all_params])
+    release(pairs, *blocks.packed.values())
+    return [BiasedMfModel(*tables, mean, own.n_factors) for tables, own in zip(fitted, all_params)]

@@ -1,9 +1,7 @@
 """Gradient-boosted regression trees from histograms that Spark adds up over all rows.
 
-MLlib's boosting has no penalty on leaf values, and scans the rows once for every level of every
-tree. Here a scan adds a level to several consecutive trees, each fitted to what the older ones
-leave unexplained so far. A tree gets its last level and its leaf values only when all older trees
-are complete. So a fit takes about one scan per tree, and all fits of a search share their scans.
+MLlib's boosting has no penalty on leaf values. Here, as there, a scan adds one level to a tree, and
+each tree is fitted to what all finished trees leave unexplained. The fits of a search share scans.
 """
 
 from __future__ import annotations
@@ -16,19 +14,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from reelrank.functions.arrays import from_blobs, to_matrix
 from reelrank.models.trees import MAX_BINS, Cuts, Tree, summed_outputs, to_bins
 from reelrank.sources.scratch import cached, materialize, release
 
-SIGNIFICANT_BITS = 7
-SCANS_PER_CHECKPOINT = 16
+SIGNIFICANT_BITS = 12
+DEFAULT_BINS = 32
+SCANS_PER_CHECKPOINT = 50
 # No task, and no final gathering, adds up the histograms of more tasks than about this many.
 FAN_IN = 32
 # Labels and leaf values are multiples of this, so that their sums are exact in any order.
 VALUE_STEP = 2.0**-20
 # A block holds a byte per feature and row, and a single-precision residual per fit and row.
 BLOCK_SCHEMA = "bins binary, residuals binary"
+SUMS_SCHEMA = StructType().add("sums", BinaryType())
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,6 +50,16 @@ class _Fit:
 
     params: BoostingParams
     trees: list[Tree] = field(default_factory=list)
+    started: int = 0
+
+    def tree_in_work(self) -> Tree | None:
+        """The unfinished tree, which is a new one if the last is complete and more are wanted."""
+        if not (self.trees and self.is_growing(self.trees[-1])):
+            if self.started == self.params.n_trees:
+                return None
+            self.trees.append(Tree())
+            self.started += 1
+        return self.trees[-1]
 
     def is_growing(self, tree: Tree) -> bool:
         return len(tree.levels) < self.params.max_depth
@@ -74,11 +85,13 @@ class _Fit:
         return complete
 
 
-def find_cuts(points: DataFrame, n_features: int) -> list[list[float]]:
+def find_cuts(points: DataFrame, n_features: int, n_bins: int = DEFAULT_BINS) -> list[list[float]]:
     """Thresholds at about even quantiles of ``features``, with each row counting ``weight`` times.
 
     Values are rounded up to a few significant bits, which bounds how many different ones there are.
     """
+    if not 2 <= n_bins <= MAX_BINS:
+        raise ValueError(f"A feature can have from 2 to {MAX_BINS} bins, not {n_bins}.")
     value = F.col("value")
     step = F.pow(2, F.floor(F.log2(F.abs(value) + 1)) - SIGNIFICANT_BITS)
     weights = (
@@ -91,8 +104,8 @@ def find_cuts(points: DataFrame, n_features: int) -> list[list[float]]:
     cuts = [[] for _ in range(n_features)]
     for feature, rows in weights.sort_values("value").groupby("feature"):
         values, at_most = rows["value"].to_numpy(), rows["weight"].cumsum().to_numpy()
-        if len(values) > MAX_BINS:
-            values = np.unique(values[at_most.searchsorted(np.linspace(0, at_most[-1], MAX_BINS))])
+        if len(values) > n_bins:
+            values = np.unique(values[at_most.searchsorted(np.linspace(0, at_most[-1], n_bins))])
         cuts[feature] = values[:-1].tolist()
     return cuts
 
@@ -108,7 +121,7 @@ def fit_boosted_trees(
     candidates = [(feature, at) for feature, values in enumerate(cuts) for at in range(len(values))]
     splits = np.array([*candidates, (0, MAX_BINS)])
     fits, ensembles = [_Fit(params) for params in all_params], [[] for _ in all_params]
-    scans = max(params.n_trees + params.max_depth - 1 for params in all_params)
+    scans = max(params.n_trees * params.max_depth for params in all_params)
 
     # Blocks are stored before they are dealt out, because a retried task might cut them otherwise.
     stored = materialize(_to_blocks(examples, cuts, len(fits)))
@@ -117,8 +130,8 @@ def fit_boosted_trees(
         previous, stored = stored, materialize(blocks)
         release(previous)
         with cached(stored):
-            for scan in range(first, min(first + SCANS_PER_CHECKPOINT, scans)):
-                _grow(stored, fits, scan, splits, tasks)
+            for _ in range(min(SCANS_PER_CHECKPOINT, scans - first)):
+                _grow(stored, fits, splits, tasks)
         complete = [fit.take_complete_trees() for fit in fits]
         for ensemble, trees in zip(ensembles, complete):
             ensemble.extend(trees)
@@ -146,40 +159,40 @@ def _after_trees(blocks: DataFrame, trees_by_fit: list[list[Tree]]) -> DataFrame
     return blocks.mapInArrow(subtract, BLOCK_SCHEMA)
 
 
-def _grow(blocks: DataFrame, fits: list[_Fit], scan: int, splits: np.ndarray, tasks: int) -> None:
-    """Start a tree in every fit that lacks some, and add a level to all unfinished trees."""
-    for fit in fits:
-        if scan < fit.params.n_trees:
-            fit.trees.append(Tree())
+def _grow(blocks: DataFrame, fits: list[_Fit], splits: np.ndarray, tasks: int) -> None:
+    """Add a level to the tree that each fit is working on."""
+    in_work = [(fit, tree) for fit in fits if (tree := fit.tree_in_work())]
+    n_bins = splits[:-1, 1].max(initial=0) + 2
 
     def measure(batches: Batches) -> Batches:
-        binned = sum(_histograms(fits, *block) for block in _unpacked(batches, len(fits)))
+        binned = sum(_histograms(fits, n_bins, *block) for block in _unpacked(batches, len(fits)))
         if np.ndim(binned):
-            left = binned.cumsum(axis=-1)[..., splits[:, 0], np.minimum(splits[:, 1], MAX_BINS - 1)]
+            left = binned.cumsum(axis=-1)[..., splits[:, 0], np.minimum(splits[:, 1], n_bins - 1)]
             yield pa.record_batch({"sums": [left.tobytes()]})
 
     def combine(batches: Batches) -> Batches:
         if totals := list(batches):
             yield pa.record_batch({"sums": [_sum_of(pa.Table.from_batches(totals)).tobytes()]})
 
-    partial = blocks.mapInArrow(measure, "sums binary")
+    partial = blocks.mapInArrow(measure, SUMS_SCHEMA)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
-        partial = partial.repartition(tasks).mapInArrow(combine, "sums binary")
+        partial = partial.repartition(tasks).mapInArrow(combine, SUMS_SCHEMA)
     histograms = _sum_of(partial.toArrow()).reshape(-1, 2, len(splits))
-    for fit in fits:
-        for tree in filter(fit.is_growing, fit.trees):
-            own, histograms = np.split(histograms, [len(tree.values)])
-            fit.add_level(tree, own, splits)
+    for fit, tree in in_work:
+        own, histograms = np.split(histograms, [len(tree.values)])
+        fit.add_level(tree, own, splits)
 
 
-def _histograms(fits: list[_Fit], bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+def _histograms(
+    fits: list[_Fit], n_bins: int, bins: np.ndarray, residuals: np.ndarray
+) -> np.ndarray:
     """One block's counts and residual sums by feature and bin, for the nodes of all growing trees.
 
     Most flags are 0, so the first bin of a feature is not counted but inferred from the total.
     """
     rows, features = np.nonzero(bins.T)
-    cells, cells_per_node = features * MAX_BINS + bins[features, rows], len(bins) * MAX_BINS
+    cells, cells_per_node = features * n_bins + bins[features, rows], len(bins) * n_bins
     found = []
     for fit, unexplained in zip(fits, residuals):
         for tree in fit.trees:
@@ -187,7 +200,7 @@ def _histograms(fits: list[_Fit], bins: np.ndarray, residuals: np.ndarray) -> np
             if fit.is_growing(tree):
                 node_cells = (nodes * cells_per_node).take(rows) + cells
                 binned = _count_and_sum(node_cells, unexplained.take(rows), count * cells_per_node)
-                binned = binned.reshape(2, count, len(bins), MAX_BINS)
+                binned = binned.reshape(2, count, len(bins), n_bins)
                 totals = _count_and_sum(nodes, unexplained, count)
                 binned[..., 0] = totals[..., None] - binned.sum(axis=-1)
                 found.append(binned.swapaxes(0, 1))

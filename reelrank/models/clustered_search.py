@@ -1,87 +1,93 @@
 """Approximate search for the greatest dot products, through clusters of similar movies.
 
-A user is compared with the centres of the clusters and then only with the movies of the most
-promising ones. How deep to look is measured on some real users rather than guessed.
+Spark clusters the catalogue once. A user then scores their most promising clusters, and after that
+only those whose centre and spread leave room for a movie better than their k-th best so far.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import sum_by_row
-from reelrank.models.catalogue import GROUPS_PER_RANK, Cells, floor_of_best
+from reelrank.functions.arrays import owners, runs
+from reelrank.models.catalogue import Cells, floor_of_best
+from reelrank.settings import DEFAULT_SEED
+from reelrank.sources.scratch import materialize
 
 CLUSTERING_STEPS = 8
-# The centres are placed by about this many movies each, before all movies are assigned to them.
-MOVIES_PER_CENTRE = 24
-# A cluster promises its centre's score plus this many standard deviations of its members' scores.
-OPTIMISM = 2.0
-MOVIES_AT_ONCE = 512
+DEFAULT_REACH = 2.5
+# The first visits go to clusters with about this many unseen movies for each place in a list.
+FIRST_MOVIES_PER_RANK = 4
+
+
+def with_clusters(movies: DataFrame) -> DataFrame:
+    """A stored table of the movies, with the number of its cluster at the end of each vector."""
+    count, vector = movies.count(), F.col("vector").cast("array<double>")
+    if count < 2:
+        clustered = movies.withColumn("prediction", F.lit(0))
+    else:
+        points = movies.withColumn("features", array_to_vector(vector))
+        k_means = KMeans(k=math.isqrt(count) + 1, maxIter=CLUSTERING_STEPS, initMode="random")
+        clustered = k_means.setSeed(DEFAULT_SEED).fit(points).transform(points)
+    extended = F.array_append(vector, F.col("prediction").cast("double"))
+    return materialize(clustered.select("movie_id", extended.alias("vector")))
 
 
 class ClusteredSearch:
-    """Looks deep enough to find the share ``recall`` of the sample users' best ``k`` movies."""
-
-    def __init__(self, movies: np.ndarray, sample_users: np.ndarray, k: int, recall: float):
-        cluster_of = _cluster(movies)
-        _, sums, self.sizes = sum_by_row(cluster_of, movies)
-        self.centres = sums / self.sizes[:, None]
-        deviations = ((movies - self.centres[cluster_of]) ** 2).mean(axis=1)
-        self.spreads = np.sqrt(np.bincount(cluster_of, deviations) / self.sizes)
-        self.movies, self.by_cluster = movies, np.argsort(cluster_of, kind="stable")
-
-        needed = [
-            depths[cluster_of[np.argpartition(-(movies @ user), min(k, len(movies)) - 1)[:k]]]
-            for user, depths in zip(sample_users, self._depths(sample_users))
-        ]
-        self.depth = max(k, int(np.quantile(needed, recall, method="higher")) + 1)
-        self.numbers_per_user = len(self.centres) + self.depth * movies.shape[1]
+    """Takes a cluster's best score to be at most ``reach`` standard deviations above its mean."""
+
+    def __init__(self, clustered: np.ndarray, reach: float):
+        self.columns = np.argsort(clustered[:, -1], kind="stable")
+        self.starts, self.sizes = runs(clustered[self.columns, -1])
+        self.movies, self.places = clustered[self.columns, :-1], np.argsort(self.columns)
+        self.cluster_at = owners(self.sizes)
+        self.centres = np.add.reduceat(self.movies, self.starts) / self.sizes[:, None]
+        squares = np.square(self.movies - self.centres[self.cluster_at])
+        self.spreads = reach**2 * np.add.reduceat(squares, self.starts) / self.sizes[:, None]
+        self.numbers_per_user = max(len(self.sizes), self.sizes.max())
 
     def candidates(self, users: np.ndarray, seen: Cells, k: int) -> tuple[Cells, np.ndarray]:
-        rows, columns = self.probe(users, seen, k)
-        scores = np.einsum("ij,ij->i", users.take(rows, axis=0), self.movies.take(columns, axis=0))
-        groups = GROUPS_PER_RANK * k
-        maxima = np.full((len(users), groups), -np.inf)
-        np.maximum.at(maxima.ravel(), rows * groups + columns % groups, scores)
-        best = np.flatnonzero(scores >= floor_of_best(maxima, k)[rows])
-        return (rows[best], columns[best]), scores[best]
-
-    def probe(self, users: np.ndarray, seen: Cells, k: int) -> Cells:
-        """The unseen cells that are worth scoring: at least ``k`` per user, if so many exist."""
-        # A long history uses up the best movies, so it earns a deeper search and its own length.
-        seen_counts = np.bincount(seen[0], minlength=len(users))
-        allowance = self.depth * np.sqrt(1 + seen_counts / k) + seen_counts
-        visitors, clusters = np.nonzero(self._depths(users) < allowance[:, None])
-
-        sizes = self.sizes[clusters]
-        shifts = self.sizes.cumsum()[clusters] - sizes.cumsum()
-        rows = visitors.repeat(sizes)
-        columns = self.by_cluster[np.arange(len(rows)) + shifts.repeat(sizes)]
-        width = len(self.movies)
-        unseen = ~pd.Index(rows * width + columns).isin(seen[0] * width + seen[1])
-        return rows[unseen], columns[unseen]
-
-    def _depths(self, users: np.ndarray) -> np.ndarray:
-        """For each user and cluster, how many movies lie in clusters that promise more."""
-        lengths = np.linalg.norm(users, axis=1, keepdims=True)
-        order = np.argsort(-(users @ self.centres.T + OPTIMISM * lengths * self.spreads), axis=1)
-        depths = np.empty(order.shape, np.int64)
-        np.put_along_axis(depths, order, self.sizes[order].cumsum(axis=1) - self.sizes[order], 1)
-        return depths
-
-
-def _cluster(movies: np.ndarray) -> np.ndarray:
-    """Gapless k-means labels, with about twice the square root of the movies as clusters."""
-    spacing = max(1, int(np.sqrt(len(movies)) / 2))
-    centres, placing = movies[::spacing], movies[:: max(1, spacing // MOVIES_PER_CENTRE)]
-    for _ in range(CLUSTERING_STEPS):
-        _, sums, sizes = sum_by_row(_nearest(placing, centres), placing)
-        centres = sums / sizes[:, None]
-    return np.unique(_nearest(movies, centres), return_inverse=True)[1]
-
-
-def _nearest(movies: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_squares = (centres**2).sum(axis=1) / 2
-    parts = np.array_split(movies, len(movies) // MOVIES_AT_ONCE + 1)
-    return np.concatenate([(part @ centres.T - half_squares).argmax(axis=1) for part in parts])
+        visits, floors = self.plan_visits(users, seen, k)
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for visitors, start, scores in self._scores(users, seen, visits):
+            rows, places = np.nonzero(scores >= floors[visitors, None])
+            found.append((visitors[rows], self.columns[start + places], scores[rows, places]))
+        rows, columns, scores = map(np.concatenate, zip(*found))
+        return (rows, columns), scores
+
+    def plan_visits(self, users: np.ndarray, seen: Cells, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """A users-by-clusters mask of what is worth scoring, and a score that ``k`` there reach."""
+        bounds = users @ self.centres.T + np.sqrt(np.square(users) @ self.spreads.T)
+        unseen = np.tile(self.sizes, (len(users), 1))
+        np.subtract.at(unseen, (seen[0], self.cluster_at[self.places[seen[1]]]), 1)
+
+        first = np.zeros(bounds.shape, bool)
+        lacking = np.minimum(FIRST_MOVIES_PER_RANK * k, unseen.sum(axis=1))
+        while len(rows := np.flatnonzero(lacking > 0)):
+            clusters = np.where(first[rows], -np.inf, bounds[rows]).argmax(axis=1)
+            first[rows, clusters] = True
+            lacking[rows] -= unseen[rows, clusters]
+
+        best = np.full((len(users), k), -np.inf)
+        for visitors, _, scores in self._scores(users, seen, first):
+            best[visitors] = np.partition(np.hstack([best[visitors], scores]), -k, axis=1)[:, -k:]
+        # The margin allows for a product that comes out differently among other visitors.
+        floors = floor_of_best(best - 1e-12 * np.abs(best), k)
+        return first | (bounds >= floors[:, None]), floors
+
+    def _scores(self, users: np.ndarray, seen: Cells, visits: np.ndarray):
+        """Per visited cluster: its visitors, its first place, and one matrix of their scores."""
+        places = self.places[seen[1]]
+        met = np.flatnonzero(visits[seen[0], self.cluster_at[places]])
+        met = met[np.argsort(places[met])]
+        hidden = np.split(met, places[met].searchsorted(self.starts[1:]))
+        for start, size, is_visitor, own in zip(self.starts, self.sizes, visits.T.copy(), hidden):
+            if len(visitors := np.flatnonzero(is_visitor)):
+                scores = users[visitors] @ self.movies[start : start + size].T
+                scores[visitors.searchsorted(seen[0][own]), places[own] - start] = -np.inf
+                yield visitors, start, scores

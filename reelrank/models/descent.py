@@ -15,12 +15,14 @@ This is parallel SGD with periodic averaging (Zinkevich et al., 2010; McDonald e
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ from reelrank.settings import DEFAULT_SEED
 from reelrank.sources.scratch import materialize, release
 
 USER, MOVIE, NETWORK = 0, 1, 2
-SHARD_ROWS = 250_000
+# Training runs on this many copies of a model, or on more where a shard would outgrow a task.
+SHARDS, SHARD_ROWS = 8, 250_000
 # A user's history moves on to the next shard after this many ratings.
 STRETCH_ROWS = 2_048
 EPOCHS_PER_CHECKPOINT = 5
@@ -61,7 +64,7 @@ class Shard:
     """One task's ratings and its copy of the weights, which a learner changes in place.
 
     ``user_rows`` and ``movie_rows`` give each rating's row of ``vectors``, and ``targets`` its
-    distance from the mean. ``network`` is a flat view of the rows that all ratings share.
+    distance from the mean. ``network`` holds the rows that all ratings share.
     """
 
     user_rows: np.ndarray
@@ -87,12 +90,9 @@ class Learner(Protocol):
     def initial_spreads(self, side: int, ids: np.ndarray) -> np.ndarray:
         """The standard deviation of each starting weight in the given rows of one side."""
 
-    def run_epoch(self, shard: Shard, rng: np.random.Generator) -> float:
+    def run_epoch(self, shard: Shard, epoch_no: int, rng: np.random.Generator) -> float:
         """Pass over the shard's ratings once and return their summed squared error."""
 
-    def progress(self, ratings: np.ndarray) -> np.ndarray:
-        """How far so many ratings move a vector in one epoch, on any fixed scale."""
-
 
 @dataclass(frozen=True)
 class Weights:
@@ -101,21 +101,21 @@ class Weights:
     table: DataFrame
     epochs: list[dict]
 
-    def vectors(self, side: int) -> DataFrame:
-        """The table of user vectors or of movie vectors."""
-        rows = self.table.where(F.col("side") == side)
-        return rows.select(F.col("id").alias(PAIR[side]), "vector")
+    def vectors(self, side: int, width: int) -> DataFrame:
+        """The table of user or movie vectors, without what a learner keeps after ``width``."""
+        rows, vector = self.table.where(F.col("side") == side), F.slice("vector", 1, width)
+        return rows.select(F.col("id").alias(PAIR[side]), vector.alias("vector"))
 
-    def network(self) -> list[float]:
+    def network(self, width: int) -> list[float]:
         """The network's weights, whose number is set by the architecture and not by the data."""
         rows = self.table.where(F.col("side") == NETWORK).toArrow().sort_by("id")
-        return flatten(rows["vector"])[0].tolist()
+        return flatten(pc.list_slice(rows["vector"], 0, width))[0].tolist()
 
 
 class ShardedRatings:
     """Train rows, with the ``seq_no`` of a temporal split, sharded once for any number of fits."""
 
-    def __init__(self, train: DataFrame, seed: int = DEFAULT_SEED, shard_rows: int = SHARD_ROWS):
+    def __init__(self, train: DataFrame, seed: int = DEFAULT_SEED, shards: int = SHARDS):
         self.seed = seed
         rows, movies, self.mean, self.variance = train.agg(
             F.count("*"),
@@ -123,9 +123,9 @@ class ShardedRatings:
             F.zeroifnull(F.avg("rating")),
             F.var_pop("rating"),
         ).first()
-        self.count = block_count(rows, shard_rows)
+        self.count = max(shards, math.ceil(rows / SHARD_ROWS))
         # A user's home is their shard. Other rows get as few homes as will hold all their copies.
-        self.shared_homes = block_count(min(rows, self.count * movies), shard_rows)
+        self.shared_homes = min(self.count, block_count(min(rows, self.count * movies), SHARD_ROWS))
 
         stretch = F.floor((F.col("seq_no") - 1) / STRETCH_ROWS)
         shard = (hash_bucket("user_id", self.count) + stretch) % self.count
@@ -189,7 +189,7 @@ class ShardedRatings:
         def train(ratings: pa.Table, copies: pa.Table) -> pa.Table:
             learner = learners[copies["fit"][0].as_py()]
             rng = np.random.default_rng([seed, epoch_no, copies["shard"][0].as_py()])
-            return _train_shard(learner, ratings, copies.drop("task"), rng)
+            return _train_shard(learner, ratings, copies.drop("task"), epoch_no, rng)
 
         def merge(parts: pa.Table) -> pa.Table:
             return _merge_parts(parts.drop("task"))
@@ -216,8 +216,6 @@ class ShardedRatings:
 
         def epoch(fit: int, epoch_no: int) -> dict:
             rows, loss = measured.get((fit, epoch_no), (0, None))
-            if not np.isfinite(loss or 0):
-                raise ArithmeticError(f"Training diverged in epoch {epoch_no}; take smaller steps.")
             return {"epoch_no": epoch_no, "train_rows": rows, "train_loss": loss}
 
         numbers = range(1, epochs + 1)
@@ -263,12 +261,11 @@ def _draw_weights(wanted: pa.Table, learner: Learner, seed: int) -> pa.Table:
 
 
 def _train_shard(
-    learner: Learner, ratings: pa.Table, parcels: pa.Table, rng: np.random.Generator
+    learner: Learner, ratings: pa.Table, parcels: pa.Table, epoch_no: int, rng: np.random.Generator
 ) -> pa.Table:
     """Train one shard and return its part of every row; the parts of all shards add up to the row.
 
-    A copy counts by its share of the row's ratings. Its move is first stretched to what all of
-    those ratings would have achieved, so that rarely rated movies learn no slower for being spread.
+    A copy counts by its share of the row's ratings.
     """
     ids, weights, lengths = _unpack(parcels)
     sides = np.repeat(parcels["side"], lengths)
@@ -280,15 +277,14 @@ def _train_shard(
         movie_rows=from_blobs(ratings["movie_rows"], np.int32)[0] + movies_at,
         targets=from_blobs(ratings["targets"], np.float32)[0],
         vectors=vectors[:network_at],
-        network=vectors[network_at:].reshape(-1),
+        network=vectors[network_at:],
     )
-    start = vectors.copy()
-    epoch = {"visited": len(shard.targets), "squared_error": learner.run_epoch(shard, rng)}
+    squared_error = learner.run_epoch(shard, epoch_no, rng)
+    epoch = {"visited": len(shard.targets), "squared_error": squared_error}
 
     here = from_blobs(parcels["ratings"], np.float64)[0][order, None]
     everywhere = from_blobs(parcels["all_ratings"], np.float64)[0][order, None]
-    stretch = (learner.progress(everywhere) / learner.progress(here)).astype(np.float32)
-    weights[order] = (here / everywhere).astype(np.float32) * (start + stretch * (vectors - start))
+    weights[order] = (here / everywhere).astype(np.float32) * vectors
     history = [*parcels["history"].combine_chunks().flatten().to_pylist(), epoch]
     return with_columns(
         parcels,

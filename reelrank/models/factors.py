@@ -7,15 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import to_matrix
 from reelrank.functions.vectors import dot, is_usable
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, rank_catalogue
-from reelrank.models.clustered_search import ClusteredSearch
+from reelrank.models.clustered_search import DEFAULT_REACH, ClusteredSearch, with_clusters
 from reelrank.settings import DEFAULT_K
 
 EXPORTED_FACTORS = 8
-CALIBRATION_USERS = 256
 
 
 def usable_vectors(exported: DataFrame, key: str, n_factors: int = EXPORTED_FACTORS) -> DataFrame:
@@ -52,13 +50,12 @@ class FactorModel(Recommender):
         return rank_catalogue(users, self.movies, prepare, k, seen, self.n_factors)
 
     def recommend_approximately(
-        self, k: int = DEFAULT_K, seen: DataFrame | None = None, recall: float = 0.98
+        self, k: int = DEFAULT_K, seen: DataFrame | None = None, reach: float = DEFAULT_REACH
     ) -> DataFrame:
-        """Full-length lists with true scores that hold about ``recall`` of the best movies."""
-        sample = self.users.orderBy(F.xxhash64("user_id")).limit(CALIBRATION_USERS)
-        sample_users = to_matrix(sample.toArrow()["vector"])
+        """Full-length lists with true scores. A greater ``reach`` misses fewer good movies."""
 
         def prepare(movies):
-            return ClusteredSearch(movies, sample_users, k, recall)
+            return ClusteredSearch(movies, reach)
 
-        return rank_catalogue(self.users, self.movies, prepare, k, seen, self.n_factors)
+        clustered = with_clusters(self.movies)
+        return rank_catalogue(self.users, clustered, prepare, k, seen, self.n_factors + 1)

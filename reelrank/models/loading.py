@@ -8,9 +8,13 @@ from reelrank.models.base import Recommender, read_fields
 from reelrank.models.biased_mf import BiasedMfModel
 from reelrank.models.factors import FactorModel
 from reelrank.models.hybrid import HybridModel
+from reelrank.models.neighbours import NeighbourModel
 from reelrank.models.neural import NeuralModel
 
-KINDS = {kind.__name__: kind for kind in (FactorModel, BiasedMfModel, HybridModel, NeuralModel)}
+KINDS = {
+    kind.__name__: kind
+    for kind in (FactorModel, BiasedMfModel, HybridModel, NeuralModel, NeighbourModel)
+}
 
 
 def load_model(spark: SparkSession, path: str) -> Recommender:

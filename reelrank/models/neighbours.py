@@ -10,21 +10,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.arrays import flatten, from_blobs, to_blobs
+from reelrank.functions.arrays import flatten, from_blobs, owners, ranges, runs, to_blobs
 from reelrank.functions.numbers import SCORE_DECIMALS, comparable, each_of, hash_bucket
 from reelrank.functions.ratings import PAIR, is_liked
+from reelrank.models.base import Recommender
 from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import HOT_GROUP_ROWS, hot_groups, top_k_per_group, with_position
-from reelrank.session import shuffle_partitions
+from reelrank.session import block_count, shuffle_partitions
 from reelrank.settings import DEFAULT_K
 from reelrank.sources.scratch import materialize
 
+NEIGHBOURS = 20
+LIKES_PER_SHARE = 5_000_000
+PAIRS_AT_ONCE = 1_000_000
 # Movies are numbered by ``block`` and by ``slot`` within it. A tile pairs two blocks.
 TILE_MOVIES = 4_096
 # A task adds up the partial rows of a stripe of slots, which is cut to make about this many.
@@ -35,8 +40,26 @@ TILE_ROW_SCHEMA = "block int, slot int, other_block int, other_slots binary, sha
 CONTENDER_SCHEMA = "block int, slot int, neighbour_id bigint, other_fans bigint, shared_fans bigint"
 
 
+@dataclass(frozen=True, eq=False)
+class NeighbourModel(Recommender):
+    """``users`` holds the train ratings, and ``movies`` the rows of ``similar_movies``."""
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """The model ranks, but predicts no stars, so ``prediction`` is null."""
+        for side, table in (("user", self.users), ("movie", self.movies)):
+            known = table.select(f"{side}_id").distinct().withColumn(f"known_{side}", F.lit(True))
+            pairs = lookup(pairs, known, f"{side}_id").fillna(False, f"known_{side}")
+        return pairs.withColumn("prediction", F.lit(None).cast("double"))
+
+    def _rank(self, users: DataFrame, k: int, seen: DataFrame | None) -> DataFrame:
+        if seen is not None:
+            vetoes = lookup(seen, users.select("user_id").distinct(), "user_id", "left_semi")
+            users = users.unionByName(vetoes.select(PAIR), allowMissingColumns=True)
+        return recommend_from_neighbours(users, self.movies, k)
+
+
 def similar_movies(
-    ratings: DataFrame, neighbours: int = 20, tile_movies: int = TILE_MOVIES
+    ratings: DataFrame, neighbours: int = NEIGHBOURS, tile_movies: int = TILE_MOVIES
 ) -> DataFrame:
     """Each movie's nearest neighbours by the cosine of their fans. ``ratings`` has unique pairs."""
     likes = ratings.where(is_liked()).select(PAIR)
@@ -47,14 +70,15 @@ def similar_movies(
         F.floor((F.col("position") - 1) / tile_movies).cast("int").alias("block"),
         ((F.col("position") - 1) % tile_movies).cast("int").alias("slot"),
     )
-    movie_count, most_fans = movies.agg(F.count("*"), F.zeroifnull(F.max("fans"))).first()
-    blocks = math.ceil(movie_count / tile_movies)
+    sizes = movies.agg(F.count("*"), F.max("fans"), F.sum("fans")).fillna(0)
+    movie_count, most_fans, like_count = sizes.first()
+    blocks, shares = math.ceil(movie_count / tile_movies), block_count(like_count, LIKES_PER_SHARE)
     # This admits the movies whose similarity may round to that of the last neighbour.
     slack = math.sqrt(most_fans) * 2 * 10.0**-SCORE_DECIMALS
 
     baskets = _facing_baskets(lookup(likes, movies, "movie_id"), blocks)
-    tile_rows = _partial_tile_rows(baskets, min(movie_count, tile_movies))
-    contenders = _contenders(tile_rows, movies, blocks, neighbours, slack)
+    tile_rows = _partial_tile_rows(baskets, min(movie_count, tile_movies), shares)
+    contenders = _contenders(tile_rows, movies, blocks, shares, neighbours, slack)
     similarity = F.col("shared_fans") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans"))
     scored = lookup(contenders, movies, ["block", "slot"]).withColumn("similarity", similarity)
     order = [comparable("similarity").desc(), "neighbour_id"]
@@ -73,7 +97,7 @@ def _facing_baskets(likes: DataFrame, blocks: int) -> DataFrame:
     return facing.where((F.col("block") != F.col("other_block")) | (F.size("slots") > 1))
 
 
-def _partial_tile_rows(baskets: DataFrame, side: int) -> DataFrame:
+def _partial_tile_rows(baskets: DataFrame, side: int, shares: int) -> DataFrame:
     """For each movie, block of other movies and share of the users: the non-zero shared counts."""
 
     def count(
@@ -81,7 +105,6 @@ def _partial_tile_rows(baskets: DataFrame, side: int) -> DataFrame:
     ) -> Iterator[pa.RecordBatch]:
         yield _count_tile(key[0].as_py(), key[1].as_py(), batches, side)
 
-    shares = shuffle_partitions(baskets.sparkSession)
     return (
         baskets.withColumn("share", hash_bucket("user_id", shares))
         .repartitionById(shares, "share")
@@ -95,8 +118,13 @@ def _count_tile(
 ) -> pa.RecordBatch:
     tile = np.zeros((side, side), np.int32)
     for batch in baskets:
-        for slots, other_slots in zip(_lists(batch["slots"]), _lists(batch["other_slots"])):
-            tile[slots[:, None], other_slots] += 1
+        (slots, lengths), (others, widths) = flatten(batch["slots"]), flatten(batch["other_slots"])
+        firsts, widths = (np.cumsum(widths) - widths)[owners(lengths)], widths[owners(lengths)]
+        for start, count in zip(*runs(np.cumsum(widths) // PAIRS_AT_ONCE)):
+            some = slice(start, start + count)
+            cells = others[ranges(firsts[some], widths[some])]
+            cells += (slots[some] * side).repeat(widths[some])
+            np.add.at(tile.ravel(), cells, np.int32(1))
     if block == other_block:
         np.fill_diagonal(tile, 0)
     rows, columns = np.divmod(np.flatnonzero(tile > 0), side)
@@ -112,13 +140,8 @@ def _count_tile(
     )
 
 
-def _lists(column: pa.Array) -> list[np.ndarray]:
-    values, lengths = flatten(column)
-    return np.split(values, np.cumsum(lengths)[:-1])
-
-
 def _contenders(
-    tile_rows: DataFrame, movies: DataFrame, blocks: int, neighbours: int, slack: float
+    tile_rows: DataFrame, movies: DataFrame, blocks: int, shares: int, neighbours: int, slack: float
 ) -> DataFrame:
     """Add up the partial rows, and keep whatever could be among a movie's nearest in each block."""
 
@@ -126,7 +149,7 @@ def _contenders(
         return _nearest_in_stripe(rows, others, neighbours, slack)
 
     partitions = shuffle_partitions(movies.sparkSession)
-    stripe = F.floor(F.col("slot") / max(1, STRIPE_ROWS // partitions)).alias("stripe")
+    stripe = F.floor(F.col("slot") / max(1, STRIPE_ROWS // shares)).alias("stripe")
     in_order = F.sort_array(F.collect_list(F.struct("slot", "movie_id", "fans")))
     members = movies.groupBy(F.col("block").alias("other_block")).agg(
         in_order["movie_id"].alias("movie_ids"), in_order["fans"].alias("fans")
@@ -172,11 +195,12 @@ def recommend_from_neighbours(
     """
     vote = F.struct(F.col("neighbour_id").alias("movie_id"), "similarity")
     votes = materialize(similar.groupBy("movie_id").agg(F.collect_list(vote).alias("votes")))
-    hot_users = list(hot_groups(ratings, "user_id", hot_rows))
-    is_hot = F.col("user_id").isin(hot_users)
-    ordinary = ratings.where(~is_hot).repartition(shuffle_partitions(votes.sparkSession), "user_id")
-    lists = _elected(ordinary, votes, k)
-    return lists.union(_elected(ratings.where(is_hot), votes, k)) if hot_users else lists
+    partitions = shuffle_partitions(votes.sparkSession)
+    if (hot := hot_groups(ratings, "user_id", hot_rows)) is None:
+        return _elected(ratings.repartition(partitions, "user_id"), votes, k)
+    ordinary = ratings.join(hot, "user_id", "left_anti").repartition(partitions, "user_id")
+    spread = ratings.join(hot, "user_id", "left_semi")
+    return _elected(ordinary, votes, k).union(_elected(spread, votes, k))
 
 
 def _elected(ratings: DataFrame, votes: DataFrame, k: int) -> DataFrame:

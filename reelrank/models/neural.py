@@ -22,9 +22,7 @@ from reelrank.models.pairs import or_zeros, score_in_batches
 
 HIDDEN_UNITS = (128, 64)
 INITIAL_SPREAD = 0.02
-# A shard is passed in about this many batches, within these sizes.
-BATCHES_PER_SHARD = 64
-BATCH_ROWS = (128, 4_096)
+BATCH_ROWS = 128
 # Adam's decay rates for the mean and the square of the gradient, and its guard against zero.
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 
@@ -81,11 +79,11 @@ def fit_neural(ratings: ShardedRatings, all_params: Sequence[NeuralParams]) -> l
     outcomes = ratings.train([NeuralLearner(params) for params in all_params])
     return [
         NeuralModel(
-            users=weights.vectors(USER),
-            movies=weights.vectors(MOVIE),
+            users=weights.vectors(USER, params.n_factors + 1),
+            movies=weights.vectors(MOVIE, params.n_factors + 1),
             mean=ratings.mean,
             n_factors=params.n_factors,
-            network=weights.network() or [0.0] * _network_size(params.n_factors),
+            network=weights.network(params.n_factors + 1) or _blank_network(params.n_factors),
             epochs=weights.epochs,
         )
         for params, weights in zip(all_params, outcomes)
@@ -100,6 +98,10 @@ def _network_size(n_factors: int) -> int:
     return sum((inputs + 1) * outputs for inputs, outputs in _shapes(n_factors))
 
 
+def _blank_network(n_factors: int) -> list[float]:
+    return [0.0] * _network_size(n_factors)
+
+
 def _layers(network: np.ndarray, n_factors: int) -> list[Layer]:
     """Each layer's matrix and offsets, as views of the flat array."""
     layers, start = [], 0
@@ -162,59 +164,57 @@ def _catalogue_scorer(mean: float, layers: list[Layer], movies: np.ndarray) -> S
     return score
 
 
-class _Adam:
-    """Adam for one array within one epoch. Only the rows that a batch touches are updated."""
-
-    def __init__(self, weights: np.ndarray, params: NeuralParams):
-        self.weights, self.params, self.steps = weights, params, 0
-        self.means, self.squares = np.zeros_like(weights), np.zeros_like(weights)
-
-    def step(self, gradient: np.ndarray, rows: np.ndarray | slice) -> None:
-        self.steps += 1
-        weights, means, squares = self.weights[rows], self.means[rows], self.squares[rows]
-        gradient += self.params.weight_decay * weights
-        means += (1 - MEAN_DECAY) * (gradient - means)
-        squares += (1 - SQUARE_DECAY) * (gradient**2 - squares)
-        unbias = (1 - SQUARE_DECAY**self.steps) ** 0.5 / (1 - MEAN_DECAY**self.steps)
-        weights -= self.params.learning_rate * unbias * means / (np.sqrt(squares) + EPSILON)
-        self.weights[rows], self.means[rows], self.squares[rows] = weights, means, squares
+def _adam_step(state: np.ndarray, gradient: np.ndarray, step_no: int, params: NeuralParams) -> None:
+    """Update weights and their two moments, which are the three parts of ``state``, in place."""
+    weights, means, squares = state
+    gradient += params.weight_decay * weights
+    means += (1 - MEAN_DECAY) * (gradient - means)
+    squares += (1 - SQUARE_DECAY) * (gradient**2 - squares)
+    unbias = (1 - SQUARE_DECAY**step_no) ** 0.5 / (1 - MEAN_DECAY**step_no)
+    weights -= params.learning_rate * unbias * means / (np.sqrt(squares) + EPSILON)
 
 
 class NeuralLearner:
-    """One shard's pass of backpropagation with Adam, a batch of ratings at a time."""
+    """One shard's pass of backpropagation with Adam, in batches of a fixed size.
+
+    A row holds its weights and then Adam's two moments, which are merged and kept like the weights.
+    Only the embeddings that a batch touches are updated.
+    """
 
     def __init__(self, params: NeuralParams):
-        self.params, self.n_epochs, self.width = params, params.n_epochs, params.n_factors + 1
-        self.network_rows = -(-_network_size(params.n_factors) // self.width)
+        self.params, self.n_epochs, self.length = params, params.n_epochs, params.n_factors + 1
+        self.width = 3 * self.length
+        self.network_rows = -(-_network_size(params.n_factors) // self.length)
 
     def initial_spreads(self, side: int, ids: np.ndarray) -> np.ndarray:
         if side != NETWORK:
-            return np.array([0.0] + [INITIAL_SPREAD] * self.params.n_factors)
-        spreads = np.zeros((self.network_rows, self.width))
+            return np.pad([INITIAL_SPREAD] * self.params.n_factors, (1, 2 * self.length))
+        spreads = np.zeros((self.network_rows, self.length))
         for matrix, _ in _layers(spreads.ravel(), self.params.n_factors):
             matrix[:] = len(matrix) ** -0.5
-        return spreads[ids]
-
-    def progress(self, ratings: np.ndarray) -> np.ndarray:
-        """Adam's steps do not grow with the ratings behind them, so copies are plainly averaged."""
-        return np.ones_like(ratings)
-
-    def run_epoch(self, shard: Shard, rng: np.random.Generator) -> float:
-        layers, squared_error = _layers(shard.network, self.params.n_factors), 0.0
-        network_adam = _Adam(shard.network, self.params)
-        vector_adam = _Adam(shard.vectors, self.params)
-        batch_rows = int(np.clip(len(shard.targets) // BATCHES_PER_SHARD, *BATCH_ROWS))
-        for user_rows, movie_rows, targets in shard.batches(batch_rows, rng):
-            users, movies = shard.vectors[user_rows], shard.vectors[movie_rows]
+        return np.pad(spreads[ids], [(0, 0), (0, 2 * self.length)])
+
+    def run_epoch(self, shard: Shard, epoch_no: int, rng: np.random.Generator) -> float:
+        vectors = shard.vectors.reshape(-1, 3, self.length)
+        network = np.stack(np.hsplit(shard.network, 3))
+        flat = network.reshape(3, -1)[:, : _network_size(self.params.n_factors)]
+        layers, squared_error = _layers(flat[0], self.params.n_factors), 0.0
+        batches = list(shard.batches(BATCH_ROWS, rng))
+        first_step = (epoch_no - 1) * len(batches) + 1
+        for step_no, (user_rows, movie_rows, targets) in enumerate(batches, first_step):
+            users, movies = vectors[user_rows, 0], vectors[movie_rows, 0]
             kept = [self._dropout_factors((len(targets), units), rng) for units in HIDDEN_UNITS]
             predicted, inputs, gates = _forward(layers, users, movies, kept)
             errors = predicted - targets
             squared_error += float(errors @ errors)
 
             of_network, of_vectors = _backward(layers, inputs, gates, errors * (2 / len(errors)))
-            network_adam.step(of_network, slice(len(of_network)))
+            _adam_step(flat, of_network, step_no, self.params)
             rows, sums, _ = sum_by_row(np.concatenate([user_rows, movie_rows]), of_vectors)
-            vector_adam.step(sums, rows)
+            touched = vectors[rows]
+            _adam_step(touched.swapaxes(0, 1), sums, step_no, self.params)
+            vectors[rows] = touched
+        shard.network[:] = np.hstack(network)
         return squared_error
 
     def _dropout_factors(self, shape: tuple[int, int], rng: np.random.Generator) -> np.ndarray:

@@ -57,14 +57,14 @@ def precision_at_k(
 def ranking_metrics(
     lists: DataFrame, liked: DataFrame, k: int = DEFAULT_K, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Mean precision, recall and F1 of lists already cut to ``k``, over all who liked a movie.
+    """Mean precision, recall and F1 of the lists' first ``k``, over all who liked a movie.
 
     This is the strict measure that models are selected by: a user without a list scores 0, and
     precision is divided by the length of the list.
     """
     hits, listed, relevant = F.col("hits"), F.col("listed"), F.col("relevant")
     totals = _totals(
-        _hits_per_user(lists, liked, by),
+        _hits_per_user(first_entries(lists, k, by), liked, by),
         lists,
         by,
         users_with_list=F.count("*"),

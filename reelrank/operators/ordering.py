@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import from_records
 
 Order = Sequence[Column | str]
 
 HOT_GROUP_ROWS = 100_000
-# Any further group has less than a thousandth of the rows, and is treated like an ordinary one.
-MAX_HOT_GROUPS = 1_000
 
 
 def top_k_per_group(
@@ -88,10 +85,10 @@ def with_running_total(
     )
 
 
-def hot_groups(rows: DataFrame, key: str, hot_rows: int = HOT_GROUP_ROWS) -> dict:
-    """The keys and sizes of the largest groups that have more than ``hot_rows`` rows."""
+def hot_groups(rows: DataFrame, key: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """The key and ``count`` of every group with more than ``hot_rows`` rows, if there is any."""
     sizes = rows.groupBy(key).count().where(F.col("count") > hot_rows)
-    return dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_GROUPS))
+    return None if sizes.isEmpty() else broadcast_if_small(materialize(sizes))
 
 
 def with_group_position(
@@ -104,24 +101,19 @@ def with_group_position(
 ) -> DataFrame:
     """Number the rows of each group from 1 and add the group's size. The key must not be null.
 
-    Ordinary groups go through a window. The largest of those with more than ``hot_rows`` rows are
-    sorted across many tasks instead, with the same outcome.
+    Ordinary groups go through a window. All those with more than ``hot_rows`` rows are sorted
+    across many tasks instead, with the same outcome.
     """
-    sizes = hot_groups(rows, key, hot_rows)
-    if not sizes:
+    hot = hot_groups(rows, key, hot_rows)
+    if hot is None:
         return _numbered_by_window(rows, key, order, position, size)
 
-    rows_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-    extents = from_records(
-        rows.sparkSession,
-        ({key: group, size: sizes[group], "_before": rows_before[group]} for group in sizes),
-        rows.select(key).schema.toDDL() + f", {size} bigint, _before bigint",
-    )
-    is_hot = F.col(key).isin(list(sizes))
-    hot = rows.where(is_hot).join(F.broadcast(extents), key)
-    numbered = with_position(hot, ["_before", *order], position)
-    return _numbered_by_window(rows.where(~is_hot), key, order, position, size).unionByName(
-        numbered.withColumn(position, F.col(position) - F.col("_before")).drop("_before")
+    numbered = with_position(rows.join(hot, key, "left_semi"), [key, *order], position)
+    extents = numbered.groupBy(key).agg(F.min(position).alias("_first"), F.count("*").alias(size))
+    spread = numbered.join(broadcast_if_small(materialize(extents)), key)
+    ordinary = _numbered_by_window(rows.join(hot, key, "left_anti"), key, order, position, size)
+    return ordinary.unionByName(
+        spread.withColumn(position, F.col(position) - F.col("_first") + 1).drop("_first")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from reelrank.models.als import IMPLICIT_DEFAULTS, AlsParams, AlsTrainer
 from reelrank.models.base import Recommender
 from reelrank.models.biased_mf import BiasedMfParams, fit_biased_mf
-from reelrank.models.boosting import BoostingParams
+from reelrank.models.boosting import DEFAULT_BINS, BoostingParams
 from reelrank.models.hybrid import fit_hybrid
 from reelrank.models.neural import NeuralParams, fit_neural
 from reelrank.operators import selection
 from reelrank.plans.holdout import Holdout
-from reelrank.session import run_together
 
 Params = AlsParams | BiasedMfParams | BoostingParams | NeuralParams
 Draw = Callable[[Random], float]
@@ -44,6 +43,7 @@ class Content:
     movies: DataFrame
     base: BiasedMfParams = BiasedMfParams()
     base_run_id: int | None = None
+    n_bins: int = DEFAULT_BINS
 
     def with_tuned_base(self, runs: DataFrame, experiment_id: int) -> Content:
         """Build on the best factor model in the experiment's runs, if there is a readable one."""
@@ -51,7 +51,7 @@ class Content:
         tuned = selection.tuned_base_params(own_runs).first()
         if tuned is None or tuned.is_default:
             return self
-        base = BiasedMfParams(tuned.n_factors, tuned.n_epochs, tuned.lr_all, tuned.reg_all)
+        base = BiasedMfParams(tuned.n_factors, tuned.n_epochs, tuned.reg_all)
         return replace(self, base=base, base_run_id=tuned.source_run_id)
 
 
@@ -63,7 +63,7 @@ class Family:
     defaults: Params
     space: Mapping[str, Draw]
     fit_all: Callable[[Holdout, Content | None, Sequence[Params]], Sequence[Recommender]]
-    logged_as: Mapping[str, str] = field(default_factory=dict)
+    logged: Callable[[Params], dict] = asdict
 
     @property
     def predicts_ratings(self) -> bool:
@@ -71,7 +71,10 @@ class Family:
 
     def fit(self, holdout: Holdout, content: Content | None = None) -> Recommender:
         """One model with the default settings."""
-        return self.fit_all(holdout, content, [self.defaults])[0]
+        [model] = self.fit_all(holdout, content, [self.defaults])
+        if model.has_diverged():
+            raise ArithmeticError(f"Training {self.name} diverged; take smaller steps.")
+        return model
 
     def draw(self, trials: int, seed: int) -> list[Params]:
         """Random settings. A longer search with the same seed starts with the same trials."""
@@ -81,23 +84,24 @@ class Family:
             for _ in range(trials)
         ]
 
-    def logged(self, params: Params) -> dict:
-        """Settings under the names that the run log has for them."""
-        return {self.logged_as.get(name, name): value for name, value in asdict(params).items()}
+
+def _base_settings(params: BiasedMfParams) -> dict:
+    """The settings for the run log. It asks for a step, and an exact solve is a whole one."""
+    return dict(zip(selection.BASE_SETTINGS, (params.n_factors, params.n_epochs, 1, params.reg)))
 
 
 def _fit_biased_mf(holdout: Holdout, _: Content | None, all_params: Sequence) -> list:
-    return fit_biased_mf(holdout.shards, all_params)
+    return fit_biased_mf(holdout.train, all_params, holdout.seed)
 
 
 def _fit_implicit_als(holdout: Holdout, _: Content | None, all_params: Sequence) -> list:
-    trainer = AlsTrainer.on_interactions(holdout.train, holdout.seed)
-    return run_together(holdout.spark, trainer.fit, all_params)
+    return AlsTrainer.on_interactions(holdout.train, holdout.seed).fit_all(all_params)
 
 
 def _fit_hybrid(holdout: Holdout, content: Content, all_params: Sequence) -> list:
-    [base] = fit_biased_mf(holdout.shards, [content.base])
-    return fit_hybrid(base, holdout.train, content.users, content.movies, all_params)
+    [base] = fit_biased_mf(holdout.train, [content.base], holdout.seed)
+    tables = holdout.train, content.users, content.movies
+    return fit_hybrid(base, *tables, all_params, content.n_bins)
 
 
 def _fit_neural(holdout: Holdout, _: Content | None, all_params: Sequence) -> list:
@@ -110,11 +114,10 @@ BIASED_MF = Family(
     {
         "n_factors": one_of(20, 50, 100),
         "n_epochs": one_of(10, 20, 30),
-        "learning_rate": log_uniform(0.001, 0.1),
         "reg": uniform(0.01, 0.1),
     },
     _fit_biased_mf,
-    logged_as={"learning_rate": "lr_all", "reg": "reg_all"},
+    logged=_base_settings,
 )
 IMPLICIT_ALS = Family(
     selection.RANKING_ONLY_FAMILY,

@@ -12,7 +12,7 @@ from reelrank.operators.joins import union_all
 from reelrank.session import run_together
 from reelrank.settings import Paths, Settings
 from reelrank.sources import delimited, filesystem
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 from reelrank.sources.tables import overwrite
 
 SUMMARY_SCHEMA = (
@@ -45,10 +45,13 @@ def preprocess_files(spark: SparkSession, settings: Settings) -> list[dict]:
     Nothing is written unless all three files are there.
     """
     paths = settings.paths
-    parsed = {
-        name: delimited.parse_lines(delimited.read_lines(spark, paths.raw_file(name)), schema)
-        for name, schema in delimited.FILE_SCHEMAS.items()
-    }
+    files = {name: delimited.read_lines(spark, paths.raw_file(name)) for name in CLEANERS}
+
+    def parse_once(name: str) -> DataFrame:
+        rows = delimited.parse_lines(files[name], delimited.FILE_SCHEMAS[name])
+        return materialize(rows.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+
+    parsed = dict(zip(files, run_together(spark, parse_once, files)))
     tally = materialize(union_all(delimited.tally(lines, name) for name, lines in parsed.items()))
     overwrite(delimited.malformed(tally), paths.quarantine)
     totals = tally.groupBy("file_name", F.isnull("reason")).agg(F.sum("occurrences")).collect()
@@ -62,6 +65,7 @@ def preprocess_files(spark: SparkSession, settings: Settings) -> list[dict]:
     for output in summary:
         if output["output_name"] in parsed:
             output["malformed_lines"] = lines.get((output["output_name"], False), 0)
+    release(tally, *parsed.values())
     return summary
 
 

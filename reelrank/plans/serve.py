@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,20 @@ from reelrank.settings import Paths, Settings
 from reelrank.sources import schemas
 from reelrank.sources.scratch import materialize, release
 from reelrank.sources.tables import from_records, overwrite, read_or_empty
+from reelrank.sources.versions import publish, read_published
 
 # A model name that can be a folder's name on any file system. Others go by their digest.
 PLAIN_NAME = r"\A[a-z0-9_-]{1,64}\z"
+# What a model raises if it is absent, malformed or fails in its own arithmetic. Anything else, such
+# as a full disk or a cancelled job, says nothing about the model and must fail the batch.
+MODEL_ERRORS = (
+    FileNotFoundError,
+    LookupError,
+    TypeError,
+    ValueError,
+    AnalysisException,
+    PythonException,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +48,7 @@ class Service:
     champion: Recommender | None
     lists: DataFrame
     popularity: DataFrame
+    load_error: str | None = None
 
     @classmethod
     def open(
@@ -45,26 +58,20 @@ class Service:
         load_champion: Callable[[], Recommender | None] = lambda: None,
     ) -> Service:
         """Open what there is: a missing table counts as empty, and a broken champion as absent."""
+        lists = read_published(spark, settings.paths.recommendations, schemas.RECOMMENDATIONS)
+        popularity = read_published(spark, settings.paths.popularity, schemas.POPULARITY)
         try:
             champion = load_champion()
             if champion and (champion.users.isEmpty() or champion.movies.isEmpty()):
-                champion = None
-        except Exception as error:
+                raise ValueError("The model knows no user or no movie.")
+        except MODEL_ERRORS as error:
             logger.warning("Serving without a champion, which cannot be loaded: %s", error)
-            champion = None
-        lists = read_or_empty(spark, settings.paths.recommendations, schemas.RECOMMENDATIONS)
-        popularity = read_or_empty(spark, settings.paths.popularity, schemas.POPULARITY)
+            return cls(settings, None, lists, popularity, f"loading: {type(error).__name__}")
         return cls(settings, champion, lists, popularity)
 
-    def with_own_tables(self) -> Service:
-        """The service on copies of its tables, so that it can run while new ones are published."""
-        lists, chart = (materialize(t, outlive_scope=True) for t in (self.lists, self.popularity))
-        return replace(self, lists=lists, popularity=chart)
-
     def close(self) -> None:
         """Free whatever this service has stored for itself."""
-        for table in (self.lists, self.popularity, vars(self).get("metadata")):
-            release(table)
+        release(vars(self).get("metadata"))
 
     def readiness(self) -> dict:
         """Whether requests can be served. Stored lists alone would leave most users unanswered."""
@@ -84,7 +91,10 @@ class Service:
         return materialize(serving.known_metadata(self.popularity, self.lists), outlive_scope=True)
 
     def respond(self, accepted: DataFrame) -> DataFrame:
-        """One response for each request with a ``user_id`` and an ``effective_k``."""
+        """One response for each request with a ``user_id`` and an ``effective_k``.
+
+        If the champion had to be passed over, ``champion_error`` says why.
+        """
         return serving.one_row_per_request(self._choose_lists(accepted))
 
     def answer(self, log: DataFrame) -> DataFrame:
@@ -98,19 +108,22 @@ class Service:
         return overwrite(self.answer(log), path)
 
     def _choose_lists(self, accepted: DataFrame) -> DataFrame:
-        champion_lists, max_k = self._champion_lists(accepted), self.settings.serving.max_k
-        return serving.choose_lists(accepted, champion_lists, self.lists, self.popularity, max_k)
+        (lists, error), max_k = self._champion_lists(accepted), self.settings.serving.max_k
+        chosen = serving.choose_lists(accepted, lists, self.lists, self.popularity, max_k)
+        return chosen.withColumn("champion_error", F.lit(error).cast("string"))
 
-    def _champion_lists(self, accepted: DataFrame) -> DataFrame:
+    def _champion_lists(self, accepted: DataFrame) -> tuple[DataFrame, str | None]:
         """Score only those who ask, and do it now, so that a failing model can be passed over."""
+        failure = self.load_error
         if self.champion is not None:
             try:
                 lists = materialize(self.champion.recommend(self.settings.serving.max_k, accepted))
-            except Exception:
+            except MODEL_ERRORS as error:
                 logger.exception("The champion failed to score; serving from the next source.")
+                failure = f"scoring: {type(error).__name__}"
             else:
-                return serving.with_blanks(lookup(lists, self.metadata, "movie_id"))
-        return from_records(accepted.sparkSession, [], schemas.RECOMMENDATIONS)
+                return serving.with_blanks(lookup(lists, self.metadata, "movie_id")), None
+        return from_records(accepted.sparkSession, [], schemas.RECOMMENDATIONS), failure
 
 
 def open_deployed(spark: SparkSession, settings: Settings) -> Service:
@@ -153,6 +166,6 @@ def publish_lists(lists: DataFrame, movies: DataFrame, paths: Paths) -> DataFram
 
     served = rows.where("is_serving")
     if not lists.where(name == serving.LIVE_MODEL).isEmpty():
-        served = overwrite(served, paths.recommendations)
+        served = publish(served, paths.recommendations)
     stored = read_or_empty(lists.sparkSession, paths.experiments, experiments.schema)
     return served.unionByName(stored.drop("experiment"))

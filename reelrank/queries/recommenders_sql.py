@@ -10,11 +10,11 @@ from reelrank.queries.inputs_sql import (
 )
 
 
-def _chart(ratings: str) -> str:
+def _chart(ratings: str, ties: str = "rating_count DESC") -> str:
     return f"""
     SELECT movie_id,
         row_number() OVER (
-            ORDER BY round(score, 9) DESC, rating_count DESC, mean_rating DESC, movie_id
+            ORDER BY round(score, 9) DESC, {ties}, movie_id
         )::INT AS pop_rank,
         rating_count, mean_rating, score
     FROM (
@@ -45,7 +45,7 @@ def _unseen(scores: str) -> str:
     return f"SELECT * FROM ({scores}) ANTI JOIN ({TEMPORAL_TRAIN}) USING (user_id, movie_id)"
 
 
-POPULARITY_RANKING = _with_metadata(_chart(RATIO_TRAIN))
+POPULARITY_RANKING = _with_metadata(_chart(RATIO_TRAIN, "rating_count DESC, mean_rating DESC"))
 CURRENT_POPULARITY = f"SELECT * EXCLUDE pop_rank, pop_rank FROM ({_chart(CURRENT_RATINGS)})"
 
 _CHART_FOR_EVERYONE = f"""

@@ -91,6 +91,7 @@ class Tuning:
     trials: int = 8
     shortlist: int = 3
     parallel_trials: int = 8
+    tree_bins: int = 32
 
 
 @dataclass(frozen=True)

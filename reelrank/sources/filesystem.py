@@ -49,6 +49,11 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
 
 
+def update_json(spark: SparkSession, path: str, entries: dict) -> None:
+    """Add entries to a document, or replace them, and keep its others."""
+    write_json(spark, path, (read_json(spark, path) or {}) | entries)
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """Read a document back, or None if it is missing or its writer was stopped halfway."""
     files, location = locate(spark, path)

@@ -24,6 +24,7 @@ VERSIONS = (
     "experiment_id bigint, model_name string, version_no bigint, run_id bigint, "
     "created_at timestamp, is_champion boolean"
 )
+CHAMPION_MOVES = "move_id bigint, moved_at timestamp, version_no int, run_id bigint"
 
 RANKED_LISTS = "user_id bigint, item_rank int, movie_id bigint, score double"
 _METADATA = "clean_title string, title string, genres string, release_year int"
@@ -46,4 +47,7 @@ SOURCE_TABLES = {
     "api_requests": REQUESTS,
     "model_runs": RUNS,
     "model_versions": VERSIONS,
+    "champion_moves": CHAMPION_MOVES,
+    "run_user_factors": f"run_id bigint, {USER_FACTORS}",
+    "run_movie_factors": f"run_id bigint, {MOVIE_FACTORS}",
 }

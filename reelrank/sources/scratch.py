@@ -34,6 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="reelrank-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -56,8 +57,7 @@ def materialize(
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    files, location = filesystem.locate(spark, folder)
-    files.deleteOnExit(location)
+    _remove_at_exit(spark, folder)
 
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folder_of[stored] = folder
@@ -66,12 +66,13 @@ def materialize(
     return stored
 
 
-def release(stored: DataFrame | None) -> None:
-    """Free a frame from ``materialize`` that nothing needs any more. Others are left alone."""
-    if stored in _folder_of:
-        files, location = filesystem.locate(stored.sparkSession, _folder_of.pop(stored))
-        files.cancelDeleteOnExit(location)
-        files.delete(location, True)
+def release(*frames: DataFrame | None) -> None:
+    """Free frames from ``materialize`` that nothing needs any more. Others are left alone."""
+    for stored in frames:
+        if stored in _folder_of:
+            files, location = filesystem.locate(stored.sparkSession, _folder_of.pop(stored))
+            files.cancelDeleteOnExit(location)
+            files.delete(location, True)
 
 
 @contextmanager
@@ -83,8 +84,7 @@ def releasing_intermediates() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for stored in made:
-            release(stored)
+        release(*made)
 
 
 @contextmanager
@@ -97,3 +97,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    files, location = filesystem.locate(spark, own_folder)
+    files.deleteOnExit(location)

@@ -66,6 +66,9 @@ def odd_rows() -> dict[str, list[tuple]]:
         "api_requests": _requests(random),
         "model_runs": _runs(random),
         "model_versions": _versions(random),
+        "champion_moves": _moves(),
+        "run_user_factors": _run_factors(random, {1: USERS[::2], 2: USERS[5:30], 3: USERS}),
+        "run_movie_factors": _run_factors(random, {1: MOVIES, 2: MOVIES[5:17], 5: MOVIES}),
     }
 
 
@@ -133,6 +136,20 @@ def _factors(random: Random, ids: list[int]) -> list[tuple]:
     return [(one, _mostly(random, random.choice(vectors), *damaged, share=0.2)) for one in ids]
 
 
+def _run_factors(random: Random, ids_by_run: dict[int, list[int]]) -> list[tuple]:
+    return [(run, *row) for run, ids in ids_by_run.items() for row in _factors(random, ids)]
+
+
+def _moves() -> list[tuple]:
+    """Two at one instant, a rollback, a run promoted again, and runs without a whole model."""
+    minutes = [-900, -60, 40, 40, 90, 120, 170]
+    moves = zip(minutes, [1, 2, 3, 4, 2, 6, 7], [2, 1, 4, 2, 1, 1, 3])
+    return [
+        (move_id, LOG_START + timedelta(minutes=minute), version, run)
+        for move_id, (minute, version, run) in enumerate(moves)
+    ][::-1]
+
+
 def _lists(random: Random) -> list[tuple]:
     rows = [(1, "only far down", 11, 1, 1.0)]
     for model in ("live", "Live", "try/2=b", ""):

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.models import boosting
-from reelrank.models.boosting import BoostingParams, find_cuts, fit_boosted_trees
-from reelrank.models.trees import MAX_BINS, catalogue_scorer, summed_outputs, to_bins
+from reelrank.models.boosting import DEFAULT_BINS, BoostingParams, find_cuts, fit_boosted_trees
+from reelrank.models.trees import catalogue_scorer, summed_outputs, to_bins
 from tests.support import configured, frame
 
 SINGLE = BoostingParams(n_trees=1, max_depth=4, learning_rate=1.0, reg=5.0)
@@ -59,22 +59,25 @@ def plain_boosting(cuts, params: BoostingParams) -> np.ndarray:
 def test_bins_are_about_even_and_few_valued_features_keep_their_values(cuts):
     assert cuts[2:] == [[0.0], []]
     sizes = np.bincount(to_bins(cuts, POINTS)[0])
-    assert len(sizes) <= MAX_BINS
-    assert sizes.max() < 2 * len(POINTS) / MAX_BINS
+    assert len(sizes) <= DEFAULT_BINS
+    assert sizes.max() < 2 * len(POINTS) / DEFAULT_BINS
 
 
-@pytest.mark.parametrize("params", [SINGLE, STUMPS])
-def test_trees_that_do_not_overlap_in_time_equal_plain_boosting(fitted, cuts, params):
+@pytest.mark.parametrize("params", [SINGLE, STUMPS, DEEP])
+def test_trees_equal_plain_boosting(fitted, cuts, params):
     outputs = summed_outputs(fitted[params], to_bins(cuts, POINTS))
 
+    assert len(fitted[params]) == params.n_trees
     assert outputs == pytest.approx(plain_boosting(cuts, params), abs=1e-4)
 
 
-def test_overlapping_trees_fit_as_well_as_plain_boosting(fitted, cuts):
-    outputs = summed_outputs(fitted[DEEP], to_bins(cuts, POINTS))
+def test_finer_bins_can_be_asked_for(examples):
+    cuts = find_cuts(examples.withColumn("weight", F.lit(1)), POINTS.shape[1], n_bins=254)
+    [trees] = fit_boosted_trees(examples, cuts, [SINGLE], tasks=1)
 
-    assert len(fitted[DEEP]) == DEEP.n_trees
-    assert np.std(LABELS - outputs) < 1.05 * np.std(LABELS - plain_boosting(cuts, DEEP))
+    assert len(cuts[0]) > 240
+    outputs = summed_outputs(trees, to_bins(cuts, POINTS))
+    assert outputs == pytest.approx(plain_boosting(cuts, SINGLE), abs=1e-4)
 
 
 def test_every_leaf_is_the_penalised_mean_of_what_all_older_trees_leave(fitted, cuts):

@@ -7,7 +7,7 @@ import pytest
 
 from reelrank.functions.arrays import to_matrix
 from reelrank.models import catalogue, neighbours
-from reelrank.models.clustered_search import ClusteredSearch
+from reelrank.models.clustered_search import DEFAULT_REACH, ClusteredSearch, with_clusters
 from reelrank.models.popularity import popularity_chart, recommend_unseen
 from reelrank.queries import recommenders, recommenders_sql
 from tests.support import assert_ranked_lists, assert_same_table, rows_of, run_sql
@@ -56,8 +56,9 @@ def test_approximate_lists_are_full_and_nearly_the_best(spark, request, tables):
 
 def test_approximate_search_scores_a_small_part_of_the_catalogue(medium):
     model = medium.saved_model()
-    users, movies = (to_matrix(table.toArrow()["vector"]) for table in (model.users, model.movies))
-    nothing_seen = np.array([], int), np.array([], int)
+    tables = model.users, with_clusters(model.movies)
+    users, movies = (to_matrix(table.toArrow()["vector"]) for table in tables)
+    search, nothing_seen = ClusteredSearch(movies, DEFAULT_REACH), (np.array([], int),) * 2
 
-    scored, _ = ClusteredSearch(movies, users[:200], 10, 0.98).probe(users, nothing_seen, 10)
-    assert len(scored) < 0.2 * len(users) * len(movies)
+    visits, _ = search.plan_visits(users, nothing_seen, 10)
+    assert (visits @ search.sizes).sum() < 0.2 * len(users) * len(movies)

@@ -7,14 +7,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from reelrank.models.biased_mf import BiasedMfLearner, BiasedMfParams, fit_biased_mf
 from reelrank.models.descent import MOVIE, NETWORK, USER, Shard, ShardedRatings
 from reelrank.models.neural import NeuralLearner, NeuralParams, fit_neural
 from reelrank.operators.evaluation import rating_errors
 from tests.support import frame, rows_of
 
 SCHEMA = "user_id bigint, seq_no bigint, movie_id bigint, rating double"
-SHORT = BiasedMfParams(n_factors=4, n_epochs=2)
+SHORT = NeuralParams(n_factors=4, n_epochs=2)
 
 
 @pytest.fixture(scope="module")
@@ -33,48 +32,43 @@ def planted(spark):
 
 @pytest.fixture(scope="module")
 def shards(planted):
-    return ShardedRatings(planted[0], shard_rows=3_000)
+    return ShardedRatings(planted[0], shards=4)
 
 
-@pytest.mark.parametrize(
-    ("fit", "params"),
-    [
-        (fit_biased_mf, BiasedMfParams(n_factors=4, n_epochs=10, learning_rate=0.05)),
-        (fit_neural, NeuralParams(n_factors=8, n_epochs=10, learning_rate=0.01, dropout=0.1)),
-    ],
-)
-def test_models_find_planted_tastes_across_shards(planted, shards, fit, params):
-    [model] = fit(shards, [params])
+def test_the_network_finds_planted_tastes_across_shards(planted, shards):
+    params = NeuralParams(n_factors=8, n_epochs=10, learning_rate=0.01, dropout=0.1)
+    [model] = fit_neural(shards, [params])
 
     assert rating_errors(model.predict(planted[1])).first().rmse < 0.5 * shards.variance**0.5
 
 
 def test_a_fit_depends_neither_on_row_order_nor_on_its_company(planted, shards):
-    [alone] = fit_biased_mf(shards, [SHORT])
-    reshuffled = ShardedRatings(planted[0].repartition(5), shard_rows=3_000)
-    _, together, _ = fit_biased_mf(reshuffled, [BiasedMfParams(9, 1), SHORT, BiasedMfParams(2, 3)])
+    [alone] = fit_neural(shards, [SHORT])
+    reshuffled = ShardedRatings(planted[0].repartition(5), shards=4)
+    company = [NeuralParams(9, n_epochs=1), SHORT, NeuralParams(2, n_epochs=3)]
+    _, together, _ = fit_neural(reshuffled, company)
 
     assert rows_of(together.movies) == rows_of(alone.movies)
 
 
 def test_retried_tasks_leave_no_trace(shards):
-    class FailsAtFirst(BiasedMfLearner):
-        def run_epoch(self, shard, rng):
-            squared_error = super().run_epoch(shard, rng)
+    class FailsAtFirst(NeuralLearner):
+        def run_epoch(self, *work):
+            squared_error = super().run_epoch(*work)
             if TaskContext.get().attemptNumber() == TaskContext.get().partitionId() == 0:
                 raise OSError("This task is lost on purpose.")
             return squared_error
 
-    retried, undisturbed = shards.train([FailsAtFirst(SHORT), BiasedMfLearner(SHORT)])
+    retried, undisturbed = shards.train([FailsAtFirst(SHORT), NeuralLearner(SHORT)])
 
     assert retried.epochs == undisturbed.epochs
-    assert rows_of(retried.vectors(MOVIE)) == rows_of(undisturbed.vectors(MOVIE))
+    assert rows_of(retried.vectors(MOVIE, 5)) == rows_of(undisturbed.vectors(MOVIE, 5))
 
 
 def test_a_flood_of_one_pair_is_spread_over_shards_and_does_not_diverge(spark, planted):
     flood = frame(spark, SCHEMA, [(7, seq_no, 1, 5.0) for seq_no in range(1, 8_001)])
-    flooded = ShardedRatings(planted[0].union(flood), shard_rows=4_000)
-    [model] = fit_biased_mf(flooded, [BiasedMfParams(100, 5, learning_rate=0.1, reg=0.01)])
+    flooded = ShardedRatings(planted[0].union(flood), shards=5)
+    [model] = fit_neural(flooded, [NeuralParams(8, dropout=0, learning_rate=0.01, n_epochs=5)])
 
     assert flooded.ratings.groupBy("shard").count().agg(F.max("count")).first()[0] < 6_000
     assert model.predict(flood.limit(1)).first().prediction == pytest.approx(5, abs=0.1)
@@ -86,14 +80,16 @@ def test_the_network_steps_against_its_numerical_gradient():
     rng = np.random.default_rng(0)
     network = rng.normal(0.01, learner.initial_spreads(NETWORK, np.arange(learner.network_rows)))
     start = np.vstack([rng.normal(size=(4, learner.width)), network])
+    start[:, learner.length :] = 0
     ratings = np.array([0, 0, 1]), np.array([2, 3, 3]), np.array([1.0, -2.0, 0.5])
 
     def loss(who: NeuralLearner, weights: np.ndarray) -> float:
-        shard = Shard(*ratings, weights[:4], weights[4:].reshape(-1))
-        return who.run_epoch(shard, np.random.default_rng(1))
+        shard = Shard(*ratings, weights[:4], weights[4:])
+        return who.run_epoch(shard, 1, np.random.default_rng(1))
 
     loss(learner, moved := start.copy())
-    for index in [*range(4 * learner.width), *rng.integers(0, start.size, 300)]:
+    places = np.flatnonzero(start)
+    for index in [*places[: 4 * learner.length], *rng.choice(places, 300)]:
         nudge = 1e-6 * (np.arange(start.size) == index).reshape(start.shape)
         slope = (loss(frozen, start + nudge) - loss(frozen, start - nudge)) / 2e-6
         assert np.sign((start - moved).flat[index]) == np.sign(slope)
@@ -102,5 +98,5 @@ def test_the_network_steps_against_its_numerical_gradient():
 def test_every_user_ends_with_one_vector_and_every_epoch_visits_all_rows(shards):
     [weights] = shards.train([NeuralLearner(NeuralParams(n_factors=4, n_epochs=2))])
 
-    assert weights.vectors(USER).count() == 300
+    assert weights.vectors(USER, 5).count() == 300
     assert [epoch["train_rows"] for epoch in weights.epochs] == [12_000, 12_000]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from reelrank.models.baseline import fit_bias_baseline
 from reelrank.models.neighbours import recommend_from_neighbours, similar_movies
-from reelrank.operators import monitoring, serving
+from reelrank.operators import monitoring, ordering, serving
 from reelrank.operators.joins import lookup
 from reelrank.operators.ordering import top_k_per_group, with_group_position, with_position
 from reelrank.queries.recommenders_sql import NEIGHBOUR_LISTS
@@ -61,6 +61,21 @@ def test_a_hot_group_stays_spread_where_it_is_too_small_to_count_as_skew(spark):
         assert largest_task(numbered.where("size > 1000")) < ROWS / 6
 
 
+def test_any_number_of_hot_groups_stays_out_of_the_window(spark, monkeypatch):
+    numbered_by_window, windowed = ordering._numbered_by_window, []
+
+    def counting(rows, *rest):
+        windowed.append(rows.count())
+        return numbered_by_window(rows, *rest)
+
+    monkeypatch.setattr(ordering, "_numbered_by_window", counting)
+    rows = spark.range(6_002).withColumn("key", F.floor(F.col("id") / 4))
+    numbered = with_group_position(rows, "key", ["id"], "place", "size", hot_rows=3)
+
+    assert windowed == [2]
+    assert numbered.where("place = id % 4 + 1").count() == 6_002
+
+
 def test_a_busy_account_is_answered_by_many_tasks(spark):
     requests = skewed(spark).toDF("request_id", "user_id").withColumn("effective_k", F.lit(10))
     entry = {"user_id": -1, "item_rank": 1, "movie_id": 1}

@@ -1,4 +1,4 @@
-"""Fold-in, warm starts and the vectors of hot ids, against textbook least squares."""
+"""Fold-in, warm starts and the factor models, against textbook least squares."""
 
 import numpy as np
 import pandas as pd
@@ -6,9 +6,10 @@ import pytest
 
 from reelrank.models import ridge, warm_start
 from reelrank.models.als import AlsParams, AlsTrainer
-from reelrank.operators.features import implicit_confidence
+from reelrank.models.biased_mf import BiasedMfParams, fit_biased_mf
+from reelrank.models.least_squares import Objective
 from reelrank.queries import recommenders
-from tests.odd_tables import KIOSK
+from reelrank.session import run_together
 from tests.support import assert_rows, configured, frame
 
 REG = 0.08
@@ -95,24 +96,47 @@ def test_a_warm_start_without_ratings_measures_nothing(empty):
     assert_rows(trace, [(1, None, None, None), (2, None, None, None)])
 
 
-def test_a_user_with_several_codes_ends_with_one_explicit_vector(odd):
-    model = AlsTrainer(odd.ratings(), ratings_per_code=20).fit(AlsParams(4, 3, REG))
-    ratings = odd.ratings().toPandas()
-
-    assert model.users.count() == ratings.user_id.nunique()
-    assert model.movies.count() == ratings.movie_id.nunique()
-    _, expected, _ = fit_each(ratings, "user_id", "movie_id", vectors_of(model.movies))[KIOSK]
-    assert vectors_of(model.users)[KIOSK] == pytest.approx(expected, rel=1e-5)
-
-
-def test_a_user_with_several_codes_ends_with_one_implicit_vector(odd):
-    weighted = implicit_confidence(odd.temporal_train()).withColumnRenamed("confidence", "rating")
-    model = AlsTrainer(weighted, implicit=True, ratings_per_code=10).fit(AlsParams(4, 3, REG))
-    own = {row.movie_id: row.rating for row in weighted.collect() if row.user_id == KIOSK}
-    movies = vectors_of(model.movies)
-
-    matrix, strength = np.stack(list(movies.values())), np.array([own.get(i, 0) for i in movies])
-    confident = matrix.T * (1 + strength)
-    penalty = REG * len(own) * np.eye(4)
-    expected = np.linalg.solve(confident @ matrix + penalty, confident @ (strength > 0))
-    assert vectors_of(model.users)[KIOSK] == pytest.approx(expected, rel=1e-5)
+def lopsided_stars() -> np.ndarray:
+    """Users by movies, 0 for none. The first user and the first movie have a third each."""
+    rng = np.random.default_rng(0)
+    is_rated = rng.random((90, 90)) < 1 / 90
+    is_rated[0] = is_rated[:, 0] = True
+    return rng.integers(1, 6, is_rated.shape) * is_rated
+
+
+def textbook_vectors(stars: np.ndarray, goal: Objective) -> tuple[np.ndarray, np.ndarray]:
+    """Solve every movie and then every user from a whole row of the matrix."""
+    mean = stars[stars > 0].mean()
+
+    def solved(row: np.ndarray, others: np.ndarray) -> np.ndarray:
+        weights, targets = (1 + row, row > 0) if goal.implicit else (row > 0, row)
+        if goal.biased:
+            targets = row - mean - others[:, 0]
+            others = np.column_stack([np.ones(len(row)), others[:, 1:]])
+        penalty, weighted = goal.reg * (row > 0).sum() * np.eye(goal.width), others.T * weights
+        return np.linalg.solve(weighted @ others + penalty, weighted @ targets)
+
+    users = goal.starting_vectors(np.arange(len(stars)) << 40)
+    for _ in range(goal.iterations):
+        movies = np.array([solved(row, users) for row in stars.T])
+        users = np.array([solved(row, movies) for row in stars])
+    return users, movies
+
+
+@pytest.mark.parametrize("kind", ["explicit", "implicit", "biased"])
+def test_any_number_of_blocks_gives_the_textbook_fit_despite_hot_ids(spark, kind):
+    stars = lopsided_stars()
+    rows = [(user << 40, movie, stars[user, movie]) for user, movie in np.argwhere(stars)]
+    ratings = frame(spark, "user_id bigint, movie_id bigint, rating double", rows)
+    goal = Objective(4, 2, REG, seed=42, biased=kind == "biased", implicit=kind == "implicit")
+
+    def fit(layout: dict):
+        if goal.biased:
+            return fit_biased_mf(ratings, [BiasedMfParams(4, 2, REG)], **layout)[0]
+        return AlsTrainer(ratings, goal.implicit, **layout).fit(AlsParams(4, 2, REG))
+
+    layouts = [{"blocks": 1}, {"blocks": 4, "hot_pairs": 30}, {"blocks": 32, "hot_pairs": 3}]
+    for model in run_together(spark, fit, layouts):
+        for table, expected in zip((model.users, model.movies), textbook_vectors(stars, goal)):
+            found = np.array([row.vector for row in sorted(table.collect())])
+            assert found == pytest.approx(expected, abs=1e-4)

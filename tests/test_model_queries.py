@@ -1,12 +1,14 @@
 """The queries that fit models, cut down to a few steps and run on awkward tables."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import splits
-from reelrank.queries import inputs_sql, recommenders, training, training_sql
+from reelrank.plans import compare, retrain
+from reelrank.queries import evaluation, inputs_sql, recommenders, training, training_sql
 from reelrank.queries.inputs import Inputs, new_workspace
 from reelrank.session import run_together
 from reelrank.settings import Tuning
@@ -105,7 +107,8 @@ def test_a_search_reports_every_trial_and_all_about_the_winner(spark, odd, query
 
     [winner] = [trial for trial in trials if trial.selected]
     assert [trial.trial_no for trial in trials] == [1, 2]
-    assert None not in winner.asDict().values()
+    blank = {name for name, value in winner.asDict().items() if value is None}
+    assert blank == ({"learning_rate"} if query is training.tune_biased_mf else set())
 
 
 def test_the_hybrid_search_builds_on_the_first_experiment(spark, odd):
@@ -114,3 +117,22 @@ def test_the_hybrid_search_builds_on_the_first_experiment(spark, odd):
 
     assert base_run_id is not None
     assert_rows(trials.select("trial_no", "base_run_id"), [(1, base_run_id), (2, base_run_id)])
+
+
+def test_the_comparison_has_a_row_for_each_family(spark, odd, monkeypatch):
+    quickly = partial(compare.compare_families, families=QUICK.values())
+    monkeypatch.setattr(evaluation, "compare_families", quickly)
+    compared = evaluation.compare_model_families(spark, odd.folder).where("train_seconds > 0")
+
+    assert_rows(
+        compared.select("model_family", F.isnull("rmse")),
+        [("popularity", True), ("svd", False), ("als", True), ("hybrid", False), ("ncf", False)],
+    )
+
+
+def test_the_weekly_chain_reports_each_task(spark, small, monkeypatch):
+    monkeypatch.setattr(retrain, "retrain", partial(retrain.retrain, families=[QUICK["svd"]]))
+    tasks = training.weekly_retrain(spark, small.folder).where("rows_in > 0")
+
+    names = ("preprocess", "validate", "train", "tune_svd", "promote")
+    assert_rows(tasks.select("task_name", "task_state"), [(name, "done") for name in names])

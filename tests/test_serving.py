@@ -1,11 +1,13 @@
 """The chain of sources behind an answer, when parts of it are missing or broken."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.models.factors import FactorModel
+from reelrank.models.loading import load_model
 from reelrank.plans import serve, train
 from reelrank.plans.serve import Service
 from reelrank.sources import schemas
@@ -15,7 +17,15 @@ IN_MODEL, WITH_LIST, STRANGER = 1, 2, 3
 
 
 def broken(*_):
-    raise OSError("This model fails on purpose.")
+    raise ValueError("This model fails on purpose.")
+
+
+def disk_full(*_):
+    raise OSError("This storage fails on purpose.")
+
+
+def failing_halfway(rows):
+    return rows.withColumn("movie_id", F.raise_error(F.lit("Stopped on purpose.")).cast("bigint"))
 
 
 @pytest.fixture
@@ -69,6 +79,31 @@ def test_a_champion_that_does_not_score_is_too(spark, published, champion, asked
     service = Service.open(spark, published, lambda: champion)
 
     assert sources(service, asked) == ["stored", "stored", "popularity"]
+    assert service.respond(asked).first().champion_error == "scoring: ValueError"
+
+
+def test_a_storage_error_fails_the_batch(spark, published, champion, asked, monkeypatch):
+    service = Service.open(spark, published, lambda: champion)
+    monkeypatch.setattr(serve, "materialize", disk_full)
+
+    with pytest.raises(OSError, match="storage"):
+        service.respond(asked)
+    with pytest.raises(OSError, match="storage"):
+        Service.open(spark, published, disk_full)
+
+
+def test_after_writes_that_fail_halfway_readers_get_the_old_whole(spark, odd, published, champion):
+    paths, lists = published.paths, frame(spark, schemas.RANKED_LISTS, [(1, 1, 1, 1.0)])
+    champion.save(paths.factor_model)
+    newer = replace(champion, users=champion.users.limit(0), movies=failing_halfway(odd.events()))
+    with pytest.raises(Exception, match="on purpose"):
+        newer.save(paths.factor_model)
+    with pytest.raises(Exception, match="on purpose"):
+        train.publish_recommendations(lists, failing_halfway(odd.movies()), paths)
+
+    loaded = load_model(spark, paths.factor_model)
+    assert (loaded.users.count(), loaded.movies.count()) == (1, 40)
+    assert Service.open(spark, published).lists.count() == 2
 
 
 def test_without_any_artifact_every_response_is_an_empty_fallback(spark, settings, asked):
@@ -93,8 +128,8 @@ def test_publishing_only_experiments_leaves_the_serving_table_alone(spark, odd,
     assert Service.open(spark, published).readiness()["list_rows"] == 2
 
 
-def test_a_service_with_its_own_tables_outlasts_a_publication(spark, odd, published, asked):
-    service = Service.open(spark, published).with_own_tables()
+def test_an_open_service_outlasts_a_publication(spark, odd, published, asked):
+    service = Service.open(spark, published)
     no_lists = frame(spark, schemas.RANKED_LISTS, [])
     train.publish_recommendations(no_lists, odd.movies(), published.paths)
 

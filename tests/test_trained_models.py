@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.models.baseline import fit_bias_baseline
 from reelrank.models.loading import load_model
 from reelrank.operators.evaluation import rmse
 from reelrank.operators.ordering import top_k_per_group
@@ -60,6 +61,13 @@ def test_every_evaluated_user_gets_ten_well_rated_unseen_movies(holdout, models,
     assert lift(lists, holdout.train) >= 0.3
 
 
+def test_the_factor_model_and_the_hybrid_beat_the_bias_baseline(holdout, models):
+    predictors = fit_bias_baseline(holdout.train), models["svd"], models["hybrid"]
+    baseline, *errors = (holdout.rating_errors(model)["rmse"] for model in predictors)
+
+    assert max(errors) < baseline
+
+
 def test_implicit_lists_find_what_users_go_on_to_like(holdout, models):
     lists = models["als"].recommend(seen=holdout.train)
     interacting_users = holdout.train.where("rating >= 3").select("user_id").distinct().count()

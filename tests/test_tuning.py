@@ -12,11 +12,30 @@ from reelrank.plans.families import FAMILIES
 from reelrank.plans.promote import NothingToPromote, promote_best
 from reelrank.plans.tracking import Run, Tracker
 from reelrank.plans.tune import tune
+from reelrank.queries import training
 from reelrank.queries.evaluation_sql import POPULARITY_LIST_QUALITY
 from reelrank.settings import Tuning
 from tests.quick_families import QUICK
 from tests.support import assert_rows, rows_of, run_sql
 
+DRAWN_FROM = {
+    "svd": {"n_factors": {20, 50, 100}, "n_epochs": {10, 20, 30}, "reg": (0.01, 0.1)},
+    "als": {"n_factors": {20, 60, 100}, "n_iterations": {10, 15, 20}, "reg": (0.001, 0.1)},
+    "hybrid": {
+        "n_trees": {100, 150, 200},
+        "max_depth": {3, 5, 7},
+        "learning_rate": (0.01, 0.2),
+        "reg": (0.1, 20),
+    },
+    "ncf": {
+        "n_factors": {32, 64, 128},
+        "dropout": (0.1, 0.4),
+        "learning_rate": (0.0001, 0.01),
+        "weight_decay": (0.000001, 0.001),
+        "n_epochs": {15},
+    },
+}
+
 
 def quick_content(inputs):
     return replace(inputs.content(), base=QUICK["svd"].defaults)
@@ -34,6 +53,36 @@ def test_draws_repeat_and_a_longer_search_extends_a_shorter_one(family):
     assert family.draw(12, seed=42)[:8] == draws != family.draw(8, seed=43)
 
 
+@pytest.mark.parametrize("name", FAMILIES)
+def test_draws_fill_their_ranges_and_stay_within_them(name):
+    draws = FAMILIES[name].draw(2_000, seed=42)
+    for setting, allowed in DRAWN_FROM[name].items():
+        values = {getattr(params, setting) for params in draws}
+        if isinstance(allowed, set):
+            assert values == allowed
+        else:
+            assert allowed[0] <= min(values) < 1.05 * allowed[0]
+            assert 0.95 * allowed[1] < max(values) <= allowed[1]
+
+
+def test_a_full_search_of_the_factor_model_beats_the_mean_by_a_tenth(spark, medium):
+    trials, holdout = training.tune_biased_mf(spark, medium.folder).toPandas(), medium.holdout()
+    misses = holdout.validation.toPandas().rating - holdout.train.toPandas().rating.mean()
+
+    assert (len(trials), trials.shortlisted.sum(), trials.selected.sum()) == (8, 3, 1)
+    assert trials.rmse.min() <= 0.9 * (misses**2).mean() ** 0.5
+
+
+def test_a_diverged_trial_does_not_stop_the_others(odd, settings):
+    rates = iter([1e30, 0.001])
+    space = {**QUICK["ncf"].space, "learning_rate": lambda _: next(rates)}
+    family, two_trials = replace(QUICK["ncf"], space=space), replace(settings, tuning=Tuning(2))
+
+    lost, won = tune(family, odd.holdout(), two_trials)
+    assert lost["diverged"] and "rmse" not in lost and not lost["shortlisted"]
+    assert won["selected"] and not won["diverged"]
+
+
 @pytest.mark.parametrize("family", QUICK.values(), ids=QUICK)
 def test_a_search_shortlists_selects_logs_saves_and_registers(spark, small, settings, family):
     settings, holdout = replace(settings, tuning=Tuning(trials=3, shortlist=2)), small.holdout()
