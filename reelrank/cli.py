@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.models.base import Recommender
 from reelrank.plans import compare, preprocess, promote, retrain, serve, train, tune, validate
-from reelrank.plans.deliveries import RatingStore
+from reelrank.plans.experiment import item_item_experiment
 from reelrank.plans.families import FAMILIES, HYBRID
 from reelrank.plans.holdout import Holdout, assess_on_test
+from reelrank.plans.refresh import DeliveryStore
 from reelrank.plans.tracking import Tracker, new_label, now
 from reelrank.session import build_session
 from reelrank.settings import BadSettings, Paths, Settings, load_settings
 from reelrank.sources import delimited, schemas
 from reelrank.sources.keyed import valid_label
 from reelrank.sources.scratch import new_folder
-from reelrank.sources.tables import overwrite
 from reelrank.streaming import dashboards, evaluation, ratings, responses
 from reelrank.streaming.runner import LiveTable, Sink, read_stream
 
@@ -72,6 +72,11 @@ def run_compare(spark: SparkSession, settings: Settings, _: Namespace) -> object
     return compare.compare_families(_holdout(spark, settings), content, settings)
 
 
+def run_experiment(spark: SparkSession, settings: Settings, args: Namespace) -> object:
+    """Fit, measure and register the item-to-item model, without touching what is served."""
+    return item_item_experiment(spark, settings, args.label)
+
+
 def run_promote(spark: SparkSession, settings: Settings, args: Namespace) -> object:
     """Make the best model ever trained the champion."""
     return promote.promote_best(Tracker(spark, settings), args.label)
@@ -91,12 +96,18 @@ def run_retrain(spark: SparkSession, settings: Settings, args: Namespace) -> obj
 
 
 def run_merge(spark: SparkSession, settings: Settings, args: Namespace) -> object:
-    """Merge a delivery of rating files into the rating store and refresh its statistics."""
-    store = RatingStore(spark, settings.paths.store)
-    winners = store.merge(delimited.read_rows(spark, args.input, schemas.RATINGS), args.label)
-    store.refresh_statistics()
+    """Merge a delivery into the store, and on request bring the processed tables up to date."""
+    files = {"ratings": args.input, "movies": args.movies, "users": args.users}
+    raw = {
+        name: delimited.read_rows(spark, path, delimited.FILE_SCHEMAS[name])
+        for name, path in files.items()
+        if path
+    }
+    store = DeliveryStore(spark, settings.paths)
+    store.merge(raw, args.label)
     if args.publish:
-        overwrite(store.ratings(), settings.paths.processed_table("ratings"))
+        store.publish()
+    winners = store.ratings.events.written_under(args.label)
     return {"delivery": args.label, "winning_events": winners.count()}
 
 
@@ -109,17 +120,15 @@ def run_publish(spark: SparkSession, settings: Settings, args: Namespace) -> obj
 
 def run_ready(spark: SparkSession, settings: Settings, _: Namespace) -> object:
     """Tell whether the published artifacts suffice to serve."""
-    readiness = serve.open_deployed(spark, settings).readiness()
-    if not readiness["is_ready"]:
-        raise JobFailed(f"Not ready: {readiness['health_status']}.")
-    return readiness
+    return _ready_service(spark, settings).readiness()
 
 
 def run_serve(spark: SparkSession, settings: Settings, args: Namespace) -> object:
     """Answer a batch of logged requests, setting the rejected ones aside."""
+    service = _ready_service(spark, settings)
     log = spark.read.schema(schemas.REQUESTS).parquet(args.input)
     serve.set_rejects_aside(log, settings, f"{args.output}/rejected")
-    answers = serve.open_deployed(spark, settings).answer_into(log, f"{args.output}/answers")
+    answers = service.answer_into(log, f"{args.output}/answers")
     return {"served_movies": answers.count()}
 
 
@@ -159,6 +168,13 @@ RATING_STREAMS = {
 }
 
 
+def _ready_service(spark: SparkSession, settings: Settings) -> serve.Service:
+    service = serve.open_deployed(spark, settings)
+    if not (readiness := service.readiness())["is_ready"]:
+        raise JobFailed(f"Not ready: {readiness['health_status']}.")
+    return service
+
+
 def _champion(spark: SparkSession, settings: Settings) -> Recommender:
     champion = serve.open_deployed(spark, settings).champion
     if champion is None:
@@ -194,13 +210,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     tuning = command(run_tune)
     tuning.add_argument("family", choices=FAMILIES)
-    for options in (tuning, command(run_promote), command(run_retrain)):
+    for options in (tuning, *map(command, (run_experiment, run_promote, run_retrain))):
         options.add_argument("--label", type=valid_label, help="names the job; repeat it to resume")
 
     merging = command(run_merge)
     merging.add_argument("input", help="a rating file, or a folder of them")
     merging.add_argument("--label", type=valid_label, required=True, help="names the delivery")
-    merging.add_argument("--publish", action="store_true", help="replace the processed ratings too")
+    merging.add_argument("--movies", help="catalogue rows that replace those with the same ids")
+    merging.add_argument("--users", help="profiles that replace those with the same ids")
+    merging.add_argument("--publish", action="store_true", help="replace the processed tables too")
     command(run_publish).add_argument("input", help="a Parquet table of lists by model_name")
 
     serving = command(run_serve)

@@ -4,6 +4,7 @@ from reelrank.queries.features_sql import RELEVANT_MOVIES
 from reelrank.queries.inputs_sql import (
     CLEAN_MOVIES,
     CLEAN_USERS,
+    IS_USABLE,
     MOVIE_VECTORS,
     PREDICTIONS,
     RATIO_SPLIT,
@@ -162,3 +163,38 @@ FROM (
     WHERE user_id IS NOT NULL
 ) GROUP BY hour_start, fallback
 """
+
+PROMOTION_AUDIT = f"""
+WITH lists AS MATERIALIZED (
+    SELECT run_id, user_id, min_by(movie_id, (-score, movie_id), 10) AS movies
+    FROM (
+        SELECT run_id, user_id, movie_id,
+            list_dot_product(u.factors::DOUBLE[], m.factors::DOUBLE[]) AS score
+        FROM (FROM run_user_factors WHERE {IS_USABLE}) u
+        JOIN (FROM run_movie_factors WHERE {IS_USABLE}) m USING (run_id)
+    ) ANTI JOIN ({TEMPORAL_TRAIN}) USING (user_id, movie_id) GROUP BY ALL
+), quality AS (
+    SELECT move_id, {_MEANS} FROM (
+        SELECT *, {_PER_USER} FROM (SELECT *, 'validation' AS split_name FROM champion_moves)
+        LEFT JOIN ({RELEVANT_MOVIES}) USING (split_name) LEFT JOIN lists USING (run_id, user_id)
+    ) GROUP BY move_id
+), moves AS (
+    SELECT *, lag(run_id) OVER past AS earlier_run, lag(f1_at_10) OVER past AS earlier_f1
+    FROM champion_moves JOIN quality USING (move_id) WINDOW past AS (ORDER BY moved_at, move_id)
+), kept AS (
+    SELECT move_id, count(*) AS users,
+        avg(len(list_intersect(later.movies, earlier.movies)) / len(earlier.movies)) AS kept_share
+    FROM moves JOIN lists later USING (run_id)
+    JOIN lists earlier ON earlier.run_id = earlier_run AND earlier.user_id = later.user_id
+    GROUP BY move_id
+)
+SELECT move_id, version_no, run_id, served_users,
+    served_users - coalesce(users, 0) AS gained_users,
+    earlier_users - coalesce(users, 0) AS lost_users,
+    kept_share, f1_at_10, coalesce(round(f1_at_10, 9) < round(earlier_f1, 9), false) AS regressed
+FROM (
+    SELECT *, (SELECT count(*) FROM lists WHERE lists.run_id = moves.run_id) AS served_users,
+        (SELECT count(*) FROM lists WHERE lists.run_id = earlier_run) AS earlier_users
+    FROM moves
+) LEFT JOIN kept USING (move_id)
+"""

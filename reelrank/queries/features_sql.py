@@ -1,7 +1,13 @@
 """DuckDB statements of what the feature queries return."""
 
 from reelrank.operators.features import GENRE_FLAGS, MOVIE_FEATURES, USER_FEATURES
-from reelrank.queries.ingestion_sql import CLEAN_RATINGS, entity_statistics
+from reelrank.queries.ingestion_sql import (
+    CLEAN_RATINGS,
+    DELIVERED_MOVIES,
+    DELIVERED_RATINGS,
+    DELIVERED_USERS,
+    entity_statistics,
+)
 from reelrank.queries.inputs_sql import (
     CLEAN_MOVIES,
     CLEAN_USERS,
@@ -33,6 +39,15 @@ LEFT JOIN ({USER_STATISTICS}) USING (user_id)
 LEFT JOIN ({MOVIE_STATISTICS}) USING (movie_id)
 """
 
+INTERACTIONS_AFTER_DELIVERY = f"""
+WITH later_ratings AS (FROM raw_ratings UNION ALL {DELIVERED_RATINGS}), later_movies AS (
+    FROM raw_movies ANTI JOIN ({DELIVERED_MOVIES}) USING (movie_id) UNION ALL {DELIVERED_MOVIES}
+), later_users AS (
+    FROM raw_users ANTI JOIN ({DELIVERED_USERS}) USING (user_id) UNION ALL {DELIVERED_USERS}
+)
+{INTERACTIONS.replace("raw_", "later_")}
+"""
+
 GENRE_COUNTS = f"""
 SELECT genre, count(*) AS movie_count
 FROM (SELECT unnest(genre_array) AS genre FROM ({CLEAN_MOVIES})) GROUP BY ALL

@@ -9,6 +9,7 @@ from reelrank.operators import cleaning, quality, splits
 from reelrank.operators.joins import union_all
 from reelrank.plans import preprocess, validate
 from reelrank.plans.deliveries import RatingStore
+from reelrank.plans.refresh import DeliveryStore
 from reelrank.queries.inputs import LINE_TABLES, Inputs, new_sink, new_workspace
 from reelrank.session import side_by_side
 from reelrank.sources import delimited
@@ -150,6 +151,16 @@ def _history_and_delivery(spark: SparkSession, sf_dir: str) -> tuple[RatingStore
     return store, delivered
 
 
+def refresh_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored interactions after the delivery has been applied to all processed tables."""
+    inputs, paths = Inputs(spark, sf_dir), new_workspace(spark, "refresh").paths
+    store = DeliveryStore(spark, paths)
+    side_by_side(spark, lambda: store.merge(inputs.raw(), "history"), lambda: inputs.deliver(paths))
+    store.publish()
+    store.merge({name: preprocess.read_raw(spark, paths, name) for name in LINE_TABLES}, "delivery")
+    return store.publish()["interactions"]
+
+
 def stream_latest_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of current ratings, as maintained from the stream of rating events."""
     events = Inputs(spark, sf_dir).stream("raw_ratings")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.models.factors import FactorModel
 from reelrank.operators import cleaning, splits
@@ -72,6 +73,14 @@ class Inputs:
     def saved_model(self) -> FactorModel:
         return FactorModel.from_export(self.table("user_factors"), self.table("movie_factors"))
 
+    def promoted_models(self) -> dict[int, FactorModel]:
+        """The model of each run that the champion alias has ever pointed to."""
+        tables = self.table("run_user_factors"), self.table("run_movie_factors")
+        return {
+            run_id: FactorModel.from_export(*(t.where(F.col("run_id") == run_id) for t in tables))
+            for [run_id] in self.table("champion_moves").select("run_id").distinct().collect()
+        }
+
     def deliver(self, paths: Paths, *names: str) -> None:
         """Lay out the delivered lines of the named raw files, or of all three, as those files."""
 

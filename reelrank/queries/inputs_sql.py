@@ -64,9 +64,9 @@ FROM (
 
 TEMPORAL_TRAIN = f"SELECT * FROM ({TEMPORAL_SPLIT}) WHERE split_name = 'train'"
 
-_USABLE = "len(factors) = 8 AND len([x FOR x IN factors IF isfinite(x)]) = 8"
-USER_VECTORS = f"SELECT user_id, factors::DOUBLE[] AS u FROM user_factors WHERE {_USABLE}"
-MOVIE_VECTORS = f"SELECT movie_id, factors::DOUBLE[] AS m FROM movie_factors WHERE {_USABLE}"
+IS_USABLE = "len(factors) = 8 AND len([x FOR x IN factors IF isfinite(x)]) = 8"
+USER_VECTORS = f"SELECT user_id, factors::DOUBLE[] AS u FROM user_factors WHERE {IS_USABLE}"
+MOVIE_VECTORS = f"SELECT movie_id, factors::DOUBLE[] AS m FROM movie_factors WHERE {IS_USABLE}"
 
 REQUESTS = "SELECT * FROM api_requests QUALIFY 1 = row_number() OVER (PARTITION BY request_id)"
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelrank.operators import counters, drift, monitoring
+from reelrank.operators import audits, counters, drift, monitoring
+from reelrank.operators.serving import LIVE_MODEL
 from reelrank.queries.inputs import Inputs, new_sink
 from reelrank.sources.scratch import materialize, new_folder
 from reelrank.sources.tables import overwrite
@@ -83,6 +85,15 @@ def _drift_since_first_day(hourly: DataFrame) -> DataFrame:
     return drift.drift_since(hourly, baseline)
 
 
+def fallback_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each hour's answers fell back: unserved lists, uncovered raters, new or unknown users."""
+    inputs = Inputs(spark, sf_dir)
+    listed = inputs.table("stored_lists").where(F.col("model_name") == LIVE_MODEL)
+    covered = listed.select("user_id").union(inputs.saved_model().users.select("user_id"))
+    log, registered = inputs.requests(), inputs.table("raw_users")
+    return audits.fallback_causes(log, covered, inputs.events(), registered)
+
+
 def service_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The service's counters and histograms over the whole log, unaffected by restarts."""
     inputs = Inputs(spark, sf_dir)

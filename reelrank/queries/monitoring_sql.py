@@ -5,6 +5,7 @@ from reelrank.queries.inputs_sql import (
     IS_PREDICTION,
     PREDICTIONS,
     REQUESTS,
+    USER_VECTORS,
     period_of,
 )
 
@@ -187,3 +188,22 @@ SELECT metric, endpoint, outcome, fallback, year_bucket, upper_bound, value::DOU
     UNION ALL BY NAME {_histogram_samples(_ENTRIES, "fallback", "score", _SCORE_BOUNDS)}
 )
 """
+
+FALLBACK_CAUSES = f"""
+SELECT hour_start, cause, count(*) AS fallbacks, count(DISTINCT user_id) AS affected_users,
+    100 * count(*) / any_value(answers) AS fallback_pct
+FROM (
+    SELECT {period_of(3600)} AS hour_start, user_id, fallback,
+        count(*) OVER (PARTITION BY hour_start) AS answers,
+        CASE WHEN user_id IN (SELECT user_id FROM stored_lists WHERE model_name = 'live')
+                OR user_id IN (SELECT user_id FROM ({USER_VECTORS})) THEN 'list_not_served'
+            WHEN EXISTS (
+                SELECT 1 FROM raw_ratings r
+                WHERE r.user_id = p.user_id AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5
+                    AND rated_at > 0 AND rated_at::HUGEINT * 1000000 < epoch_us(requested_at)
+            ) THEN 'not_in_model'
+            WHEN user_id IN (SELECT user_id FROM raw_users) THEN 'no_ratings'
+            ELSE 'unknown_user' END AS cause
+    FROM ({PREDICTIONS}) p
+) WHERE fallback GROUP BY hour_start, cause
+"""

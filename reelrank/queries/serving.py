@@ -14,7 +14,7 @@ from reelrank.session import run_together, side_by_side
 from reelrank.settings import Settings
 from reelrank.sources.scratch import new_folder
 from reelrank.sources.tables import from_records
-from reelrank.streaming.responses import answer_stream
+from reelrank.streaming.responses import ALWAYS, Move, answer_stream, answer_stream_with_reloads
 
 
 def validate_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,7 +41,22 @@ def stream_serve_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     service = Service.open(spark, _published(inputs), inputs.saved_model)
     responses = answer_stream(inputs.stream("api_requests"), service, new_sink(spark, "responses"))
-    return responses.when_caught_up().drop("list_source")
+    return responses.when_caught_up().drop("list_source", "champion_error")
+
+
+def stream_champion_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replay the request stream, switching at each reload to the version then promoted."""
+    inputs = Inputs(spark, sf_dir)
+    settings, models = _published(inputs), inputs.promoted_models()
+    run_together(spark, lambda run: models[run].save(settings.paths.run_model(run)), models)
+
+    in_order = inputs.table("champion_moves").sort("moved_at", "move_id")
+    rows = in_order.select(F.unix_micros("moved_at"), "version_no", "run_id").collect()
+    moves = [Move(ALWAYS), *(Move(*row) for row in rows)]
+    start = inputs.requests().agg(F.zeroifnull(F.min(F.unix_micros("requested_at")))).first()[0]
+    history = moves[sum(move.since <= start for move in moves) - 1 :]
+    log, sink = inputs.stream("api_requests"), new_sink(spark, "reloading-responses")
+    return answer_stream_with_reloads(log, settings, sink, history).when_caught_up()
 
 
 def movie_metadata_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.models.base import Recommender
 from reelrank.models.loading import load_model
 from reelrank.operators import requests
+from reelrank.operators.joins import union_all
 from reelrank.operators.requests import RECOMMENDATION_ENDPOINT, RELOAD_ENDPOINT
 from reelrank.plans.serve import Service
 from reelrank.plans.tracking import Tracker
@@ -22,57 +23,75 @@ from reelrank.streaming.runner import LiveTable, Sink
 RESPONSE_SCHEMA = (
     "request_id bigint, user_id bigint, effective_k int, list_source string, fallback boolean, "
     "recommendations array<struct<movie_id: bigint, title: string, genres: string, score: double, "
-    "item_rank: int, release_year: int>>"
+    "item_rank: int, release_year: int>>, champion_error string"
 )
 VERSIONED_RESPONSE_SCHEMA = f"{RESPONSE_SCHEMA}, requested_at timestamp, champion_version bigint"
 BEFORE_FIRST_BATCH = -1
+ALWAYS = -(2**63) + 1
+
+
+class Move(NamedTuple):
+    """From ``since`` on, in epoch microseconds, a version is the champion."""
+
+    since: int
+    version_no: int | None = None
+    run_id: int | None = None
 
 
 def answer_stream(log: DataFrame, service: Service, sink: Sink) -> LiveTable:
-    """Append one response for each acceptable request, from a service that stays as it is."""
-    accepted = _accepted(requests.validate(log, service.settings.serving))
-    return _append(accepted, lambda batch, _: service.respond(batch), sink, RESPONSE_SCHEMA)
+    """Append one response for each acceptable request, from a service that stays as it is.
+
+    The other requests go to the table at ``rejected_path``, each with its reason.
+    """
+
+    def respond(verdicts: DataFrame, batch_id: int) -> DataFrame:
+        return service.respond(_accepted(verdicts, sink, batch_id))
+
+    return _append(requests.validate(log, service.settings.serving), respond, sink, RESPONSE_SCHEMA)
 
 
-def answer_stream_with_reloads(log: DataFrame, settings: Settings, sink: Sink) -> LiveTable:
-    """Answer from the registry's champion, and look it up again whenever a reload is requested.
+def answer_stream_with_reloads(
+    log: DataFrame, settings: Settings, sink: Sink, history: Sequence[Move] | None = None
+) -> LiveTable:
+    """Answer from the champion, and look it up again whenever a reload is requested.
 
-    Promoting or publishing alone changes nothing. From a reload request on, by request time within
-    its batch, answers come from the model that the alias then points to and from the serving tables
-    as they then are. Each response names its ``champion_version``, or null if none could be loaded.
+    Promoting alone changes nothing. A request is answered by what the last reload before its own
+    time loaded, however late it arrives. The response names that ``champion_version``, or has a
+    ``champion_error`` instead. A reload asks the registry, unless a past log is replayed with the
+    alias's ``history``, whose first move is the one that the service starts with.
     """
-    deployments = _Deployments(log.sparkSession, settings, f"{sink.path}/_champions")
-    deployments.after_batch(BEFORE_FIRST_BATCH, reloaded=True)
+    deployments = _Deployments(log.sparkSession, settings, f"{sink.path}/_champions", history)
 
     def respond(batch: DataFrame, batch_id: int) -> DataFrame:
-        time, is_reload = F.unix_micros("requested_at"), F.col("endpoint") == RELOAD_ENDPOINT
-        reload_time = batch.where(is_reload).agg(F.min(time)).first()[0]
-        before = deployments.after_batch(batch_id - 1)
-        after = deployments.after_batch(batch_id, reloaded=reload_time is not None)
-        deployments.close_all_but(before)
-
-        asked = _accepted(requests.with_verdict(batch.where(~is_reload), settings.serving))
-        if reload_time is None:
-            return deployments.respond(before, asked)
-        earlier = deployments.respond(before, asked.where(time < reload_time))
-        return earlier.unionByName(deployments.respond(after, asked.where(time >= reload_time)))
+        is_reload = F.col("endpoint") == RELOAD_ENDPOINT
+        loads = deployments.after_batch(batch_id, batch.where(is_reload))
+        verdicts = requests.with_verdict(batch.where(~is_reload), settings.serving)
+        return deployments.respond(loads, _accepted(verdicts, sink, batch_id))
 
     relevant = log.where(F.col("endpoint").isin(RECOMMENDATION_ENDPOINT, RELOAD_ENDPOINT))
     arrivals = requests.once(relevant, "endpoint", "user_id", "k")
     return _append(arrivals, respond, sink, VERSIONED_RESPONSE_SCHEMA)
 
 
-def _accepted(verdicts: DataFrame) -> DataFrame:
+def rejected_path(sink: Sink) -> str:
+    return f"{sink.path}_rejected"
+
+
+def _accepted(verdicts: DataFrame, sink: Sink, batch_id: int) -> DataFrame:
+    _write_batch(verdicts.where(~F.col("accepted")), rejected_path(sink), batch_id)
     return verdicts.where("accepted").drop("accepted", "reject_reason", "endpoint")
 
 
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Give each batch a partition of the table, which a replay overwrites instead of repeating."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
 def _append(
     stream: DataFrame, respond: Callable[[DataFrame, int], DataFrame], sink: Sink, schema: str
 ) -> LiveTable:
-    """Give each batch a partition of the table, which a replay overwrites instead of repeating."""
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        respond(batch, batch_id).write.mode("overwrite").parquet(f"{sink.path}/batch={batch_id}")
+        _write_batch(respond(batch, batch_id), sink.path, batch_id)
 
     def read() -> DataFrame:
         return read_or_empty(stream.sparkSession, sink.path, schema).drop("batch")
@@ -80,48 +99,78 @@ def _append(
     return LiveTable(sink.for_each_batch(stream, write), read)
 
 
-class _Deployment(NamedTuple):
-    """What a look at the registry found. Each reload is a new one, even of the same version."""
+def _in_force(times: list[int]) -> Column:
+    """The index of the last of the ascending times that is not after the request's."""
+    later = F.lit(times[1:]).cast("array<bigint>")
+    return F.size(F.filter(later, lambda since: since <= F.unix_micros("requested_at")))
 
-    loaded_in_batch: int
-    version_no: int | None = None
-    run_id: int | None = None
+
+class _Load(NamedTuple):
+    """What a reload at ``since`` found. Each batch loads afresh, even the same version."""
+
+    since: int
+    batch_id: int
+    version_no: int | None
+    run_id: int | None
 
 
 class _Deployments:
-    """What is in service after each batch. It is stored, so a replay or restart decides alike."""
-
-    def __init__(self, spark: SparkSession, settings: Settings, folder: str):
-        self.spark, self.settings, self.folder = spark, settings, folder
-        self.services: dict[_Deployment, Service] = {}
-
-    def after_batch(self, batch_id: int, reloaded: bool = False) -> _Deployment:
-        path = f"{self.folder}/{batch_id}.json"
-        if stored := filesystem.read_json(self.spark, path):
-            return _Deployment(**stored)
-        deployment = self._look_up(batch_id) if reloaded else self.after_batch(batch_id - 1)
-        filesystem.write_json(self.spark, path, deployment._asdict())
-        return deployment
-
-    def respond(self, deployment: _Deployment, asked: DataFrame) -> DataFrame:
-        if deployment not in self.services:
-            opened = Service.open(self.spark, self.settings, lambda: self._load(deployment))
-            self.services[deployment] = opened.with_own_tables()
-        service = self.services[deployment]
-        version = F.lit(deployment.version_no if service.champion else None).cast("bigint")
-        return service.respond(asked).withColumn("champion_version", version)
-
-    def close_all_but(self, current: _Deployment) -> None:
-        for deployment in self.services.keys() - {current}:
-            self.services.pop(deployment).close()
-
-    def _look_up(self, batch_id: int) -> _Deployment:
+    """Every load so far. They are stored after each batch, so a replay or restart decides alike."""
+
+    def __init__(
+        self, spark: SparkSession, settings: Settings, folder: str, history: Sequence[Move] | None
+    ):
+        self.spark, self.settings, self.folder, self.history = spark, settings, folder, history
+        self.services: dict[tuple, Service] = {}
+        if not self._stored(BEFORE_FIRST_BATCH):
+            _, *champion = self._moves()[0]
+            self._store(BEFORE_FIRST_BATCH, [_Load(ALWAYS, BEFORE_FIRST_BATCH, *champion)])
+
+    def after_batch(self, batch_id: int, reloads: DataFrame) -> list[_Load]:
+        """The loads in order of time. Only a batch's first reload after each move adds one."""
+        if not self._stored(batch_id):
+            moves = self._moves()
+            by_move = reloads.groupBy(_in_force([move.since for move in moves]))
+            firsts = by_move.agg(F.min(F.unix_micros("requested_at"))).collect()
+            added = [_Load(time, batch_id, *moves[index][1:]) for index, time in firsts]
+            self._store(batch_id, sorted(self._stored(batch_id - 1) + added))
+        return self._stored(batch_id)
+
+    def respond(self, loads: list[_Load], asked: DataFrame) -> DataFrame:
+        """Ask each service that the batch needs once, and close the others but for the newest."""
+        placed = asked.withColumn("load", _in_force([load.since for load in loads]))
+        in_use = {row.load for row in placed.select("load").distinct().collect()}
+        needed = defaultdict(list)
+        for index in in_use | {len(loads) - 1}:
+            needed[loads[index].batch_id, loads[index].run_id].append(index)
+        for key in self.services.keys() - needed:
+            self.services.pop(key).close()
+        for key in needed.keys() - self.services:
+            self.services[key] = self._open(run_id=key[1])
+
+        responses = union_all(
+            self.services[key].respond(placed.where(F.col("load").isin(indexes)))
+            for key, indexes in needed.items()
+        )
+        versions = F.lit([load.version_no for load in loads]).cast("array<bigint>")
+        version = F.when(F.isnull("champion_error"), F.get(versions, "load"))
+        return responses.withColumn("champion_version", version).drop("load")
+
+    def _moves(self) -> Sequence[Move]:
+        if self.history:
+            return self.history
         champion = Tracker(self.spark, self.settings).champion()
-        if champion is None:
-            return _Deployment(batch_id)
-        return _Deployment(batch_id, champion.version_no, champion.run_id)
-
-    def _load(self, deployment: _Deployment) -> Recommender | None:
-        if deployment.run_id is None:
-            return None
-        return load_model(self.spark, self.settings.paths.run_model(deployment.run_id))
+        return [Move(ALWAYS, champion.version_no, champion.run_id) if champion else Move(ALWAYS)]
+
+    def _open(self, run_id: int | None) -> Service:
+        if run_id is None:
+            return Service.open(self.spark, self.settings)
+        path = self.settings.paths.run_model(run_id)
+        return Service.open(self.spark, self.settings, lambda: load_model(self.spark, path))
+
+    def _stored(self, batch_id: int) -> list[_Load]:
+        document = filesystem.read_json(self.spark, f"{self.folder}/{batch_id}.json")
+        return [_Load(*load) for load in document["loads"]] if document else []
+
+    def _store(self, batch_id: int, loads: list[_Load]) -> None:
+        filesystem.write_json(self.spark, f"{self.folder}/{batch_id}.json", {"loads": loads})

@@ -57,11 +57,13 @@ def test_a_misspelt_setting_is_an_error(tmp_path):
         ("train", "preprocess"),
         ("promote", "no scored best model"),
         ("assess", "no champion"),
+        ("experiment", "preprocess"),
         ("ready", "model_artifacts_missing"),
+        ("serve requests --output answers", "model_artifacts_missing"),
     ],
 )
 def test_a_command_that_lacks_its_input_fails_and_says_why(run, command, complaint):
-    assert complaint in run(command, status=1)
+    assert complaint in run(*command.split(), status=1)
 
 
 def test_commands_lead_from_raw_files_to_answers(run, medium, settings, tmp_path, monkeypatch):
@@ -86,4 +88,5 @@ def test_commands_keep_stored_tables_current(run, odd, settings):
 
     assert run("merge", delivery, "--label", "week-1")["winning_events"] > 0
     assert run("merge", delivery, "--label", "resent")["winning_events"] == 0
+    assert "movies or users" in run("merge", delivery, "--label", "resent", "--publish", status=1)
     assert run("stream", "overview", source_path(odd.folder, "api_requests"))["rows"] > 0

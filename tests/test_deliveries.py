@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import cleaning, features
 from reelrank.plans.deliveries import RatingStore
-from reelrank.sources import schemas
+from reelrank.plans.preprocess import preprocess_tables, read_processed
+from reelrank.plans.refresh import DeliveryStore
+from reelrank.settings import Paths
+from reelrank.sources import filesystem, schemas
 from tests.support import assert_rows, assert_same_table, frame, rows_of
 
 
@@ -38,3 +41,22 @@ def test_a_replaced_rating_leaves_no_rounding_error_behind(spark, store):
     store.refresh_statistics()
 
     assert rows_of(store.statistics().where("entity = 'user'")) == [("user", 1, 3, 3.1, 0.0)]
+
+
+def test_processed_tables_after_a_stop_and_a_repeat_equal_a_rebuild(spark, odd, settings, tmp_path):
+    final, is_early = odd.raw(), F.hash("rating", "rated_at") % 2 == 0
+    outdated = frame(spark, schemas.MOVIES, [(1, "Working title", None)] * 3)
+    first = final | {"ratings": final["ratings"].where(is_early), "movies": outdated}
+    second = {"ratings": final["ratings"].where(~is_early), "movies": final["movies"]}
+    store = DeliveryStore(spark, Paths.under(str(tmp_path / "refreshed")))
+    store.merge(first, "week-1")
+    store.ratings.merge(second["ratings"], "week-2")
+    for _ in range(2):
+        store.merge(second, "week-2")
+    tables = store.publish()
+
+    assert tables.keys() == {output["output_name"] for output in preprocess_tables(final, settings)}
+    for name, table in tables.items():
+        assert_same_table(table, read_processed(spark, settings.paths, name), name)
+    rebuilt_report = filesystem.read_json(spark, settings.paths.quality_report)
+    assert filesystem.read_json(spark, store.paths.quality_report) == rebuilt_report

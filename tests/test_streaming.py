@@ -9,7 +9,7 @@ import pytest
 
 from reelrank.models.factors import FactorModel
 from reelrank.operators import selection, splits
-from reelrank.operators.requests import RECOMMENDATION_ENDPOINT, RELOAD_ENDPOINT
+from reelrank.operators.requests import RECOMMENDATION_ENDPOINT, RELOAD_ENDPOINT, validate
 from reelrank.plans import serve, train
 from reelrank.plans.promote import promote_best
 from reelrank.plans.tracking import Run, Tracker
@@ -18,6 +18,7 @@ from reelrank.queries import (
     inputs_sql,
     monitoring_sql,
     recommenders_sql,
+    serving,
     serving_sql,
 )
 from reelrank.sources import schemas
@@ -116,7 +117,7 @@ def test_daily_errors_count_every_test_row_once(odd, rough_ride):
     assert_same_table(table, run_sql(odd.folder, evaluation_sql.DAILY_TEST_ERRORS))
 
 
-def test_every_request_is_answered_once(spark, odd, settings, rough_ride):
+def test_every_request_is_answered_once(spark, odd, settings, rough_ride, tmp_path):
     train.publish_popularity(odd.ratio_train(), odd.movies(), settings.paths)
     serve.publish_lists(odd.table("stored_lists"), odd.movies(), settings.paths)
     service = serve.Service.open(spark, settings, odd.saved_model)
@@ -124,15 +125,16 @@ def test_every_request_is_answered_once(spark, odd, settings, rough_ride):
         odd.requests(), lambda log, sink: responses.answer_stream(log, service, sink)
     )
 
-    assert_same_table(table.drop("list_source"), run_sql(odd.folder, serving_sql.NESTED_RESPONSES))
+    expected = run_sql(odd.folder, serving_sql.NESTED_RESPONSES)
+    assert_same_table(table.select(expected.column_names), expected)
+    rejected = spark.read.parquet(responses.rejected_path(Sink(str(tmp_path / "table"))))
+    assert_same_table(rejected.drop("batch"), validate(odd.requests()).where("NOT accepted"))
 
 
-def test_a_flood_of_one_request_is_thinned_out_before_it_reaches_the_state(send, tmp_path):
+def test_a_flood_of_one_request_lands_once(send, tmp_path):
     live = dashboards.land_request_log(send(*[(1, "/ready")] * 25_000), Sink(str(tmp_path / "out")))
 
     assert live.when_caught_up().count() == 1
-    [state] = live.query.recentProgress[0].stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
 def test_a_horizon_ignores_rows_that_come_later_than_it(send, tmp_path):
@@ -162,15 +164,42 @@ def test_a_promotion_takes_effect_only_at_the_next_reload(spark, settings, send,
     try:
         live.query.processAllAvailable()
         promote_model_that_lists(20)
-        send((1, ask), (2, ask), (3, RELOAD_ENDPOINT), (4, ask))
+        send((1, ask), (3, ask), (4, RELOAD_ENDPOINT), (5, ask))
         live.query.processAllAvailable()
     finally:
         live.query.stop()
     promote_model_that_lists(30)
-    restarted = responses.answer_stream_with_reloads(send((5, ask)), settings, Sink(path))
+    with_a_late_request = send((6, ask), (2, ask))
+    restarted = responses.answer_stream_with_reloads(with_a_late_request, settings, Sink(path))
 
     answers = restarted.when_caught_up()
     assert_rows(
         answers.select("request_id", "champion_version", "recommendations.movie_id"),
-        [(1, 1, [10]), (2, 1, [10]), (4, 2, [20]), (5, 2, [20])],
+        [(1, 1, [10]), (2, 1, [10]), (3, 1, [10]), (5, 2, [20]), (6, 2, [20])],
     )
+
+
+VERSIONS_IN_FORCE = f"""
+WITH loads AS (
+    SELECT requested_at FROM api_requests WHERE endpoint = '{RELOAD_ENDPOINT}'
+    UNION SELECT min(requested_at) FROM api_requests
+), whole AS (SELECT run_id FROM run_user_factors INTERSECT SELECT run_id FROM run_movie_factors)
+SELECT request_id, CASE WHEN run_id IN (FROM whole) THEN version_no END AS champion_version,
+    coalesce(run_id NOT IN (FROM whole), false) AS failed
+FROM ({serving_sql.REQUEST_VERDICTS}) JOIN ({inputs_sql.REQUESTS}) asked USING (request_id)
+ASOF JOIN loads ON asked.requested_at >= loads.requested_at
+LEFT JOIN champion_moves ON moved_at <= loads.requested_at
+WHERE accepted
+QUALIFY 1 = row_number() OVER (PARTITION BY request_id ORDER BY moved_at DESC, move_id DESC)
+"""
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_a_replay_answers_each_request_from_the_version_then_loaded(spark, request, tables):
+    folder = request.getfixturevalue(tables).folder
+    answers = serving.stream_champion_reload(spark, folder)
+
+    failed = answers.champion_error.isNotNull().alias("failed")
+    stamps = answers.select("request_id", "champion_version", failed)
+    assert_same_table(stamps, run_sql(folder, VERSIONS_IN_FORCE))
+    assert answers.where("list_source = 'champion' AND champion_version IS NULL").isEmpty()

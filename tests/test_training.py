@@ -8,13 +8,14 @@ import pytest
 from reelrank.models.loading import load_model
 from reelrank.operators import evaluation, splits
 from reelrank.plans import preprocess, serve, train, validate
+from reelrank.plans.experiment import item_item_experiment
 from reelrank.plans.retrain import retrain
 from reelrank.plans.tracking import Tracker
-from reelrank.queries import training
+from reelrank.queries import evaluation_sql, recommenders_sql, training
 from reelrank.settings import Tuning
 from reelrank.sources import filesystem
 from tests.quick_families import QUICK
-from tests.support import assert_ranked_lists, assert_rows
+from tests.support import assert_ranked_lists, assert_rows, assert_same_table, rows_of, run_sql
 
 
 def broken(*_):
@@ -49,7 +50,7 @@ def test_metrics_match_what_was_published_even_if_logging_fails(spark, odd, sett
 
     test = splits.rows_of(odd.ratio_split(), splits.TEST)
     model = load_model(spark, settings.paths.factor_model)
-    lists = spark.read.parquet(settings.paths.recommendations)
+    lists = serve.Service.open(spark, settings).lists
     assert filesystem.read_json(spark, settings.paths.metrics) == metrics
     assert len(assert_ranked_lists(lists)) == metrics["recommendation_rows"]
     assert_rows(
@@ -62,6 +63,35 @@ def test_metrics_match_what_was_published_even_if_logging_fails(spark, odd, sett
     )
 
 
+def test_the_item_to_item_model_is_saved_and_registered_but_not_served(spark, odd, settings):
+    paths, tracker = settings.paths, Tracker(spark, settings)
+    preprocess.preprocess_tables(odd.raw(), settings)
+    filesystem.write_json(spark, paths.metrics, {"rmse": 0.9})
+    metrics = item_item_experiment(spark, settings)
+
+    lists = run_sql(odd.folder, recommenders_sql.NEIGHBOUR_LISTS)
+    [version], [run] = tracker.registry.read().collect(), tracker.runs.read().collect()
+    assert_same_table(load_model(spark, paths.run_model(version.run_id)).recommend(), lists)
+    assert_same_table(spark.read.parquet(paths.experiments).select(lists.column_names), lists)
+    assert (version.model_name, version.version_no, version.is_champion) == ("item_item", 1, False)
+    assert filesystem.read_json(spark, paths.metrics) == {"rmse": 0.9, "item_item": metrics}
+    assert run.metrics == metrics and not Path(paths.serving).exists()
+
+    [(users, _, precision)] = rows_of(run_sql(odd.folder, evaluation_sql.NEIGHBOUR_PRECISION))
+    assert (metrics["evaluated_users"], metrics["item_item_precision_at_10"]) == (users, precision)
+    chart = rows_of(run_sql(odd.folder, recommenders_sql.POPULARITY_RANKING))
+    test = splits.liked_pairs(splits.rows_of(odd.ratio_split(), splits.TEST))
+    liked = rows_of(test.join(odd.ratio_train(), "user_id", "left_semi"))
+    hits = sum(movie in [row[0] for row in chart if row[1] <= 10] for _, movie in liked)
+    assert metrics["popularity_precision_at_10"] == pytest.approx(hits / 10 / len(dict(liked)))
+
+
+def test_an_experiment_without_ratings_measures_zeros(spark, empty):
+    outcome = training.item_item_experiment(spark, empty.folder)
+
+    assert_rows(outcome.drop("train_seconds"), [(0,) * 9])
+
+
 def test_the_published_model_beats_the_mean(spark, medium):
     outcome = training.train_and_publish(spark, medium.folder).first()
 
