@@ -37,8 +37,8 @@ from reelrank.sources.scratch import materialize, releasing_intermediates
 POSTINGS_PER_SHARD = 1_000_000
 # A shingle that so many documents of one chunk have is common, and its list is never gathered.
 COMMON_IN_CHUNK = 8
-# A list's rank is its length, followed by so many bits that tell lists of equal length apart.
-NAME_BITS, COMMON_LENGTH = 42, (1 << 20) - 1
+# A list's rank is the binary logarithm of its length, followed by so many bits for its name.
+NAME_BITS, COMMON_MAGNITUDE = 56, 64
 # What a document costs a search besides its shingles, counted in shingles.
 DOCUMENT_LOAD = 100
 BRIDGE_EVERY = 8
@@ -108,8 +108,9 @@ def _shared_lists(texts: DataFrame, sizes: DataFrame, settings: JoinSettings) ->
         shingles, counts = _sets(chunk["text"], settings)
         return _postings(shingles, np.repeat(chunk["doc_id"].to_numpy(), counts), n_shards)
 
-    packed = map_chunks(texts, post, "shard long, is_common boolean, prints binary, doc_ids binary")
-    return packed.groupBy("shard").applyInArrow(_rank_lists, "doc_id long, rank long, weight long")
+    packed = map_chunks(texts, post, "shard int, is_common boolean, prints binary, id_gaps binary")
+    shards = packed.repartitionById(n_shards, "shard").groupBy("shard")
+    return shards.applyInArrow(_rank_lists, "doc_id long, rank long, weight long")
 
 
 def _postings(shingles: np.ndarray, doc_ids: np.ndarray, n_shards: int) -> dict:
@@ -129,27 +130,36 @@ def _postings(shingles: np.ndarray, doc_ids: np.ndarray, n_shards: int) -> dict:
     parcels = (2 * shards + is_common).astype(np.min_scalar_type(2 * n_shards))
     order = np.argsort(parcels, kind="stable")
     starts, lengths = runs(parcels[order])
+    gaps, codec = np.diff(doc_ids[order], prepend=0), pa.Codec("zstd")
+    gaps[starts] = doc_ids[order[starts]]
+    squeezed = [codec.compress(own, asbytes=True) for own in np.split(gaps, starts)[1:]]
     return {
-        "shard": shards[order[starts]].astype(np.int64),
+        "shard": shards[order[starts]].astype(np.int32),
         "is_common": is_common[order[starts]],
         "prints": to_blobs(shingles.astype(np.uint32)[order], lengths),
-        "doc_ids": to_blobs(doc_ids[order], lengths),
+        "id_gaps": pa.array(squeezed, pa.binary()),
     }
 
 
+def _doc_ids(id_gaps: pa.ChunkedArray, counts: np.ndarray) -> np.ndarray:
+    codec = pa.Codec("zstd")
+    gaps = map(codec.decompress, id_gaps.to_pylist(), (8 * counts).tolist())
+    return np.concatenate([np.frombuffer(own, np.int64).cumsum() for own in gaps])
+
+
 def _rank_lists(parcels: pa.Table) -> pa.Table:
-    """Rank a shard's lists by length. Equally long ones with the same first document share a rank."""
+    """Rank a shard's lists by length. Similar ones with the same first document share a rank."""
     prints, counts = from_blobs(parcels["prints"], np.uint32)
     ordered = np.sort(prints.astype(np.uint64) << 32 | np.arange(len(prints), dtype=np.uint64))
     places, prints = ordered.astype(np.uint32), ordered >> 32
     marked = np.repeat(parcels["is_common"].to_numpy(), counts)[places]
     shared = marked | (prints == np.roll(prints, 1)) | (prints == np.roll(prints, -1))
-    doc_ids, prints = from_blobs(parcels["doc_ids"], np.int64)[0][places[shared]], prints[shared]
+    doc_ids, prints = _doc_ids(parcels["id_gaps"], counts)[places[shared]], prints[shared]
 
     starts, lengths = runs(prints)
     is_common = np.logical_or.reduceat(marked[shared], starts)
     names = np.where(is_common, prints[starts].view(np.int64), np.minimum.reduceat(doc_ids, starts))
-    ranks = np.where(is_common, COMMON_LENGTH, np.minimum(lengths, COMMON_LENGTH)) << NAME_BITS
+    ranks = np.where(is_common, COMMON_MAGNITUDE, np.log2(lengths).astype(np.int64)) << NAME_BITS
     ranks |= (scramble(names) >> (64 - NAME_BITS)).view(np.int64)
     entries = pa.table({"doc_id": doc_ids, "rank": np.repeat(ranks, lengths)})
     weighed = entries.group_by(["doc_id", "rank"], use_threads=False).aggregate([([], "count_all")])
@@ -159,10 +169,12 @@ def _rank_lists(parcels: pa.Table) -> pa.Table:
 def _short_lists(lists: DataFrame, sizes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Leave out each document's longest lists, as long as they alone cannot make a link."""
     weight_from_here = F.sum("weight").over(Window.partitionBy("doc_id").orderBy(F.desc("rank")))
-    weighed = lists.withColumn("reach", weight_from_here).join(sizes, "doc_id")
+    ranks = lists.repartition("doc_id").groupBy("doc_id", "rank")
+    summed = ranks.agg(F.sum("weight").alias("weight"))
+    weighed = summed.withColumn("reach", weight_from_here).join(sizes, "doc_id")
     short = weighed.where(100 * F.col("reach") >= settings.percent * F.col("n_shingles"))
     load = F.col("n_shingles") + DOCUMENT_LOAD
-    return short.select("doc_id", "rank", load.alias("load")).distinct()
+    return short.select("doc_id", "rank", load.alias("load"))
 
 
 def _buckets(short: DataFrame) -> DataFrame:
