@@ -32,8 +32,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
         contracted = to_roots(to_roots(edges, "node", trees), "other", trees)
         rest = connected_components(contracted, task_links)
         roots = materialize(to_roots(trees, "root", rest).unionByName(rest))
-        release(trees)
-        release(rest)
+        release(trees, rest)
     release(edges)
     return roots
 

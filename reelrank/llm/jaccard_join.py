@@ -209,7 +209,8 @@ def _single_blocks(seated: DataFrame) -> DataFrame:
     """A tile per block. Some documents sit in a second block too, as bridges between them."""
     block, blocks = _draw("block", F.col("blocks")), F.col("blocks")
     is_bridge = _draw("is bridge", F.lit(BRIDGE_EVERY)) == 0
-    seats = F.array_distinct(F.array(block, F.when(is_bridge, _draw("to", blocks)).otherwise(block)))
+    second = F.when(is_bridge, _draw("second block", blocks)).otherwise(block)
+    seats = F.array_distinct(F.array(block, second))
     tiles = seated.select("doc_id", "bucket", F.explode(seats).alias("queries"))
     return tiles.withColumns({"targets": F.col("queries"), "is_query": F.lit(True)})
 
