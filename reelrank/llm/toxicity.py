@@ -137,8 +137,8 @@ def _count_expressions(examples: DataFrame, settings: ToxicitySettings) -> DataF
 
     amounts = [f"{name}_{unit}" for name in CLASSES for unit in ("uses", "votes")]
     schema = ", ".join(["history bigint, trigram int", *(f"{name} bigint" for name in amounts)])
-    expressions = map_chunks(examples, count, schema).groupBy("history", "trigram")
-    return expressions.agg(*(F.sum(name).alias(name) for name in amounts))
+    used = map_chunks(examples, count, schema).where(F.greatest(*amounts) > 0)
+    return used.groupBy("history", "trigram").agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 def _is_telling(sizes: dict[int, int], settings: ToxicitySettings) -> Column:

@@ -17,7 +17,7 @@ from reelrank.sources.tables import source_path
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, source string"
-VOCABULARY = ["".join(parts) for parts in product("bdfklmnprt", "aeiou", "lmnrs", "aeo")]
+VOCABULARY = ["".join(parts) for parts in product("bdfgklmnpqrst", "aeiou", "lmnrs", "aeo")]
 INSULTS = ("grobzik", "snivvox", "quuxwad")
 # Names that the operators give to columns of their own.
 CLASHING = """label score predicted held_out content key range place row size length start piece
