@@ -98,20 +98,20 @@ class RatingBlocks:
         return materialize(blocks.applyInArrow(_pack, BLOCK_SCHEMA))
 
     def _alternate(self, sides: dict, objective: Objective) -> tuple[DataFrame, DataFrame]:
-        """Messages are stored now and then, and whenever more than the next step reads them."""
+        """Messages are stored now and then, and whenever more than one step reads them."""
         keys, vectors = ["user_id", *PAIR[::-1] * max(1, objective.iterations)], {}
         inbox, stored, gram = None, [], None
-        for number, key in enumerate(keys, 1):
-            step = _HalfStep(objective, gram, is_final=number > len(keys) - 2)
+        for steps_left, key in zip(reversed(range(len(keys))), keys):
+            step = _HalfStep(objective, gram, is_final=steps_left < 2)
             messages = self._solved(sides[key], inbox, step)
-            is_shared = self.has_hot_ids[key] or objective.implicit or step.is_final
-            if is_shared or number % STEPS_PER_CHECKPOINT == 0:
+            needs_gram = objective.implicit and steps_left > 0
+            if self.has_hot_ids[key] or needs_gram or steps_left % STEPS_PER_CHECKPOINT == 1:
                 earlier, stored = stored, [messages := materialize(messages)]
                 if self.has_hot_ids[key]:
                     stored.append(materialize(_hot_ids_solved(messages, step)))
                     messages = messages.union(stored[-1])
                 release(*earlier)
-            if objective.implicit:
+            if needs_gram:
                 gram = _summed_gram(messages, objective.width)
             if step.is_final:
                 vectors[key] = materialize(_vector_table(messages, key, objective.width))

@@ -38,12 +38,11 @@ def rating_counts(moments: np.ndarray) -> np.ndarray:
     return np.rint(moments[..., -1, -1]).astype(np.int64)
 
 
-def solve(moments: np.ndarray, reg: float, shared_gram: np.ndarray | float = 0.0) -> np.ndarray:
+def solve(moments: np.ndarray, reg: float) -> np.ndarray:
     """Each group's best vector under a penalty of ``reg`` per rating; zeros if it has no rating."""
     counts = np.maximum(rating_counts(moments), 1)
     penalties = reg * counts[:, None, None] * np.eye(moments.shape[1] - 2)
-    matrices = moments[:, :-2, :-2] + shared_gram + penalties
-    return np.linalg.solve(matrices, moments[:, :-2, -2:-1])[..., 0]
+    return np.linalg.solve(moments[:, :-2, :-2] + penalties, moments[:, :-2, -2:-1])[..., 0]
 
 
 def squared_errors(moments: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -53,13 +52,11 @@ def squared_errors(moments: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.maximum(errors, 0)
 
 
-def fit_vectors(
-    rows: DataFrame, key: str, reg: float, shared_gram: np.ndarray | float = 0.0
-) -> DataFrame:
+def fit_vectors(rows: DataFrame, key: str, reg: float) -> DataFrame:
     """Each id's ``vector``, ``ratings_used`` and ``fit_rmse``, from rows of vector and rating."""
 
     def finish(ids: np.ndarray, moments: np.ndarray) -> dict:
-        vectors, counts = solve(moments, reg, shared_gram), rating_counts(moments)
+        vectors, counts = solve(moments, reg), rating_counts(moments)
         rmse = np.sqrt(squared_errors(moments, vectors) / counts)
         return {key: ids, "ratings_used": counts, "vector": to_vectors(vectors), "fit_rmse": rmse}
 
@@ -67,16 +64,6 @@ def fit_vectors(
     return _from_moments(rows, key, finish, schema)
 
 
-def gram_matrix(vectors: DataFrame) -> np.ndarray:
-    """The sum of the outer products of all vectors in a table that is not empty."""
-
-    def finish(_: np.ndarray, moments: np.ndarray) -> dict:
-        return {"gram": [moments[0, :-2, :-2].tolist()]}
-
-    rows = vectors.select(F.lit(0).alias("everyone"), "vector", F.lit(0.0).alias("rating"))
-    return np.array(_from_moments(rows, "everyone", finish, "gram array<array<double>>").first()[0])
-
-
 def fold_in_users(model: FactorModel, ratings: DataFrame, reg: float = 0.08) -> DataFrame:
     """A vector for each rater whom the model does not know, fitted to its fixed movie vectors."""
     newcomers = lookup(ratings, model.users.select("user_id"), "user_id", "left_anti")

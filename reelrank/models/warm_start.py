@@ -1,4 +1,4 @@
-"""Alternating least squares from given movie vectors, which MLlib cannot start from.
+"""Alternating least squares from given movie vectors, with the errors after each iteration.
 
 The ratings are packed into blocks of users once; a user has at most one for each movie of the
 model. An iteration sends each block the vectors of its movies, solves its users, and shuffles only

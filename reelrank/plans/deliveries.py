@@ -57,7 +57,8 @@ class RatingStore:
         elif not self.events.has(label):
             with releasing_intermediates():
                 delivered = materialize(delivered, self.spark)
-                self.events.upsert(changes.winning_events(self.events.read(), delivered), label)
+                stored = self.events.read_for(delivered)
+                self.events.upsert(changes.winning_events(stored, delivered), label)
             self.events.compact_if_due()
         return self.events.written_under(label)
 

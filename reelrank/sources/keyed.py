@@ -29,6 +29,8 @@ FOLDER_PATTERN = re.compile(rf"([0-9]+)\.({SNAPSHOT}|{CHANGES}|{COMPACTION})\.({
 # Change folders are folded into a snapshot between these counts, once they outweigh the last one.
 MIN_CHANGES_TO_COMPACT = 8
 MAX_CHANGES = 256
+# More values than this touch nearly every page of a table, so a filter on them would save nothing.
+MAX_PUSHED_KEYS = 200
 
 
 def valid_label(label: str) -> str:
@@ -79,6 +81,16 @@ class KeyedTable:
             return changed
         return changed.unionByName(settled.join(latest, list(self.keys), "left_anti"))
 
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """Current rows that include all with a key in ``wanted``.
+
+        Snapshots are sorted by key, so for a few keys Parquet reads only the pages that have them.
+        """
+        values = wanted.select(self.keys[0]).distinct().take(MAX_PUSHED_KEYS + 1)
+        if len(values) > MAX_PUSHED_KEYS:
+            return self.read()
+        return self.read().where(F.col(self.keys[0]).isin([value for [value] in values]))
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return any(self._finished_writes(label))
@@ -126,6 +138,8 @@ class KeyedTable:
             F.lit(number).cast("bigint").alias("_write"),
             (F.lit(False) if deleted is None else deleted).alias("_deleted"),
         )
+        if kind != CHANGES:
+            stamped = stamped.sortWithinPartitions(*self.keys)
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(Write(number, kind, label)))
         return True

@@ -32,7 +32,7 @@ def keep_popularity(events: DataFrame, sink: Sink) -> LiveTable:
     """Maintain the chart by adding new ratings to its totals and taking back the replaced ones.
 
     A streaming aggregation tells a pair's new rating but not its old one, so the pairs are kept in
-    a rating store beside the chart. A batch scans that store, but shuffles only its own pairs.
+    a rating store beside the chart. A small batch reads only its own users' pages of that store.
     """
     store = RatingStore(events.sparkSession, f"{sink.path}/_store")
     chart = KeyedTable(events.sparkSession, sink.path, CHART_SCHEMA, ["movie_id"])

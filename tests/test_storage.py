@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.sources import filesystem, keyed, scratch
-from tests.support import assert_rows, configured, frame
+from tests.support import assert_rows, configured, frame, physical_plan
 
 SCHEMA = "id int, value string"
 
@@ -35,6 +35,17 @@ def test_a_reader_needs_only_the_path(spark, table):
     assert_rows(keyed.KeyedTable.open(spark, table.path).read(), [(1, "new")])
 
 
+def test_a_few_keys_are_pushed_into_every_scan(spark, table):
+    table.replace(frame(spark, SCHEMA, [(key, "old") for key in range(1_000)]), "first")
+    table.upsert(frame(spark, SCHEMA, [(7, "new"), (8, "new")]), "second")
+    found = table.read_for(frame(spark, "id int", [(7,), (500,)]))
+
+    scans = physical_plan(found).split("FileScan")[1:]
+    assert scans and all("In(id" in scan.partition("PushedFilters")[2][:80] for scan in scans)
+    assert_rows(found, [(7, "new"), (500, "old")])
+    assert table.read_for(table.read()).count() == 1_000
+
+
 def test_a_label_is_written_once(spark, table):
     assert table.upsert(frame(spark, SCHEMA, [(1, "a")]), "week-1")
     assert not table.upsert(frame(spark, SCHEMA, [(1, "again")]), "week-1")
