@@ -7,6 +7,8 @@ that the loss of an executor never costs more than a part of one stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from reelrank.llm.exact_dedup import exact_duplicates
 from reelrank.llm.jaccard_join import jaccard_components
 from reelrank.llm.mixing import mixed_documents
 from reelrank.llm.rows import keep_documents
+from reelrank.session import build_session
 from reelrank.sources.scratch import materialize, release, releasing_intermediates
 
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs, earlier = materialize(stage(spark, docs, sf_dir), outlive_scope=True), docs
         release(earlier)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
