@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from reelrank.functions.arrays import to_blobs
 from reelrank.llm.rans import Checkpoint, FrequencyTable, decode, encode
 from reelrank.llm.rows import texts_of
-from reelrank.llm.tokens import ID, tokenize
+from reelrank.llm.tokens import ID, chunk_encoder
+from reelrank.llm.words import chunks
 from reelrank.operators.joins import broadcast_if_small
 from reelrank.sources.tables import as_struct
 
@@ -60,14 +61,15 @@ def write_token_files(
     of their texts, other columns are ignored, and an empty table gives files without blocks.
     """
     spark, schema = docs.sparkSession, to_arrow_schema(as_struct(BLOCKS))
+    tokenize = chunk_encoder(spark, tokenizer_file, end_id)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for record in _records(_blocks(batches, block_ids), TaskContext.get().partitionId()):
+        blocks = _blocks(map(tokenize, chunks(batches)), block_ids)
+        for record in _records(blocks, TaskContext.get().partitionId()):
             yield pa.RecordBatch.from_pylist([record], schema)
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = tokenize(ordered, tokenizer_file, end_id).mapInArrow(compress, BLOCKS)
-    blocks.write.options(**FRAMING).parquet(f"{folder}/blocks")
+    ordered.mapInArrow(compress, BLOCKS).write.options(**FRAMING).parquet(f"{folder}/blocks")
 
     stored = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
     sizes = stored.groupBy("shard").agg(F.sum("n_ids").alias("size"))
@@ -93,7 +95,7 @@ def read_token_files(
     return documents.where(F.col("doc_id").between(low, high))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_ids: int) -> Iterator[_Block]:
+def _blocks(batches: Iterable[dict], block_ids: int) -> Iterator[_Block]:
     """Gather whole documents until a block has ``block_ids`` ids."""
     doc_ids, lengths, data = [], [], bytearray()
     for batch in batches:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from reelrank.functions.arrays import to_blobs
@@ -18,7 +19,7 @@ from reelrank.llm.words import byte_set, cut, map_chunks, raw_bytes, translate
 
 # Ids are passed around as binary values of little-endian unsigned 32-bit numbers.
 ID = np.dtype("<u4")
-REMEMBERED_PARTS = 700_000
+REMEMBERED_PARTS = 1_200_000
 PARTS_PER_CALL = 2_000
 
 IS_BLANK = byte_set(WHITESPACE.encode())
@@ -34,8 +35,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
     Rows without an id are left out, repeated rows stay repeated, other columns are ignored, and an
     empty table gives no rows. Only the submitting machine needs the file.
     """
+    encode = chunk_encoder(docs.sparkSession, tokenizer_file, end_id)
+    return map_chunks(texts_of(docs), encode, "doc_id bigint, ids binary")
+
+
+def chunk_encoder(
+    spark: SparkSession, tokenizer_file: str, end_id: int
+) -> Callable[[pa.RecordBatch], dict]:
+    """What ``tokenize`` does to a chunk, for tasks that go on with the ids themselves."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(chunk: pa.RecordBatch) -> dict:
         # A worker keeps a broadcast value between tasks, and with it the encoder's memory.
@@ -45,7 +54,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame
         ended = np.insert(ids, np.cumsum(lengths), end_id)
         return {"doc_id": chunk["doc_id"], "ids": to_blobs(ended, lengths + 1)}
 
-    return map_chunks(texts_of(docs), encode, "doc_id bigint, ids binary")
+    return encode
 
 
 class Encoder:
@@ -59,7 +68,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._parts = self._ids = pa.array([], pa.binary())
 
         added = self._tokenizer.get_added_tokens_decoder().values()
         reserved = set("".join(token.content for token in added))
@@ -90,24 +99,28 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         parts = pc.dictionary_encode(cut(data, cuts, pa.binary()))
-        encoded = self._recall(parts.dictionary.to_numpy(zero_copy_only=False))
-        ids, ends = raw_bytes(encoded.take(parts.indices))
+        ids, ends = raw_bytes(self._recall(parts.dictionary).take(parts.indices))
         return ids.view(ID), np.diff(ends[np.searchsorted(cuts, offsets)]) // ID.itemsize
 
-    def _recall(self, parts: np.ndarray) -> pa.BinaryArray:
-        """The ids of each of the distinct parts."""
-        if len(self._known) > REMEMBERED_PARTS:
-            self._known.clear()
-        answers = np.fromiter(map(self._known.get, parts), object, len(parts))
-        unknown = np.flatnonzero(~answers.astype(bool))
-        for first in range(0, len(unknown), PARTS_PER_CALL):
-            asked = unknown[first : first + PARTS_PER_CALL]
-            encoding = self._encoding([part.decode(errors="replace") for part in parts[asked]])
-            lengths = np.bincount(encoding.word_ids, minlength=len(asked))
-            blobs = to_blobs(np.array(encoding.ids, ID), lengths)
-            answers[asked] = blobs.to_numpy(zero_copy_only=False)
-            self._known.update(zip(parts[asked], answers[asked]))
-        return pa.array(answers, pa.binary())
+    def _recall(self, parts: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each of the distinct parts. A full memory keeps its older, commoner half."""
+        if len(self._parts) > REMEMBERED_PARTS:
+            half = REMEMBERED_PARTS // 2
+            self._parts, self._ids = self._parts[:half], self._ids[:half]
+        places, rows = pc.index_in(self._parts, parts), np.full(len(parts), -1)
+        rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+
+        new = parts.filter(rows < 0)
+        rows[rows < 0] = len(self._parts) + np.arange(len(new))
+        portions = (new.slice(at, PARTS_PER_CALL) for at in range(0, len(new), PARTS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._ask, portions)])
+        self._parts = pa.concat_arrays([self._parts, new])
+        return self._ids.take(rows)
+
+    def _ask(self, parts: pa.BinaryArray) -> pa.BinaryArray:
+        encoding = self._encoding([part.decode(errors="replace") for part in parts.to_pylist()])
+        lengths = np.bincount(encoding.word_ids, minlength=len(parts))
+        return to_blobs(np.array(encoding.ids, ID), lengths)
 
     def _encoding(self, text: str | list[str]):
         is_cut = isinstance(text, list)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +26,25 @@ class Words(NamedTuple):
     per_text: np.ndarray
 
 
+def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """About ``size`` bytes of whole texts at a time, which bounds the arrays made from them.
+
+    A worker outlives its task, so at the end it hands back the memory that Arrow keeps in reserve.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        for start, length in zip(*runs(ends // size)):
+            yield batch.slice(start, length)
+    pa.default_memory_pool().release_unused()
+
+
 def map_chunks(
-    texts: DataFrame, work: Callable[[pa.RecordBatch], dict[str, object]], schema: str
+    texts: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, size: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Apply ``work`` to a few megabytes of whole texts at a time, which bounds its arrays."""
+    """Turn each of the ``chunks`` of the texts into the columns that ``work`` returns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            for start, length in zip(*runs(ends // CHUNK_BYTES)):
-                yield pa.record_batch(work(batch.slice(start, length)))
+        return (pa.record_batch(work(chunk)) for chunk in chunks(batches, size))
 
     return texts.mapInArrow(run, schema)
 
