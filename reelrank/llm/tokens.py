@@ -95,6 +95,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = translate(data, IS_BLANK)[:-1] & translate(data, self._starts_word)[1:]
         is_cut[1:-1] |= translate(data, IS_LETTER)[:-1] & translate(data, self._ends_word)[1:]
+        # What follows a text's last byte belongs to the next text, and must not cause a cut.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 

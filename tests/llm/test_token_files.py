@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import example, given, settings, strategies
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
@@ -44,6 +44,7 @@ def in_files(tokenizer: Tokenizer, texts: list[tuple]) -> list[tuple]:
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(strategies.lists(TEXTS, min_size=1))
+@example(["\n\n", "."])
 def test_remembered_parts_give_the_ids_of_whole_texts(tokenizer, encoder, texts):
     ids, lengths = encoder.encode(pa.array(["skipped", *texts]).slice(1))
 
