@@ -34,6 +34,8 @@ from reelrank.operators.joins import broadcast_if_small, union_all
 from reelrank.sources.scratch import materialize, release
 
 CLASSES = ("ordinary", "toxic")
+# Less text at a time than elsewhere, because these arrays have an entry per byte, not per word.
+CHUNK_BYTES = 1 << 20
 # Differences per word are compressed beyond this size, so that extreme texts do not set the slope.
 RATIO_UNIT = 0.02
 CALIBRATION_PENALTY = 0.1
@@ -137,7 +139,7 @@ def _count_expressions(examples: DataFrame, settings: ToxicitySettings) -> DataF
 
     amounts = [f"{name}_{unit}" for name in CLASSES for unit in ("uses", "votes")]
     schema = ", ".join(["history bigint, trigram int", *(f"{name} bigint" for name in amounts)])
-    used = map_chunks(examples, count, schema).where(F.greatest(*amounts) > 0)
+    used = map_chunks(examples, count, schema, CHUNK_BYTES).where(F.greatest(*amounts) > 0)
     return used.groupBy("history", "trigram").agg(*(F.sum(name).alias(name) for name in amounts))
 
 
@@ -203,7 +205,7 @@ def _log_likelihoods(texts: DataFrame, model: ToxicityModel) -> DataFrame:
             return columns
 
         schema = f"doc_id bigint, n_words bigint, {names[0]} double, {names[1]} double"
-        return map_chunks(texts, weigh, schema)
+        return map_chunks(texts, weigh, schema, CHUNK_BYTES)
 
     shares = union_all(share_of(number, part) for number, part in enumerate(model.parts))
     if n_parts == 1:
