@@ -12,28 +12,27 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import lookup
 from reelrank.sources.scratch import materialize, release
 
-TASK_LINKS = 500_000
+CHUNK_LINKS = 200_000
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
     """From links (``node``, ``other``), a stored table of ``node`` and ``root``.
 
     The root is the smallest node that can be reached; nodes that are their own root have no row.
-    Each pass hooks every node to its smallest neighbour and contracts the resulting trees, which
-    at least halves the nodes in two passes. Hubs meet only in aggregations and in joins that Spark
-    can split. Once at most ``task_links`` links are left, a single task finishes them.
+    In each pass, every task first thins its own links to stars, ``chunk_links`` at a time. Then
+    every node hooks to its smallest neighbour and the resulting trees are contracted, which at
+    least halves the nodes in two passes. The passes are the same at any size and end when no link
+    is left. Hubs meet only in aggregations and in joins that Spark can split. Repeated links count
+    once, and those with a null end or with equal ends are ignored.
     """
-    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    edges = materialize(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
-    if edges.count() <= task_links:
-        roots = materialize(edges.coalesce(1).mapInArrow(_finish, "node bigint, root bigint"))
-    else:
-        trees = _flattened(edges.groupBy("node").agg(F.min("other").alias("root")))
-        contracted = to_roots(to_roots(edges, "node", trees), "other", trees)
-        rest = connected_components(contracted, task_links)
-        roots = materialize(to_roots(trees, "root", rest).unionByName(rest))
-        release(trees, rest)
-    release(edges)
+    stars = materialize(_local_stars(links, chunk_links))
+    if stars.count() == 0:
+        return stars
+    trees = _flattened(stars.groupBy("node").agg(F.min("root").alias("root")))
+    hooked = to_roots(stars.withColumnRenamed("root", "other"), "node", trees)
+    rest = connected_components(to_roots(hooked, "other", trees), chunk_links)
+    roots = materialize(to_roots(trees, "root", rest).unionByName(rest))
+    release(stars, trees, rest)
     return roots
 
 
@@ -63,9 +62,26 @@ def _flattened(parents: DataFrame) -> DataFrame:
     return current
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack([batch["node"], batch["other"]]) for batch in batches]
-    if pairs:
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        roots = nodes[smallest_reachable(ends[:, 0], ends[:, 1], len(nodes))]
-        yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+def _local_stars(links: DataFrame, chunk_links: int) -> DataFrame:
+    """Links from each node to the smallest one it reaches within a chunk. They connect the same."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in _chunks(batches, chunk_links):
+            nodes, ends = np.unique(pairs, return_inverse=True)
+            roots = nodes[smallest_reachable(ends[:, 0], ends[:, 1], len(nodes))]
+            yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+
+    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+    edges = links.where(F.col("node") != F.col("other")).select(*ends).distinct()
+    return edges.mapInArrow(thin, "node bigint, root bigint")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    held = np.empty((0, 2), np.int64)
+    for batch in batches:
+        held = np.concatenate([held, np.column_stack([batch["node"], batch["other"]])])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if len(held):
+        yield held

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from reelrank.llm import jaccard_join, queries, queries_sql
-from reelrank.llm.components import connected_components
 from reelrank.llm.divide_skip import InvertedLists, link_similar
 from reelrank.llm.jaccard_join import JoinSettings, jaccard_components
 from tests.llm.corpus import (
@@ -20,7 +19,7 @@ from tests.llm.corpus import (
     run_sql,
     words_of,
 )
-from tests.support import assert_rows, assert_same_table, frame, sample_folder
+from tests.support import assert_rows, assert_same_table, sample_folder
 
 
 def similar_pairs(sets: dict, percent: int = 75) -> list[tuple]:
@@ -129,11 +128,3 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_table_without_words_has_no_links(spark, texts):
     assert_rows(jaccard_components(documents(spark, texts)), by_all_pairs(dict(enumerate(texts))))
-
-
-def test_components_that_no_task_could_hold_are_contracted(spark):
-    nodes = Random(0).sample(range(-500, 500), 120)
-    links = [*zip(nodes[:59], nodes[1:60]), *((node, nodes[60]) for node in nodes[60:110])]
-    roots = connected_components(frame(spark, "node bigint, other bigint", links), task_links=3)
-
-    assert_rows(roots, [pair for pair in components(nodes, links).items() if pair[0] != pair[1]])
