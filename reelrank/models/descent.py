@@ -6,8 +6,9 @@ A model's weights are rows: one per user, one per movie, and a few for its netwo
 1. each shard is grouped with copies of the rows that its ratings touch and passes over them once;
 2. the copies are grouped by their rows' *home*, a hash of the id, where they are merged.
 
-The copies that move between one shard and one home travel together as a *parcel*. No task ever
-holds a whole model, and the parcels are stored every few epochs, which bounds what a lost executor
+The copies that move between one shard and one home travel together as a *parcel*. Many shards pool
+their parcels in *teams* on the way, level by level, so that no task holds all copies of the network
+or of a blockbuster. The parcels are stored every few epochs, which bounds what a lost executor
 costs. All the fits of a search go through the same steps side by side.
 
 This is parallel SGD with periodic averaging (Zinkevich et al., 2010; McDonald et al., 2010).
@@ -16,7 +17,7 @@ This is parallel SGD with periodic averaging (Zinkevich et al., 2010; McDonald e
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -38,7 +39,7 @@ from reelrank.functions.numbers import hash_bucket
 from reelrank.functions.ratings import PAIR
 from reelrank.session import block_count
 from reelrank.settings import DEFAULT_SEED
-from reelrank.sources.scratch import materialize, release
+from reelrank.sources.scratch import materialize, release, releasing_intermediates
 
 USER, MOVIE, NETWORK = 0, 1, 2
 # Training runs on this many copies of a model, or on more where a shard would outgrow a task.
@@ -46,6 +47,8 @@ SHARDS, SHARD_ROWS = 8, 250_000
 # A user's history moves on to the next shard after this many ratings.
 STRETCH_ROWS = 2_048
 EPOCHS_PER_CHECKPOINT = 5
+# No task merges more copies of a row than this.
+FAN_IN = 64
 
 PACKED_SCHEMA = "shard int, user_rows binary, movie_rows binary, targets binary"
 # ``ratings`` counts each row's ratings in the shard and ``all_ratings`` those in all shards. One
@@ -55,6 +58,7 @@ PARCEL_SCHEMA = (
     "weights binary, history array<struct<visited: bigint, squared_error: double>>"
 )
 PARCEL_KEY = ["fit", "shard", "side", "home"]
+TEAM_KEY = ["fit", "team", "side", "home"]
 WEIGHT_SCHEMA = "fit int, side int, id bigint, vector array<float>"
 HISTORY = pa.list_(pa.struct({"visited": pa.int64(), "squared_error": pa.float64()}))
 
@@ -115,8 +119,10 @@ class Weights:
 class ShardedRatings:
     """Train rows, with the ``seq_no`` of a temporal split, sharded once for any number of fits."""
 
-    def __init__(self, train: DataFrame, seed: int = DEFAULT_SEED, shards: int = SHARDS):
-        self.seed = seed
+    def __init__(
+        self, train: DataFrame, seed: int = DEFAULT_SEED, shards: int = SHARDS, fan_in: int = FAN_IN
+    ):
+        self.seed, self.fan_in = seed, fan_in
         rows, movies, self.mean, self.variance = train.agg(
             F.count("*"),
             F.count_distinct("movie_id"),
@@ -125,7 +131,8 @@ class ShardedRatings:
         ).first()
         self.count = max(shards, math.ceil(rows / SHARD_ROWS))
         # A user's home is their shard. Other rows get as few homes as will hold all their copies.
-        self.shared_homes = min(self.count, block_count(min(rows, self.count * movies), SHARD_ROWS))
+        copies = min(rows, min(self.count, fan_in) * movies)
+        self.shared_homes = min(self.count, block_count(copies, SHARD_ROWS))
 
         stretch = F.floor((F.col("seq_no") - 1) / STRETCH_ROWS)
         shard = (hash_bucket("user_id", self.count) + stretch) % self.count
@@ -141,16 +148,17 @@ class ShardedRatings:
     def train(self, learners: Sequence[Learner]) -> list[Weights]:
         """Fit every learner for its number of epochs, from seeded starting weights."""
         outcomes: dict[int, Weights] = {}
-        parcels, stored, epoch_no = self._first_parcels(learners), None, 0
+        stored, epoch_no = None, 0
         while running := [fit for fit in range(len(learners)) if fit not in outcomes]:
             stop = min(epoch_no + EPOCHS_PER_CHECKPOINT, *(learners[i].n_epochs for i in running))
-            parcels = parcels.where(F.col("fit").isin(running))
-            while epoch_no < stop:
-                epoch_no += 1
-                parcels = self._run_epoch(parcels, learners, running, epoch_no)
-            previous, stored = stored, materialize(parcels)
+            with releasing_intermediates():
+                parcels = self._first_parcels(learners) if stored is None else stored
+                parcels = parcels.where(F.col("fit").isin(running))
+                while epoch_no < stop:
+                    epoch_no += 1
+                    parcels = self._run_epoch(parcels, learners, running, epoch_no)
+                previous, stored = stored, materialize(parcels, outlive_scope=True)
             release(previous)
-            parcels = stored
             if finished := [fit for fit in running if learners[fit].n_epochs <= epoch_no]:
                 outcomes |= self._outcomes(stored, finished, epoch_no)
         release(stored)
@@ -161,7 +169,7 @@ class ShardedRatings:
         seed, fits = self.seed, list(range(len(learners)))
 
         def draw(parcels: pa.Table) -> pa.Table:
-            return _draw_weights(parcels, learners[parcels["fit"][0].as_py()], seed)
+            return _draw_weights(parcels.drop("task"), learners[parcels["fit"][0].as_py()], seed)
 
         touched = F.expr(f"stack(3, {USER}, user_id, {MOVIE}, movie_id, {NETWORK}, 0L)")
         network_rows = F.get(F.lit([learner.network_rows for learner in learners]), "fit")
@@ -179,7 +187,8 @@ class ShardedRatings:
             .agg(F.collect_list(F.struct("id", "count")).alias("uses"))
             .select(*PARCEL_KEY, "uses.id", "uses.count")
         )
-        return self._grouped(wanted, fits, "home", "side").applyInArrow(draw, PARCEL_SCHEMA)
+        requests = wanted.mapInArrow(_without_weights, PARCEL_SCHEMA)
+        return self._answered_at_home(requests, self.count, fits, draw)
 
     def _run_epoch(
         self, parcels: DataFrame, learners: Sequence[Learner], fits: list[int], epoch_no: int
@@ -200,12 +209,32 @@ class ShardedRatings:
             .cogroup(self._grouped(parcels, fits, "shard"))
             .applyInArrow(train, PARCEL_SCHEMA)
         )
-        return self._grouped(parts, fits, "home", "side").applyInArrow(merge, PARCEL_SCHEMA)
+        return self._answered_at_home(parts, self.count, fits, merge)
+
+    def _answered_at_home(
+        self,
+        parcels: DataFrame,
+        senders: int,
+        fits: list[int],
+        answer: Callable[[pa.Table], pa.Table],
+    ) -> DataFrame:
+        """The parcels with their homes' answers, which go up and down a tree of teams."""
+        if senders <= self.fan_in:
+            return self._grouped(parcels, fits, "home", "side").applyInArrow(answer, PARCEL_SCHEMA)
+        teams = self._teams(materialize(parcels))
+        pooled = teams.applyInArrow(_pool_parts, PARCEL_SCHEMA)
+        answers = self._answered_at_home(pooled, math.ceil(senders / self.fan_in), fits, answer)
+        by_team = answers.withColumnRenamed("shard", "team").groupBy(TEAM_KEY)
+        return teams.cogroup(by_team).applyInArrow(_hand_down, PARCEL_SCHEMA)
 
     def _outcomes(self, parcels: DataFrame, fits: list[int], epochs: int) -> dict[int, Weights]:
         """Unpack the last parcels of finished fits into tables of vectors, and sum their losses."""
         parcels = parcels.where(F.col("fit").isin(fits))
-        homes = self._grouped(parcels, fits, "home", "side")
+        copies, senders = parcels, self.count
+        while senders > self.fan_in:
+            copies = self._teams(copies).applyInArrow(_pool_copies, PARCEL_SCHEMA)
+            senders = math.ceil(senders / self.fan_in)
+        homes = self._grouped(copies, fits, "home", "side")
         table = materialize(homes.applyInArrow(_distinct_rows, WEIGHT_SCHEMA))
         losses = (
             parcels.select("fit", F.posexplode("history").alias("index", "epoch"))
@@ -230,6 +259,9 @@ class ShardedRatings:
         numbered = rows.selectExpr("*", f"map({first_tasks})[fit] + {place} AS task")
         return numbered.repartitionById(len(fits) * self.count, "task").groupBy("task", *keys)
 
+    def _teams(self, parcels: DataFrame) -> GroupedData:
+        return parcels.selectExpr("*", f"int(shard div {self.fan_in}) AS team").groupBy(TEAM_KEY)
+
 
 def _pack_shard(ratings: pa.Table) -> pa.Table:
     """A shard as one row, with each id replaced by its place among the shard's sorted ids."""
@@ -243,20 +275,33 @@ def _pack_shard(ratings: pa.Table) -> pa.Table:
     )
 
 
+def _without_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels that only tell which rows a shard wants, and how many ratings it has of each."""
+    for wanted in batches:
+        (ids, lengths), (counts, _) = flatten(wanted["id"]), flatten(wanted["count"])
+        ratings = to_blobs(counts.astype(np.float64), lengths)
+        yield from with_columns(
+            wanted.select(PARCEL_KEY),
+            ids=to_blobs(ids, lengths),
+            ratings=ratings,
+            all_ratings=ratings,
+            weights=pa.repeat(b"", len(lengths)),
+            history=pa.nulls(len(lengths), HISTORY),
+        ).to_batches()
+
+
 def _draw_weights(wanted: pa.Table, learner: Learner, seed: int) -> pa.Table:
     """Answer the shards that want rows of one home with the same noise and the rows' totals."""
-    (ids, lengths), (ratings, _) = flatten(wanted["id"]), flatten(wanted["count"])
+    ids, lengths = from_blobs(wanted["ids"], np.int64)
     distinct, row_of = np.unique(ids, return_inverse=True)
+    totals = np.bincount(row_of, from_blobs(wanted["ratings"], np.float64)[0])
     side, home = wanted["side"][0].as_py(), wanted["home"][0].as_py()
     rng = np.random.default_rng([seed, 0, side, home])
     weights = rng.normal(0, learner.initial_spreads(side, distinct), (len(distinct), learner.width))
     return with_columns(
-        wanted.select(PARCEL_KEY),
-        ids=to_blobs(ids, lengths),
-        ratings=to_blobs(ratings.astype(np.float64), lengths),
-        all_ratings=to_blobs(np.bincount(row_of, ratings)[row_of], lengths),
+        wanted,
+        all_ratings=to_blobs(totals[row_of], lengths),
         weights=to_blobs(weights.astype(np.float32)[row_of], lengths),
-        history=pa.nulls(len(lengths), HISTORY),
     )
 
 
@@ -301,6 +346,43 @@ def _merge_parts(parcels: pa.Table) -> pa.Table:
     return with_columns(parcels, weights=to_blobs(sums[distinct.searchsorted(ids)], lengths))
 
 
+def _pool_parts(team: pa.Table) -> pa.Table:
+    """One parcel with the sum of a team's parts of each row, added in the order of the shards."""
+    team = team.sort_by("shard")
+    ids, parts, _ = _unpack(team)
+    return _team_parcel(team, ids, sum_by_row(ids, parts)[1])
+
+
+def _pool_copies(team: pa.Table) -> pa.Table:
+    """One parcel with a single one of a team's equal copies of each row."""
+    ids, copies, _ = _unpack(team)
+    return _team_parcel(team, ids, copies[np.unique(ids, return_index=True)[1]])
+
+
+def _team_parcel(team: pa.Table, ids: np.ndarray, weights: np.ndarray) -> pa.Table:
+    """The parcel that a team sends on as if it were one shard, with its ids in ascending order."""
+    distinct, first_copy, row_of = np.unique(ids, return_index=True, return_inverse=True)
+    return with_columns(
+        team.select(TEAM_KEY).slice(0, 1).rename_columns(PARCEL_KEY),
+        ids=[distinct.tobytes()],
+        ratings=[np.bincount(row_of, from_blobs(team["ratings"], np.float64)[0]).tobytes()],
+        all_ratings=[from_blobs(team["all_ratings"], np.float64)[0][first_copy].tobytes()],
+        weights=[weights.tobytes()],
+        history=pa.nulls(1, HISTORY),
+    )
+
+
+def _hand_down(team: pa.Table, answer: pa.Table) -> pa.Table:
+    """Give each of a team's parcels its rows of the answer that the whole team got."""
+    (ids, lengths), (distinct, weights, _) = from_blobs(team["ids"], np.int64), _unpack(answer)
+    rows = distinct.searchsorted(ids)
+    return with_columns(
+        team.drop("team"),
+        all_ratings=to_blobs(from_blobs(answer["all_ratings"], np.float64)[0][rows], lengths),
+        weights=to_blobs(weights[rows], lengths),
+    )
+
+
 def _distinct_rows(parcels: pa.Table) -> pa.Table:
     ids, weights, _ = _unpack(parcels)
     distinct, first_copy = np.unique(ids, return_index=True)

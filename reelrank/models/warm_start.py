@@ -2,11 +2,14 @@
 
 The ratings are packed into blocks of users once; a user has at most one for each movie of the
 model. An iteration sends each block the vectors of its movies, solves its users, and shuffles only
-its moments of each movie, from which the new movie vectors and all errors follow.
+its moments of each movie, from which the new movie vectors and all errors follow. The moments of
+many blocks are added up level by level, so that no task holds all those of a blockbuster.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -24,7 +27,10 @@ from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import from_records
 
 BLOCK_ROWS = 500_000
+# No task adds up more moments of one movie than this.
+FAN_IN = 64
 RATING = np.dtype([("user_id", "<i8"), ("movie_id", "<i8"), ("rating", "<f8"), ("is_test", "?")])
+MOMENT_SCHEMA = "sender int, movie_id bigint, moments binary"
 MOVIE_SCHEMA = (
     "movie_id bigint, vector array<double>, train_rows bigint, train_error double, "
     "penalty double, test_rows bigint, test_error double"
@@ -42,7 +48,8 @@ def refit(
 
     def movie_moments(block: pa.Table, movies: pa.Table) -> pa.Table:
         ratings = _unpacked(block)
-        return _movie_moments(ratings, *_solve_users(ratings, movies, reg))
+        ids, moments = _movie_moments(ratings, *_solve_users(ratings, movies, reg))
+        return _sent_by(block["block"][0], ids, moments)
 
     def movie_vectors(moments: pa.Table) -> pa.Table:
         return _solve_movies(moments, n_factors, reg)
@@ -60,7 +67,7 @@ def refit(
     movies, history = start, []
     for iteration in range(1, iterations + 1):
         supplied = by_block(blocks).cogroup(by_block(lookup(needs, movies, "movie_id")))
-        partial = supplied.applyInArrow(movie_moments, "movie_id bigint, moments binary")
+        partial = _pooled(supplied.applyInArrow(movie_moments, MOMENT_SCHEMA), count)
         by_movie = by_block(partial.withColumn("block", hash_bucket("movie_id", count)))
         fitted = materialize(by_movie.applyInArrow(movie_vectors, MOVIE_SCHEMA))
         movies = fitted.select("movie_id", "vector")
@@ -90,19 +97,44 @@ def _solve_users(ratings: np.ndarray, movies: pa.Table, reg: float) -> tuple[np.
     return ids, solve(sum_moments(groups, _observations(vectors, train), len(ids)), reg)
 
 
-def _movie_moments(ratings: np.ndarray, user_ids: np.ndarray, users: np.ndarray) -> pa.Table:
+def _movie_moments(
+    ratings: np.ndarray, user_ids: np.ndarray, users: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each movie, the moments of the block's train rows and then of its scorable test rows."""
     ids, movies = np.unique(ratings["movie_id"], return_inverse=True)
     known = np.isin(ratings["user_id"], user_ids)
     groups, ratings = (2 * movies + ratings["is_test"])[known], ratings[known]
     observations = _observations(users[user_ids.searchsorted(ratings["user_id"])], ratings)
-    moments = sum_moments(groups, observations, 2 * len(ids))
-    return pa.table({"movie_id": ids, "moments": to_blobs(moments, np.full(len(ids), 2))})
+    return ids, sum_moments(groups, observations, 2 * len(ids)).reshape(len(ids), -1)
 
 
-def _solve_movies(partial: pa.Table, n_factors: int, reg: float) -> pa.Table:
+def _sent_by(sender: pa.Scalar, ids: np.ndarray, moments: np.ndarray) -> pa.Table:
+    blobs = to_blobs(moments, np.ones_like(ids))
+    return pa.table({"sender": pa.repeat(sender, len(ids)), "movie_id": ids, "moments": blobs})
+
+
+def _summed(partial: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     parts = from_blobs(partial["moments"], np.float64)[0].reshape(partial.num_rows, -1)
-    ids, sums, _ = sum_by_row(np.asarray(partial["movie_id"]), parts)
+    return sum_by_row(np.asarray(partial["movie_id"]), parts)[:2]
+
+
+def _pooled(partial: DataFrame, blocks: int) -> DataFrame:
+    """Add up the moments of teams of blocks, until a movie has at most ``FAN_IN`` rows."""
+
+    def pool(team: pa.Table) -> pa.Table:
+        return _sent_by(team["sender"][0], *_summed(team))
+
+    senders = blocks
+    while senders > FAN_IN:
+        senders = math.ceil(senders / FAN_IN)
+        share = hash_bucket("movie_id", blocks // senders)
+        teams = partial.withColumns({"sender": F.col("sender") % senders, "share": share})
+        partial = teams.groupBy("sender", "share").applyInArrow(pool, MOMENT_SCHEMA)
+    return partial
+
+
+def _solve_movies(partial: pa.Table, n_factors: int, reg: float) -> pa.Table:
+    ids, sums = _summed(partial)
     train, test = sums.reshape(len(ids), 2, n_factors + 2, n_factors + 2).swapaxes(0, 1)
     vectors = solve(train, reg)
     # The diagonal of a movie's moments adds up to the squared lengths of its raters' vectors.

@@ -51,6 +51,19 @@ def test_a_fit_depends_neither_on_row_order_nor_on_its_company(planted, shards):
     assert rows_of(together.movies) == rows_of(alone.movies)
 
 
+def test_merging_through_two_levels_of_teams_gives_the_same_model(planted):
+    [at_once], [in_teams] = (
+        fit_neural(ShardedRatings(planted[0], shards=5, fan_in=fan_in), [SHORT])
+        for fan_in in (5, 2)
+    )
+
+    assert in_teams.epoch_losses() == pytest.approx(at_once.epoch_losses(), rel=1e-5)
+    assert in_teams.network == pytest.approx(at_once.network, abs=1e-4)
+    for side in ("users", "movies"):
+        expected, found = (dict(getattr(model, side).collect()) for model in (at_once, in_teams))
+        assert found == {key: pytest.approx(vector, abs=1e-4) for key, vector in expected.items()}
+
+
 def test_retried_tasks_leave_no_trace(shards):
     class FailsAtFirst(NeuralLearner):
         def run_epoch(self, *work):

@@ -83,7 +83,9 @@ def test_a_warm_start_follows_the_textbook_iteration(spark, small):
     assert_rows(recommenders.warm_start_als(spark, small.folder), textbook_trace(small, 10))
 
 
-def test_a_warm_start_in_many_blocks_does_too(odd, monkeypatch):
+@pytest.mark.parametrize("fan_in", [3, warm_start.FAN_IN])
+def test_a_warm_start_in_many_blocks_does_too(odd, monkeypatch, fan_in):
+    monkeypatch.setattr(warm_start, "FAN_IN", fan_in)
     monkeypatch.setattr(warm_start, "BLOCK_ROWS", 20)
     _, trace = warm_start.refit(odd.ratio_split(), odd.saved_model().movies, 8, iterations=2)
 
