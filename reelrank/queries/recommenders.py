@@ -12,7 +12,9 @@ from reelrank.models import neighbours, ridge, warm_start
 from reelrank.models.als import AlsTrainer
 from reelrank.models.base import Recommender
 from reelrank.models.baseline import fit_bias_baseline
+from reelrank.models.biased_mf import BiasedMfModel, fit_biased_mf
 from reelrank.models.factors import EXPORTED_FACTORS, usable_vectors
+from reelrank.models.hybrid import fit_out_of_fold_hybrid
 from reelrank.models.popularity import popularity_chart, recommend_unseen
 from reelrank.operators.features import with_metadata
 from reelrank.operators.joins import union_all
@@ -120,6 +122,18 @@ def hybrid_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _validation_lists(HYBRID, spark, sf_dir)
 
 
+def out_of_fold_hybrid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validation predictions of a hybrid whose trees learn the base's errors on unseen ratings."""
+    inputs = Inputs(spark, sf_dir)
+    holdout, content = inputs.holdout(), inputs.content()
+
+    def fit_base(ratings: DataFrame) -> BiasedMfModel:
+        return fit_biased_mf(ratings, [content.base], holdout.seed)[0]
+
+    model = fit_out_of_fold_hybrid(fit_base, holdout.train, content.users, content.movies)
+    return model.predict(holdout.validation).drop("known_user")
+
+
 def neural_cf_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Neural collaborative filtering's predictions for each user's validation ratings."""
     return _validation_predictions(NEURAL, spark, sf_dir)

@@ -60,6 +60,7 @@ def few_steps(monkeypatch):
     [
         recommenders.biased_mf_predictions,
         recommenders.hybrid_predictions,
+        recommenders.out_of_fold_hybrid,
         recommenders.neural_cf_predictions,
     ],
 )

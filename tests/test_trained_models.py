@@ -68,6 +68,13 @@ def test_the_factor_model_and_the_hybrid_beat_the_bias_baseline(holdout, models)
     assert max(errors) < baseline
 
 
+def test_trees_on_out_of_fold_errors_improve_on_their_base(spark, medium):
+    predicted = recommenders.out_of_fold_hybrid(spark, medium.folder)
+    corrected, uncorrected = predicted.agg(rmse(), rmse(F.col("base_prediction"))).first()
+
+    assert corrected < uncorrected
+
+
 def test_implicit_lists_find_what_users_go_on_to_like(holdout, models):
     lists = models["als"].recommend(seen=holdout.train)
     interacting_users = holdout.train.where("rating >= 3").select("user_id").distinct().count()
