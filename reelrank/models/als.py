@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
-from reelrank.models.alternating import RatingBlocks
 from reelrank.models.factors import FactorModel
 from reelrank.models.least_squares import Objective
+from reelrank.models.resident_users import pack_pairs
 from reelrank.operators.features import implicit_confidence
 from reelrank.settings import DEFAULT_SEED
 from reelrank.sources.scratch import materialize
@@ -34,7 +34,7 @@ class AlsTrainer:
 
     The ratings are read several times, so they should be a stored table. With ``implicit``, every
     pair counts as a 0, and a rating turns it into a 1 with that much more weight (Hu, Koren and
-    Volinsky, 2008). ``layout`` is passed on to ``RatingBlocks`` and does not change a fit.
+    Volinsky, 2008). ``layout`` is passed on to ``pack_pairs`` and does not change a fit.
     """
 
     def __init__(
@@ -44,7 +44,7 @@ class AlsTrainer:
         rating, one = F.col("rating"), F.lit(1.0)
         weight, pull = (rating, 1 + rating) if implicit else (one, rating)
         terms = weight.alias("weight"), pull.alias("pull"), one.alias("ratings")
-        self.blocks = RatingBlocks(ratings.select(*PAIR, *terms), **layout)
+        self.blocks = pack_pairs(ratings.select(*PAIR, *terms), **layout)
 
     @classmethod
     def on_interactions(cls, train: DataFrame, seed: int = DEFAULT_SEED) -> AlsTrainer:

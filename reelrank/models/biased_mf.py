@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import MAX_RATING, MIN_RATING, PAIR, clip_to_scale
 from reelrank.functions.vectors import dot
-from reelrank.models.alternating import RatingBlocks
 from reelrank.models.base import Recommender
 from reelrank.models.catalogue import FullSearch, rank_catalogue
 from reelrank.models.least_squares import Objective
+from reelrank.models.resident_users import pack_pairs
 from reelrank.settings import DEFAULT_SEED
 from reelrank.sources.scratch import materialize, release
 
@@ -73,7 +73,7 @@ def fit_biased_mf(
     pairs = materialize(train.groupBy(PAIR).agg(*totals))
     mean = pairs.agg(F.sum("stars") / F.sum("ratings")).first()[0] or 0.0
     terms = {"weight": F.col("ratings"), "pull": F.col("stars") - mean * F.col("ratings")}
-    blocks = RatingBlocks(pairs.withColumns(terms), **layout)
+    blocks = pack_pairs(pairs.withColumns(terms), **layout)
     fitted = blocks.fit([Objective(*astuple(params), seed, biased=True) for params in all_params])
     release(pairs, *blocks.packed.values())
     return [BiasedMfModel(*tables, mean, own.n_factors) for tables, own in zip(fitted, all_params)]

@@ -71,6 +71,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """The width for steps that cost something per task: one wave, even before executors arrive."""
+    return max(PREFERRED_BLOCKS, spark.sparkContext.defaultParallelism)
+
+
 def block_count(rows: int, max_block_rows: int) -> int:
     """Into how many blocks a model's training rows are cut.
 

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.session import is_local
@@ -99,6 +100,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share a value of bounded size with the tasks of the jobs that run within the block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     files, location = filesystem.locate(spark, own_folder)
     files.deleteOnExit(location)
