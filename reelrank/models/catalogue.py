@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.arrays import flatten, to_matrix
 from reelrank.functions.numbers import each_of, hash_bucket
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import broadcast_if_small, lookup
 from reelrank.operators.ordering import top_k_per_group
 from reelrank.session import shuffle_partitions
 from reelrank.sources.schemas import RANKED_LISTS
@@ -55,10 +55,20 @@ class FullSearch:
         scores[seen] = -np.inf
         starts = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (GROUPS_PER_RANK * k)))
         floors = floor_of_best(np.maximum.reduceat(scores, starts, axis=1), k)
-        cells = np.divmod(np.flatnonzero(scores >= floors[:, None]), scores.shape[1])
+        chosen = scores >= floors[:, None]
+        if np.count_nonzero(chosen) > GROUPS_PER_RANK * k * len(users):
+            _drop_late_ties(chosen, scores == floors[:, None], k)
+        cells = np.divmod(np.flatnonzero(chosen), scores.shape[1])
         return cells, scores[cells]
 
 
+def _drop_late_ties(chosen: np.ndarray, is_tied: np.ndarray, k: int) -> None:
+    """Clipped scores tie by the thousand, of which only a user's first ``k`` can make the list."""
+    crowded = np.flatnonzero(np.count_nonzero(is_tied, axis=1) > k)
+    ties = is_tied[crowded]
+    chosen[crowded] &= ~ties | (ties.cumsum(axis=1, dtype=np.int32) <= k)
+
+
 def floor_of_best(maxima: np.ndarray, k: int) -> np.ndarray:
     """For each user, a finite score that their best ``k`` reach and few others do.
 
@@ -87,7 +97,7 @@ def rank_catalogue(
         return from_records(users.sparkSession, [], RANKED_LISTS)
     slices = math.ceil(movie_count * numbers_per_movie / SLICE_NUMBERS)
     if seen is not None:
-        seen = lookup(seen, movies.select("movie_id"), "movie_id", "left_semi")
+        seen = lookup(seen, broadcast_if_small(movies.select("movie_id")), "movie_id", "left_semi")
     if slices == 1:
         return _rank_whole(users, movies, prepare, k, seen)
     return _rank_in_slices(users, movies, prepare, k, seen, slices)
