@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR, is_liked
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import broadcast_if_light, lookup
 
 # The genres that get a flag of their own.
 GENRES = (
@@ -92,7 +92,7 @@ def interactions(
 
 def with_metadata(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add each movie's titles, genres and year, or nulls if the catalogue lacks it."""
-    return lookup(rows, movies.select("movie_id", *MOVIE_METADATA), "movie_id")
+    return lookup(rows, broadcast_if_light(movies.select("movie_id", *MOVIE_METADATA)), "movie_id")
 
 
 def genre_counts(movies: DataFrame) -> DataFrame:
