@@ -21,7 +21,7 @@ from reelrank.functions.arrays import flatten, from_blobs, owners, ranges, runs,
 from reelrank.functions.numbers import SCORE_DECIMALS, comparable, each_of, hash_bucket
 from reelrank.functions.ratings import PAIR, is_liked
 from reelrank.models.base import Recommender
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import broadcast_if_light, lookup
 from reelrank.operators.ordering import HOT_GROUP_ROWS, hot_groups, top_k_per_group, with_position
 from reelrank.session import block_count, shuffle_partitions
 from reelrank.settings import DEFAULT_K
@@ -30,6 +30,8 @@ from reelrank.sources.scratch import materialize
 NEIGHBOURS = 20
 LIKES_PER_SHARE = 5_000_000
 PAIRS_AT_ONCE = 1_000_000
+# A task adds up and ranks the votes of about this many ratings at most.
+RATINGS_PER_TASK = 250_000
 # Movies are numbered by ``block`` and by ``slot`` within it. A tile pairs two blocks.
 TILE_MOVIES = 4_096
 # A task adds up the partial rows of a stripe of slots, which is cut to make about this many.
@@ -195,7 +197,8 @@ def recommend_from_neighbours(
     """
     vote = F.struct(F.col("neighbour_id").alias("movie_id"), "similarity")
     votes = materialize(similar.groupBy("movie_id").agg(F.collect_list(vote).alias("votes")))
-    partitions = shuffle_partitions(votes.sparkSession)
+    votes, needed = broadcast_if_light(votes), math.ceil(ratings.count() / RATINGS_PER_TASK)
+    partitions = max(shuffle_partitions(votes.sparkSession), needed)
     if (hot := hot_groups(ratings, "user_id", hot_rows)) is None:
         return _elected(ratings.repartition(partitions, "user_id"), votes, k)
     ordinary = ratings.join(hot, "user_id", "left_anti").repartition(partitions, "user_id")
