@@ -77,10 +77,12 @@ def interactions(
     """Every rating with its user, its movie, their statistics and a liked flag.
 
     Profiles and statistics are combined per entity first, so the ratings are joined only twice.
-    The wide movie columns come last and so stay out of the shuffle by user.
+    The wide movie columns come last and so stay out of the shuffle by user. A light catalogue
+    spares the shuffle by movie altogether.
     """
     with_user = lookup(ratings, user_stats.join(users, "user_id", "left"), "user_id")
-    with_both = lookup(with_user, movie_stats.join(movies, "movie_id", "left"), "movie_id")
+    catalogue = broadcast_if_light(movie_stats.join(movies, "movie_id", "left"))
+    with_both = lookup(with_user, catalogue, "movie_id")
     added = [
         name
         for table in (users, movies, user_stats, movie_stats)
