@@ -19,18 +19,32 @@ from reelrank.functions.arrays import from_blobs, sum_by_row, to_blobs, to_matri
 from reelrank.functions.numbers import hash_bucket
 from reelrank.functions.ratings import PAIR
 from reelrank.models.factors import FactorModel
+from reelrank.models.least_squares import Pairs, solve_each
 from reelrank.models.ridge import rating_counts, solve, squared_errors, sum_moments
-from reelrank.operators.joins import lookup, union_all
+from reelrank.operators.joins import broadcast_if_small, lookup, union_all
 from reelrank.operators.splits import TEST
 from reelrank.session import block_count
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import cached, materialize, release
 from reelrank.sources.tables import from_records
 
 BLOCK_ROWS = 500_000
 # No task adds up more moments of one movie than this.
 FAN_IN = 64
-RATING = np.dtype([("user_id", "<i8"), ("movie_id", "<i8"), ("rating", "<f8"), ("is_test", "?")])
+# A task that solves movies receives about this many sets of moments at most.
+HOME_MOMENTS = 30_000
+# A block's arrays: per movie, per user with train rows, and per rating of those users. The train
+# ratings come first, in runs of ``lengths`` by user.
+BLOCK_ARRAYS = {
+    "movie_ids": np.int64,
+    "user_ids": np.int64,
+    "lengths": np.int64,
+    "user_rows": np.int32,
+    "movie_rows": np.int32,
+    "ratings": np.float64,
+}
+BLOCK_SCHEMA = ", ".join(["block int", *(f"{name} binary" for name in BLOCK_ARRAYS)])
 MOMENT_SCHEMA = "sender int, movie_id bigint, moments binary"
+USER_SCHEMA = "user_id bigint, vector array<double>"
 MOVIE_SCHEMA = (
     "movie_id bigint, vector array<double>, train_rows bigint, train_error double, "
     "penalty double, test_rows bigint, test_error double"
@@ -43,69 +57,81 @@ def refit(
     """Fit the train side of a ratio split; return the model and its errors after each iteration."""
 
     def user_vectors(block: pa.Table, movies: pa.Table) -> pa.Table:
-        ids, vectors = _solve_users(_unpacked(block), movies, reg)
-        return pa.table({"user_id": ids, "vector": to_vectors(vectors)})
+        arrays = _unpacked(block)
+        vectors = to_vectors(_solve_users(arrays, movies, reg))
+        return pa.table({"user_id": arrays["user_ids"], "vector": vectors})
 
     def movie_moments(block: pa.Table, movies: pa.Table) -> pa.Table:
-        ratings = _unpacked(block)
-        ids, moments = _movie_moments(ratings, *_solve_users(ratings, movies, reg))
-        return _sent_by(block["block"][0], ids, moments)
+        arrays = _unpacked(block)
+        moments = _movie_moments(arrays, _solve_users(arrays, movies, reg))
+        return _sent_by(block["block"][0], arrays["movie_ids"], moments)
 
     def movie_vectors(moments: pa.Table) -> pa.Table:
         return _solve_movies(moments, n_factors, reg)
 
     marked = split.select(*PAIR, "rating", (F.col("split_name") == TEST).alias("is_test"))
-    usable = materialize(lookup(marked, start.select("movie_id"), "movie_id", "left_semi"))
+    known = broadcast_if_small(start.select("movie_id"))
+    usable = materialize(lookup(marked, known, "movie_id", "left_semi"))
     count = block_count(usable.count(), BLOCK_ROWS)
 
-    def by_block(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(count, "block").groupBy("block")
+    def by_block(rows: DataFrame, tasks: int = count) -> GroupedData:
+        return rows.repartitionById(tasks, "block").groupBy("block")
 
     placed = usable.withColumn("block", hash_bucket("user_id", count))
-    blocks = materialize(by_block(placed).applyInArrow(_packed, "block int, ratings binary"))
+    packed = materialize(by_block(placed).applyInArrow(_packed, BLOCK_SCHEMA))
     needs = materialize(placed.select("block", "movie_id").distinct())
+    homes = block_count(min(needs.count(), FAN_IN * known.count()), HOME_MOMENTS)
     movies, history = start, []
-    for iteration in range(1, iterations + 1):
-        supplied = by_block(blocks).cogroup(by_block(lookup(needs, movies, "movie_id")))
-        partial = _pooled(supplied.applyInArrow(movie_moments, MOMENT_SCHEMA), count)
-        by_movie = by_block(partial.withColumn("block", hash_bucket("movie_id", count)))
-        fitted = materialize(by_movie.applyInArrow(movie_vectors, MOVIE_SCHEMA))
-        movies = fitted.select("movie_id", "vector")
-        history.append(fitted.withColumn("iteration", F.lit(iteration)).where("train_rows > 0"))
-    users = materialize(supplied.applyInArrow(user_vectors, "user_id bigint, vector array<double>"))
+    with cached(packed.repartitionById(count, "block")) as blocks:
+        for iteration in range(1, iterations + 1):
+            supplied = blocks.groupBy("block").cogroup(by_block(lookup(needs, movies, "movie_id")))
+            partial = _pooled(supplied.applyInArrow(movie_moments, MOMENT_SCHEMA), count)
+            by_movie = by_block(partial.withColumn("block", hash_bucket("movie_id", homes)), homes)
+            fitted = materialize(by_movie.applyInArrow(movie_vectors, MOVIE_SCHEMA))
+            movies = fitted.select("movie_id", "vector")
+            history.append(fitted.withColumn("iteration", F.lit(iteration)).where("train_rows > 0"))
+        users = materialize(supplied.applyInArrow(user_vectors, USER_SCHEMA))
+    release(usable, packed, needs)
     return FactorModel(users, history[-1].select(movies.columns), n_factors), _trace(history)
 
 
 def _packed(ratings: pa.Table) -> pa.Table:
-    records = np.rec.fromarrays([np.asarray(ratings[name]) for name in RATING.names], RATING)
-    return pa.table({"block": ratings["block"][:1], "ratings": [records.tobytes()]})
-
-
-def _unpacked(block: pa.Table) -> np.ndarray:
-    return from_blobs(block["ratings"], RATING)[0]
-
-
-def _observations(vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-    return np.column_stack([vectors, ratings["rating"], np.ones(len(ratings))])
-
-
-def _solve_users(ratings: np.ndarray, movies: pa.Table, reg: float) -> tuple[np.ndarray, ...]:
-    """The block's users who have train rows, in ascending order, and their vectors."""
-    train, movies = ratings[~ratings["is_test"]], movies.sort_by("movie_id")
-    vectors = to_matrix(movies["vector"])[np.searchsorted(movies["movie_id"], train["movie_id"])]
-    ids, groups = np.unique(train["user_id"], return_inverse=True)
-    return ids, solve(sum_moments(groups, _observations(vectors, train), len(ids)), reg)
-
-
-def _movie_moments(
-    ratings: np.ndarray, user_ids: np.ndarray, users: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    ratings = ratings.sort_by([(name, "ascending") for name in ("is_test", *PAIR)])
+    users, is_test = np.asarray(ratings["user_id"]), np.asarray(ratings["is_test"])
+    user_ids, lengths = np.unique(users[~is_test], return_counts=True)
+    movie_ids, movie_rows = np.unique(ratings["movie_id"], return_inverse=True)
+    known = np.isin(users, user_ids)
+    arrays = {
+        "movie_ids": movie_ids,
+        "user_ids": user_ids,
+        "lengths": lengths,
+        "user_rows": user_ids.searchsorted(users[known]),
+        "movie_rows": movie_rows[known],
+        "ratings": np.asarray(ratings["rating"])[known],
+    }
+    blobs = {name: [arrays[name].astype(kind).tobytes()] for name, kind in BLOCK_ARRAYS.items()}
+    return pa.table({"block": ratings["block"][:1]} | blobs)
+
+
+def _unpacked(block: pa.Table) -> dict[str, np.ndarray]:
+    kinds = BLOCK_ARRAYS.items()
+    return {name: np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in kinds}
+
+
+def _solve_users(block: dict, movies: pa.Table, reg: float) -> np.ndarray:
+    """The vectors of the block's users, given those of all its movies."""
+    vectors, lengths = to_matrix(movies.sort_by("movie_id")["vector"]), block["lengths"]
+    pairs = Pairs(vectors, block["movie_rows"], np.ones_like(block["ratings"]), block["ratings"])
+    return solve_each(pairs, np.cumsum(lengths) - lengths, lengths, reg * lengths, None)
+
+
+def _movie_moments(block: dict, users: np.ndarray) -> np.ndarray:
     """For each movie, the moments of the block's train rows and then of its scorable test rows."""
-    ids, movies = np.unique(ratings["movie_id"], return_inverse=True)
-    known = np.isin(ratings["user_id"], user_ids)
-    groups, ratings = (2 * movies + ratings["is_test"])[known], ratings[known]
-    observations = _observations(users[user_ids.searchsorted(ratings["user_id"])], ratings)
-    return ids, sum_moments(groups, observations, 2 * len(ids)).reshape(len(ids), -1)
+    groups, count = 2 * block["movie_rows"].astype(np.intp), len(block["movie_ids"])
+    groups[block["lengths"].sum() :] += 1
+    columns = np.ones((users.shape[1] + 2, len(groups)))
+    columns[:-2], columns[-2] = users.T.take(block["user_rows"], axis=1), block["ratings"]
+    return sum_moments(groups, columns.T, 2 * count).reshape(count, -1)
 
 
 def _sent_by(sender: pa.Scalar, ids: np.ndarray, moments: np.ndarray) -> pa.Table:
