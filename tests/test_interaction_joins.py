@@ -1,12 +1,14 @@
 """That the wide fact table is not shuffled by movie."""
 
-from reelrank.queries import features
+from reelrank.operators import features
 from tests.support import configured, physical_plan
 from tests.traffic import NO_AUTOMATIC_BROADCAST
 
 
 def test_interactions_meet_a_light_catalogue_in_place(spark, odd):
+    ratings = odd.ratings()
+    counts = [ratings.groupBy(key).count().toDF(key, f"{key}_n") for key in ("user_id", "movie_id")]
     with configured(spark, NO_AUTOMATIC_BROADCAST):
-        plan = physical_plan(features.interactions(spark, odd.folder))
+        plan = physical_plan(features.interactions(ratings, odd.users(), odd.movies(), *counts))
 
     assert "BroadcastHashJoin [movie_id" in plan
