@@ -1,8 +1,10 @@
-"""How much packed data a piece of work hands to Spark's shuffles."""
+"""How much packed data a piece of work hands to Spark's shuffles, and what it holds on to."""
 
 from __future__ import annotations
 
+import tracemalloc
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -28,3 +30,34 @@ def bytes_moved(spark: SparkSession, work: Callable[[], object], method: str = "
         patch.setattr(frames, method, weighing)
         work()
     return sum(sizes)
+
+
+def shuffles_left(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many shuffles of ``work`` keep their files if no garbage collection finds its frames."""
+    frames, collected = type(spark.range(0)), []
+    original = frames.toArrow
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def holding(rows):
+        collected.append(rows)
+        return original(rows)
+
+    def on_disk() -> set[str]:
+        files = (file for folder in folders for file in Path(str(folder)).glob("*/shuffle_*.data"))
+        return {file.name.split("_")[1] for file in files}
+
+    before = on_disk()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "toArrow", holding)
+        work()
+    return len(on_disk() - before)
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that ``work`` has allocated in this process at any one time."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
