@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-NUMBERS_AT_ONCE = 500_000
+# The rows that are worked on together should stay in a core's cache.
+NUMBERS_AT_ONCE = 60_000
 STARTING_SPREAD = 0.1
 # Keeps a system solvable when the penalty is zero.
 LEAST_PENALTY = 1e-9
@@ -69,6 +70,7 @@ def solve_each(
     lengths: np.ndarray,
     penalties: np.ndarray,
     gram: np.ndarray | None,
+    dtype: type = np.float64,
 ) -> np.ndarray:
     """The best vector for each run of pairs, with ``gram`` added to every system.
 
@@ -76,22 +78,24 @@ def solve_each(
     added to a system is diagonal, so a run shorter than a vector needs only a system of its length.
     """
     width = pairs.inputs.shape[1]
-    spectrum, basis = (np.zeros(width), None) if gram is None else np.linalg.eigh(gram)
+    spectrum, basis = (0, None) if gram is None else np.linalg.eigh(gram)
     inputs = pairs.inputs if basis is None else pairs.inputs @ basis
-    vectors = np.empty((len(starts), width))
+    vectors = np.empty((len(starts), width), dtype)
     size_classes = np.ceil(3 * np.log2(lengths))
     for size_class in np.unique(size_classes):
         alike = np.flatnonzero(size_classes == size_class)
-        places = np.arange(lengths[alike].max())
-        at_once = max(1, NUMBERS_AT_ONCE // (len(places) * width))
-        for some in np.split(alike, range(at_once, len(alike), at_once)):
+        alike = alike[np.argsort(lengths[alike], kind="stable")]
+        at_once = max(1, NUMBERS_AT_ONCE // (lengths[alike[-1]] * width))
+        for first in range(0, len(alike), at_once):
+            some = alike[first : first + at_once]
+            places = np.arange(lengths[some[-1]])
             is_real = places < lengths[some, None]
             at = starts[some, None] + places * is_real
-            x = inputs[pairs.rows[at]]
-            x *= (pairs.scales[at] * is_real)[..., None]
+            x = inputs.take(pairs.rows[at], axis=0)
             diagonals = np.maximum(spectrum + penalties[some, None], LEAST_PENALTY)
-            vectors[some] = _ridge(x, (pairs.targets[at] * is_real)[..., None], diagonals)[..., 0]
-    return vectors if basis is None else vectors @ basis.T
+            solved = _ridge(x, pairs.scales[at] * is_real, pairs.targets[at], diagonals)
+            vectors[some] = solved if basis is None else solved @ basis.T
+    return vectors
 
 
 def moments_of(pairs: Pairs, start: int, length: int, penalty: float) -> np.ndarray:
@@ -106,11 +110,32 @@ def solve_moments(moments: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
     return np.linalg.solve(moments[:, :-1] + (0 if gram is None else gram), moments[:, -1])
 
 
-def _ridge(x: np.ndarray, y: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+def _ridge(x: np.ndarray, scales: np.ndarray, y: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+    """Overwrites ``x``. A run's ``diagonals`` are one number for all columns, or one for each."""
     length, width = x.shape[1:]
-    if length < width:
-        damped = (x / diagonals[:, None]).mT
-        return damped @ np.linalg.solve(x @ damped + np.eye(length), y)
-    matrices = x.mT @ x
-    matrices[:, range(width), range(width)] += diagonals
-    return np.linalg.solve(matrices, x.mT @ y)
+    if length >= width:
+        _scale_rows(x, scales)
+        return _solve_shifted(x.mT @ x, diagonals, (y[:, None] @ x)[:, 0])
+    damping = 1 / np.sqrt(diagonals)
+    if damping.shape[1] == 1:
+        scales = scales * damping
+    else:
+        x *= damping[:, None]
+    matrices = x @ x.mT
+    matrices *= scales[:, None] * scales[..., None]
+    duals = scales * _solve_shifted(matrices, 1, y)
+    return damping * np.einsum("rp,rpw->rw", duals, x)
+
+
+def _scale_rows(x: np.ndarray, scales: np.ndarray) -> None:
+    scaled = np.nonzero(scales != 1)
+    x[scaled] *= scales[scaled][:, None]
+
+
+def _solve_shifted(matrices: np.ndarray, shifts: np.ndarray | int, sides: np.ndarray) -> np.ndarray:
+    """Solve each system after adding ``shifts`` to its diagonal, in place."""
+    diagonals = np.einsum("rii->ri", matrices)
+    diagonals += shifts
+    if diagonals.shape[1] == 1:
+        return sides / diagonals
+    return np.linalg.solve(matrices, sides[..., None])[..., 0]

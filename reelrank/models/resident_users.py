@@ -134,7 +134,7 @@ class _Iteration:
         gram = movies.T.astype(float) @ movies if goal.implicit else None
         pairs = goal.observe(movies, block["movie_rows"], block["weights"], block["pulls"])
         by_user = np.cumsum(lengths) - lengths, lengths, goal.reg * block["ratings"]
-        return solve_each(pairs, *by_user, gram).astype(np.float32)
+        return solve_each(pairs, *by_user, gram, np.float32)
 
     def messages(self, blocks: Iterable[dict], movies: np.ndarray | None) -> Batches:
         """All that the homes need to know of a task's blocks."""
