@@ -83,13 +83,19 @@ def ranking_metrics(
 
 
 def _hits_per_user(lists: DataFrame, liked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Length, distinct hits and number of liked movies for each list whose user liked any."""
-    marked = lookup(lists, liked.withColumn("hit", F.col("movie_id")), PAIR)
-    per_list = marked.groupBy(*by, "user_id").agg(
-        F.count("*").alias("listed"), F.size(F.collect_set("hit")).alias("hits")
+    """Length, distinct hits and number of liked movies for each list whose user liked any.
+
+    The lists are cut to a few ranks, so each is shuffled as one row. ``liked`` has distinct pairs.
+    """
+    per_list = lists.groupBy(*by, "user_id").agg(
+        F.count("*").alias("listed"), F.collect_set("movie_id").alias("movie_ids")
+    )
+    is_hit = F.array_contains("movie_ids", F.col("movie_id"))
+    return (
+        lookup(liked.select(PAIR), per_list, "user_id", "inner")
+        .groupBy(*by, "user_id", "listed")
+        .agg(F.count_if(is_hit).alias("hits"), F.count("*").alias("relevant"))
     )
-    relevant = liked.groupBy("user_id").agg(F.count("*").alias("relevant"))
-    return lookup(per_list, relevant, "user_id", "inner")
 
 
 def _totals(per_user: DataFrame, lists: DataFrame, by: Sequence[str], **sums: Column) -> DataFrame:
