@@ -34,7 +34,7 @@ TASK_NUMBERS, HOME_NUMBERS = 16_000_000, 4_000_000
 # So many pairs are added to the moments together, which keeps their users in a core's cache.
 PAIRS_AT_ONCE = 512
 
-# A block's arrays, per user and per pair. ``by_movie`` lists the pairs by their movies' rows.
+# A block's arrays, per user and per pair.
 BLOCK_ARRAYS = {
     "ids": np.int64,
     "lengths": np.int64,
@@ -42,7 +42,6 @@ BLOCK_ARRAYS = {
     "movie_rows": np.int32,
     "weights": np.float64,
     "pulls": np.float64,
-    "by_movie": np.int32,
 }
 BLOCK_SCHEMA = ", ".join(["block int", *(f"{name} binary" for name in BLOCK_ARRAYS)])
 
@@ -144,7 +143,9 @@ class _Iteration:
             sender, users = block["block"], self.solve_users(block, movies)
             rows = block["movie_rows"]
             columns = rows, owners(block["lengths"]), block["weights"], block["pulls"]
-            summed, listed = np.split(block["by_movie"], [np.count_nonzero(rows < self.popular)])
+            # Narrow integers sort in linear time, which is cheaper than storing their order.
+            by_movie = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
+            summed, listed = np.split(by_movie, [np.count_nonzero(rows < self.popular)])
             self._add_moments(moments, users, *(values[summed] for values in columns))
             yield from self._listed(sender, users, *(values[listed] for values in columns))
             if self.objective.implicit:
@@ -257,7 +258,6 @@ def _pack(pairs: pa.Table, movie_ids: np.ndarray) -> pa.Table:
         "movie_rows": movie_rows,
         "weights": column["weight"],
         "pulls": column["pull"],
-        "by_movie": np.argsort(movie_rows, kind="stable"),
     }
     blobs = {name: [arrays[name].astype(kind).tobytes()] for name, kind in BLOCK_ARRAYS.items()}
     return pa.table({"block": pairs["block"][:1]} | blobs)
