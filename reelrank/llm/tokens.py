@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import string
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from reelrank.functions.arrays import to_blobs
 from reelrank.llm.rows import WHITESPACE, texts_of
@@ -21,11 +23,24 @@ from reelrank.llm.words import byte_set, cut, map_chunks, raw_bytes, translate
 ID = np.dtype("<u4")
 REMEMBERED_PARTS = 1_200_000
 PARTS_PER_CALL = 2_000
+WORDS_PER_RUN = 50
 
 IS_BLANK = byte_set(WHITESPACE.encode())
 IS_LETTER = byte_set(string.ascii_letters.encode())
 # White space in UTF-8 starts with a control byte, the space, or one of these four.
 STARTS_VISIBLE = ~byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
+# Latin, Greek, Cyrillic, Hebrew, Arabic and East Asian letters, in old and new Unicode alike.
+LETTERS = (
+    "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ʯḀ-ỹΑ-ΡΣ-ώЀ-ҁ"
+    "א-תء-غف-يぁ-ゖァ-ヺ一-龥가-힣"
+)
+PLAIN_WORD = f"^ ?[{LETTERS}]+$"
+
+# A byte-level vocabulary spells printable bytes as themselves, and numbers the others from 256 on.
+IS_UNPRINTABLE = byte_set(bytes([*range(33), *range(127, 161), 173]))
+SYMBOLS = np.where(IS_UNPRINTABLE, 255 + IS_UNPRINTABLE.cumsum(), np.arange(256)).astype("<u2")
+# The symbol of a byte that UTF-8 never uses.
+GAP = "\xff"
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> DataFrame:
@@ -62,6 +77,9 @@ class Encoder:
 
     A byte-level BPE never merges across the cuts of its split pattern. Texts are cut where that
     pattern is sure to cut, and the parts are remembered. Other tokenizers get whole texts.
+
+    The pattern leaves a plain word whole, so new ones go straight to the tokenizer's model, many in
+    a run, with a gap between them that no merge crosses.
     """
 
     def __init__(self, definition: str):
@@ -85,6 +103,16 @@ class Encoder:
         opens_added = byte_set(bytes(token.content.encode()[0] for token in added))
         self._starts_word = STARTS_VISIBLE & ~opens_added
 
+        model = self._tokenizer.model
+        self._merger = Tokenizer(model)
+        self._can_join = (
+            isinstance(model, BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and not model.ignore_merges
+            and not any(token.content.isalpha() for token in added)
+            and [token for token in self._merger.get_vocab() if GAP in token] == [GAP]
+        )
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
         if not self._can_cut:
@@ -94,6 +122,8 @@ class Encoder:
         data, offsets = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = translate(data, IS_BLANK)[:-1] & translate(data, self._starts_word)[1:]
+        # Of all blanks, only the space stays with what follows it.
+        is_cut[1:] |= is_cut[:-1] & (data != ord(" "))
         is_cut[1:-1] |= translate(data, IS_LETTER)[:-1] & translate(data, self._ends_word)[1:]
         # What follows a text's last byte belongs to the next text, and must not cause a cut.
         is_cut[offsets - 1] = False
@@ -112,13 +142,28 @@ class Encoder:
         places, rows = pc.index_in(self._parts, parts), np.full(len(parts), -1)
         rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
 
-        new = parts.filter(rows < 0)
-        rows[rows < 0] = len(self._parts) + np.arange(len(new))
-        portions = (new.slice(at, PARTS_PER_CALL) for at in range(0, len(new), PARTS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._ask, portions)])
-        self._parts = pa.concat_arrays([self._parts, new])
+        new = np.flatnonzero(rows < 0)
+        is_plain = pc.match_substring_regex(parts.take(new).view(pa.string()), PLAIN_WORD)
+        is_joined = np.asarray(is_plain) & self._can_join
+        known, ids = [self._parts], [self._ids]
+        for ask, some in ((self._ask_model, new[is_joined]), (self._ask, new[~is_joined])):
+            rows[some] = sum(map(len, known)) + np.arange(len(some))
+            for at in range(0, len(some), PARTS_PER_CALL):
+                known.append(parts.take(some[at : at + PARTS_PER_CALL]))
+                ids.append(ask(known[-1]))
+        self._parts, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
         return self._ids.take(rows)
 
+    def _ask_model(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        data, offsets = raw_bytes(words)
+        spelled = np.insert(SYMBOLS[data], offsets[1:], ord(GAP)).tobytes().decode("utf-16-le")
+        starts = (offsets + np.arange(len(offsets)))[:-1:WORDS_PER_RUN].tolist()
+        runs = [spelled[start:end] for start, end in pairwise([*starts, len(spelled)])]
+        [encoding] = self._merger.encode_batch_fast([runs], is_pretokenized=True)
+        ids = np.array(encoding.ids, ID)
+        is_gap = ids == self._merger.token_to_id(GAP)
+        return to_blobs(ids[~is_gap], np.diff(np.flatnonzero(is_gap), prepend=-1) - 1)
+
     def _ask(self, parts: pa.BinaryArray) -> pa.BinaryArray:
         encoding = self._encoding([part.decode(errors="replace") for part in parts.to_pylist()])
         lengths = np.bincount(encoding.word_ids, minlength=len(parts))
